@@ -27,6 +27,7 @@ LOOKALIKES = 5
 # The logarithm keeps a few very large buyers from deciding every distance.
 _LOGGED = [f"log1p(greatest({trait}, 0))" for trait in TRAITS]
 
+_K_MEANS = {"solver": "row", "initSteps": SEGMENTS, "tol": 0.01, "maxIter": 50}
 _SCHEMA = "means array<double>, deviations array<double>, centres array<array<double>>"
 
 
@@ -80,22 +81,29 @@ class Segmentation:
 def learn_segments(scored: DataFrame, seed: int = 0) -> tuple[Segmentation, DataFrame]:
     """Run k-means on the profiles; return the model and the profiles with their ``cluster_no``.
 
-    Equal profiles, such as those of HCPs without any activity, are clustered as one weighted point.
     The model's centres are the exact means of the final segments.
     """
     model = Segmentation.scaling_of(scored)
     profiles = model.profiles(scored)
-    distinct = materialise(profiles.groupBy(*TRAITS).count())
-    if not distinct.isEmpty():
-        kmeans = KMeans(k=SEGMENTS, seed=seed, weightCol="count", initSteps=SEGMENTS, tol=0.01, maxIter=50)
-        fitted = kmeans.fit(distinct.select(feature_vector(TRAITS).alias("features"), "count"))
-        model = replace(model, centres=sorted(centre.tolist() for centre in fitted.clusterCenters()))
+    model = replace(model, centres=sorted(_k_means_centres(profiles, seed)))
     assigned = profiles.withColumn("cluster_no", model.nearest())
     means = dict(assigned.groupBy("cluster_no").agg(F.array(*map(F.avg, TRAITS))).collect())
     centres = [means.get(number, centre) for number, centre in enumerate(model.centres)]
     return replace(model, centres=centres), assigned
 
 
+def _k_means_centres(profiles: DataFrame, seed: int) -> list[list[float]]:
+    """Equal profiles, such as those of HCPs without activity, count as one weighted point."""
+    distinct = materialise(profiles.groupBy(*TRAITS).count())
+    first_few = distinct.select(*TRAITS).take(SEGMENTS + 1)
+    if len(first_few) <= SEGMENTS:
+        return [list(profile) for profile in first_few]
+    fitted = KMeans(k=SEGMENTS, seed=seed, weightCol="count", **_K_MEANS).fit(
+        distinct.select(feature_vector(TRAITS).alias("features"), "count")
+    )
+    return [centre.tolist() for centre in fitted.clusterCenters()]
+
+
 def find_lookalikes(scored: DataFrame, count: int = LOOKALIKES) -> DataFrame:
     """For each High Performer, the ``count`` nearest Active HCPs of other personas."""
     profiles = Segmentation.scaling_of(scored).profiles(scored)

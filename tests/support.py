@@ -1,6 +1,7 @@
 """Building input tables and comparing results."""
 
 import math
+from contextlib import contextmanager
 from datetime import date, datetime
 from pathlib import Path
 
@@ -74,6 +75,38 @@ def rows_of(result):
     return list(zip(*(column.to_pylist() for column in result.toArrow().columns)))
 
 
+def final_plan(result):
+    """The physical plan of a DataFrame as it was run."""
+    result.collect()
+    return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+@contextmanager
+def settings(spark, values):
+    """Change session settings for the length of a ``with`` block."""
+    before = {key: spark.conf.get(key, None) for key in values}
+    for key, value in values.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
+def rewritten(data_dir, folder, **sql_by_table):
+    """A copy of the tables of ``data_dir`` in ``folder``, with some replaced by a query on them."""
+    connection = connect(data_dir)
+    Path(folder).mkdir(parents=True, exist_ok=True)
+    for table in TABLES:
+        sql = sql_by_table.get(table.name, f"SELECT * FROM {table.name}")
+        connection.execute(f"COPY ({sql}) TO '{folder}/{table.name}.parquet'")
+    return str(folder)
+
+
 def assert_same_rows(actual, expected):
     """Compare two bags of rows, allowing for the last digits of doubles."""
     actual, expected = sorted(actual, key=_sort_key), sorted(expected, key=_sort_key)
