@@ -25,18 +25,15 @@ def status_counts(email: DataFrame, lookback: Lookback) -> DataFrame:
     return _window_events(email, lookback).groupBy("hcp_id").agg(*named(**counts))
 
 
-def with_engagement_score(counts: DataFrame) -> DataFrame:
-    """Add the engagement score. It exceeds 100 for a recipient who reopens mails."""
-    return counts.withColumn("email_engagement_score", attainment("opened", "delivered"))
-
-
 def email_features(email: DataFrame, lookback: Lookback) -> DataFrame:
     """`status_counts`, the score and the last open of all time, from one pass over the log.
 
-    Recipients who only opened mails before the window have ``in_window`` false.
+    The score exceeds 100 for a recipient who reopens mails, and is null for one without any event
+    in the window.
     """
     counts = {step: f"count_if(in_window AND {condition})" for step, condition in _STEPS.items()}
-    return with_engagement_score(
+    score = F.when(F.col("in_window"), attainment("opened", "delivered"))
+    return (
         email.withColumn("in_window", lookback.covers("event_date", ACTIVITY_MONTHS))
         .where(f"hcp_id IS NOT NULL AND (in_window OR {IS_OPENED})")
         .where(lookback.has_reached("event_date"))
@@ -48,6 +45,7 @@ def email_features(email: DataFrame, lookback: Lookback) -> DataFrame:
                 in_window="bool_or(in_window)",
             )
         )
+        .select("hcp_id", *_STEPS, score.alias("email_engagement_score"), "last_email_open")
     )
 
 
@@ -88,11 +86,8 @@ def email_status_pivot_24m(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def email_engagement_24m(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 24-month counts, engagement score and last open of everyone mailed in that time."""
-    return (
-        email_features(*_read_email(spark, data_dir))
-        .where("in_window")
-        .select("hcp_id", *_STEPS, "email_engagement_score", "last_email_open")
-    )
+    features = email_features(*_read_email(spark, data_dir))
+    return features.where("email_engagement_score IS NOT NULL")
 
 
 def email_engagement_deduplicated(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -133,6 +133,10 @@ def test_email_edge_cases(spark):
         "no status": 0.0,
     }
     assert email_features(email, Lookback(day("2024-05-31"), closed=True)).isEmpty()
+    long_after = email_features(email, Lookback(day("2030-01-01")))
+    assert rows_of(long_after.select("email_engagement_score", "last_email_open").distinct()) == [
+        (None, at("2024-06-01"))
+    ]
     mails = {row.hcp_id: row for row in transaction_rollup(email).collect()}
     assert [name for name, row in mails.items() if row.opened_but_not_delivered] == ["only opened"]
     assert (mails["no status"].statuses, mails["reopened"].events_count) == ([], 2)
