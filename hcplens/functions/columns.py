@@ -1,14 +1,51 @@
-"""Shorthand for naming columns."""
+"""Small building blocks for conditions and aggregates."""
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Mapping
+from functools import reduce
+from operator import and_, or_
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def named(**expressions: str | Column) -> list[Column]:
-    """One column per keyword, given as a Spark SQL expression or a ``Column``."""
-    return [
-        F.expr(f"{value} AS `{name}`") if isinstance(value, str) else value.alias(name)
-        for name, value in expressions.items()
-    ]
+def all_of(conditions: Iterable[Column]) -> Column:
+    """Whether every condition holds; true if there are none."""
+    return reduce(and_, list(conditions) or [F.lit(True)])
+
+
+def any_of(conditions: Iterable[Column]) -> Column:
+    """Whether some condition holds; false if there are none."""
+    return reduce(or_, list(conditions) or [F.lit(False)])
+
+
+def count_true(conditions: Iterable[Column]) -> Column:
+    """How many of the conditions hold in a row."""
+    return sum((condition.cast("int") for condition in conditions), F.lit(0))
+
+
+def known(*columns: str) -> Column:
+    """Whether none of the columns is null."""
+    return all_of(map(F.isnotnull, columns))
+
+
+def any_row(condition: Column) -> Column:
+    """The aggregate of whether some row meets ``condition``; unlike ``bool_or``, never null."""
+    return F.count_if(condition) > 0
+
+
+def total(amount: str | Column, where: Column | None = None) -> Column:
+    """The aggregate sum of an amount, optionally over some of the rows; 0 if none is known."""
+    values = F.col(amount) if isinstance(amount, str) else amount
+    return F.zeroifnull(F.sum(values if where is None else F.when(where, values)))
+
+
+def sums(columns: Iterable[str]) -> list[Column]:
+    """The aggregate sum of each column, under the column's own name."""
+    return [F.sum(column).alias(column) for column in columns]
+
+
+def aliased(columns: Mapping[str, Column]) -> list[Column]:
+    """Each column under the name that it is listed by."""
+    return [column.alias(name) for name, column in columns.items()]

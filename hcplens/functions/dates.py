@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from datetime import date, timedelta
 
 from pyspark.sql import Column
@@ -24,6 +25,13 @@ def quarter_ends(first: date, last: date) -> list[date]:
     return [date(number // 4, number % 4 * 3 + 1, 1) - timedelta(1) for number in following]
 
 
-def date_sql(day: date | None) -> str:
-    """A date as a SQL literal. An unknown date is a typed null, which no comparison passes."""
-    return f"DATE'{day.isoformat()}'" if day else "CAST(NULL AS DATE)"
+def date_literal(day: date | None) -> Column:
+    """A constant date. An unknown one is a typed null, which no comparison passes."""
+    return F.lit(day.isoformat() if day else None).cast("date")
+
+
+def is_among(day: str | Column, days: Collection[date | None]) -> Column:
+    """Whether ``day`` is one of ``days``; None among them stands for an unknown day."""
+    epoch = date(1970, 1, 1)
+    listed = F.unix_date(day).isin([(other - epoch).days for other in days if other])
+    return listed | F.isnull(day) if None in days else listed

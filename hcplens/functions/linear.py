@@ -1,29 +1,35 @@
-"""Three linear equations solved within a row, by Cramer's rule.
-
-The arguments are names of columns; a matrix is a sequence of three rows of three names.
-"""
+"""Linear algebra within a row, where a vector is a short sequence of columns."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-Matrix = Sequence[Sequence[str]]
+Vector = Iterable[Column | float]
+Matrix = Sequence[Sequence[Column]]
+
+
+def dot(one: Vector, other: Vector) -> Column:
+    """The sum of the products of two vectors' entries."""
+    return sum((x * y for x, y in zip(one, other, strict=True)), F.lit(0.0))
+
+
+def distance(one: Vector, other: Vector) -> Column:
+    """The Euclidean distance between two points."""
+    gaps = [x - y for x, y in zip(one, other, strict=True)]
+    return F.sqrt(dot(gaps, gaps))
 
 
 def determinant(matrix: Matrix) -> Column:
     """The determinant of a three-by-three matrix."""
     (a, b, c), (d, e, f), (g, h, i) = matrix
-    return F.expr(
-        f"{a} * ({e} * {i} - {f} * {h}) - {b} * ({d} * {i} - {f} * {g})"
-        f" + {c} * ({d} * {h} - {e} * {g})"
-    )
+    return a * (e * i - f * h) - b * (d * i - f * g) + c * (d * h - e * g)
 
 
-def solve(matrix: Matrix, right_side: Sequence[str]) -> list[Column]:
-    """The three unknowns of ``matrix @ x = right_side``; null where the matrix is singular."""
+def solve(matrix: Matrix, right_side: Sequence[Column]) -> list[Column]:
+    """The three unknowns of ``matrix @ x = right_side`` by Cramer's rule; null if singular."""
 
     def with_right_side_in(position: int) -> Matrix:
         return [

@@ -5,15 +5,32 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from hcplens.functions.columns import total
+
 
 def cents(amount: str | Column) -> Column:
     """An amount rounded to cents, which also removes the noise of summing doubles."""
     return F.round(amount, 2)
 
 
-def money_total(amount: str | Column) -> Column:
+def exact_money(amount: str) -> Column:
+    """An amount as a decimal, for running sums that decide who sits right on a border."""
+    return F.col(amount).try_cast("decimal(24, 2)")
+
+
+def money_total(amount: str | Column, where: Column | None = None) -> Column:
     """The aggregate sum of an amount, rounded to cents; 0 if no amount is known."""
-    return cents(F.coalesce(F.sum(amount), F.lit(0.0)))
+    return cents(total(amount, where))
+
+
+def whole_times(amount: Column, unit: Column) -> Column:
+    """How many complete times ``unit`` goes into ``amount``, without passing through doubles."""
+    return F.call_function("div", amount, unit)
+
+
+def log_scaled(amount: str | Column) -> Column:
+    """The logarithm of one plus an amount; a negative or unknown amount counts as 0."""
+    return F.log1p(F.greatest(amount, F.lit(0)))
 
 
 def attainment(achieved: str, expected: str, full: float = 100.0) -> Column:

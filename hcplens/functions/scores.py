@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from hcplens.functions.columns import count_true
+
 SALES_BUCKETS = 5
 SALES_SCORE_STEP = 20
 
@@ -17,10 +19,10 @@ KOL_SCORES = (0, 40, 60, 80, 100)
 def score_by_cuts(total: str, cuts: Sequence[float | Column]) -> Column:
     """One step for everybody, and another for each cut that ``total`` reaches."""
     amount = F.col(total)
-    return sum(((amount >= cut).cast("int") for cut in cuts), F.lit(1)) * SALES_SCORE_STEP
+    return (count_true(amount >= cut for cut in cuts) + 1) * SALES_SCORE_STEP
 
 
 def score_by_attendance(events: str) -> Column:
     """The KOL score for a number of expert events."""
-    steps = ", ".join(map(str, KOL_SCORES))
-    return F.expr(f"array({steps})[int(least({events}, {len(KOL_SCORES) - 1}))]")
+    step = F.least(events, F.lit(len(KOL_SCORES) - 1)).cast("int")
+    return F.get(F.lit(list(KOL_SCORES)), step)

@@ -1,7 +1,8 @@
-"""Text folding that leaves everything outside ASCII alone."""
+"""Text for comparing and reporting. Folding leaves everything outside ASCII alone."""
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column
@@ -18,3 +19,8 @@ def ascii_lower(text: str | Column) -> Column:
 def match_name(name: str | Column) -> Column:
     """A person's name as it is compared: no ASCII case, spaces, dots, commas or hyphens."""
     return F.translate(name, ascii_uppercase + NAME_PUNCTUATION, ascii_lowercase)
+
+
+def names_where(conditions: Mapping[str, Column]) -> Column:
+    """The names of the conditions that hold, in order and separated by commas."""
+    return F.concat_ws(",", *(F.when(holds, name) for name, holds in conditions.items()))

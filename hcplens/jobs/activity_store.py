@@ -3,12 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from hcplens.functions.measures import cents
 from hcplens.operators.joins import stack
 from hcplens.plans.promotion.activity import ACTIVITY_FEEDS, AMOUNTS, activity_rows, sum_activity
-from hcplens.sources.stored import MonthlyTable
+from hcplens.sources.stored import MONTH, MonthlyTable, dates_in, with_month
 from hcplens.streaming.deliveries import drain, read_all_deliveries
 from hcplens.workspace import run_folder
 
@@ -18,16 +17,14 @@ class ActivityStore:
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         amounts = ", ".join(f"{amount} {kind}" for amount, kind in AMOUNTS.items())
-        schema = f"hcp_id string, month_start date, {amounts}"
+        schema = f"hcp_id string, {MONTH} date, {amounts}"
         self.table = MonthlyTable(spark, f"{folder}/monthly_activity", schema)
 
     def add(self, delivery: str, activity: DataFrame) -> None:
         """Add one delivery of `activity_rows` to the months that they belong to."""
-        self.table.merge(
-            delivery,
-            activity.withColumn("month_start", F.trunc("day", "month")),
-            lambda stored, new: sum_activity(stack([stored, new]), "hcp_id", "month_start"),
-        )
+        arrived = with_month(activity, "day")
+        stored = self.table.read_months(dates_in(arrived, MONTH))
+        self.table.replace_months(delivery, sum_activity(stack([stored, arrived]), "hcp_id", MONTH))
 
     def read(self) -> DataFrame:
         """The current totals, with money in cents."""

@@ -1,7 +1,7 @@
 """Turn one feed's raw CSV into a typed table.
 
-A run replaces ``<output_dir>/<table>.parquet`` and ``<output_dir>/rejects/<table>``. After all five
-feeds have been ingested into one folder, it can serve as the ``data_dir`` of any other job.
+A run replaces ``<output_dir>/typed/<table>.parquet`` and ``<output_dir>/rejects/<table>``. Once all
+five feeds are there, the ``typed`` folder can serve as the ``data_dir`` of any other job.
 """
 
 from __future__ import annotations
@@ -11,8 +11,8 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from hcplens.sources.csv_feeds import (
-    MAY_LACK_ID,
     accepted_records,
+    may_lack_id,
     parse_records,
     read_feed_lines,
     rejected_records,
@@ -32,10 +32,10 @@ def ingest(spark: SparkSession, data_dir: str, feed: Feed, output_dir: str | Non
     output_dir = output_dir or run_folder(spark, f"ingest_{feed.label}")
     lines = read_feed_lines(spark, data_dir, [feed])[feed]
     accepted = accepted_records(parse_records(lines, feed), feed)
-    rejected = rejected_records(parse_records(lines.where(MAY_LACK_ID), feed))
+    rejected = rejected_records(parse_records(lines.where(may_lack_id()), feed))
     typed, _ = run_together(
         spark,
-        partial(write_parquet, accepted, table_path(output_dir, feed)),
+        partial(write_parquet, accepted, table_path(f"{output_dir}/typed", feed)),
         partial(write_parquet, rejected, f"{output_dir}/rejects/{feed.name}"),
     )
     return typed

@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hcplens.jobs.roster_changes import updated_roster
 from hcplens.jobs.sales_changes import restated_sales
-from hcplens.plans.persona.scorecard import score_market
+from hcplens.plans.persona.scorecard import join_measures, score_market, score_measures
 from hcplens.plans.roster.canonical import canonical_roster
+from hcplens.plans.timeline.bounds import Lookback, SalesCalendar, date_bounds
 from hcplens.sources.schemas import FEEDS, ROSTER_UPDATES, SALES_RESTATEMENTS
 from hcplens.sources.stored import AppendTable, KeyedTable
 from hcplens.sources.tables import Market, read_tables
@@ -21,36 +24,48 @@ CHANGES_SCHEMA = (
     " old_persona string, new_persona string"
 )
 
+_PUBLISHED = ("sales_score", "persona")
+
+
+def score_corrected(market: Market, updates: DataFrame, restatements: DataFrame) -> DataFrame:
+    """Score a market as its roster updates and sales restatements leave it."""
+    corrected = replace(market, sales=restated_sales(market.sales, restatements))
+    # Unless all of the latest week was withdrawn, older sales need no restating to date the run.
+    latest = corrected.sales.where(F.col("week_start") >= SalesCalendar.of(market.sales).last)
+    bounds = date_bounds(latest, market.kol).first()
+    if bounds.max_week is None:
+        bounds = date_bounds(corrected.sales, market.kol).first()
+    hcps = updated_roster(canonical_roster(market.roster), updates)
+    measures = join_measures(hcps, corrected, Lookback(bounds.ref_date))
+    return score_measures(measures, bounds.ref_date)
+
 
 def persona_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     """The inserts, deletes and updates that turn ``old`` sales scores and personas into ``new``."""
 
     def side(rows: DataFrame, name: str) -> DataFrame:
-        return rows.selectExpr(
-            "hcp_id", f"sales_score AS {name}_sales_score", f"persona AS {name}_persona"
-        )
-
-    change_type = """CASE
-        WHEN old_persona IS NULL THEN 'insert'
-        WHEN new_persona IS NULL THEN 'delete'
-        WHEN old_persona != new_persona OR old_sales_score != new_sales_score THEN 'update'
-    END"""
+        return rows.select("hcp_id", F.struct(*_PUBLISHED).alias(name))
+
+    change_type = (
+        F.when(F.isnull("old"), "insert").when(F.isnull("new"), "delete").otherwise("update")
+    )
+    values = (
+        F.col(name)[column].alias(f"{name}_{column}")
+        for column in _PUBLISHED
+        for name in ("old", "new")
+    )
     return (
         side(old, "old")
         .join(side(new, "new"), "hcp_id", "full")
-        .selectExpr(
-            "hcp_id",
-            f"{change_type} AS change_type",
-            *("old_sales_score", "new_sales_score", "old_persona", "new_persona"),
-        )
-        .where("change_type IS NOT NULL")
+        .where(~F.equal_null("old", "new"))
+        .select("hcp_id", change_type.alias("change_type"), *values)
     )
 
 
 def apply_changes(published: DataFrame, changes: DataFrame) -> DataFrame:
     """``published`` after ``changes``. Applying the same changes again alters nothing."""
-    arrivals = changes.where("change_type != 'delete'").selectExpr(
-        "hcp_id", "new_sales_score AS sales_score", "new_persona AS persona"
+    arrivals = changes.where("change_type != 'delete'").select(
+        "hcp_id", *(F.col(f"new_{column}").alias(column) for column in _PUBLISHED)
     )
     return published.join(changes, "hcp_id", "left_anti").unionByName(arrivals)
 
@@ -69,7 +84,7 @@ class PublishedPersonas:
         ``name``, finished or not, returns the same changes and merges them once.
         """
         self.changes.append(name, persona_changes(self.table.read(), scored))
-        changes = self.changes.read_delivery(name)
+        changes = self.changes.read_deliveries(name)
         self.table.replace(name, apply_changes(self.table.read(), changes))
         return changes
 
@@ -93,11 +108,7 @@ def persona_refresh_changes(
         if not published.table.deliveries():
             published.table.replace("uncorrected", score_market(market))
 
-    def score_corrected() -> DataFrame:
-        return score_market(
-            replace(market, sales=restated_sales(market.sales, restatements)),
-            hcps=updated_roster(canonical_roster(market.roster), updates),
-        )
-
-    _, corrected = run_together(spark, publish_uncorrected, score_corrected)
+    _, corrected = run_together(
+        spark, publish_uncorrected, partial(score_corrected, market, updates, restatements)
+    )
     return published.refresh(refresh, corrected)

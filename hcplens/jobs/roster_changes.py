@@ -7,7 +7,8 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hcplens.operators.joins import stack
+from hcplens.functions.columns import known
+from hcplens.functions.labels import is_removal
 from hcplens.operators.ordering import latest_per_key, running_totals
 from hcplens.plans.roster.canonical import canonical_employment, canonical_roster, canonical_status
 from hcplens.sources.schemas import ROSTER, ROSTER_UPDATES
@@ -24,14 +25,14 @@ TRACKED = ("state", "specialty", "status")
 
 def _as_records(updates: DataFrame) -> DataFrame:
     """The updates that name an HCP, with their labels as the canonical roster has them."""
-    return updates.where("hcp_id IS NOT NULL").withColumns(
+    return updates.where(known("hcp_id")).withColumns(
         {"employment_type": canonical_employment(), "status": canonical_status()}
     )
 
 
 def _present(records: DataFrame) -> DataFrame:
-    return records.where("is_removed IS NOT TRUE").selectExpr(
-        *ROSTER.columns, "update_id AS last_update_id"
+    return records.where(~is_removal()).select(
+        *ROSTER.columns, F.col("update_id").alias("last_update_id")
     )
 
 
@@ -50,7 +51,7 @@ class RosterStore:
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self._records = KeyedTable(
-            spark, f"{folder}/roster", ROSTER_UPDATES.ddl, ["hcp_id"], UPDATE_ORDER, max_parts=1
+            spark, f"{folder}/roster", ROSTER_UPDATES.ddl, ["hcp_id"], UPDATE_ORDER
         )
         self.rejects = AppendTable(spark, f"{folder}/rejects", ROSTER_UPDATES.ddl)
 
@@ -64,7 +65,7 @@ class RosterStore:
         run_together(
             updates.sparkSession,
             partial(self._records.upsert, delivery, winners),
-            partial(self.rejects.append, delivery, updates.where("hcp_id IS NULL")),
+            partial(self.rejects.append, delivery, updates.where(F.isnull("hcp_id"))),
         )
 
     def read(self) -> DataFrame:
@@ -79,30 +80,29 @@ def versioned_roster(hcps: DataFrame, updates: DataFrame) -> DataFrame:
     holds all updates of an HCP, however many there are.
     """
     records = ROSTER_UPDATES.padded(hcps).unionByName(_as_records(updates))
-    steps = latest_per_key(records, ["hcp_id", "changed_at"], ["update_id"]).selectExpr(
-        "hcp_id", "changed_at", f"if(is_removed, NULL, struct({', '.join(TRACKED)})) AS record"
+    record = F.when(~is_removal(), F.struct(*TRACKED))
+    steps = latest_per_key(records, ["hcp_id", "changed_at"], ["update_id"]).select(
+        "hcp_id", "changed_at", record.alias("record")
     )
     numbered = running_totals(steps, {"step": F.lit(1)}, ["changed_at"], ["hcp_id"])
     changes = (
-        _with_neighbour(numbered, "step", "record", "record_before", offset=-1)
-        .where("NOT record <=> record_before")
-        .select("hcp_id", "changed_at", "record")
+        _with_neighbour(numbered, "record", "record_before", offset=-1)
+        .where(~F.equal_null("record", "record_before"))
+        .select("hcp_id", "record", F.col("changed_at").alias("valid_from"))
     )
-    counters = {"step": F.lit(1), "version_no": F.expr("int(record IS NOT NULL)")}
-    periods = running_totals(changes, counters, ["changed_at"], ["hcp_id"])
+    counters = {"step": F.lit(1), "version_no": known("record").cast("int")}
+    periods = running_totals(changes, counters, ["valid_from"], ["hcp_id"])
     return (
-        _with_neighbour(periods, "step", "changed_at", "valid_to", offset=1)
-        .where("record IS NOT NULL")
-        .selectExpr(
-            "hcp_id", "int(version_no)", "record.*", "changed_at AS valid_from", "valid_to"
-        )
+        _with_neighbour(periods, "valid_from", "valid_to", offset=1)
+        .where(known("record"))
+        .select("hcp_id", F.col("version_no").cast("int"), "record.*", "valid_from", "valid_to")
     )
 
 
-def _with_neighbour(rows: DataFrame, number: str, column: str, name: str, offset: int) -> DataFrame:
-    """Add as ``name`` the ``column`` of the same HCP's row whose ``number`` is ``offset`` higher."""
-    neighbours = rows.selectExpr("hcp_id", f"{number} - ({offset}) AS {number}", f"{column} AS {name}")
-    return rows.join(neighbours, ["hcp_id", number], "left")
+def _with_neighbour(steps: DataFrame, column: str, name: str, offset: int) -> DataFrame:
+    """Add as ``name`` the ``column`` of the same HCP's row that is ``offset`` steps later."""
+    neighbours = steps.select("hcp_id", F.col("step") - offset, column).toDF("hcp_id", "step", name)
+    return steps.join(neighbours, ["hcp_id", "step"], "left")
 
 
 def roster_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -4,38 +4,48 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame, SparkSession
 
+from hcplens.functions.columns import known
+from hcplens.functions.labels import is_removal
 from hcplens.operators.joins import lookup
 from hcplens.operators.ordering import latest_per_key
 from hcplens.sources.schemas import SALES, SALES_RESTATEMENTS
-from hcplens.sources.stored import AppendTable, MonthlyTable
+from hcplens.sources.stored import MONTH, AppendTable, MonthlyTable, dates_in, with_month
 from hcplens.sources.tables import read_table
 from hcplens.streaming.deliveries import drain, read_deliveries
 from hcplens.workspace import run_folder, run_together
 
 SALES_KEY = ("hcp_id", "week_start", "channel")
 RESTATEMENT_ORDER = ("changed_at", "restatement_id")
-HAS_KEY = "hcp_id IS NOT NULL AND week_start IS NOT NULL"
+
+# After this many deliveries, the months that they touch are rewritten.
+MAX_PENDING_DELIVERIES = 16
+
+_FIRST_LOAD = "as-reported"
+
+
+def _has_key() -> Column:
+    return known("hcp_id", "week_start")
 
 
 def _merge(stored: DataFrame, restatements: DataFrame) -> DataFrame:
     """Replace all rows of each restated key by its newest restatement, old or new."""
     stored = stored.select(*restatements.columns)
-    contenders = stored.where("restatement_id IS NOT NULL").unionByName(restatements)
+    was_restated = known("restatement_id")
+    contenders = stored.where(was_restated).unionByName(restatements)
     restated_keys = restatements.select(*SALES_KEY).distinct()
-    untouched = lookup(stored.where("restatement_id IS NULL"), restated_keys, SALES_KEY, "left_anti")
+    untouched = lookup(stored.where(~was_restated), restated_keys, SALES_KEY, "left_anti")
     return untouched.unionByName(latest_per_key(contenders, SALES_KEY, RESTATEMENT_ORDER))
 
 
 def _live(rows: DataFrame) -> DataFrame:
-    return rows.where("is_removed IS NOT TRUE").select(*SALES.columns, "restatement_id")
+    return rows.where(~is_removal()).select(*SALES.columns, "restatement_id")
 
 
 def restated_sales(sales: DataFrame, restatements: DataFrame) -> DataFrame:
     """What a `SalesStore` holds after all ``restatements``, computed without storing anything."""
-    return _live(_merge(SALES_RESTATEMENTS.padded(sales), restatements.where(HAS_KEY)))
+    return _live(_merge(SALES_RESTATEMENTS.padded(sales), restatements.where(_has_key())))
 
 
 class SalesStore:
@@ -43,35 +53,52 @@ class SalesStore:
 
     A restated row keeps the time and id of its restatement, and a withdrawal stays as a tombstone,
     so an older restatement that arrives later changes nothing.
+
+    Even a small delivery reaches into most months. It is therefore stored beside them, takes effect
+    for readers at once, and is written into the months together with other deliveries by `compact`.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        schema = f"{SALES_RESTATEMENTS.ddl}, month_start date"
-        self.table = MonthlyTable(spark, f"{folder}/sales", schema)
-        self.rejects = AppendTable(spark, f"{folder}/rejects", SALES_RESTATEMENTS.ddl)
+        schema = SALES_RESTATEMENTS.ddl
+        self._months = MonthlyTable(spark, f"{folder}/sales", f"{schema}, {MONTH} date")
+        self._changes = AppendTable(spark, f"{folder}/changes", schema)
+        self.rejects = AppendTable(spark, f"{folder}/rejects", schema)
 
     def load(self, sales: DataFrame) -> None:
         """Store the sales as first reported, unless that was done before. This comes first."""
-        if self.table.deliveries()[:1] not in ([], ["as-reported"]):
+        if self._months.deliveries()[:1] not in ([], [_FIRST_LOAD]):
             raise RuntimeError("the sales must be loaded before any restatement is applied")
-        reported = _with_month(SALES_RESTATEMENTS.padded(sales))
-        self.table.merge("as-reported", reported, lambda _, rows: rows)
+        reported = with_month(SALES_RESTATEMENTS.padded(sales), "week_start")
+        self._months.replace_months(_FIRST_LOAD, reported)
 
     def apply(self, delivery: str, restatements: DataFrame) -> None:
-        """Merge one delivery, and set aside the restatements that lack an id or a week."""
+        """Apply one delivery, and set aside the restatements that lack an id or a week."""
         run_together(
             restatements.sparkSession,
-            partial(self.table.merge, delivery, _with_month(restatements.where(HAS_KEY)), _merge),
-            partial(self.rejects.append, delivery, restatements.where(f"NOT ({HAS_KEY})")),
+            partial(self._changes.append, delivery, restatements.where(_has_key())),
+            partial(self.rejects.append, delivery, restatements.where(~_has_key())),
         )
+        if len(self._pending()) >= MAX_PENDING_DELIVERIES:
+            self.compact()
+
+    def compact(self) -> None:
+        """Rewrite the months that pending deliveries touch, so that reading needs no join."""
+        pending = self._pending()
+        if pending:
+            changes = with_month(self._changes.read_deliveries(*pending), "week_start")
+            stored = self._months.read_months(dates_in(changes, MONTH))
+            self._months.replace_months(pending[-1], _merge(stored, changes))
 
     def read(self) -> DataFrame:
         """The current sales, with the id of the restatement behind each corrected row."""
-        return _live(self.table.read())
-
+        pending, stored = self._pending(), self._months.read()
+        return _live(_merge(stored, self._changes.read_deliveries(*pending)) if pending else stored)
 
-def _with_month(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("month_start", F.trunc("week_start", "month"))
+    def _pending(self) -> list[str]:
+        """The deliveries since the last rewrite, which is named after the last one it took in."""
+        applied = self._changes.deliveries()
+        rewrites = [name for name in self._months.deliveries() if name != _FIRST_LOAD]
+        return applied[applied.index(rewrites[-1]) + 1 :] if rewrites else applied
 
 
 def sales_restatement_merge(
@@ -86,4 +113,5 @@ def sales_restatement_merge(
         lambda: store.load(read_table(spark, data_dir, SALES)),
     )
     drain(restatements, output_dir, store.apply)
+    store.compact()
     return store.read()

@@ -9,24 +9,23 @@ from pyspark.ml.clustering import KMeans
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hcplens.functions.columns import named
+from hcplens.functions.labels import is_active
+from hcplens.functions.linear import distance
+from hcplens.functions.measures import log_scaled
 from hcplens.models.linear import feature_vector
 from hcplens.operators.neighbours import nearest_neighbours
-from hcplens.plans.persona.reports import COMPETITOR_TOTAL
 from hcplens.plans.persona.rules import CALL_SCORE, EMAIL_SCORE, HIGH_PERFORMER
-from hcplens.plans.persona.scorecard import SALES_TOTAL, score_market
-from hcplens.plans.roster.canonical import IS_ACTIVE
+from hcplens.plans.persona.scorecard import score_market
+from hcplens.plans.sales.features import COMPETITOR_TOTAL, SALES_TOTAL
 from hcplens.sources.sinks import write_parquet
 from hcplens.sources.tables import read_market, small_frame
 from hcplens.workspace import materialise, run_folder
 
+# They enter a profile as logarithms, so that a few very large buyers do not decide every distance.
 TRAITS = (SALES_TOTAL, COMPETITOR_TOTAL, EMAIL_SCORE, CALL_SCORE, "kol_count_24m")
 SEGMENTS = 5
 LOOKALIKES = 5
 
-# The logarithm keeps a few very large buyers from deciding every distance.
-_LOGGED = [f"log1p(greatest({trait}, 0))" for trait in TRAITS]
-
 _K_MEANS = {"solver": "row", "initSteps": SEGMENTS, "tol": 0.01, "maxIter": 50}
 _SCHEMA = "means array<double>, deviations array<double>, centres array<array<double>>"
 
@@ -42,40 +41,42 @@ class Segmentation:
     @classmethod
     def scaling_of(cls, scored: DataFrame) -> Segmentation:
         """The scaling that gives each trait mean 0 and deviation 1 among ``scored``."""
-        means = ", ".join(f"coalesce(avg({trait}), 0)" for trait in _LOGGED)
-        deviations = ", ".join(
-            f"if(min({trait}) < max({trait}), stddev_pop({trait}), 0)" for trait in _LOGGED
-        )
-        return cls(*scored.selectExpr(f"array({means})", f"array({deviations})").collect()[0])
+        logged = [log_scaled(trait) for trait in TRAITS]
+        means = (F.zeroifnull(F.avg(x)) for x in logged)
+        deviations = (F.when(F.min(x) < F.max(x), F.stddev_pop(x)).otherwise(0) for x in logged)
+        return cls(*scored.agg(F.array(*means), F.array(*deviations)).first())
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Segmentation:
-        return cls(*spark.read.schema(_SCHEMA).parquet(path).collect()[0])
+        """Read what `save` wrote."""
+        return cls(*spark.read.schema(_SCHEMA).parquet(path).first())
 
     def save(self, spark: SparkSession, path: str) -> None:
+        """Replace the one-row table at ``path``."""
         write_parquet(small_frame(spark, [astuple(self)], _SCHEMA), path)
 
     def profiles(self, scored: DataFrame) -> DataFrame:
         """``scored`` with each trait replaced by its standardised value; a constant one by 0."""
         return scored.withColumns(
             {
-                trait: F.expr(f"({logged} - {mean!r}D) / {deviation!r}D" if deviation else "0D")
-                for trait, logged, mean, deviation in zip(TRAITS, _LOGGED, self.means, self.deviations)
+                trait: (log_scaled(trait) - mean) / deviation if deviation else F.lit(0.0)
+                for trait, mean, deviation in zip(TRAITS, self.means, self.deviations)
             }
         )
 
     def distances(self) -> Column:
         """The array of a profile's distances to the centres."""
-        squares = (
-            " + ".join(f"pow({trait} - {value!r}D, 2)" for trait, value in zip(TRAITS, centre))
-            for centre in self.centres
+        profile = [F.col(trait) for trait in TRAITS]
+        return F.array([distance(profile, centre) for centre in self.centres]).cast("array<double>")
+
+    def assign(self, profiles: DataFrame) -> DataFrame:
+        """Add ``cluster_no``, the number of the centre nearest to each profile."""
+        nearest = F.array_position("distances", F.array_min("distances")) - 1
+        return (
+            profiles.withColumn("distances", self.distances())
+            .withColumn("cluster_no", nearest.cast("int"))
+            .drop("distances")
         )
-        return F.expr(f"array({', '.join(f'sqrt({sum_})' for sum_ in squares)})").cast("array<double>")
-
-    def nearest(self) -> Column:
-        """The number of the centre nearest to a profile."""
-        distances = self.distances()
-        return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
 
 
 def learn_segments(scored: DataFrame, seed: int = 0) -> tuple[Segmentation, DataFrame]:
@@ -86,7 +87,7 @@ def learn_segments(scored: DataFrame, seed: int = 0) -> tuple[Segmentation, Data
     model = Segmentation.scaling_of(scored)
     profiles = model.profiles(scored)
     model = replace(model, centres=sorted(_k_means_centres(profiles, seed)))
-    assigned = profiles.withColumn("cluster_no", model.nearest())
+    assigned = model.assign(profiles)
     means = dict(assigned.groupBy("cluster_no").agg(F.array(*map(F.avg, TRAITS))).collect())
     centres = [means.get(number, centre) for number, centre in enumerate(model.centres)]
     return replace(model, centres=centres), assigned
@@ -99,7 +100,7 @@ def _k_means_centres(profiles: DataFrame, seed: int) -> list[list[float]]:
     if len(first_few) <= SEGMENTS:
         return [list(profile) for profile in first_few]
     fitted = KMeans(k=SEGMENTS, seed=seed, weightCol="count", **_K_MEANS).fit(
-        distinct.select(feature_vector(TRAITS).alias("features"), "count")
+        distinct.select(feature_vector(TRAITS), "count")
     )
     return [centre.tolist() for centre in fitted.clusterCenters()]
 
@@ -108,9 +109,9 @@ def find_lookalikes(scored: DataFrame, count: int = LOOKALIKES) -> DataFrame:
     """For each High Performer, the ``count`` nearest Active HCPs of other personas."""
     profiles = Segmentation.scaling_of(scored).profiles(scored)
     is_exemplar = F.col("persona") == HIGH_PERFORMER
-    return nearest_neighbours(
-        profiles.where(is_exemplar), profiles.where(~is_exemplar).where(IS_ACTIVE), "hcp_id", TRAITS, count
-    ).toDF("exemplar_hcp_id", "neighbour_rank", "hcp_id", "distance")
+    exemplars, candidates = profiles.where(is_exemplar), profiles.where(is_active() & ~is_exemplar)
+    nearest = nearest_neighbours(exemplars, candidates, "hcp_id", TRAITS, count)
+    return nearest.toDF("exemplar_hcp_id", "neighbour_rank", "hcp_id", "distance")
 
 
 def behaviour_clusters(
@@ -123,12 +124,12 @@ def behaviour_clusters(
     scored = score_market(read_market(spark, data_dir), keep=[COMPETITOR_TOTAL])
     if model_dir:
         model = Segmentation.load(spark, model_dir)
-        assigned = model.profiles(scored).withColumn("cluster_no", model.nearest())
+        assigned = model.assign(model.profiles(scored))
     else:
         model, assigned = learn_segments(scored)
         model.save(spark, f"{output_dir or run_folder(spark, 'behaviour_clusters')}/model")
-    distance = F.get(model.distances(), "cluster_no")
-    return assigned.select("hcp_id", "persona", "cluster_no", *named(distance=distance))
+    own_distance = F.get(model.distances(), "cluster_no")
+    return assigned.select("hcp_id", "persona", "cluster_no", own_distance.alias("distance"))
 
 
 def lookalike_hcps(spark: SparkSession, data_dir: str) -> DataFrame:

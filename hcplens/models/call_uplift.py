@@ -16,14 +16,13 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hcplens.functions.columns import named
-from hcplens.functions.dates import date_sql
-from hcplens.models.linear import LinearModel
+from hcplens.functions.dates import date_literal
+from hcplens.functions.labels import is_active, is_opened
+from hcplens.functions.linear import dot
 from hcplens.models.periods import PERIOD_DAYS, period_totals
 from hcplens.operators.panel import PanelFit, fit_panel
-from hcplens.plans.email.events import IS_OPENED
 from hcplens.plans.promotion.activity import activity_rows
-from hcplens.plans.roster.canonical import IS_ACTIVE, canonical_roster
+from hcplens.plans.roster.canonical import canonical_roster, had_joined
 from hcplens.plans.timeline.bounds import SalesCalendar
 from hcplens.sources.tables import Market, read_market
 from hcplens.workspace import materialise
@@ -33,7 +32,6 @@ MAX_PERIODS = 12
 # What an HCP was like beforehand, as amounts per period. The effect of a call is linear in these.
 BASELINES = {"usual_sales": "our_sales", "usual_calls": "actual_calls", "usual_opens": "opened"}
 CONTROLS = ("planned_calls", "opened", "kol_rows")
-_MODERATORS = ("1", *BASELINES)
 
 
 def call_uplift(market: Market) -> DataFrame:
@@ -47,63 +45,62 @@ def call_uplift(market: Market) -> DataFrame:
     panel_periods = max(history - baseline_periods, 1)
     last_day = calendar.min_week + timedelta(7 * calendar.weeks - 1) if calendar.weeks else None
 
-    def start_of(periods_back: int) -> str:
-        return f"date_sub({date_sql(last_day)}, {periods_back * PERIOD_DAYS - 1})"
+    def start_of(periods_back: int) -> Column:
+        return F.date_sub(date_literal(last_day), periods_back * PERIOD_DAYS - 1)
+
+    opens = market.email.where(is_opened())
+    activity = activity_rows(market.sales, opens, market.calls, market.kol)
+    totals = period_totals(activity.where(F.col("day") >= start_of(history)), last_day)
+    periods = materialise(totals.select("hcp_id", "period", "our_sales", "actual_calls", *CONTROLS))
 
-    activity = activity_rows(market.sales, market.email.where(IS_OPENED), market.calls, market.kol)
-    periods = materialise(
-        period_totals(activity.where(f"day >= {start_of(history)}"), last_day).select(
-            "hcp_id", "period", "our_sales", "actual_calls", *CONTROLS
-        )
-    )
     hcps = canonical_roster(market.roster)
     # Joining or leaving starts or stops calls and sales together, which is no effect of calls.
-    present_throughout = hcps.where(
-        f"{IS_ACTIVE} AND (join_date > {start_of(panel_periods)}) IS NOT TRUE"
-    )
-    fit = _fit_effect(
-        _with_baseline(present_throughout.select("hcp_id"), periods, panel_periods, baseline_periods),
-        periods,
-        panel_periods,
-    )
-    return _with_baseline(hcps.select("hcp_id", "status"), periods, 0, baseline_periods).select(
-        "*", *_effect_columns(fit)
-    )
+    steady = hcps.where(is_active() & had_joined(start_of(panel_periods))).select("hcp_id")
+    as_they_were = _with_baseline(steady, periods, panel_periods, baseline_periods)
+    as_they_are = _with_baseline(hcps.select("hcp_id", "status"), periods, 0, baseline_periods)
+    return _with_effect(as_they_are, _fit_effect(as_they_were, periods, panel_periods))
+
+
+def _moderators() -> list[Column]:
+    return [F.lit(1.0), *map(F.col, BASELINES)]
 
 
 def _with_baseline(hcps: DataFrame, periods: DataFrame, first: int, count: int) -> DataFrame:
     """Add `BASELINES`, averaged over ``count`` periods from ``first`` backwards."""
     usual = (
-        periods.where(f"period BETWEEN {first} AND {first + count - 1}")
+        periods.where(F.col("period").between(first, first + count - 1))
         .groupBy("hcp_id")
-        .agg(*named(**{name: f"sum({amount}) / {count}" for name, amount in BASELINES.items()}))
+        .agg(*((F.sum(amount) / count).alias(name) for name, amount in BASELINES.items()))
     )
     return hcps.join(usual, "hcp_id", "left").fillna(0.0)
 
 
 def _fit_effect(hcps: DataFrame, periods: DataFrame, panel_periods: int) -> PanelFit:
-    treatments = {f"calls_by_{name}": f"actual_calls * {name}" for name in _MODERATORS}
+    treatments = {
+        f"treatment_{number}": F.col("actual_calls") * moderator
+        for number, moderator in enumerate(_moderators())
+    }
     panel = (
-        hcps.selectExpr("*", f"explode(sequence(0, {panel_periods - 1})) AS period")
+        hcps.withColumn("period", F.explode(F.lit(list(range(panel_periods)))))
         .join(periods, ["hcp_id", "period"], "left")
         .fillna(0)
-        .select("*", *named(**treatments))
+        .withColumns(treatments)
     )
     return fit_panel(panel, "hcp_id", "period", "our_sales", [*treatments, *CONTROLS])
 
 
-def _effect_columns(fit: PanelFit) -> list[Column]:
-    if not fit.varies[0]:
-        return named(uplift_per_call="double(NULL)", standard_error="double(NULL)")
-    constant, *slopes = fit.coefficients[: len(_MODERATORS)].tolist()
-    variance = " + ".join(
-        f"{fit.covariance[row, column].item()!r}D * {one} * {other}"
-        for row, one in enumerate(_MODERATORS)
-        for column, other in enumerate(_MODERATORS)
-    )
-    return named(
-        uplift_per_call=LinearModel(constant, dict(zip(BASELINES, slopes))).score(),
-        standard_error=F.expr(f"sqrt(greatest({variance}, 0))"),
+def _with_effect(hcps: DataFrame, fit: PanelFit) -> DataFrame:
+    moderators = _moderators()
+    treatments = slice(len(moderators))
+    covariance = fit.covariance[treatments, treatments].tolist()
+    effect = dot(moderators, fit.coefficients[treatments].tolist())
+    variance = dot(moderators, (dot(moderators, row) for row in covariance))
+    can_tell = F.lit(bool(fit.varies[0]))
+    return hcps.withColumns(
+        {
+            "uplift_per_call": F.when(can_tell, effect),
+            "standard_error": F.when(can_tell, F.sqrt(F.greatest(variance, F.lit(0)))),
+        }
     )
 
 

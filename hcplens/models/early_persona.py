@@ -4,29 +4,32 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hcplens.functions.columns import named
+from hcplens.functions.measures import log_scaled
 from hcplens.models.linear import Models, fit_classifier, likeliest_class, load_or_train
 from hcplens.operators.joins import lookup
 from hcplens.operators.ordering import running_totals
 from hcplens.plans.persona.rules import MIN_TENURE_DAYS, UNKNOWN
 from hcplens.plans.persona.scorecard import score_market
-from hcplens.plans.promotion.activity import AMOUNTS, activity_rows, sum_activity
+from hcplens.plans.promotion.activity import AMOUNTS, counted_activity, sum_activity
 from hcplens.plans.timeline.bounds import SalesCalendar
 from hcplens.sources.tables import Market, read_market
-from hcplens.workspace import materialise, run_folder, run_together
+from hcplens.workspace import materialise, materialise_as_table, run_folder, run_together
 
 EARLY_DAYS = 90
 FOLDS = 3
 
-FEATURES = {
-    **{f"early_{amount}": f"log1p(greatest({amount}, 0))" for amount in AMOUNTS},
-    "early_open_rate": "least((opened + 0.5D) / (delivered + 1), 1.5)",
-    "early_call_rate": "least((greatest(actual_calls, 0) + 0.5D) / (greatest(planned_calls, 0) + 1), 1.5)",
-    "early_attendee": "double(kol_rows > 0)",
-}
+FEATURES = (
+    *(f"early_{amount}" for amount in AMOUNTS),
+    "early_open_rate",
+    "early_call_rate",
+    "early_attendee",
+)
+
+# A rate over so few days can be extreme, so it is smoothed and cut off here.
+MAX_RATE = 1.5
 
 
 def early_examples(market: Market) -> DataFrame:
@@ -37,19 +40,34 @@ def early_examples(market: Market) -> DataFrame:
     joiners = (
         score_market(market)
         .where(F.col("join_date") >= SalesCalendar.of(market.sales).first)
-        .selectExpr("hcp_id", "join_date", "persona", f"tenure_days >= {MIN_TENURE_DAYS} AS established")
-    )
-    activity = activity_rows(market.sales, market.email, market.calls, market.kol)
-    early = lookup(activity, joiners.select("hcp_id", "join_date"), ["hcp_id"]).where(
-        f"day < date_add(join_date, {EARLY_DAYS})"
+        .withColumn("established", F.col("tenure_days") >= MIN_TENURE_DAYS)
+        .select("hcp_id", "join_date", "persona", "established")
     )
+    joiners = materialise_as_table(joiners)
+    activity = lookup(counted_activity(market), joiners.select("hcp_id", "join_date"), ["hcp_id"])
+    early = activity.where(F.col("day") < F.date_add("join_date", EARLY_DAYS))
     examples = (
         joiners.join(sum_activity(early, "hcp_id"), "hcp_id", "left")
         .fillna(0)
-        .select("hcp_id", "persona", "established", *named(**FEATURES, lot="xxhash64(hcp_id)"))
+        .select(
+            "hcp_id",
+            "persona",
+            "established",
+            *(log_scaled(amount).alias(f"early_{amount}") for amount in AMOUNTS),
+            _rate("opened", "delivered").alias("early_open_rate"),
+            _rate("actual_calls", "planned_calls").alias("early_call_rate"),
+            F.signum("kol_rows").alias("early_attendee"),
+            F.xxhash64("hcp_id").alias("lot"),
+        )
     )
     dealt = running_totals(examples, {"turn": F.lit(1)}, ["lot", "hcp_id"], ["established"])
-    return materialise(dealt.withColumn("fold", F.expr(f"if(established, turn % {FOLDS}, NULL)")))
+    fold = F.when(F.col("established"), F.col("turn") % FOLDS)
+    return materialise(dealt.withColumn("fold", fold))
+
+
+def _rate(achieved: str, expected: str) -> Column:
+    done, due = (F.greatest(amount, F.lit(0)) for amount in (achieved, expected))
+    return F.least((done + 0.5) / (due + 1), F.lit(MAX_RATE))
 
 
 def train_early_model(examples: DataFrame, held_out_fold: int | None = None) -> Models:
@@ -57,7 +75,7 @@ def train_early_model(examples: DataFrame, held_out_fold: int | None = None) ->
     training = examples.where("established")
     if held_out_fold is not None:
         training = training.where(f"fold != {held_out_fold}")
-    return fit_classifier(training, list(FEATURES), "persona")
+    return fit_classifier(training, FEATURES, "persona")
 
 
 def predict_personas(

@@ -7,7 +7,6 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hcplens.functions.columns import named
 from hcplens.functions.measures import cents
 from hcplens.models.linear import LinearModel, Models, fit_least_squares, load_or_train
 from hcplens.models.periods import holdout_cutoff, period_totals, total_over, with_training_copy
@@ -16,16 +15,7 @@ from hcplens.sources.schemas import SALES
 from hcplens.sources.tables import read_table
 from hcplens.workspace import materialise, run_folder
 
-_STILL_BUYING = f"{total_over('purchases', 0)} > 0"
-
-# Older sales say much less about an HCP that has stopped buying, so they get a weight of their own.
-FEATURES = {
-    "previous_sales": total_over("our_sales", 0),
-    "earlier_sales": f"if({_STILL_BUYING}, {total_over('our_sales', 1)}, 0)",
-    "old_sales": f"if({_STILL_BUYING}, {total_over('our_sales', 2, 3)}, 0)",
-    "sales_before_pause": f"if({_STILL_BUYING}, 0, {total_over('our_sales', 1, 3)})",
-}
-
+FEATURES = ("previous_sales", "earlier_sales", "old_sales", "sales_before_pause")
 REWEIGHTING_PASSES = 4
 
 # Errors below this share of the mean amount weigh the same, which keeps the weights finite.
@@ -36,11 +26,20 @@ _REPEAT_LAST_PERIOD = LinearModel(weights={"previous_sales": 1.0})
 
 def forecast_examples(sales: DataFrame, cutoff: date | None) -> DataFrame:
     """The features and outcome of each known HCP at ``cutoff`` and a period earlier."""
+    # Older sales say much less about an HCP that has stopped buying, so they get their own weight.
+    buying = (total_over("purchases", 0) > 0).cast("int")
     return materialise(
         with_training_copy(period_totals(activity_rows(sales), cutoff))
         .groupBy("hcp_id", "is_training")
-        .agg(*named(**FEATURES, actual_sales=total_over("our_sales", -1), known="max(period) >= 0"))
-        .where("known")
+        .agg(
+            total_over("our_sales", 0).alias("previous_sales"),
+            (total_over("our_sales", 1) * buying).alias("earlier_sales"),
+            (total_over("our_sales", 2, 3) * buying).alias("old_sales"),
+            (total_over("our_sales", 1, 3) * (1 - buying)).alias("sales_before_pause"),
+            total_over("our_sales", -1).alias("actual_sales"),
+            (F.max("period") >= 0).alias("is_known"),
+        )
+        .where("is_known")
         .fillna(0.0)
     )
 
@@ -53,11 +52,11 @@ def train_forecast(examples: DataFrame) -> Models:
     """
     training = examples.where("is_training")
     model = _REPEAT_LAST_PERIOD
-    mean_amount = training.selectExpr("avg(abs(actual_sales))").collect()[0][0]
+    mean_amount = training.agg(F.avg(F.abs("actual_sales"))).first()[0]
     for _ in range(REWEIGHTING_PASSES if mean_amount else 0):
         error = F.abs(F.col("actual_sales") - model.score())
         weight = 1 / F.greatest(error, F.lit(ERROR_FLOOR * mean_amount))
-        model = fit_least_squares(training, list(FEATURES), "actual_sales", weight)
+        model = fit_least_squares(training, FEATURES, "actual_sales", weight)
     return {"sales": model}
 
 
@@ -65,11 +64,9 @@ def predict_sales(examples: DataFrame, models: Models) -> DataFrame:
     """The forecast beside what was sold after the cutoff and in the period before it."""
     return examples.where("NOT is_training").select(
         "hcp_id",
-        *named(
-            forecast_sales=cents(F.greatest(models["sales"].score(), F.lit(0.0))),
-            actual_sales=cents("actual_sales"),
-            previous_sales=cents("previous_sales"),
-        ),
+        cents(F.greatest(models["sales"].score(), F.lit(0.0))).alias("forecast_sales"),
+        cents("actual_sales").alias("actual_sales"),
+        cents("previous_sales").alias("previous_sales"),
     )
 
 

@@ -5,9 +5,10 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from hcplens.functions.columns import named
-from hcplens.functions.dates import date_sql
+from hcplens.functions.dates import date_literal
+from hcplens.functions.measures import log_scaled
 from hcplens.models.linear import Models, fit_logistic, load_or_train
 from hcplens.models.periods import (
     PERIOD_DAYS,
@@ -16,43 +17,40 @@ from hcplens.models.periods import (
     total_over,
     with_training_copy,
 )
-from hcplens.plans.calls.attainment import IS_VISIT
-from hcplens.plans.email.events import IS_OPENED
-from hcplens.plans.promotion.activity import activity_rows
+from hcplens.plans.promotion.activity import sales_and_contacts
 from hcplens.sources.tables import Market, read_market
 from hcplens.workspace import materialise, run_folder
 
 # The periods 0 to 3: the 364 days in which a purchase makes an HCP a buyer.
 YEAR = (0, 3)
 
-# Each enters the model as the logarithm of one plus its value.
-FEATURES = {
-    "days_since_purchase": "min(if(period >= 0, purchase_age, NULL))",
-    "recent_purchases": total_over("purchases", 0),
-    "earlier_purchases": total_over("purchases", 1),
-    "old_purchases": total_over("purchases", 2, 3),
-    "recent_sales_rows": total_over("sales_rows", 0),
-    "year_sales_rows": total_over("sales_rows", *YEAR),
-    "recent_calls": total_over("actual_calls", 0),
-    "recent_opens": total_over("opened", 0),
-    "year_events": total_over("kol_rows", *YEAR),
+# The features that sum an amount: which one, and the first and last period.
+TOTALS = {
+    "recent_purchases": ("purchases", 0, 0),
+    "earlier_purchases": ("purchases", 1, 1),
+    "old_purchases": ("purchases", 2, 3),
+    "recent_sales_rows": ("sales_rows", 0, 0),
+    "year_sales_rows": ("sales_rows", *YEAR),
+    "recent_calls": ("actual_calls", 0, 0),
+    "recent_opens": ("opened", 0, 0),
+    "year_events": ("kol_rows", *YEAR),
 }
+FEATURES = ("days_since_purchase", *TOTALS)
 
 
 def lapse_examples(market: Market, cutoff: date | None) -> DataFrame:
     """The features and outcome of each buyer at ``cutoff`` and, for training, a period earlier."""
-    activity = activity_rows(
-        market.sales, market.email.where(IS_OPENED), market.calls.where(IS_VISIT), market.kol
-    ).where(f"day > date_sub({date_sql(cutoff)}, {(YEAR[1] + 2) * PERIOD_DAYS})")
+    too_old = F.date_sub(date_literal(cutoff), (YEAR[1] + 2) * PERIOD_DAYS)
+    activity = sales_and_contacts(market).where(F.col("day") > too_old)
+    days_since_purchase = F.min(F.when(F.col("period") >= 0, F.col("purchase_age")))
     return materialise(
         with_training_copy(period_totals(activity, cutoff))
         .groupBy("hcp_id", "is_training")
         .agg(
-            *named(
-                **{name: f"log1p(greatest({value}, 0))" for name, value in FEATURES.items()},
-                is_buyer=f"{total_over('purchases', *YEAR)} > 0",
-                lapsed=f"{total_over('purchases', -1)} = 0",
-            )
+            log_scaled(days_since_purchase).alias("days_since_purchase"),
+            *(log_scaled(total_over(*summed)).alias(name) for name, summed in TOTALS.items()),
+            (total_over("purchases", *YEAR) > 0).alias("is_buyer"),
+            (total_over("purchases", -1) == 0).alias("lapsed"),
         )
         .where("is_buyer")
         .fillna(0.0)
@@ -61,7 +59,7 @@ def lapse_examples(market: Market, cutoff: date | None) -> DataFrame:
 
 def train_lapse_model(examples: DataFrame) -> Models:
     """A logistic regression on how recently and how often each buyer bought and was in contact."""
-    return {"lapsed": fit_logistic(examples.where("is_training"), list(FEATURES), "lapsed")}
+    return {"lapsed": fit_logistic(examples.where("is_training"), FEATURES, "lapsed")}
 
 
 def predict_lapses(examples: DataFrame, models: Models) -> DataFrame:

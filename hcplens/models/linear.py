@@ -6,13 +6,14 @@ import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 
+from pyspark.ml import Model
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hcplens.functions.columns import named
+from hcplens.functions.linear import dot
 from hcplens.sources.sinks import write_parquet
 from hcplens.sources.tables import small_frame
 
@@ -31,8 +32,8 @@ class LinearModel:
     weights: Mapping[str, float] = field(default_factory=dict)
 
     def score(self) -> Column:
-        terms = (f"{weight!r}D * `{feature}`" for feature, weight in self.weights.items())
-        return F.expr(" + ".join([f"{self.intercept!r}D", *terms]))
+        """The intercept plus the weighted features of a row."""
+        return dot(map(F.col, self.weights), self.weights.values()) + self.intercept
 
     def probability(self) -> Column:
         """The score read as log-odds."""
@@ -44,19 +45,24 @@ Models = dict[str, LinearModel]
 
 
 def feature_vector(features: Sequence[str]) -> Column:
-    """The named columns as an MLlib vector."""
-    return array_to_vector(F.expr(f"array({', '.join(f'double({name})' for name in features)})"))
+    """The named columns as MLlib's ``features`` vector."""
+    return array_to_vector(F.array(*features).cast("array<double>")).alias("features")
+
+
+def _from_mllib(fitted: Model, features: Sequence[str]) -> LinearModel:
+    weights = fitted.coefficients.toArray().tolist()
+    return LinearModel(fitted.intercept, dict(zip(features, weights)))
 
 
 def fit_logistic(rows: DataFrame, features: Sequence[str], outcome: str) -> LinearModel:
     """The log-odds of a boolean ``outcome``. Without both outcomes, just their smoothed ratio."""
-    yes, no = rows.selectExpr(f"count_if({outcome})", f"count_if(NOT {outcome})").collect()[0]
+    yes, no = rows.agg(F.count_if(outcome), F.count_if(~F.col(outcome))).first()
     if not (yes and no):
         return LinearModel(math.log((yes + 1) / (no + 1)))
     fitted = LogisticRegression(family="binomial", **_LOGISTIC).fit(
-        rows.select(*named(features=feature_vector(features), label=f"double({outcome})"))
+        rows.select(feature_vector(features), F.col(outcome).cast("double").alias("label"))
     )
-    return LinearModel(fitted.intercept, dict(zip(features, fitted.coefficients.toArray().tolist())))
+    return _from_mllib(fitted, features)
 
 
 def fit_classifier(rows: DataFrame, features: Sequence[str], label: str) -> Models:
@@ -66,7 +72,7 @@ def fit_classifier(rows: DataFrame, features: Sequence[str], label: str) -> Mode
         return {name: LinearModel() for name in classes}
     class_no = F.array_position(F.lit(classes), F.col(label)) - 1.0
     fitted = LogisticRegression(family="multinomial", **_LOGISTIC).fit(
-        rows.select(*named(features=feature_vector(features), label=class_no))
+        rows.select(feature_vector(features), class_no.alias("label"))
     )
     intercepts = fitted.interceptVector.toArray().tolist()
     weights = fitted.coefficientMatrix.toArray().tolist()
@@ -81,7 +87,8 @@ def likeliest_class(models: Models, default: str) -> Column:
     if not models:
         return F.lit(default)
     scored = (
-        F.struct(*named(score=model.score(), name=F.lit(name))) for name, model in models.items()
+        F.struct(model.score().alias("score"), F.lit(name).alias("name"))
+        for name, model in models.items()
     )
     return F.array_max(F.array(*scored))["name"]
 
@@ -91,9 +98,9 @@ def fit_least_squares(
 ) -> LinearModel:
     """Weighted least squares in one pass over ``rows``, which must not be empty."""
     fitted = LinearRegression(solver="normal", regParam=_RIDGE, weightCol="weight").fit(
-        rows.select(*named(features=feature_vector(features), label=outcome, weight=weight))
+        rows.select(feature_vector(features), F.col(outcome).alias("label"), weight.alias("weight"))
     )
-    return LinearModel(fitted.intercept, dict(zip(features, fitted.coefficients.toArray().tolist())))
+    return _from_mllib(fitted, features)
 
 
 def save_models(spark: SparkSession, models: Models, path: str) -> None:

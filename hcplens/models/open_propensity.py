@@ -2,98 +2,116 @@
 
 from __future__ import annotations
 
+import math
+from collections.abc import Sequence
 from datetime import date, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hcplens.functions.columns import named
-from hcplens.functions.dates import date_sql
+from hcplens.functions.columns import any_row, known
+from hcplens.functions.dates import date_literal
+from hcplens.functions.labels import is_opened, is_sent
 from hcplens.models.linear import Models, fit_logistic, load_or_train
 from hcplens.operators.joins import lookup
-from hcplens.plans.email.events import IS_OPENED, IS_SENT, MAIL_KEY
+from hcplens.plans.email.events import MAIL_KEY
+from hcplens.plans.email.mails import first_time
 from hcplens.plans.roster.canonical import canonical_roster
 from hcplens.sources.schemas import EMAIL, ROSTER
 from hcplens.sources.tables import read_tables
-from hcplens.workspace import materialise, run_folder
+from hcplens.workspace import materialise, materialise_as_table, run_folder, run_together
 
 HOLDOUT_DAYS = 180
 
 # A mail sent later than this before the cutoff may yet be opened, so it is no training example.
 SETTLING_DAYS = 7
 
-# Whose earlier mails describe a new one, and how many mails of each outcome are assumed up front.
-TRACK_RECORDS = {"hcp_id": 2, "campaign_id": 10, "specialty": 10}
-FEATURES = [f"{key}_{outcome}" for key in TRACK_RECORDS for outcome in ("opened", "ignored")]
+# The earlier mails that describe a new one: what they share with it, and how many mails of each
+# outcome are assumed before any is seen.
+TRACK_RECORDS = {
+    "recipient": (["hcp_id"], 2),
+    "campaign": (["campaign_id"], 10),
+    "peers": (["campaign_id", "specialty"], 10),
+}
+FEATURES = (
+    *(f"{record}_{outcome}" for record in TRACK_RECORDS for outcome in ("opened", "ignored")),
+    "hour_sine",
+    "hour_cosine",
+)
 
 
 def mail_examples(hcps: DataFrame, email: DataFrame) -> DataFrame:
     """Every sent mail with its outcome and the track records up to the day before it was sent."""
-    first_sent = f"min(if({IS_SENT} AND event_date IS NOT NULL, struct(event_date, campaign_id), NULL))"
+    sending = F.when(is_sent() & known("event_date"), F.struct("event_date", "campaign_id"))
     sent = (
-        email.where(f"hcp_id IS NOT NULL AND transaction_id IS NOT NULL AND ({IS_SENT} OR {IS_OPENED})")
+        email.where(known(*MAIL_KEY) & (is_sent() | is_opened()))
         .groupBy(*MAIL_KEY)
         .agg(
-            *named(
-                sent_at=f"{first_sent}.event_date",
-                campaign_id=f"{first_sent}.campaign_id",
-                opened=f"bool_or({IS_OPENED})",
-                opened_at=f"min(if({IS_OPENED}, event_date, NULL))",
-            )
+            F.min(sending)["event_date"].alias("sent_at"),
+            F.min(sending)["campaign_id"].alias("campaign_id"),
+            any_row(is_opened()).alias("opened"),
+            first_time(is_opened()).alias("opened_at"),
         )
-        .where("sent_at IS NOT NULL")
-        .withColumn("day", F.expr("date(sent_at)"))
+        .where(known("sent_at"))
+        .withColumn("day", F.to_date("sent_at"))
     )
     mails = materialise(lookup(sent, hcps.select("hcp_id", "specialty"), ["hcp_id"], "left"))
-    examples = mails
-    for key, assumed in TRACK_RECORDS.items():
-        examples = lookup(examples, _track_record(mails, key, assumed), [key, "day"])
+    records = run_together(
+        email.sparkSession,
+        *(partial(_track_record, mails, name, *record) for name, record in TRACK_RECORDS.items()),
+    )
+    angle = F.hour("sent_at") * (math.tau / 24)
+    examples = mails.withColumns({"hour_sine": F.sin(angle), "hour_cosine": F.cos(angle)})
+    for record, (keys, _) in zip(records, TRACK_RECORDS.values()):
+        examples = lookup(examples, record, [*keys, "day"])
     return materialise(examples.select(*MAIL_KEY, "sent_at", "opened", "opened_at", *FEATURES))
 
 
-def _track_record(mails: DataFrame, key: str, assumed: int) -> DataFrame:
-    """Per ``key`` and sending day, the log counts of mails opened and not opened before that day."""
+def _track_record(mails: DataFrame, name: str, keys: Sequence[str], assumed: int) -> DataFrame:
+    """Per ``keys`` and sending day, the log counts of mails opened and ignored before that day."""
     # An open that a wrong clock dates before its mail is moved up, or the mail would see it.
-    open_day = "if(opened_at IS NULL, NULL, greatest(date(opened_at), day))"
-    before = Window.partitionBy(key).orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
-    return (
-        mails.selectExpr(key, f"stack(2, day, 1, 0, {open_day}, 0, 1) AS (day, sends, opens)")
-        .where("day IS NOT NULL")
-        .groupBy(key, "day")
-        .agg(*named(sends="sum(sends)", opens="sum(opens)"))
-        .select("*", *named(sent=F.sum("sends").over(before), read=F.sum("opens").over(before)))
-        .where("sends > 0")
-        .selectExpr(
-            key,
-            "day",
-            f"ln({assumed} + coalesce(read, 0)) AS {key}_opened",
-            f"ln({assumed} + coalesce(sent - read, 0)) AS {key}_ignored",
+    open_day = F.when(known("opened_at"), F.greatest(F.to_date("opened_at"), "day"))
+    before = Window.partitionBy(*keys).orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    sends, opens = (F.zeroifnull(F.sum(step).over(before)) for step in ("sends", "opens"))
+    return materialise_as_table(
+        mails.select(*keys, F.col("day").alias("sends"), open_day.alias("opens"))
+        .unpivot(keys, ["sends", "opens"], "step", "day")
+        .where(known("day"))
+        .groupBy(*keys, "day")
+        .agg(*(F.count_if(F.col("step") == step).alias(step) for step in ("sends", "opens")))
+        .withColumns(
+            {
+                f"{name}_opened": F.ln(opens + assumed),
+                f"{name}_ignored": F.ln(sends - opens + assumed),
+            }
         )
+        .where("sends > 0")
+        .drop("sends", "opens")
     )
 
 
 def train_open_model(examples: DataFrame, cutoff: date | None) -> Models:
     """A logistic regression on the mails, and the opens, that were known before ``cutoff``."""
-    training = examples.where(f"sent_at < date_sub({date_sql(cutoff)}, {SETTLING_DAYS})").selectExpr(
-        *FEATURES, f"(opened_at < {date_sql(cutoff)}) IS TRUE AS opened"
-    )
+    end = date_literal(cutoff)
+    settled = examples.where(F.col("sent_at") < F.date_sub(end, SETTLING_DAYS))
+    training = settled.withColumn("opened", known("opened_at") & (F.col("opened_at") < end))
     return {"opened": fit_logistic(training, FEATURES, "opened")}
 
 
 def predict_opens(examples: DataFrame, models: Models, cutoff: date | None) -> DataFrame:
     """The probability and the outcome so far of each mail sent from ``cutoff`` on."""
     probability = models["opened"].probability().alias("open_probability")
-    return examples.where(f"sent_at >= {date_sql(cutoff)}").select(
-        *MAIL_KEY, "sent_at", probability, "opened"
-    )
+    recent = examples.where(F.col("sent_at") >= date_literal(cutoff))
+    return recent.select(*MAIL_KEY, "sent_at", probability, "opened")
 
 
 def email_open_propensity(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, model_dir: str | None = None
 ) -> DataFrame:
-    """The open probability of each mail of the last 180 days, to pick whom a mail is worth it."""
+    """The open probability of each mail of the last 180 days, to decide whom to mail."""
     roster, email = read_tables(spark, data_dir, ROSTER, EMAIL)
-    last_day = email.selectExpr("date(max(event_date))").collect()[0][0]
+    last_day = email.agg(F.to_date(F.max("event_date"))).first()[0]
     cutoff = last_day - timedelta(HOLDOUT_DAYS) if last_day else None
     examples = mail_examples(canonical_roster(roster), email)
     output_dir = output_dir or run_folder(spark, "email_open_propensity")

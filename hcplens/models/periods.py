@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from hcplens.functions.columns import named
-from hcplens.functions.dates import date_sql
+from hcplens.functions.columns import known, sums, total
+from hcplens.functions.dates import date_literal
 from hcplens.plans.promotion.activity import AMOUNTS
 from hcplens.plans.timeline.bounds import SalesCalendar
 from hcplens.sources.schemas import SALES
@@ -27,17 +28,16 @@ def period_totals(activity: DataFrame, cutoff: date | None) -> DataFrame:
     Period 0 ends on ``cutoff``, period 1 lies before it and period -1 after it. ``purchase_age`` is
     the number of days from the period's last purchase to the cutoff.
     """
+    is_purchase = F.col("our_sales") > 0
     return (
-        activity.selectExpr("*", f"datediff({date_sql(cutoff)}, day) AS age")
-        .where("age IS NOT NULL")
-        .groupBy("hcp_id", *named(period=f"int(floor(age / {PERIOD_DAYS}))"))
+        activity.withColumn("age", F.datediff(date_literal(cutoff), "day"))
+        .where(known("age"))
+        .groupBy("hcp_id", F.floor(F.col("age") / PERIOD_DAYS).cast("int").alias("period"))
         .agg(
-            *named(
-                **{amount: f"sum({amount})" for amount in AMOUNTS},
-                sales_rows=f"count_if(feed = '{SALES.label}')",
-                purchases="count_if(our_sales > 0)",
-                purchase_age="min(if(our_sales > 0, age, NULL))",
-            )
+            *sums(AMOUNTS),
+            F.count_if(F.col("feed") == SALES.label).alias("sales_rows"),
+            F.count_if(is_purchase).alias("purchases"),
+            F.min(F.when(is_purchase, F.col("age"))).alias("purchase_age"),
         )
     )
 
@@ -48,17 +48,15 @@ def with_training_copy(periods: DataFrame) -> DataFrame:
     In the training copy, period -1 is the last one before the real cutoff. A model can so learn to
     predict period -1 without seeing anything that happened after the cutoff.
     """
+    periods_back = F.col("is_training").cast("int")
     return (
-        periods.selectExpr("*", "explode(array(false, true)) AS is_training")
-        .selectExpr(
-            "* EXCEPT (period, purchase_age)",
-            "period - int(is_training) AS period",
-            f"purchase_age - {PERIOD_DAYS} * int(is_training) AS purchase_age",
-        )
+        periods.withColumn("is_training", F.explode(F.lit([False, True])))
+        .withColumn("period", F.col("period") - periods_back)
+        .withColumn("purchase_age", F.col("purchase_age") - periods_back * PERIOD_DAYS)
         .where("period >= -1")
     )
 
 
-def total_over(amount: str, first: int, last: int | None = None) -> str:
-    """SQL for the aggregate sum of ``amount`` over the periods ``first`` through ``last``."""
-    return f"sum(if(period BETWEEN {first} AND {first if last is None else last}, {amount}, 0))"
+def total_over(amount: str, first: int, last: int | None = None) -> Column:
+    """The aggregate sum of ``amount`` in period ``first``, or from ``first`` through ``last``."""
+    return total(amount, where=F.col("period").between(first, first if last is None else last))

@@ -10,15 +10,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hcplens.functions.columns import named
+from hcplens.functions.columns import any_row, known
+from hcplens.functions.labels import is_active, is_opened
 from hcplens.functions.text import ascii_lower
-from hcplens.operators.joins import lookup
+from hcplens.operators.joins import lookup, stack
 from hcplens.operators.ordering import top_per_group
-from hcplens.plans.email.events import IS_OPENED
-from hcplens.plans.roster.canonical import IS_ACTIVE, canonical_roster
+from hcplens.plans.roster.canonical import canonical_roster
 from hcplens.sources.schemas import EMAIL, ROSTER
 from hcplens.sources.tables import read_tables
-from hcplens.workspace import materialise
+from hcplens.workspace import materialise, materialise_as_table
 
 RECOMMENDATIONS = 5
 
@@ -30,78 +30,97 @@ LIFT_PRIOR_OPENS = 20
 def campaign_receipts(email: DataFrame) -> DataFrame:
     """One row per HCP and campaign that it received, so a shared mailbox has one voice."""
     return (
-        email.where("hcp_id IS NOT NULL AND campaign_id IS NOT NULL")
+        email.where(known("hcp_id", "campaign_id"))
         .groupBy("hcp_id", "campaign_id")
-        .agg(F.expr(f"int(count_if({IS_OPENED}) > 0) AS opened"))
+        .agg(any_row(is_opened()).cast("int").alias("opened"))
     )
 
 
 def reader_profiles(hcps: DataFrame, receipts: DataFrame) -> DataFrame:
     """Each HCP's ``peers`` (its specialty, however spelled) and ``habit`` of opening campaigns."""
-    counts = receipts.groupBy("hcp_id").agg(*named(received="count(*)", opens="sum(opened)"))
-    assumed_opens = HABIT_PRIOR_CAMPAIGNS * receipts.selectExpr("avg(opened)").scalar()
+    counts = receipts.groupBy("hcp_id").agg(
+        F.count("*").alias("received"), F.sum("opened").alias("opens")
+    )
+    assumed_opens = receipts.agg(F.avg("opened")).scalar() * HABIT_PRIOR_CAMPAIGNS
+    habit = (F.col("opens") + assumed_opens) / (F.col("received") + HABIT_PRIOR_CAMPAIGNS)
+    peers = ascii_lower(F.trim("specialty"))
     return (
         hcps.join(counts, "hcp_id", "left")
         .fillna(0)
-        .select(
-            *("hcp_id", "status", "received"),
-            *named(
-                peers=ascii_lower(F.trim("specialty")),
-                habit=(F.col("opens") + assumed_opens) / (F.col("received") + HABIT_PRIOR_CAMPAIGNS),
-            ),
-        )
+        .select("hcp_id", "status", "received", peers.alias("peers"), habit.alias("habit"))
     )
 
 
-def campaign_lifts(readers: DataFrame, receipts: DataFrame) -> DataFrame:
-    """The lift of each campaign per group of peers that received it; null peers are everybody."""
-    evidence = (
-        receipts.join(readers, "hcp_id")
-        .withColumn("peers", F.expr("explode(array_distinct(array(peers, NULL)))"))
-        .groupBy("peers", "campaign_id")
-        .agg(*named(opens="sum(opened)", expected="sum(habit)"))
+def _also_under_everybody(rows: DataFrame) -> DataFrame:
+    """Each row under its own ``peers`` and under null peers, which stand for everybody."""
+    return rows.withColumn("peers", F.explode(F.array_distinct(F.array("peers", F.lit(None)))))
+
+
+def campaign_lists(reads: DataFrame) -> DataFrame:
+    """Per group of peers, the campaigns that they opened, each with its ``lift`` and ``place``."""
+    evidence = reads.groupBy("peers", "campaign_id").agg(
+        F.sum("opened").alias("opens"), F.sum("habit").alias("expected")
     )
-    prior = LIFT_PRIOR_OPENS
-    general = F.expr(f"max(if(peers IS NULL, (opens + {prior}) / (expected + {prior}), NULL))")
+    opens, expected, prior = F.col("opens"), F.col("expected"), LIFT_PRIOR_OPENS
+    general = F.max(F.when(F.isnull("peers"), (opens + prior) / (expected + prior)))
+    lift = (opens + general.over(Window.partitionBy("campaign_id")) * prior) / (expected + prior)
+    best_first = Window.partitionBy("peers").orderBy(F.desc("lift"), "campaign_id")
     # Rounding keeps the order of summing from breaking a tie.
-    return evidence.withColumn("general", general.over(Window.partitionBy("campaign_id"))).selectExpr(
-        *("peers", "campaign_id", "opens"),
-        f"round((opens + {prior} * general) / (expected + {prior}), 9) AS lift",
+    return (
+        evidence.withColumn("lift", F.round(lift, 9))
+        .where(opens > 0)
+        .select("peers", "campaign_id", "lift", F.row_number().over(best_first).alias("place"))
+    )
+
+
+def _free_places(wanted: DataFrame, taken: DataFrame, count: int) -> DataFrame:
+    """For each HCP and list in ``wanted``, the first ``count`` places that are not ``taken``.
+
+    The n-th free place is n plus the number of taken places with fewer than n free ones before.
+    """
+    own_list = ["hcp_id", "peers"]
+    taken_so_far = F.count("place").over(Window.partitionBy(*own_list).orderBy("place"))
+    nth_free = (F.count_if(F.col("free_before") < nth) + nth for nth in range(1, count + 1))
+    return (
+        stack([wanted.select(*own_list, "habit"), taken.select(*own_list, "place")])
+        .withColumn("free_before", F.col("place") - taken_so_far)
+        .groupBy(*own_list)
+        .agg(F.max("habit").alias("habit"), F.array(*nth_free).alias("places"))
+        .select(*own_list, "habit", F.explode("places").alias("place"))
     )
 
 
 def recommend(hcps: DataFrame, email: DataFrame, count: int = RECOMMENDATIONS) -> DataFrame:
     """For each Active HCP, the ``count`` best campaigns that it has not received.
 
-    Campaigns that its peers opened come first, then those that anybody opened. An HCP that has
-    received n campaigns finds its best among the first n + ``count`` of a list, so HCPs are never
-    matched with all campaigns.
+    Campaigns that its peers opened come first, then those that anybody opened. The places to read
+    from each list follow from those of the received campaigns, so HCPs are never matched with all
+    campaigns.
     """
     receipts = materialise(campaign_receipts(email))
-    readers = materialise(reader_profiles(hcps, receipts))
-    best_first = Window.partitionBy("peers").orderBy(F.desc("lift"), "campaign_id")
-    lists = (
-        campaign_lifts(readers, receipts)
-        .where("opens > 0")
-        .withColumn("place", F.row_number().over(best_first).cast("bigint"))
-    )
-    wanted = (
-        readers.where(IS_ACTIVE)
-        .withColumn("peers", F.expr("explode(array_distinct(array(peers, NULL)))"))
-        .withColumn("place", F.expr(f"explode(sequence(1L, received + {count}))"))
+    readers = materialise_as_table(reader_profiles(hcps, receipts))
+    reads = _also_under_everybody(lookup(receipts, readers, ["hcp_id"]))
+    lists = materialise_as_table(campaign_lists(reads))
+
+    # Whoever has received n campaigns finds its best among the first n + count of a list.
+    taken = lookup(reads.where(is_active()), lists, ["peers", "campaign_id"]).where(
+        F.col("place") <= F.col("received") + count
     )
+    free = _free_places(_also_under_everybody(readers.where(is_active())), taken, count)
     unseen = (
-        lookup(wanted, lists, ["peers", "place"])
-        .join(receipts, ["hcp_id", "campaign_id"], "left_anti")
-        .withColumn("from_peers", F.expr("peers IS NOT NULL"))
+        lookup(free, lists, ["peers", "place"])
+        .withColumn("from_peers", known("peers"))
         .groupBy("hcp_id", "campaign_id", "habit")
-        .agg(*named(from_peers="max(from_peers)", lift="max_by(lift, from_peers)"))
+        .agg(F.max("from_peers").alias("from_peers"), F.max_by("lift", "from_peers").alias("lift"))
     )
     order = [F.desc("from_peers"), F.desc("lift"), "campaign_id"]
-    return top_per_group(unseen, ["hcp_id"], order, count, "recommendation_rank").selectExpr(
-        *("hcp_id", "recommendation_rank", "campaign_id", "lift"),
-        "least(habit * lift, 1) AS open_probability",
-        "if(from_peers, 'same specialty', 'all HCPs') AS learned_from",
+    return top_per_group(unseen, ["hcp_id"], order, count, "recommendation_rank").select(
+        "hcp_id",
+        "recommendation_rank",
+        "campaign_id",
+        "lift",
+        F.least(F.col("habit") * F.col("lift"), F.lit(1)).alias("open_probability"),
+        F.when(F.col("from_peers"), "same specialty").otherwise("all HCPs").alias("learned_from"),
     )
 
 

@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hcplens.functions.columns import named
 from hcplens.operators.joins import lookup
 from hcplens.workspace import materialise_as_table
 
@@ -20,7 +19,7 @@ def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
 
     ``root`` is the smallest node of the component. Roots and unlinked nodes have no row.
     """
-    links = _stored(edges.selectExpr(f"{left} AS node", f"{right} AS other"))
+    links = _stored(edges.select(left, right).toDF("node", "other"))
     while not _only_stars(links):
         links = _stored(_small_star(_large_star(links)))
     return links.withColumnRenamed("other", "root")
@@ -30,37 +29,32 @@ def _stored(links: DataFrame) -> DataFrame:
     """Distinct links, each from the larger ``node`` to the smaller ``other``."""
     return materialise_as_table(
         links.where("node != other")
-        .selectExpr("greatest(node, other) AS node", "least(node, other) AS other")
+        .select(F.greatest("node", "other").alias("node"), F.least("node", "other").alias("other"))
         .distinct()
     )
 
 
-def _both_ways(links: DataFrame) -> DataFrame:
-    return links.selectExpr("stack(2, node, other, other, node) AS (node, other)")
-
-
 def _large_star(links: DataFrame) -> DataFrame:
     """Move the lower end of each link to the smallest node next to that end."""
     lowest = links.groupBy(F.col("node").alias("other")).agg(F.min("other").alias("lowest"))
-    return lookup(links, lowest, ["other"], "left").selectExpr(
-        "node", "coalesce(lowest, other) AS other"
+    return lookup(links, lowest, ["other"], "left").select(
+        "node", F.coalesce("lowest", "other").alias("other")
     )
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Link each node and all its smaller neighbours to the smallest of them."""
     lowest = links.groupBy("node").agg(F.min("other").alias("lowest"))
-    return lookup(links, lowest, ["node"]).selectExpr(
-        "if(other = lowest, node, other) AS node", "lowest AS other"
-    )
+    moved_end = F.coalesce(F.nullif("other", "lowest"), "node")
+    return lookup(links, lowest, ["node"]).select(moved_end, "lowest").toDF("node", "other")
 
 
 def _only_stars(links: DataFrame) -> bool:
     """Whether every node that has a smaller neighbour has no other neighbour."""
     return (
-        _both_ways(links)
+        links.union(links.select("other", "node"))
         .groupBy("node")
-        .agg(*named(neighbours="count(*)", lowest="min(other)"))
+        .agg(F.count("*").alias("neighbours"), F.min("other").alias("lowest"))
         .where("lowest < node AND neighbours > 1")
         .isEmpty()
     )

@@ -8,6 +8,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hcplens.functions.columns import all_of
+
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``rows``, among which one key may be hot, to a ``table`` with few rows per key.
@@ -19,9 +21,8 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     (or broadcast, if Spark measures it to be small) and the hot key can always be split.
     """
     aliases = {key: f"_lookup_{key}" for key in keys}
-    same_key = " AND ".join(f"`{key}` <=> `{alias}`" for key, alias in aliases.items())
-    joined = rows.join(table.withColumnsRenamed(aliases), F.expr(same_key), how)
-    return joined.drop(*aliases.values())
+    same_key = all_of(F.equal_null(key, alias) for key, alias in aliases.items())
+    return rows.join(table.withColumnsRenamed(aliases), same_key, how).drop(*aliases.values())
 
 
 def attach(spine: DataFrame, keys: str | list[str], *tables: DataFrame) -> DataFrame:

@@ -10,9 +10,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hcplens.functions.linear import distance
 from hcplens.operators.ordering import running_totals, top_per_group
 from hcplens.workspace import materialise
 
@@ -31,28 +32,30 @@ def nearest_neighbours(
     Both inputs hold a unique ``key`` and finite ``coordinates``. Distance is Euclidean, and ties go
     to the smaller key.
     """
-    axes = range(len(coordinates))
-    places = [f"double({name}) AS x{axis}" for axis, name in enumerate(coordinates)]
+    axes = [f"x{number}" for number in range(len(coordinates))]
+
+    def placed(rows: DataFrame, is_query: bool) -> DataFrame:
+        place = (F.col(name).cast("double") for name in coordinates)
+        return rows.select(key, F.lit(is_query), *place).toDF("key", "is_query", *axes)
+
     # Of many points in one place, only the k smallest keys can ever be chosen.
-    points = top_per_group(points, coordinates, [key], k, "_copy")
-    everything = materialise(
-        queries.selectExpr(f"{key} AS key", "true AS is_query", *places).union(
-            points.selectExpr(key, "false", *places)
-        )
-    )
+    eligible = top_per_group(points, coordinates, [key], k, "_copy")
+    everything = materialise(placed(queries, True).union(placed(eligible, False)))
     balls = materialise(_bounding_balls(everything, axes, k))
+
     # Grid widths are powers of two, so there are only a few dozen at most.
     widths = [row.width for row in balls.select("width").distinct().collect()]
-    cells = [f"cell{axis}" for axis in axes]
+    cells = {f"cell_{axis}": F.floor(F.col(f"point_{axis}") / F.col("width")) for axis in axes}
     gridded = (
         _points(everything, axes)
         .withColumn("width", F.explode(F.lit(widths).cast("array<double>")))
-        .selectExpr("*", *(f"floor(p{axis} / width) AS cell{axis}" for axis in axes))
+        .withColumns(cells)
     )
+    # Spark's size estimates miss that both sides were multiplied, so neither may be broadcast.
     within = (
         _cells_in_reach(balls, axes)
-        .join(gridded, ["width", *cells])
-        .selectExpr("query", "point", "radius", f"{_distance(axes)} AS distance")
+        .join(gridded.hint("merge"), ["width", *cells])
+        .withColumn("distance", _distance_to_point(axes))
         .where("distance <= radius")
     )
     return top_per_group(within, ["query"], ["distance", "point"], k, "rank").select(
@@ -60,71 +63,68 @@ def nearest_neighbours(
     )
 
 
-def _points(rows: DataFrame, axes: range, *more: str) -> DataFrame:
-    renamed = (f"x{axis} AS p{axis}" for axis in axes)
-    return rows.where("NOT is_query").selectExpr("key AS point", *renamed, *more)
+def _points(rows: DataFrame, axes: Sequence[str], *more: Column) -> DataFrame:
+    place = (F.col(axis).alias(f"point_{axis}") for axis in axes)
+    return rows.where("NOT is_query").select(F.col("key").alias("point"), *place, *more)
 
 
-def _distance(axes: range) -> str:
-    return f"sqrt({' + '.join(f'(x{axis} - p{axis}) * (x{axis} - p{axis})' for axis in axes)})"
+def _distance_to_point(axes: Sequence[str]) -> Column:
+    return distance(map(F.col, axes), (F.col(f"point_{axis}") for axis in axes))
 
 
-def _bounding_balls(everything: DataFrame, axes: range, k: int) -> DataFrame:
+def _bounding_balls(everything: DataFrame, axes: Sequence[str], k: int) -> DataFrame:
     """Each query with a ``radius`` that holds k points, or all, and the grid ``width`` for it."""
-    places = [f"x{axis}" for axis in axes]
     ordered = running_totals(
-        _on_curve(everything, places), {"passed": F.expr("int(NOT is_query)")}, ["z", "is_query", "key"]
+        _on_curve(everything, axes),
+        {"points_passed": (~F.col("is_query")).cast("int")},
+        order_by=["z", "is_query", "key"],
     )
-    block = k * _CURVE_NEIGHBOURS_PER_RESULT
+    block = F.floor(F.col("points_passed") / (k * _CURVE_NEIGHBOURS_PER_RESULT))
+    adjacent_blocks = F.explode(F.sequence(block - 1, block + 1))
     nearby = (
         ordered.where("is_query")
-        .selectExpr(
-            "key AS query",
-            *places,
-            f"explode(sequence(passed DIV {block} - 1, passed DIV {block} + 1)) AS block",
-        )
-        .join(_points(ordered, axes, f"(passed - 1) DIV {block} AS block"), "block")
-        .selectExpr("query", *places, f"{_distance(axes)} AS distance")
+        .select(F.col("key").alias("query"), *axes, adjacent_blocks.alias("block"))
+        .join(_points(ordered, axes, block.alias("block")), "block")
+        .select("query", *axes, _distance_to_point(axes).alias("distance"))
     )
     return (
         top_per_group(nearby, ["query"], ["distance"], k, "rank")
-        .groupBy("query", *places)
-        .agg(F.expr(f"max(distance) * (1 + {_SLACK}) + {_SLACK} AS radius"))
-        .withColumn("width", F.expr("pow(2, ceil(log2(radius)))"))
+        .groupBy("query", *axes)
+        .agg((F.max("distance") * (1 + _SLACK) + _SLACK).alias("radius"))
+        .withColumn("width", F.pow(2.0, F.ceil(F.log2("radius"))))
     )
 
 
-def _on_curve(rows: DataFrame, places: Sequence[str]) -> DataFrame:
+def _on_curve(rows: DataFrame, axes: Sequence[str]) -> DataFrame:
     """Add ``z``, the position on a Z-order curve: the coordinates' bits, interleaved."""
-    all_places = f"array({', '.join(places)})"
-    low, span = rows.selectExpr(
-        f"coalesce(min(array_min({all_places})), 0) AS low", f"max(array_max({all_places})) - low"
-    ).collect()[0]
-    bits = min(_CURVE_BITS // len(places), 31)
-    scale = (2**bits - 1) / (span or 1.0)
-    interleaved = " | ".join(
-        "("
-        + " | ".join(
-            f"shiftleft(shiftright(step{axis}, {bit}) & 1, {bit * len(places) + axis})"
-            for bit in range(bits)
-        )
-        + ")"
-        for axis in range(len(places))
-    )
-    steps = (f"floor(({x} - {low!r}D) * {scale!r}D) AS step{axis}" for axis, x in enumerate(places))
-    return rows.selectExpr("*", *steps).selectExpr(*rows.columns, f"{interleaved} AS z")
+    place = F.array(*axes)
+    extent = rows.select(F.min(F.array_min(place)), F.max(F.array_max(place)))
+    low, high = (value or 0.0 for value in extent.first())
+    bits = min(_CURVE_BITS // len(axes), 31)
+    scale = (2**bits - 1) / (high - low or 1.0)
+    steps = {f"step_{axis}": F.floor((F.col(axis) - low) * scale) for axis in axes}
+
+    def append_bits(z: Column, position: Column) -> Column:
+        for step in steps:
+            z = z * 2 + F.getbit(step, position)
+        return z
+
+    highest_first = F.sequence(F.lit(bits - 1), F.lit(0))
+    z = F.aggregate(highest_first, F.lit(0).cast("bigint"), append_bits)
+    return rows.withColumns(steps).withColumn("z", z).drop(*steps)
 
 
-def _cells_in_reach(balls: DataFrame, axes: range) -> DataFrame:
+def _cells_in_reach(balls: DataFrame, axes: Sequence[str]) -> DataFrame:
     """One row per query and grid cell that its ball touches."""
-    reached = balls.withColumn("gap", F.lit(0.0))
+    radius, width = F.col("radius"), F.col("width")
+    reached = balls.withColumn("squared_gap", F.lit(0.0))
     for axis in axes:
-        x, cell = f"x{axis}", f"cell{axis}"
-        spanned = f"sequence(floor(({x} - radius) / width), floor(({x} + radius) / width))"
-        gap = f"greatest({cell} * width - {x}, {x} - ({cell} + 1) * width, 0)"
+        x, cell = F.col(axis), F.col(f"cell_{axis}")
+        spanned = F.sequence(F.floor((x - radius) / width), F.floor((x + radius) / width))
+        gap = F.greatest(cell * width - x, x - (cell + 1) * width, F.lit(0.0))
         reached = (
-            reached.withColumn(cell, F.expr(f"explode({spanned})"))
-            .withColumn("gap", F.expr(f"gap + pow({gap}, 2)"))
-            .where("gap <= radius * radius")
+            reached.withColumn(f"cell_{axis}", F.explode(spanned))
+            .withColumn("squared_gap", F.col("squared_gap") + gap * gap)
+            .where("squared_gap <= radius * radius")
         )
-    return reached.drop("gap")
+    return reached.drop("squared_gap")

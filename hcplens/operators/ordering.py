@@ -7,6 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from hcplens.functions.columns import sums
 from hcplens.operators.joins import lookup
 from hcplens.workspace import materialise
 
@@ -52,29 +53,38 @@ def running_totals(
     )
     piece = [*within, "_slice"]
 
-    def sums(prefix: str, window: WindowSpec) -> list[Column]:
-        return [F.sum(name).over(window).alias(f"{prefix}{name}") for name in amounts]
+    def summed_over(window: WindowSpec, prefix: str) -> list[Column]:
+        return [F.sum(name).over(window).alias(prefix + name) for name in amounts]
 
     group = Window.partitionBy(*within)
     earlier_slices = group.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     # Only a slice's first and last group can span slices: at most two rows per shuffle partition.
-    carried = (
+    carried = F.broadcast(
         sliced.groupBy(*piece)
-        .agg(*(F.sum(name).alias(name) for name in amounts))
+        .agg(*sums(amounts))
         .select(
             *piece,
-            *sums("_before_", earlier_slices),
-            *sums("_group_", group),
+            *summed_over(earlier_slices, "_before_"),
+            *summed_over(group, "_group_"),
             F.count("*").over(group).alias("_slices"),
         )
         .where("_slices > 1")
     )
 
-    whole_piece = Window.partitionBy(*piece)
-    so_far = whole_piece.orderBy(*order_by).rowsBetween(Window.unboundedPreceding, 0)
-    local = sliced.select("*", *sums("_so_far_", so_far), *sums("_piece_", whole_piece))
-    return lookup(local, F.broadcast(carried), piece, "left").selectExpr(
-        *rows.columns,
-        *(f"_so_far_{name} + coalesce(_before_{name}, 0) AS {name}" for name in amounts),
-        *(f"coalesce(_group_{name}, _piece_{name}) AS {name}_overall" for name in amounts),
+    in_order = Window.partitionBy(*piece).orderBy(*order_by)
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole_piece = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    # Hashing the slice numbers would give some tasks several slices and others none.
+    local = sliced.repartitionById(sliced.rdd.getNumPartitions() or 1, "_slice").select(
+        "*", *summed_over(so_far, "_so_far_"), *summed_over(whole_piece, "_piece_")
+    )
+
+    def running(name: str) -> Column:
+        return (F.col(f"_so_far_{name}") + F.zeroifnull(f"_before_{name}")).alias(name)
+
+    def overall(name: str) -> Column:
+        return F.coalesce(f"_group_{name}", f"_piece_{name}").alias(f"{name}_overall")
+
+    return lookup(local, carried, piece, "left").select(
+        *rows.columns, *map(running, amounts), *map(overall, amounts)
     )

@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import combinations_with_replacement
 from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from hcplens.functions.columns import total
+from hcplens.functions.linear import dot
 from hcplens.workspace import materialise
 
 
@@ -29,14 +32,7 @@ def fit_panel(
     are correlated within a unit. Only sums of products leave the cluster.
     """
     variables = [*predictors, outcome]
-    own = Window.partitionBy(unit)
-    within = materialise(
-        panel.select(unit, period, *((F.col(name) - F.avg(name).over(own)).alias(name) for name in variables))
-    )
-    period_means = within.groupBy(period).agg(*(F.expr(f"avg({name}) AS _mean_{name}") for name in variables))
-    centred = within.join(F.broadcast(period_means), period).selectExpr(
-        unit, *(f"{name} - _mean_{name} AS {name}" for name in variables)
-    )
+    centred = _without_fixed_effects(panel, unit, period, variables)
 
     products = _sums_of_products(centred, variables)
     spread = np.sqrt(np.diag(products)[:-1])
@@ -47,16 +43,32 @@ def fit_panel(
     inverse = np.linalg.pinv(products[:-1, :-1] * rescale, 1e-10, hermitian=True) * rescale
     coefficients = inverse @ products[:-1, -1]
 
-    fitted = " + ".join(f"{value!r}D * {name}" for value, name in zip(coefficients.tolist(), predictors))
-    scores = centred.groupBy(unit).agg(
-        *(F.expr(f"sum({name} * ({outcome} - ({fitted}))) AS {name}") for name in predictors)
+    residual = F.col(outcome) - dot(map(F.col, predictors), coefficients.tolist())
+    scores = (
+        centred.withColumn("_residual", residual)
+        .groupBy(unit)
+        .agg(*(F.sum(F.col(name) * F.col("_residual")).alias(name) for name in predictors))
     )
     return PanelFit(coefficients, inverse @ _sums_of_products(scores, predictors) @ inverse, varies)
 
 
+def _without_fixed_effects(
+    panel: DataFrame, unit: str, period: str, variables: Sequence[str]
+) -> DataFrame:
+    own_rows = Window.partitionBy(unit)
+    within = materialise(
+        panel.select(unit, period, *variables).withColumns(
+            {name: F.col(name) - F.avg(name).over(own_rows) for name in variables}
+        )
+    )
+    means = within.groupBy(period).agg(*(F.avg(name).alias(f"_mean_{name}") for name in variables))
+    return within.join(F.broadcast(means), period).select(
+        unit, *((F.col(name) - F.col(f"_mean_{name}")).alias(name) for name in variables)
+    )
+
+
 def _sums_of_products(rows: DataFrame, columns: Sequence[str]) -> np.ndarray:
-    upper = np.triu_indices(len(columns))
-    sums = rows.selectExpr(*(f"coalesce(sum({columns[i]} * {columns[j]}), 0)" for i, j in zip(*upper)))
-    matrix = np.zeros((len(columns), len(columns)))
-    matrix[upper] = sums.collect()[0]
-    return matrix + np.triu(matrix, 1).T
+    pairs = combinations_with_replacement(map(F.col, columns), 2)
+    upper = np.zeros((len(columns), len(columns)))
+    upper[np.triu_indices(len(columns))] = rows.agg(*(total(x * y) for x, y in pairs)).first()
+    return upper + np.triu(upper, 1).T

@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 
 BINS_PER_RANGE = 1024
 
-# A logarithmic scale needs no knowledge of the extent: all doubles fit in under 100,000 bins.
-_FIRST_BIN = "floor(signum(value) * log1p(abs(value)) * 64)"
+# The first pass bins on a logarithmic scale, which needs no knowledge of the extent: at this
+# resolution all doubles fit in under 100,000 bins, and amounts of money in about a thousand.
+_BINS_PER_LOG_UNIT = 64
 
 
 class _Bin(NamedTuple):
@@ -52,50 +53,48 @@ def exact_cuts_by_group(
     rows: DataFrame, group: Column, column: str, parts: int
 ) -> dict[int, list[float]]:
     """`exact_cuts` for each value of the integer ``group``, of which there must be few."""
-    values = rows.select(group.alias("grp"), F.col(column).cast("double").alias("value")).where(
-        "value IS NOT NULL AND NOT isnan(value)"
-    )
+    values = rows.select(group.alias("key"), F.col(column).cast("double").alias("value")).dropna()
+    log_bin = F.floor(F.signum("value") * F.log1p(F.abs("value")) * _BINS_PER_LOG_UNIT)
     searches = {}
-    for key, bins in _histograms(values.selectExpr("grp AS part", f"{_FIRST_BIN} AS bin", "value")):
+    for (key,), bins in _histograms(values, ["key"], log_bin).items():
         size = sum(found.size for found in bins)
-        searches[key] = [_locate(bins, -(-cut * size // parts)) for cut in range(1, parts)]
-    while any(search.answer is None for cuts in searches.values() for search in cuts):
+        positions = [(cut * size + parts - 1) // parts for cut in range(1, parts)]
+        searches[key] = [_locate(bins, position) for position in positions]
+    while any(cut.answer is None for cuts in searches.values() for cut in cuts):
         searches = _narrow(values, searches)
-    return {key: [search.answer for search in cuts] for key, cuts in searches.items()}
+    return {key: [cut.answer for cut in cuts] for key, cuts in searches.items()}
 
 
 def _narrow(values: DataFrame, searches: dict[int, list[_Search]]) -> dict[int, list[_Search]]:
     """One more pass over the ranges that still hold several candidates."""
-    ranges = sorted(
-        {(key, cut.bin) for key, cuts in searches.items() for cut in cuts if cut.answer is None}
-    )
-    branches = " ".join(
-        f"WHEN grp = {key} AND value BETWEEN {low!r}D AND {high!r}D"
-        f" THEN array({part}L, width_bucket(value, {low!r}D, {high!r}D, {BINS_PER_RANGE}))"
-        for part, (key, (low, high, _)) in enumerate(ranges)
-    )
-    binned = (
-        values.selectExpr(f"CASE {branches} END AS place", "value")
-        .where("place IS NOT NULL")
-        .selectExpr("place[0] AS part", "place[1] AS bin", "value")
-    )
-    finer = {ranges[part]: bins for part, bins in _histograms(binned)}
+    ranges_by_key = []
+    for key, cuts in searches.items():
+        ranges = [
+            F.struct(F.lit(low).alias("low"), F.lit(high).alias("high"))
+            for low, high, _ in {cut.bin for cut in cuts if cut.answer is None}
+        ]
+        if ranges:
+            ranges_by_key += [F.lit(key), F.array(*ranges)]
+    own_ranges = F.try_element_at(F.create_map(*ranges_by_key), "key")
+    in_range = values.select("*", F.inline(own_ranges)).where("value BETWEEN low AND high")
+    fine_bin = F.width_bucket("value", "low", "high", BINS_PER_RANGE)
+    finer = _histograms(in_range, ["key", "low"], fine_bin)
     return {
         key: [
-            _locate(finer[key, cut.bin], cut.position) if cut.answer is None else cut
+            _locate(finer[key, cut.bin.low], cut.position) if cut.answer is None else cut
             for cut in cuts
         ]
         for key, cuts in searches.items()
     }
 
 
-def _histograms(binned: DataFrame) -> list[tuple[int, list[_Bin]]]:
-    """The ascending bins of each part."""
-    counted = binned.groupBy("part", "bin").agg(F.min("value"), F.max("value"), F.count("*"))
+def _histograms(values: DataFrame, keys: list[str], bin_no: Column) -> dict[tuple, list[_Bin]]:
+    """The ascending bins for each combination of ``keys``."""
+    counted = values.groupBy(*keys, bin_no).agg(F.min("value"), F.max("value"), F.count("*"))
     histograms = defaultdict(list)
-    for part, _, low, high, size in counted.collect():
-        histograms[part].append(_Bin(low, high, size))
-    return [(part, sorted(bins)) for part, bins in histograms.items()]
+    for *key, _, low, high, size in counted.collect():
+        histograms[tuple(key)].append(_Bin(low, high, size))
+    return {key: sorted(bins) for key, bins in histograms.items()}
 
 
 def _locate(bins: list[_Bin], position: int) -> _Search:

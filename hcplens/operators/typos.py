@@ -10,15 +10,16 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hcplens.functions.columns import named
 from hcplens.operators.joins import lookup
 from hcplens.workspace import materialise
 
 ROWS_PER_CHUNK = 1000
 
+_PAIR = ("spelling_a", "spelling_b", "chunks_a", "chunks_b")
+
 
 def pairs_within_one_edit(
     rows: DataFrame, key: str, text: str, block: Sequence[str], rows_per_chunk: int = ROWS_PER_CHUNK
@@ -29,66 +30,67 @@ def pairs_within_one_edit(
     one code point. Rows that share a text are expanded in chunks, so that the pairs of a very
     common text are produced by many tasks.
     """
-    members = materialise(
-        rows.select(*named(key=key, block=f"struct({', '.join(block)})", text=text))
-    )
+    members = materialise(rows.select(key, F.struct(*block), text).toDF("key", "block", "text"))
     spellings = materialise(
         members.groupBy("block", "text").agg(
-            *named(
-                spelling="min(key)",
-                members="count(*)",
-                chunks=f"int(ceil(count(*) / {rows_per_chunk}))",
-            )
-        )
-    )
-    identical = spellings.where("members > 1").select(
-        *named(
-            spelling_a="spelling",
-            spelling_b="spelling",
-            chunks_a="chunks",
-            chunks_b="chunks",
-            edit_distance="0",
+            F.min("key").alias("spelling"),
+            F.count("*").alias("members"),
+            F.ceil(F.count("*") / rows_per_chunk).alias("chunks"),
         )
     )
+    identical = spellings.where("members > 1").select("spelling", "spelling", "chunks", "chunks")
     chunk_pairs = (
-        identical.unionByName(_neighbouring_spellings(spellings))
-        .selectExpr("*", "explode(sequence(0, chunks_a - 1)) AS chunk_a")
-        .selectExpr("*", "explode(sequence(0, chunks_b - 1)) AS chunk_b")
+        identical.toDF(*_PAIR)
+        .union(_neighbouring_spellings(spellings))
+        .withColumn("chunk_a", _each_chunk("chunks_a"))
+        .withColumn("chunk_b", _each_chunk("chunks_b"))
     )
-    chunked = lookup(members, spellings, ["block", "text"]).selectExpr(
-        "key", "spelling", "int(pmod(xxhash64(key), chunks)) AS chunk"
+    chunked = lookup(members, spellings, ["block", "text"]).select(
+        "key", "spelling", F.pmod(F.xxhash64("key"), "chunks").alias("chunk")
     )
     return (
         chunk_pairs.join(_as_side(chunked, "a"), ["spelling_a", "chunk_a"])
         .join(_as_side(chunked, "b"), ["spelling_b", "chunk_b"])
-        .where("edit_distance = 1 OR key_a < key_b")
-        .selectExpr(
-            f"least(key_a, key_b) AS {key}_a", f"greatest(key_a, key_b) AS {key}_b", "edit_distance"
+        .where("spelling_a != spelling_b OR key_a < key_b")
+        .select(
+            F.least("key_a", "key_b").alias(f"{key}_a"),
+            F.greatest("key_a", "key_b").alias(f"{key}_b"),
+            (F.col("spelling_a") != F.col("spelling_b")).cast("int").alias("edit_distance"),
         )
     )
 
 
 def _neighbouring_spellings(spellings: DataFrame) -> DataFrame:
     """Pairs of distinct texts of a block that are exactly one edit apart."""
+    gap = F.col("gap")
     # Position length + 1 deletes nothing. Within a run of equal characters one deletion is enough.
+    starts_run = (gap == 1) | (F.substring("text", gap, 1) != F.substring("text", gap - 1, 1))
+    shortened = F.overlay("text", F.lit(""), gap, 1)
     variants = (
-        spellings.selectExpr("*", "explode(sequence(1, length(text) + 1)) AS gap")
-        .where("gap = 1 OR substr(text, gap, 1) != substr(text, gap - 1, 1)")
-        .selectExpr("spelling", "xxhash64(block, overlay(text, '', gap, 1)) AS variant")
+        spellings.withColumn("gap", F.explode(F.sequence(F.lit(1), F.length("text") + 1)))
+        .where(starts_run)
+        .select("spelling", F.xxhash64("block", shortened).alias("variant"))
     )
+    # Spark's size estimate misses that a text has many variants, so it must not broadcast them.
     candidates = (
-        _as_side(variants, "a")
-        .join(_as_side(variants, "b"), F.expr("variant_a = variant_b AND spelling_a < spelling_b"))
+        variants.withColumnRenamed("spelling", "spelling_a")
+        .join(variants.withColumnRenamed("spelling", "spelling_b").hint("merge"), "variant")
+        .where("spelling_a < spelling_b")
         .select("spelling_a", "spelling_b")
         .distinct()
     )
     return (
         candidates.join(_as_side(spellings, "a"), "spelling_a")
         .join(_as_side(spellings, "b"), "spelling_b")
-        .where("block_a = block_b AND levenshtein(text_a, text_b, 1) = 1")
-        .selectExpr("spelling_a", "spelling_b", "chunks_a", "chunks_b", "1 AS edit_distance")
+        .where("block_a = block_b")
+        .where(F.levenshtein("text_a", "text_b", threshold=1) == 1)
+        .select(*_PAIR)
     )
 
 
+def _each_chunk(chunks: str) -> Column:
+    return F.explode(F.sequence(F.lit(0), F.col(chunks) - 1))
+
+
 def _as_side(rows: DataFrame, side: str) -> DataFrame:
     return rows.toDF(*(f"{column}_{side}" for column in rows.columns))

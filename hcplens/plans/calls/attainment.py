@@ -6,40 +6,45 @@ the two sides would, with one scan and no join.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hcplens.functions.columns import named
+from hcplens.functions.columns import known, total
+from hcplens.functions.labels import is_plan, is_visit
 from hcplens.functions.measures import attainment
 from hcplens.plans.timeline.bounds import CALL_MONTHS, Lookback
 from hcplens.sources.schemas import CALLS, KOL, SALES
 from hcplens.sources.tables import read_table, read_tables
 
-IS_PLAN = "record_type = 'Planned'"
-IS_VISIT = "record_type = 'Actual'"
-
-# What a record adds to each side: only the measure that fits its type counts.
-PLANNED_CALLS = f"if({IS_PLAN}, coalesce(double(planned_calls), 0), 0)"
-ACTUAL_CALLS = f"if({IS_VISIT}, coalesce(double(actual_calls), 0), 0)"
-
 SHORTFALL_RATIO = 0.7
 MIN_STREAK_QUARTERS = 2
-QUARTER_LABEL = r"\A[0-9]{4}-Q[1-4]\z"
+QUARTER_LABEL = r"\A([0-9]{4})-Q([1-4])\z"
 
 
 def plans_and_visits(calls: DataFrame) -> DataFrame:
     """The records that count towards an HCP's attainment."""
-    return calls.where(f"hcp_id IS NOT NULL AND ({IS_PLAN} OR {IS_VISIT})")
+    return calls.where(known("hcp_id") & (is_plan() | is_visit()))
+
+
+def call_totals(period: str) -> list[Column]:
+    """The aggregates ``planned_calls_<period>`` and ``actual_calls_<period>``.
+
+    Only the measure that fits a record's type counts.
+    """
+    return [
+        total("planned_calls", where=is_plan()).alias(f"planned_calls_{period}"),
+        total("actual_calls", where=is_visit()).alias(f"actual_calls_{period}"),
+    ]
 
 
 def with_attainment(quarters: DataFrame) -> DataFrame:
     """Add the attainment percentage and the shortfall flag to quarterly totals."""
-    return quarters.select(
-        "*",
-        *named(
-            call_attainment_pct=attainment("actual_calls_quarter", "planned_calls_quarter"),
-            flag_below_70pct=f"actual_calls_quarter < {SHORTFALL_RATIO}D * planned_calls_quarter",
-        ),
+    made, planned = "actual_calls_quarter", "planned_calls_quarter"
+    return quarters.withColumns(
+        {
+            "call_attainment_pct": attainment(made, planned),
+            "flag_below_70pct": F.col(made) < F.col(planned) * SHORTFALL_RATIO,
+        }
     )
 
 
@@ -50,57 +55,53 @@ def quarterly_attainment(calls: DataFrame) -> DataFrame:
     """
     return with_attainment(
         plans_and_visits(calls)
-        .withColumn("unlabelled_side", F.expr("if(call_quarter IS NULL, record_type, NULL)"))
-        .groupBy("hcp_id", "call_quarter", "unlabelled_side")
-        .agg(
-            *named(
-                planned_calls_quarter=f"sum({PLANNED_CALLS})",
-                actual_calls_quarter=f"sum({ACTUAL_CALLS})",
-            )
-        )
-        .drop("unlabelled_side")
+        .withColumn("is_unlabelled_plan", F.isnull("call_quarter") & is_plan())
+        .groupBy("hcp_id", "call_quarter", "is_unlabelled_plan")
+        .agg(*call_totals("quarter"))
+        .drop("is_unlabelled_plan")
     )
 
 
 def call_coverage(calls: DataFrame, lookback: Lookback) -> DataFrame:
     """Planned and actual calls per HCP over the call window, as a ratio and as a score."""
+    return window_calls(calls, lookback).withColumns(
+        {
+            "call_coverage_12m": attainment("actual_calls_12m", "planned_calls_12m", full=1.0),
+            "call_attainment_score": attainment("actual_calls_12m", "planned_calls_12m"),
+        }
+    )
+
+
+def window_calls(calls: DataFrame, lookback: Lookback) -> DataFrame:
+    """Planned and actual calls per HCP with a plan or a visit in the call window."""
     return (
         plans_and_visits(calls)
         .where(lookback.covers("call_date", CALL_MONTHS))
         .groupBy("hcp_id")
-        .agg(
-            *named(
-                planned_calls_12m=f"sum({PLANNED_CALLS})", actual_calls_12m=f"sum({ACTUAL_CALLS})"
-            )
-        )
-        .withColumns(
-            {
-                "call_coverage_12m": attainment("actual_calls_12m", "planned_calls_12m", full=1.0),
-                "call_attainment_score": attainment("actual_calls_12m", "planned_calls_12m"),
-            }
-        )
+        .agg(*call_totals("12m"))
     )
 
 
 def shortfall_streaks(quarters: DataFrame) -> DataFrame:
     """Runs of two or more consecutive flagged quarters in `quarterly_attainment` rows."""
+    year, quarter = (
+        F.regexp_extract("call_quarter", QUARTER_LABEL, part).try_cast("int") for part in (1, 2)
+    )
     # Within a run, the quarter's number and the row's number rise together.
-    row_no = F.row_number().over(Window.partitionBy("hcp_id").orderBy("call_quarter"))
-    quarter_no = F.expr("int(left(call_quarter, 4)) * 4 + int(right(call_quarter, 1))")
+    row_no = F.row_number().over(Window.partitionBy("hcp_id").orderBy("quarter_no"))
     return (
-        quarters.where(F.col("flag_below_70pct") & F.col("call_quarter").rlike(QUARTER_LABEL))
-        .withColumn("streak", quarter_no - row_no)
+        quarters.withColumn("quarter_no", year * 4 + quarter)
+        .where(F.col("flag_below_70pct") & F.col("call_quarter").rlike(QUARTER_LABEL))
+        .withColumn("streak", F.col("quarter_no") - row_no)
         .groupBy("hcp_id", "streak")
         .agg(
-            *named(
-                first_quarter="min(call_quarter)",
-                last_quarter="max(call_quarter)",
-                quarters="int(count(*))",
-                planned_calls="sum(planned_calls_quarter)",
-                actual_calls="sum(actual_calls_quarter)",
-            )
+            F.min("call_quarter").alias("first_quarter"),
+            F.max("call_quarter").alias("last_quarter"),
+            F.count("*").cast("int").alias("quarters"),
+            F.sum("planned_calls_quarter").alias("planned_calls"),
+            F.sum("actual_calls_quarter").alias("actual_calls"),
         )
-        .where(f"quarters >= {MIN_STREAK_QUARTERS}")
+        .where(F.col("quarters") >= MIN_STREAK_QUARTERS)
         .drop("streak")
     )
 
@@ -112,13 +113,13 @@ def calls_quarter_attainment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def calls_planned_quarter(spark: SparkSession, data_dir: str) -> DataFrame:
     """The call plan per HCP and quarter."""
-    plans = read_table(spark, data_dir, CALLS).where(IS_PLAN)
+    plans = read_table(spark, data_dir, CALLS).where(is_plan())
     return quarterly_attainment(plans).select("hcp_id", "call_quarter", "planned_calls_quarter")
 
 
 def calls_actual_quarter(spark: SparkSession, data_dir: str) -> DataFrame:
     """The calls made per HCP and quarter."""
-    visits = read_table(spark, data_dir, CALLS).where(IS_VISIT)
+    visits = read_table(spark, data_dir, CALLS).where(is_visit())
     return quarterly_attainment(visits).select("hcp_id", "call_quarter", "actual_calls_quarter")
 
 
@@ -140,10 +141,10 @@ def call_coverage_12m(spark: SparkSession, data_dir: str) -> DataFrame:
 def calls_planned_12m(spark: SparkSession, data_dir: str) -> DataFrame:
     """The calls planned per HCP over the last 12 months."""
     calls, lookback = _read_calls(spark, data_dir)
-    return call_coverage(calls.where(IS_PLAN), lookback).select("hcp_id", "planned_calls_12m")
+    return call_coverage(calls.where(is_plan()), lookback).select("hcp_id", "planned_calls_12m")
 
 
 def calls_actual_12m(spark: SparkSession, data_dir: str) -> DataFrame:
     """The calls made per HCP over the last 12 months."""
     calls, lookback = _read_calls(spark, data_dir)
-    return call_coverage(calls.where(IS_VISIT), lookback).select("hcp_id", "actual_calls_12m")
+    return call_coverage(calls.where(is_visit()), lookback).select("hcp_id", "actual_calls_12m")

@@ -2,27 +2,30 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hcplens.functions.columns import named
+from hcplens.functions.columns import any_row, known, total
+from hcplens.functions.labels import is_delivered, is_opened, is_sent
 from hcplens.functions.measures import attainment
-from hcplens.plans.email.events import IS_DELIVERED, IS_OPENED, IS_SENT, MAIL_KEY, distinct_events
+from hcplens.plans.email.events import MAIL_KEY, distinct_events
 from hcplens.plans.timeline.bounds import ACTIVITY_MONTHS, Lookback
 from hcplens.sources.schemas import EMAIL, KOL, SALES
 from hcplens.sources.tables import read_table, read_tables
 
-_STEPS = {"sent": IS_SENT, "delivered": IS_DELIVERED, "opened": IS_OPENED}
+
+def _steps() -> dict[str, Column]:
+    return {"sent": is_sent(), "delivered": is_delivered(), "opened": is_opened()}
 
 
 def _window_events(email: DataFrame, lookback: Lookback) -> DataFrame:
-    return email.where("hcp_id IS NOT NULL").where(lookback.covers("event_date", ACTIVITY_MONTHS))
+    return email.where(known("hcp_id") & lookback.covers("event_date", ACTIVITY_MONTHS))
 
 
 def status_counts(email: DataFrame, lookback: Lookback) -> DataFrame:
     """Sent, delivered and opened events per recipient with any event in the window."""
-    counts = {step: f"count_if({condition})" for step, condition in _STEPS.items()}
-    return _window_events(email, lookback).groupBy("hcp_id").agg(*named(**counts))
+    counts = (F.count_if(is_step).alias(step) for step, is_step in _steps().items())
+    return _window_events(email, lookback).groupBy("hcp_id").agg(*counts)
 
 
 def email_features(email: DataFrame, lookback: Lookback) -> DataFrame:
@@ -31,47 +34,43 @@ def email_features(email: DataFrame, lookback: Lookback) -> DataFrame:
     The score exceeds 100 for a recipient who reopens mails, and is null for one without any event
     in the window.
     """
-    counts = {step: f"count_if(in_window AND {condition})" for step, condition in _STEPS.items()}
-    score = F.when(F.col("in_window"), attainment("opened", "delivered"))
+    steps = _steps()
+    in_window = lookback.covers("event_date", ACTIVITY_MONTHS)
+    score = F.when(F.col("was_mailed"), attainment("opened", "delivered"))
     return (
-        email.withColumn("in_window", lookback.covers("event_date", ACTIVITY_MONTHS))
-        .where(f"hcp_id IS NOT NULL AND (in_window OR {IS_OPENED})")
+        email.where(known("hcp_id") & (in_window | is_opened()))
         .where(lookback.has_reached("event_date"))
         .groupBy("hcp_id")
         .agg(
-            *named(
-                **counts,
-                last_email_open=f"max(if({IS_OPENED}, event_date, NULL))",
-                in_window="bool_or(in_window)",
-            )
+            *(F.count_if(in_window & is_step).alias(step) for step, is_step in steps.items()),
+            F.max(F.when(is_opened(), F.col("event_date"))).alias("last_email_open"),
+            any_row(in_window).alias("was_mailed"),
         )
-        .select("hcp_id", *_STEPS, score.alias("email_engagement_score"), "last_email_open")
+        .select("hcp_id", *steps, score.alias("email_engagement_score"), "last_email_open")
     )
 
 
 def engagement_without_repeats(email: DataFrame, lookback: Lookback) -> DataFrame:
     """The score counted over all rows, over distinct events, and over mails."""
-    scored = f"{IS_OPENED} OR {IS_DELIVERED}"
     # Other events only put their recipient on the list, so they shrink to one row before a shuffle.
+    is_scored = is_opened() | is_delivered()
     details = [column for column in EMAIL.columns if column != "hcp_id"]
-    events = _window_events(email, lookback).selectExpr(
-        "hcp_id", *(f"if({scored}, {column}, NULL) AS {column}" for column in details)
+    events = _window_events(email, lookback).withColumns(
+        {column: F.when(is_scored, F.col(column)) for column in details}
     )
     mail_steps = (
         distinct_events(events)
         .groupBy(*MAIL_KEY, "activity_status")
-        .agg(*named(raw="sum(copies)", distinct_event="count(*)", per_mail="1"))
+        .agg(F.sum("copies").alias("raw"), F.count("*").alias("distinct_event"))
+        .withColumn("per_mail", F.lit(1))
     )
     ways = ("raw", "distinct_event", "per_mail")
     totals = mail_steps.groupBy("hcp_id").agg(
-        *(
-            F.expr(f"sum(if({_STEPS[step]}, {way}, 0)) AS {way}_{step}")
-            for way in ways
-            for step in ("opened", "delivered")
-        )
+        *(total(way, where=is_opened()).alias(f"{way}_opened") for way in ways),
+        *(total(way, where=is_delivered()).alias(f"{way}_delivered") for way in ways),
     )
-    scores = {f"{way}_score": attainment(f"{way}_opened", f"{way}_delivered") for way in ways}
-    return totals.select("hcp_id", *named(**scores))
+    scores = (attainment(f"{way}_opened", f"{way}_delivered").alias(f"{way}_score") for way in ways)
+    return totals.select("hcp_id", *scores)
 
 
 def _read_email(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Lookback]:
@@ -86,8 +85,7 @@ def email_status_pivot_24m(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def email_engagement_24m(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 24-month counts, engagement score and last open of everyone mailed in that time."""
-    features = email_features(*_read_email(spark, data_dir))
-    return features.where("email_engagement_score IS NOT NULL")
+    return email_features(*_read_email(spark, data_dir)).where(known("email_engagement_score"))
 
 
 def email_engagement_deduplicated(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,9 +95,5 @@ def email_engagement_deduplicated(spark: SparkSession, data_dir: str) -> DataFra
 
 def email_last_open(spark: SparkSession, data_dir: str) -> DataFrame:
     """When each recipient last opened a mail, however long ago."""
-    return (
-        read_table(spark, data_dir, EMAIL)
-        .where(f"hcp_id IS NOT NULL AND {IS_OPENED}")
-        .groupBy("hcp_id")
-        .agg(F.max("event_date").alias("last_email_open"))
-    )
+    opens = read_table(spark, data_dir, EMAIL).where(known("hcp_id") & is_opened())
+    return opens.groupBy("hcp_id").agg(F.max("event_date").alias("last_email_open"))

@@ -5,8 +5,10 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from hcplens.functions.columns import named
+from hcplens.functions.columns import any_row, known, total
+from hcplens.functions.labels import EMAIL_STATUSES
 from hcplens.sources.schemas import EMAIL
 from hcplens.sources.sinks import write_parquet
 from hcplens.sources.tables import read_table
@@ -14,39 +16,51 @@ from hcplens.workspace import materialise, run_folder
 
 log = logging.getLogger(__name__)
 
-IS_SENT = "activity_status = 'Sent'"
-IS_DELIVERED = "activity_status = 'Delivered'"
-IS_OPENED = "activity_status = 'Opened'"
-
-MAIL_KEY = ["hcp_id", "transaction_id"]
+MAIL_KEY = ("hcp_id", "transaction_id")
 
 
 def distinct_events(email: DataFrame) -> DataFrame:
     """Each event once, with the number of ``copies`` in which it arrived."""
-    return email.groupBy(*EMAIL.columns).count().withColumnRenamed("count", "copies")
+    return email.groupBy(*EMAIL.columns).agg(F.count("*").alias("copies"))
 
 
 def transaction_rollup(email: DataFrame) -> DataFrame:
     """The distinct events of each recipient and transaction, summarised; null ids form groups too.
 
     A mail that was opened but never delivered points at lost events or an automatic scanner.
+
+    Collecting a set per mail would make Spark sort the whole log. So the usual statuses are kept
+    as flags, and only the few events with another status are collected, apart from the rest.
     """
-    return (
+    status = F.col("activity_status")
+    # As one struct, null ids match in the join, which can then reuse both sides' shuffles.
+    mail = F.struct(*MAIL_KEY).alias("mail")
+    summaries = (
         distinct_events(email)
-        .groupBy(*MAIL_KEY)
+        .groupBy(mail)
         .agg(
-            *named(
-                statuses="sort_array(collect_set(activity_status))",
-                first_event="min(event_date)",
-                last_event="max(event_date)",
-                events_count="count(*)",
-                opened_but_not_delivered=(
-                    f"count_if({IS_OPENED}) > 0 AND count_if({IS_DELIVERED}) = 0"
-                ),
-                received_rows="sum(copies)",
-            )
+            *(any_row(status == usual).alias(usual) for usual in EMAIL_STATUSES),
+            F.min("event_date").alias("first_event"),
+            F.max("event_date").alias("last_event"),
+            F.count("*").alias("events_count"),
+            F.sum("copies").alias("received_rows"),
         )
     )
+    unusual = (
+        email.where(~status.isin(*EMAIL_STATUSES))
+        .groupBy(mail)
+        .agg(F.collect_set(status).alias("unusual"))
+    )
+    flagged = F.array_compact(F.array(*(F.when(F.col(usual), usual) for usual in EMAIL_STATUSES)))
+    return summaries.join(unusual, "mail", "left").select(
+        "mail.*",
+        F.sort_array(F.concat(flagged, F.coalesce("unusual", F.array()))).alias("statuses"),
+        "first_event",
+        "last_event",
+        "events_count",
+        (F.col("Opened") & ~F.col("Delivered")).alias("opened_but_not_delivered"),
+        "received_rows",
+    )
 
 
 def email_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,27 +68,27 @@ def email_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return distinct_events(read_table(spark, data_dir, EMAIL))
 
 
-def email_txn_rollup(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def email_txn_rollup(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """One row per mail with its statuses, flagging mails opened without a delivery.
 
     The size of the log before and after dropping repeats goes to ``<output_dir>/row_counts``.
     """
     rollup = materialise(transaction_rollup(read_table(spark, data_dir, EMAIL)))
-    counts = rollup.selectExpr(
-        "coalesce(sum(received_rows), 0) AS rows_before",
-        "coalesce(sum(events_count), 0) AS rows_after",
+    counts = rollup.agg(
+        total("received_rows").alias("rows_before"), total("events_count").alias("rows_after")
     )
     output_dir = output_dir or run_folder(spark, "email_txn_rollup")
     stored_counts = write_parquet(counts, f"{output_dir}/row_counts")
-    if log.isEnabledFor(logging.INFO):
-        log.info("email events: %d received, %d after dropping repeats", *stored_counts.first())
-    return rollup.where("hcp_id IS NOT NULL").drop("received_rows")
+    log.info("email events: %d received, %d after dropping repeats", *stored_counts.first())
+    return rollup.where(known("hcp_id")).drop("received_rows")
 
 
 def email_sequence_anomaly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Only the mails that were opened without a delivery, to take up with the mail provider."""
     return (
-        transaction_rollup(read_table(spark, data_dir, EMAIL))
-        .where("hcp_id IS NOT NULL AND opened_but_not_delivered")
+        transaction_rollup(read_table(spark, data_dir, EMAIL).where(known("hcp_id")))
+        .where("opened_but_not_delivered")
         .drop("received_rows", "opened_but_not_delivered")
     )

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hcplens.functions.columns import named
+from hcplens.functions.columns import any_row, known
+from hcplens.functions.labels import is_delivered, is_opened, is_sent
 from hcplens.operators.ordering import running_totals
-from hcplens.plans.email.events import IS_DELIVERED, IS_OPENED, IS_SENT, MAIL_KEY
+from hcplens.plans.email.events import MAIL_KEY
 from hcplens.sources.schemas import EMAIL
 from hcplens.sources.tables import read_table
 
@@ -17,40 +18,39 @@ LATENCY_PERCENTILES = (50, 90, 99)
 LATENCY_ACCURACY = 1000
 
 
+def first_time(is_step: Column) -> Column:
+    """The aggregate time of the earliest event that is a given step."""
+    return F.min(F.when(is_step, F.col("event_date")))
+
+
 def mail_summaries(email: DataFrame) -> DataFrame:
     """One row per mail: its campaign, the steps it reached and when it first reached them.
 
-    Every column is a minimum or maximum, so this also runs over a stream in any order.
+    No column depends on the order or the repeats of events, so this also runs over a stream.
     """
+    steps = {"sent": is_sent(), "delivered": is_delivered(), "opened": is_opened()}
     return (
-        email.where("hcp_id IS NOT NULL AND transaction_id IS NOT NULL")
+        email.where(known(*MAIL_KEY))
         .groupBy(*MAIL_KEY)
         .agg(
-            *named(
-                campaign_id="min(campaign_id)",
-                sent=f"max(({IS_SENT}) IS TRUE)",
-                delivered=f"max(({IS_DELIVERED}) IS TRUE)",
-                opened=f"max(({IS_OPENED}) IS TRUE)",
-                sent_at=f"min(if({IS_SENT}, event_date, NULL))",
-                delivered_at=f"min(if({IS_DELIVERED}, event_date, NULL))",
-                opened_at=f"min(if({IS_OPENED}, event_date, NULL))",
-            )
+            F.min("campaign_id").alias("campaign_id"),
+            *(any_row(is_step).alias(step) for step, is_step in steps.items()),
+            *(first_time(is_step).alias(f"{step}_at") for step, is_step in steps.items()),
         )
     )
 
 
 def funnel_by_campaign(mails: DataFrame) -> DataFrame:
     """How many of each campaign's mails were sent, delivered and opened."""
+    delivered, opened = F.col("delivered"), F.col("opened")
     return mails.groupBy("campaign_id").agg(
-        *named(
-            mails="count(*)",
-            recipients="count(DISTINCT hcp_id)",
-            sent_mails="count_if(sent)",
-            delivered_mails="count_if(delivered)",
-            opened_mails="count_if(opened)",
-            opened_undelivered_mails="count_if(opened AND NOT delivered)",
-            open_rate="try_divide(count_if(opened AND delivered), count_if(delivered))",
-        )
+        F.count("*").alias("mails"),
+        F.count_distinct("hcp_id").alias("recipients"),
+        F.count_if("sent").alias("sent_mails"),
+        F.count_if(delivered).alias("delivered_mails"),
+        F.count_if(opened).alias("opened_mails"),
+        F.count_if(opened & ~delivered).alias("opened_undelivered_mails"),
+        F.try_divide(F.count_if(opened & delivered), F.count_if(delivered)).alias("open_rate"),
     )
 
 
@@ -61,22 +61,20 @@ def unopened_runs(mails: DataFrame) -> DataFrame:
     running total, since a shared mailbox can receive more mails than one task should sort.
     """
     numbered = running_totals(
-        mails.where("sent_at IS NOT NULL").select(*MAIL_KEY, "sent_at", "opened"),
-        {"run": F.expr("int(opened)")},
+        mails.where(known("sent_at")).select(*MAIL_KEY, "sent_at", "opened"),
+        {"run": F.col("opened").cast("int")},
         order_by=["sent_at", "transaction_id"],
         within=["hcp_id"],
     )
     return (
         numbered.groupBy("hcp_id", "run")
-        .agg(*named(mails="count(*)", unopened="count_if(NOT opened)"))
+        .agg(F.count("*").alias("mails"), F.count_if(~F.col("opened")).alias("unopened"))
         .groupBy("hcp_id")
         .agg(
-            *named(
-                mails="sum(mails)",
-                opened_mails="max(run)",
-                longest_unopened_run="max(unopened)",
-                current_unopened_run="max_by(unopened, run)",
-            )
+            F.sum("mails").alias("mails"),
+            F.max("run").alias("opened_mails"),
+            F.max("unopened").alias("longest_unopened_run"),
+            F.max_by("unopened", "run").alias("current_unopened_run"),
         )
     )
 
@@ -86,21 +84,15 @@ def open_latency(mails: DataFrame) -> DataFrame:
 
     Mails that wrong clocks show as opened before they were sent are left out.
     """
+    seconds = (F.col("opened_at") - F.col("sent_at")).cast("decimal(20, 6)").cast("double")
     fractions = [percentile / 100 for percentile in LATENCY_PERCENTILES]
-    seconds = F.expr("double(CAST(opened_at - sent_at AS decimal(20, 6)))")
+    estimates = F.percentile_approx(seconds, fractions, LATENCY_ACCURACY)
     return (
         mails.where("opened_at >= sent_at")
         .groupBy("campaign_id")
         .agg(
-            *named(
-                opened_mails="count(*)",
-                seconds=F.percentile_approx(seconds, fractions, LATENCY_ACCURACY),
-            )
-        )
-        .selectExpr(
-            "campaign_id",
-            "opened_mails",
-            *(f"seconds[{at}] AS p{level}_seconds" for at, level in enumerate(LATENCY_PERCENTILES)),
+            F.count("*").alias("opened_mails"),
+            *(estimates[at].alias(f"p{nth}_seconds") for at, nth in enumerate(LATENCY_PERCENTILES)),
         )
     )
 

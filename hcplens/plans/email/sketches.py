@@ -7,6 +7,7 @@ import math
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from hcplens.functions.columns import known
 from hcplens.sources.schemas import EMAIL
 from hcplens.sources.tables import read_table
 from hcplens.workspace import materialise
@@ -25,7 +26,7 @@ def heavy_keys(email: DataFrame, share: float = HEAVY_SHARE) -> DataFrame:
     A first pass keeps ``2 / share`` Misra-Gries counters per column, which no such value can
     escape. A second pass counts only those candidates, so rare values are never shuffled.
     """
-    candidates = email.stat.freqItems(list(KEY_COLUMNS), share / 2).collect()[0]
+    candidates = email.stat.freqItems(list(KEY_COLUMNS), share / 2).first()
     cells = [
         F.struct(
             F.lit(column).alias("key_column"),
@@ -37,11 +38,11 @@ def heavy_keys(email: DataFrame, share: float = HEAVY_SHARE) -> DataFrame:
     known_rows = F.sum("estimated_rows").over(Window.partitionBy("key_column"))
     return (
         email.select(F.inline(F.array(*cells)))
-        .where("value IS NOT NULL")
-        .groupBy("key_column", F.expr("if(candidate, value, NULL) AS key_value"))
+        .where(known("value"))
+        .groupBy("key_column", F.when(F.col("candidate"), F.col("value")).alias("key_value"))
         .agg(F.count("*").alias("estimated_rows"))
         .withColumn("share", F.col("estimated_rows") / known_rows)
-        .where(f"key_value IS NOT NULL AND share >= {share}D")
+        .where(known("key_value") & (F.col("share") >= share))
         .drop("share")
     )
 
@@ -54,33 +55,30 @@ def audience_overlap(email: DataFrame, sketch_bits: int = AUDIENCE_SKETCH_BITS)
     """
     # Hashing first lets an empty id count too; the sketch would skip it.
     audiences = materialise(
-        email.where("hcp_id IS NOT NULL AND campaign_id IS NOT NULL")
+        email.where(known("hcp_id", "campaign_id"))
         .groupBy("campaign_id")
-        .agg(F.expr(f"theta_sketch_agg(xxhash64(hcp_id), {sketch_bits}) AS audience"))
+        .agg(F.theta_sketch_agg(F.xxhash64("hcp_id"), sketch_bits).alias("audience"))
     )
     tiles = max(1, math.ceil(audiences.count() / CAMPAIGNS_PER_TILE))
     tasks = min(tiles * tiles, email.sparkSession.sparkContext.defaultParallelism)
 
     def side(own: str, partner: str) -> DataFrame:
-        return audiences.selectExpr(
-            f"campaign_id AS campaign_{own}",
-            f"audience AS audience_{own}",
-            f"int(pmod(xxhash64(campaign_id), {tiles})) AS tile_{own}",
-            f"explode(sequence(0, {tiles - 1})) AS tile_{partner}",
+        return audiences.select(
+            F.col("campaign_id").alias(f"campaign_{own}"),
+            F.col("audience").alias(f"audience_{own}"),
+            F.pmod(F.hash("campaign_id"), F.lit(tiles)).alias(f"tile_{own}"),
+            F.explode(F.sequence(F.lit(0), F.lit(tiles - 1))).alias(f"tile_{partner}"),
         ).repartition(tasks, "tile_a", "tile_b")
 
     # Counting the shared hashes among those that the union kept puts both on the same sample.
-    shared = "theta_intersection(theta_intersection(audience_a, audience_b), either)"
+    shared = F.theta_intersection(F.theta_intersection("audience_a", "audience_b"), "either")
+    jaccard = F.theta_sketch_estimate(shared) / F.theta_sketch_estimate("either")
     return (
         side("a", "b")
         .join(side("b", "a").hint("merge"), ["tile_a", "tile_b"])
         .where("campaign_a < campaign_b")
-        .selectExpr("*", f"theta_union(audience_a, audience_b, {sketch_bits}) AS either")
-        .selectExpr(
-            "campaign_a",
-            "campaign_b",
-            f"theta_sketch_estimate({shared}) / theta_sketch_estimate(either) AS jaccard",
-        )
+        .withColumn("either", F.theta_union("audience_a", "audience_b", sketch_bits))
+        .select("campaign_a", "campaign_b", jaccard.alias("jaccard"))
     )
 
 

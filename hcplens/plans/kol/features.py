@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hcplens.functions.columns import named
+from hcplens.functions.columns import known
 from hcplens.functions.measures import cents
 from hcplens.functions.scores import score_by_attendance
 from hcplens.operators.joins import lookup, stack
@@ -18,18 +18,16 @@ LIFT_DAYS = 84
 
 def kol_features(kol: DataFrame, lookback: Lookback) -> DataFrame:
     """The number of attendance rows in the window and the latest one's date, per HCP with any."""
-    return (
-        kol.where("hcp_id IS NOT NULL")
-        .where(lookback.covers("event_date", ACTIVITY_MONTHS))
-        .groupBy("hcp_id")
-        .agg(*named(kol_count_24m="count(*)", last_kol_event_date="max(event_date)"))
+    in_window = kol.where(known("hcp_id") & lookback.covers("event_date", ACTIVITY_MONTHS))
+    return in_window.groupBy("hcp_id").agg(
+        F.count("*").alias("kol_count_24m"), F.max("event_date").alias("last_kol_event_date")
     )
 
 
 def attendances(kol: DataFrame) -> DataFrame:
     """One row per HCP and event that it attended, with the earliest date on record."""
     return (
-        kol.where("hcp_id IS NOT NULL AND event_id IS NOT NULL")
+        kol.where(known("hcp_id", "event_id"))
         .groupBy("hcp_id", "event_id")
         .agg(F.min("event_date").alias("event_date"))
     )
@@ -41,35 +39,30 @@ def event_sales_lift(kol: DataFrame, sales: DataFrame, calendar: SalesCalendar)
     Attendances too close to either end of the feed are left out. Sales and events meet on one
     daily timeline per HCP, so a busy speaker's events are not multiplied by its sales rows.
     """
-    measurable = attendances(kol).where(
-        F.col("event_date").between(
-            F.date_add(calendar.first, LIFT_DAYS), F.date_sub(calendar.last, LIFT_DAYS - 1)
-        )
-    )
-    sold = sales.where("hcp_id IS NOT NULL AND week_start IS NOT NULL").selectExpr(
-        "hcp_id", "unix_date(week_start) AS day", "our_brand_sales"
-    )
-    attended = measurable.selectExpr("hcp_id", "unix_date(event_date) AS day", "event_date")
+    earliest = F.date_add(calendar.first, LIFT_DAYS)
+    latest = F.date_sub(calendar.last, LIFT_DAYS - 1)
+    measurable = attendances(kol).where(F.col("event_date").between(earliest, latest))
+    sold = sales.where(known("hcp_id", "week_start")).withColumn("day", F.unix_date("week_start"))
+    attended = measurable.withColumn("day", F.unix_date("event_date"))
     history = Window.partitionBy("hcp_id").orderBy("day")
 
     def sales_between(first: int, last: int) -> Column:
-        return cents(F.coalesce(F.sum("ours").over(history.rangeBetween(first, last)), F.lit(0.0)))
+        return cents(F.zeroifnull(F.sum("ours").over(history.rangeBetween(first, last))))
 
     around_events = (
         stack([sold, attended])
         .groupBy("hcp_id", "day")
-        .agg(*named(ours="sum(our_brand_sales)", event_date="max(event_date)"))
+        .agg(F.sum("our_brand_sales").alias("ours"), F.max("event_date").alias("event_date"))
         .select(
             "hcp_id",
             "event_date",
             sales_between(-LIFT_DAYS, -1).alias("sales_before"),
             sales_between(0, LIFT_DAYS - 1).alias("sales_after"),
         )
-        .where("event_date IS NOT NULL")
-    )
-    return lookup(measurable, around_events, ["hcp_id", "event_date"]).withColumn(
-        "lift", cents(F.expr("sales_after - sales_before"))
+        .where(known("event_date"))
     )
+    lift = cents(F.col("sales_after") - F.col("sales_before"))
+    return lookup(measurable, around_events, ["hcp_id", "event_date"]).withColumn("lift", lift)
 
 
 def kol_features_24m(spark: SparkSession, data_dir: str) -> DataFrame:

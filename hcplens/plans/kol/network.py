@@ -2,7 +2,7 @@
 
 Pairs of attendees are never formed: a congress would make billions of them. Each step goes from
 HCPs to their events, is summarised per event, and goes back to the attendees, so its cost follows
-the number of attendances. Every pass ends in a reliable checkpoint.
+the number of attendances. Every pass ends on shared storage.
 """
 
 from __future__ import annotations
@@ -13,17 +13,21 @@ from itertools import count
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hcplens.functions.columns import named
+from hcplens.functions.columns import known, total
 from hcplens.operators.joins import lookup, stack
 from hcplens.plans.kol.features import attendances
 from hcplens.sources.schemas import KOL
 from hcplens.sources.tables import read_table
-from hcplens.workspace import materialise
+from hcplens.workspace import materialise, materialise_as_table
 
 DAMPING = 0.85
 INFLUENCE_TOLERANCE = 0.01
+
 LEADERS = 10
 
+# A deep search merges its rings this often, so that no plan unites more tables than this.
+MAX_SEPARATE_RINGS = 8
+
 MIN_MEETINGS = 2
 MAX_VOTING_PASSES = 30
 SETTLED_SHARE = 0.99
@@ -37,7 +41,7 @@ def _links(kol: DataFrame) -> DataFrame:
 
 
 def _events_per_hcp(links: DataFrame) -> DataFrame:
-    return links.groupBy("hcp_id").agg(F.expr("count(*) AS events"))
+    return links.groupBy("hcp_id").agg(F.count("*").alias("events"))
 
 
 def influence_rank(kol: DataFrame, tolerance: float = INFLUENCE_TOLERANCE) -> DataFrame:
@@ -49,37 +53,36 @@ def influence_rank(kol: DataFrame, tolerance: float = INFLUENCE_TOLERANCE) -> Da
     links = _links(kol)
     jump = 1 - DAMPING
     hcps = _events_per_hcp(links)
-    mean_events = hcps.selectExpr("avg(events)").scalar()
+    by_attendance = F.col("events") / hcps.agg(F.avg("events")).scalar()
     state = materialise(
-        hcps.select("*", *named(guess=jump + DAMPING * F.col("events") / mean_events, step="0D"))
+        hcps.withColumns({"guess": by_attendance * DAMPING + jump, "step": F.lit(0.0)})
     )
     for momentum, gain in _chebyshev_weights(jump, 1.0):
-        per_attendee = (
-            lookup(links, state, ["hcp_id"])
-            .groupBy("event_id")
-            .agg(F.expr("avg(guess / events) AS inflow"))
-        )
         state = materialise(
-            stack([state, lookup(links, per_attendee, ["event_id"])])
-            .groupBy("hcp_id")
-            .agg(
-                *named(
-                    events="max(events)",
-                    old_guess="max(guess)",
-                    old_step="max(step)",
-                    influence=f"{jump}D + {DAMPING}D * sum(inflow)",
-                )
-            )
-            .selectExpr(
-                *("hcp_id", "events", "influence"),
-                "influence - old_guess AS residual",
-                f"{momentum}D * old_step + {gain}D * residual AS step",
-                "old_guess + step AS guess",
-            )
+            _with_inflow(links, state)
+            .withColumn("influence", F.col("inflow") * DAMPING + jump)
+            .withColumn("residual", F.col("influence") - F.col("guess"))
+            .withColumn("step", F.col("step") * momentum + F.col("residual") * gain)
+            .withColumn("guess", F.col("guess") + F.col("step"))
         )
-        if not state.where(f"abs(residual) > {tolerance * jump}D").count():
+        if state.where(F.abs("residual") > tolerance * jump).isEmpty():
             break
-    return state.selectExpr("hcp_id", "events", f"greatest(influence, {jump}D) AS influence")
+    return state.select("hcp_id", "events", F.greatest("influence", F.lit(jump)).alias("influence"))
+
+
+def _with_inflow(links: DataFrame, state: DataFrame) -> DataFrame:
+    """Add what reaches each HCP when every ``guess`` is spread over events and their attendees."""
+    per_attendee = (
+        lookup(links, state, ["hcp_id"])
+        .groupBy("event_id")
+        .agg(F.avg(F.col("guess") / F.col("events")).alias("share"))
+    )
+    kept = (F.max(column).alias(column) for column in ("events", "guess", "step"))
+    return (
+        stack([state, lookup(links, per_attendee, ["event_id"])])
+        .groupBy("hcp_id")
+        .agg(*kept, F.sum("share").alias("inflow"))
+    )
 
 
 def _chebyshev_weights(lowest: float, highest: float) -> Iterator[tuple[float, float]]:
@@ -97,30 +100,37 @@ def _chebyshev_weights(lowest: float, highest: float) -> Iterator[tuple[float, f
 
 
 def hops_to_leaders(kol: DataFrame, leaders: int = LEADERS) -> DataFrame:
-    """Breadth-first search from the HCPs with the most attendances, all at once."""
+    """Breadth-first search from the HCPs with the most attendances, all at once.
+
+    An event is dropped once the search has passed through it. After the first few hops little is
+    left, so following a long chain to its end does not cost a full pass per hop.
+    """
     links = _links(kol)
     hcps = _events_per_hcp(links)
-    reached = materialise(
+    ring = materialise(
         hcps.orderBy(F.desc("events"), "hcp_id")
         .limit(leaders)
-        .selectExpr("hcp_id", "0 AS hops", "hcp_id AS nearest_leader_id")
+        .select("hcp_id", F.lit(0).alias("hops"), F.col("hcp_id").alias("nearest_leader_id"))
     )
+    rings = [ring]
+    nearest = F.min("nearest_leader_id").alias("nearest_leader_id")
     for hops in count(1):
-        frontier = reached.where(f"hops = {hops - 1}")
-        if frontier.isEmpty():
+        visited = lookup(links, ring, ["hcp_id"]).groupBy("event_id").agg(nearest)
+        marked = materialise_as_table(lookup(links, visited, ["event_id"], "left"))
+        met = marked.where(known("nearest_leader_id"))
+        if met.isEmpty():
             break
-        visited_events = (
-            lookup(links, frontier, ["hcp_id"])
-            .groupBy("event_id")
-            .agg(*named(hops=f"{hops}", nearest_leader_id="min(nearest_leader_id)"))
-        )
-        reached = materialise(
-            stack([reached, lookup(links, visited_events, ["event_id"])])
-            .groupBy("hcp_id")
-            .agg(F.expr("min(struct(hops, nearest_leader_id)) AS nearest"))
-            .select("hcp_id", "nearest.*")
+        # Earlier rings have no events left, so only the last one can be met again.
+        ring = materialise_as_table(
+            met.groupBy("hcp_id")
+            .agg(F.lit(hops).alias("hops"), nearest)
+            .join(ring, "hcp_id", "left_anti")
         )
-    return hcps.select("hcp_id").join(reached, "hcp_id", "left")
+        links = marked.where(F.isnull("nearest_leader_id")).drop("nearest_leader_id")
+        rings.append(ring)
+        if len(rings) == MAX_SEPARATE_RINGS:
+            rings = [materialise_as_table(stack(rings))]
+    return hcps.select("hcp_id").join(stack(rings), "hcp_id", "left")
 
 
 def meeting_circles(kol: DataFrame) -> DataFrame:
@@ -135,12 +145,13 @@ def meeting_circles(kol: DataFrame) -> DataFrame:
     ``community_id`` is the id of the member with the most such meetings, the natural host.
     """
     all_links = _links(kol)
-    regulars = _events_per_hcp(all_links).where(f"events >= {MIN_MEETINGS}")
-    sizes = all_links.groupBy("event_id").agg(F.expr("count(*) AS attendees"))
-    links = materialise(
+    regulars = _events_per_hcp(all_links).where(F.col("events") >= MIN_MEETINGS)
+    sizes = all_links.groupBy("event_id").agg(F.count("*").alias("attendees"))
+    links = materialise_as_table(
         lookup(lookup(all_links, sizes, ["event_id"]), regulars, ["hcp_id"], "left_semi")
     )
-    circles = materialise(regulars.selectExpr("hcp_id", "struct(-events AS rank, hcp_id) AS circle"))
+    founder = F.struct(F.negative("events").alias("rank"), "hcp_id")
+    circles = materialise(regulars.select("hcp_id", founder.alias("circle")))
     may_still_move = (1 - SETTLED_SHARE) * circles.count()
     for _ in range(MAX_VOTING_PASSES):
         voted = materialise(_vote(links, circles))
@@ -151,42 +162,39 @@ def meeting_circles(kol: DataFrame) -> DataFrame:
 
 
 def _vote(links: DataFrame, circles: DataFrame) -> DataFrame:
+    share_of_event = (F.count("*") - 1 + FIRST_VOTE_WEIGHT) / F.max("attendees")
+    heaviest = F.min(F.struct(F.negative("weight"), "circle"))["circle"]
     backing = (
         lookup(links, circles, ["hcp_id"])
         .groupBy("event_id", "circle")
-        .agg(F.expr(f"(count(*) - 1 + {FIRST_VOTE_WEIGHT}D) / max(attendees) AS weight"))
+        .agg(share_of_event.alias("weight"))
         .groupBy("event_id")
-        .agg(*named(circle="min(struct(-weight, circle)).circle", weight="max(weight)"))
+        .agg(heaviest.alias("circle"), F.max("weight").alias("weight"))
     )
     # Rounding keeps the order of summing from breaking a tie.
     return (
         stack([lookup(links, backing, ["event_id"]), circles.withColumn("present", F.lit(True))])
         .groupBy("hcp_id", "circle")
-        .agg(*named(weight="round(coalesce(sum(weight), 0), 12)", moved="count(present) = 0"))
+        .agg(F.round(total("weight"), 12).alias("weight"), (F.count("present") == 0).alias("moved"))
         .groupBy("hcp_id")
-        .agg(F.expr("min(struct(-weight, circle, moved)) AS best"))
+        .agg(F.min(F.struct(F.negative("weight"), "circle", "moved")).alias("best"))
         .select("hcp_id", "best.circle", "best.moved")
     )
 
 
 def _members(links: DataFrame, circles: DataFrame) -> DataFrame:
     seats = lookup(links, circles, ["hcp_id"])
-    company = seats.groupBy("event_id", "circle").count()
-    members = (
+    company = seats.groupBy("event_id", "circle").agg((F.count("*") > 1).alias("in_company"))
+    members = materialise(
         lookup(seats, company, ["event_id", "circle"])
         .groupBy("hcp_id", "circle")
-        .agg(*named(events="count(*)", events_with_community="count_if(count > 1)"))
-        .where(f"events_with_community >= {MIN_MEETINGS}")
+        .agg(F.count("*").alias("events"), F.count_if("in_company").alias("events_with_community"))
+        .where(F.col("events_with_community") >= MIN_MEETINGS)
     )
-    members = materialise(members)
+    host = F.min(F.struct(F.negative("events_with_community"), "hcp_id"))["hcp_id"]
     communities = (
         members.groupBy("circle")
-        .agg(
-            *named(
-                community_id="min(struct(-events_with_community, hcp_id)).hcp_id",
-                community_size="count(*)",
-            )
-        )
+        .agg(host.alias("community_id"), F.count("*").alias("community_size"))
         .where("community_size > 1")
     )
     return lookup(members, communities, ["circle"]).select(

@@ -8,33 +8,25 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hcplens.functions.dates import date_sql, quarter_ends, quarter_number
+from hcplens.functions.columns import total
+from hcplens.functions.dates import date_literal, quarter_ends, quarter_number, quarter_number_of
 from hcplens.functions.scores import SALES_BUCKETS
 from hcplens.operators.joins import stack
 from hcplens.operators.quantiles import exact_cuts_by_group
 from hcplens.plans.persona.rules import SCORES, STANDARD_RULES, Rulebook
-from hcplens.plans.persona.scorecard import SALES_TOTAL, settle_measures, with_scores
-from hcplens.plans.promotion.activity import activity_rows
-from hcplens.plans.roster.canonical import canonical_roster
-from hcplens.plans.timeline.bounds import ACTIVITY_MONTHS, CALL_MONTHS, date_bounds
+from hcplens.plans.persona.scorecard import MEASURES, settle_measures, with_scores
+from hcplens.plans.promotion.activity import counted_activity, sum_activity
+from hcplens.plans.roster.canonical import canonical_roster, had_joined
+from hcplens.plans.sales.features import SALES_TOTAL
+from hcplens.plans.timeline.bounds import ACTIVITY_MONTHS, date_bounds
 from hcplens.sources.tables import Market, read_market
 
 HISTORY_COLUMNS = ("as_of_date", "hcp_id", *SCORES, "tenure_days", "persona")
 
-# For each measure behind the scores: the activity amount that it sums, and over how many months.
-MEASURE_WINDOWS = {
-    SALES_TOTAL: ("our_sales", ACTIVITY_MONTHS),
-    "delivered": ("delivered", ACTIVITY_MONTHS),
-    "opened": ("opened", ACTIVITY_MONTHS),
-    "kol_count_24m": ("kol_rows", ACTIVITY_MONTHS),
-    "planned_calls_12m": ("planned_calls", CALL_MONTHS),
-    "actual_calls_12m": ("actual_calls", CALL_MONTHS),
-}
-
 
 def snapshot_dates(market: Market) -> list[date]:
     """The quarter ends from the first sales date through the as-of date."""
-    bounds = date_bounds(market.sales, market.kol).collect()[0]
+    bounds = date_bounds(market.sales, market.kol).first()
     return quarter_ends(bounds.min_week, bounds.ref_date) if bounds.min_week else []
 
 
@@ -46,62 +38,72 @@ def score_snapshots(
     if misplaced:
         raise ValueError(f"snapshots are taken at quarter ends, not on {', '.join(misplaced)}")
     measures = settle_measures(_snapshot_measures(market, snapshots))
-    cuts = exact_cuts_by_group(measures, quarter_number("as_of_date"), SALES_TOTAL, SALES_BUCKETS)
-    cut_columns = [
-        F.expr(
-            "map(" + ", ".join(f"{quarter}, double('{at[nth]}')" for quarter, at in cuts.items()) + ")"
-        )[quarter_number("as_of_date")]
-        for nth in range(SALES_BUCKETS - 1 if cuts else 0)
+    snapshot = F.unix_date("as_of_date")
+    cuts = exact_cuts_by_group(measures, snapshot, SALES_TOTAL, SALES_BUCKETS)
+    own_cuts = [
+        F.map_from_arrays(F.lit(list(cuts)), F.lit(list(nth_cuts)))[snapshot]
+        for nth_cuts in zip(*cuts.values())
     ]
-    scored = with_scores(measures, F.col("as_of_date"), cut_columns)
+    scored = with_scores(measures, F.col("as_of_date"), own_cuts)
     return rulebook.apply(scored).select(*HISTORY_COLUMNS)
 
 
-def _period(day: str) -> Column:
+def _piece(day: str) -> Column:
     """Number the pieces that no window splits: a quarter without its last day, then that day.
 
     A window that ends on a quarter end starts on one too, and includes it.
     """
-    ends_quarter = F.expr(f"int(quarter({day}) != quarter(date_add({day}, 1)))")
-    return quarter_number(day) * 2 + ends_quarter
+    return quarter_number(day) + quarter_number(F.date_add(day, 1))
+
+
+def _in_window(months: int) -> Column:
+    pieces = 2 * months // 3
+    return (F.col("last_piece") - F.col("piece")).between(0, pieces)
 
 
 def _snapshot_measures(market: Market, snapshots: Sequence[date]) -> DataFrame:
-    """The window totals of every HCP at every snapshot that it had joined by."""
-    earliest, latest = (date_sql(pick(snapshots, default=None)) for pick in (min, max))
-    amounts = [amount for amount, _ in MEASURE_WINDOWS.values()]
-    per_period = (
-        activity_rows(market.sales, market.email, market.calls, market.kol)
-        .where(f"day BETWEEN add_months({earliest}, -{ACTIVITY_MONTHS}) AND {latest}")
-        .groupBy("hcp_id", _period("day").alias("period"))
-        .agg(*(F.sum(amount).alias(amount) for amount in amounts))
+    """The window totals of every HCP at every snapshot that it had joined by.
+
+    Activity is first reduced to two rows per HCP and quarter. Those are repeated for their
+    snapshots only after the last shuffle.
+    """
+    earliest, latest = (date_literal(pick(snapshots, default=None)) for pick in (min, max))
+    activity = counted_activity(market).where(
+        F.col("day").between(F.add_months(earliest, -ACTIVITY_MONTHS), latest)
     )
-    all_snapshots = f"CAST(array({', '.join(map(date_sql, snapshots))}) AS array<date>)"
-    members = (
-        canonical_roster(market.roster)
-        .selectExpr("hcp_id", "join_date", f"explode({all_snapshots}) AS as_of_date")
-        .where("join_date IS NULL OR join_date <= as_of_date")
-        .withColumn("period", _period("as_of_date"))
+    pieces = sum_activity(activity, "hcp_id", _piece("day").alias("piece"))
+    members = canonical_roster(market.roster).select("hcp_id", "join_date")
+    is_member = F.isnull("piece")
+
+    days = F.array(*map(date_literal, snapshots)).cast("array<date>")
+    last_pieces = F.lit([2 * quarter_number_of(day) + 1 for day in snapshots]).cast("array<int>")
+    totals = (
+        total(amount, where=_in_window(months)).alias(measure)
+        for measure, (amount, months) in MEASURES.items()
     )
-    history = Window.partitionBy("hcp_id").orderBy("period")
-    totals = [
-        F.sum(amount).over(history.rangeBetween(-2 * months // 3, 0)).alias(measure)
-        for measure, (amount, months) in MEASURE_WINDOWS.items()
-    ]
     return (
-        stack([members, per_period])
-        .select("as_of_date", "hcp_id", "join_date", *totals)
-        .where("as_of_date IS NOT NULL")
+        stack([members, pieces])
+        .repartition("hcp_id")
+        .select("*", F.inline(F.arrays_zip(days, last_pieces)).alias("as_of_date", "last_piece"))
+        .where(is_member | _in_window(ACTIVITY_MONTHS))
+        .groupBy("hcp_id", "as_of_date")
+        .agg(F.max(is_member).alias("on_roster"), F.max("join_date").alias("join_date"), *totals)
+        .where(F.col("on_roster") & had_joined(F.col("as_of_date")))
+        .drop("on_roster")
     )
 
 
+def quarter_before(column: str | Column) -> Column:
+    """In a history, the same HCP's value at the previous snapshot; null if it had not joined."""
+    return F.lag(column).over(Window.partitionBy("hcp_id").orderBy("as_of_date"))
+
+
 def count_transitions(history: DataFrame, first_snapshot: date | None) -> DataFrame:
     """How many HCPs went from each persona to each other between consecutive snapshots."""
-    previous = F.lag("persona").over(Window.partitionBy("hcp_id").orderBy("as_of_date"))
     leaving = F.sum("hcps").over(Window.partitionBy("as_of_date", "from_persona"))
     return (
-        history.withColumn("from_persona", previous)
-        .where(f"as_of_date > {date_sql(first_snapshot)}")
+        history.withColumn("from_persona", quarter_before("persona"))
+        .where(F.col("as_of_date") > date_literal(first_snapshot))
         .groupBy("as_of_date", "from_persona", F.col("persona").alias("to_persona"))
         .agg(F.count("*").alias("hcps"))
         .withColumn("share_of_from", F.col("hcps") / leaving)

@@ -5,16 +5,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hcplens.functions.columns import named
+from hcplens.functions.columns import known, total
+from hcplens.functions.labels import is_active
 from hcplens.functions.measures import cents, money_total
 from hcplens.operators.ordering import running_totals, top_per_group
 from hcplens.plans.calls.attainment import quarterly_attainment
 from hcplens.plans.persona.rules import CALL_SCORE, EMAIL_SCORE
-from hcplens.plans.persona.scorecard import SALES_TOTAL, score_market
-from hcplens.plans.roster.canonical import IS_ACTIVE
+from hcplens.plans.persona.scorecard import score_market
+from hcplens.plans.sales.features import COMPETITOR_TOTAL, SALES_TOTAL
 from hcplens.sources.tables import read_market
 
-COMPETITOR_TOTAL = "total_competitor_sales_24m"
+# The levels of the persona mix, in the order of their grouping ids.
+GRAINS = {
+    "state_specialty": ["state", "specialty"],
+    "state": ["state"],
+    "specialty": ["specialty"],
+    "all": [],
+}
 TARGETS_PER_LIST = 20
 CONTROL_PERCENT = 10
 
@@ -24,37 +31,36 @@ def persona_mix(scored: DataFrame) -> DataFrame:
 
     ``grain`` tells a subtotal from the group of HCPs whose attribute is unknown.
     """
-    grain = "array('state_specialty', 'state', 'specialty', 'all')[int(grouping_id())]"
-    levels = [["persona", *level] for level in (["state", "specialty"], ["state"], ["specialty"], [])]
-    group = Window.partitionBy("grain", "state", "specialty")
-    return (
-        scored.groupingSets(levels, "persona", "state", "specialty")
-        .agg(
-            *named(
-                grain=grain,
-                hcps="count(*)",
-                active_hcps=f"count_if({IS_ACTIVE})",
-                total_our_sales_24m=money_total(SALES_TOTAL),
-                avg_email_score=f"avg({EMAIL_SCORE})",
-                avg_call_score=f"avg({CALL_SCORE})",
-            )
-        )
-        .select(
-            *("grain", "state", "specialty", "persona", "hcps", "active_hcps"),
-            (F.col("hcps") / F.sum("hcps").over(group)).alias("share_of_group"),
-            *(SALES_TOTAL, "avg_email_score", "avg_call_score"),
-        )
+    levels = [["persona", *attributes] for attributes in GRAINS.values()]
+    mix = scored.groupingSets(levels, "persona", "state", "specialty").agg(
+        F.get(F.lit(list(GRAINS)), F.grouping_id().cast("int")).alias("grain"),
+        F.count("*").alias("hcps"),
+        F.count_if(is_active()).alias("active_hcps"),
+        money_total(SALES_TOTAL).alias(SALES_TOTAL),
+        F.avg(EMAIL_SCORE).alias("avg_email_score"),
+        F.avg(CALL_SCORE).alias("avg_call_score"),
+    )
+    group = ["grain", "state", "specialty"]
+    return mix.select(
+        *group,
+        "persona",
+        "hcps",
+        "active_hcps",
+        (F.col("hcps") / F.sum("hcps").over(Window.partitionBy(*group))).alias("share_of_group"),
+        SALES_TOTAL,
+        "avg_email_score",
+        "avg_call_score",
     )
 
 
 def top_targets(scored: DataFrame, count: int = TARGETS_PER_LIST) -> DataFrame:
     """Per state and persona, the ``count`` Active HCPs that buy the most from competitors."""
     candidates = scored.withColumn(COMPETITOR_TOTAL, cents(COMPETITOR_TOTAL)).where(
-        f"{IS_ACTIVE} AND {COMPETITOR_TOTAL} > 0"
+        is_active() & (F.col(COMPETITOR_TOTAL) > 0)
     )
-    largest_first = [F.desc(COMPETITOR_TOTAL), "hcp_id"]
-    return top_per_group(candidates, ["state", "persona"], largest_first, count, "target_rank").select(
-        "state", "persona", "target_rank", "hcp_id", "hcp_name", COMPETITOR_TOTAL, SALES_TOTAL
+    call_list, largest_first = ["state", "persona"], [F.desc(COMPETITOR_TOTAL), "hcp_id"]
+    return top_per_group(candidates, call_list, largest_first, count, "target_rank").select(
+        *call_list, "target_rank", "hcp_id", "hcp_name", COMPETITOR_TOTAL, SALES_TOTAL
     )
 
 
@@ -64,42 +70,34 @@ def draw_control_group(scored: DataFrame, seed: int, percent: int = CONTROL_PERC
     Each HCP's lot is a hash of the seed and its id, and the lowest lots win. The draw is therefore
     exact in size and independent of how the rows are stored.
     """
-    lots = scored.where(IS_ACTIVE).select(
-        "hcp_id", "persona", "state", F.xxhash64(F.lit(seed), "hcp_id").alias("lot")
-    )
-    drawn = running_totals(lots, {"place": F.lit(1)}, ["lot", "hcp_id"], ["persona", "state"])
-    return drawn.selectExpr(
-        "hcp_id",
-        "persona",
-        "state",
-        "place_overall AS stratum_size",
-        f"(stratum_size * {percent} + 99) DIV 100 AS control_size",
-        "place <= control_size AS is_control",
+    stratum = ["persona", "state"]
+    lot = F.xxhash64(F.lit(seed), "hcp_id")
+    lots = scored.where(is_active()).select("hcp_id", *stratum, lot.alias("lot"))
+    return (
+        running_totals(lots, {"place": F.lit(1)}, order_by=["lot", "hcp_id"], within=stratum)
+        .withColumnRenamed("place_overall", "stratum_size")
+        .withColumn("control_size", F.ceil(F.col("stratum_size") * percent / 100))
+        .withColumn("is_control", F.col("place") <= F.col("control_size"))
+        .drop("lot", "place")
     )
 
 
 def reach_and_frequency(scored: DataFrame, quarters: DataFrame) -> DataFrame:
     """Per quarter and persona, how many targeted HCPs were visited, and how often."""
+    targeted, visited = F.col("planned_calls_quarter") > 0, F.col("actual_calls_quarter") > 0
+    targeted_hcps, reached_hcps = F.count_if(targeted), F.count_if(targeted & visited)
+    visits = total("actual_calls_quarter", where=targeted & visited)
     return (
-        quarters.where("call_quarter IS NOT NULL")
+        quarters.where(known("call_quarter"))
         .join(scored.select("hcp_id", "persona"), "hcp_id")
-        .selectExpr(
-            "*", "planned_calls_quarter > 0 AS targeted", "actual_calls_quarter > 0 AS visited"
-        )
         .groupBy("call_quarter", "persona")
         .agg(
-            *named(
-                targeted_hcps="count_if(targeted)",
-                reached_hcps="count_if(targeted AND visited)",
-                below_70pct_hcps="count_if(targeted AND flag_below_70pct)",
-                unplanned_hcps="count_if(visited AND NOT targeted)",
-                visits="sum(actual_calls_quarter) FILTER (WHERE targeted AND visited)",
-            )
-        )
-        .selectExpr(
-            "* EXCEPT (visits)",
-            "try_divide(100D * reached_hcps, targeted_hcps) AS reach_pct",
-            "try_divide(visits, reached_hcps) AS call_frequency",
+            targeted_hcps.alias("targeted_hcps"),
+            reached_hcps.alias("reached_hcps"),
+            F.count_if(targeted & F.col("flag_below_70pct")).alias("below_70pct_hcps"),
+            F.count_if(visited & ~targeted).alias("unplanned_hcps"),
+            F.try_divide(reached_hcps * 100.0, targeted_hcps).alias("reach_pct"),
+            F.try_divide(visits, reached_hcps).alias("call_frequency"),
         )
     )
 

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hcplens.functions.columns import named
+from hcplens.functions.labels import is_active
 from hcplens.functions.measures import money_total
 from hcplens.plans.persona.rules import (
     CALL_SCORE,
@@ -17,8 +17,8 @@ from hcplens.plans.persona.rules import (
     STANDARD_RULES,
     Rulebook,
 )
-from hcplens.plans.persona.scorecard import SALES_TOTAL, score_market
-from hcplens.plans.roster.canonical import IS_ACTIVE
+from hcplens.plans.persona.scorecard import score_market
+from hcplens.plans.sales.features import SALES_TOTAL
 from hcplens.sources.tables import read_market
 
 THRESHOLD_SHIFTS = (-10, -5, 0, 5, 10)
@@ -26,20 +26,18 @@ THRESHOLD_SHIFTS = (-10, -5, 0, 5, 10)
 
 def rule_coverage(scored: DataFrame, rulebook: Rulebook = STANDARD_RULES) -> DataFrame:
     """Per rule, how many HCPs meet it and how many it wins. One that never wins is shadowed."""
-    per_rule = [
+    per_rule = (
         F.struct(
-            *named(
-                rule_no=F.lit(number),
-                persona=F.lit(rule.persona),
-                matching_hcps=F.count_if(rule.is_met()),
-                assigned_hcps=F.expr(f"count_if(rule_no = {number})"),
-            )
+            F.lit(number).alias("rule_no"),
+            F.lit(rule.persona).alias("persona"),
+            F.count_if(rule.is_met()).alias("matching_hcps"),
+            F.count_if(F.col("rule_no") == number).alias("assigned_hcps"),
         )
         for number, rule in enumerate(rulebook.rules, 1)
-    ]
+    )
     return (
         scored.agg(F.array(*per_rule).alias("rules"))
-        .selectExpr("inline(rules)")
+        .select(F.inline("rules"))
         .withColumn("shadowed", F.expr("matching_hcps > 0 AND assigned_hcps = 0"))
     )
 
@@ -57,44 +55,56 @@ def threshold_sweep(
         .withColumn("email_shift", each_shift)
         .withColumn("call_shift", each_shift)
     )
+    moved = {EMAIL_SCORE: F.col("email_shift"), CALL_SCORE: F.col("call_shift")}
     return (
-        rulebook.apply(scenarios, {EMAIL_SCORE: "email_shift", CALL_SCORE: "call_shift"})
+        rulebook.apply(scenarios, moved)
         .groupBy("email_shift", "call_shift", "persona")
         .agg(
-            *named(
-                hcps="count(*)",
-                moved_in_hcps="count_if(persona != present_persona)",
-                total_our_sales_24m=money_total(SALES_TOTAL),
-            )
+            F.count("*").alias("hcps"),
+            F.count_if(F.col("persona") != F.col("present_persona")).alias("moved_in_hcps"),
+            money_total(SALES_TOTAL).alias(SALES_TOTAL),
         )
     )
 
 
 def near_misses(scored: DataFrame, rulebook: Rulebook = STANDARD_RULES) -> DataFrame:
     """Active, established HCPs that miss exactly one threshold of the High Performer rule."""
-    gaps = ", ".join(
-        f"named_struct('missed_score', '{score}', 'score_value', double({score}),"
-        f" 'shortfall', {float(threshold)}D - {score})"
+    gaps = (
+        F.struct(
+            F.lit(score).alias("missed_score"),
+            F.col(score).cast("double").alias("score_value"),
+            (float(threshold) - F.col(score)).alias("shortfall"),
+        )
         for score, threshold in rulebook.rule_for(HIGH_PERFORMER).at_least.items()
     )
+    is_established = F.isnull("tenure_days") | (F.col("tenure_days") >= MIN_TENURE_DAYS)
     return (
-        scored.where(f"{IS_ACTIVE} AND (tenure_days IS NULL OR tenure_days >= {MIN_TENURE_DAYS})")
-        .selectExpr("hcp_id", "persona", f"filter(array({gaps}), gap -> gap.shortfall > 0) AS gaps")
-        .where("size(gaps) = 1")
-        .selectExpr("hcp_id", "persona", "inline(gaps)")
+        scored.where(is_active() & is_established)
+        .withColumn("missed", F.filter(F.array(*gaps), lambda gap: gap["shortfall"] > 0))
+        .where(F.size("missed") == 1)
+        .select("hcp_id", "persona", F.inline("missed"))
     )
 
 
-def persona_rule_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+def persona_rule_coverage(
+    spark: SparkSession, data_dir: str, rulebook: Rulebook = STANDARD_RULES
+) -> DataFrame:
     """How many HCPs each rule matches and wins, which exposes rules that can never take effect."""
-    return rule_coverage(score_market(read_market(spark, data_dir)))
+    scored = score_market(read_market(spark, data_dir), rulebook=rulebook)
+    return rule_coverage(scored, rulebook)
 
 
-def persona_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+def persona_threshold_sweep(
+    spark: SparkSession, data_dir: str, rulebook: Rulebook = STANDARD_RULES
+) -> DataFrame:
     """How sensitive the personas are to the email and call thresholds, before changing them."""
-    return threshold_sweep(score_market(read_market(spark, data_dir)))
+    scored = score_market(read_market(spark, data_dir), rulebook=rulebook)
+    return threshold_sweep(scored, rulebook=rulebook)
 
 
-def persona_near_misses(spark: SparkSession, data_dir: str) -> DataFrame:
+def persona_near_misses(
+    spark: SparkSession, data_dir: str, rulebook: Rulebook = STANDARD_RULES
+) -> DataFrame:
     """The HCPs that improving a single score would make High Performers, and the gap to close."""
-    return near_misses(score_market(read_market(spark, data_dir), keep=["status"]))
+    scored = score_market(read_market(spark, data_dir), keep=["status"], rulebook=rulebook)
+    return near_misses(scored, rulebook)

@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Mapping
-from dataclasses import dataclass, field
+from collections.abc import Callable, Mapping
+from dataclasses import asdict, dataclass, field
+from operator import ge, le
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hcplens.functions.columns import all_of, count_true
+
 SALES_SCORE = "sales_score"
 EMAIL_SCORE = "email_engagement_score"
 CALL_SCORE = "call_attainment_score"
@@ -22,8 +25,8 @@ MIN_TENURE_DAYS = 180
 
 Bounds = Mapping[str, float]
 
-# For a score, the name of a column whose value is added to every bound on that score.
-Shifts = Mapping[str, str]
+# For a score, an amount that is added to every bound on that score.
+Shifts = Mapping[str, Column]
 
 
 @dataclass(frozen=True)
@@ -35,11 +38,12 @@ class Rule:
     at_most: Bounds = field(default_factory=dict)
 
     def __post_init__(self) -> None:
-        _require_known({**self.at_least, **self.at_most}, RULE_INPUTS)
+        _check_bounds(self.at_least, RULE_INPUTS)
+        _check_bounds(self.at_most, RULE_INPUTS)
 
     def is_met(self, shifts: Shifts | None = None) -> Column:
-        tests = _tests(self.at_least, ">=", shifts) + _tests(self.at_most, "<=", shifts)
-        return F.expr(" AND ".join(tests) or "true")
+        """Whether a row lies within all bounds, whatever earlier rules say."""
+        return all_of([*_tests(self.at_least, ge, shifts), *_tests(self.at_most, le, shifts)])
 
 
 @dataclass(frozen=True)
@@ -50,7 +54,7 @@ class Rulebook:
     low_up_to: Bounds
 
     def __post_init__(self) -> None:
-        _require_known(self.low_up_to, SCORES)
+        _check_bounds(self.low_up_to, SCORES)
         if not self.rules or self.rules[-1].at_least or self.rules[-1].at_most:
             raise ValueError("the last rule must have no bounds, so that everybody gets a persona")
 
@@ -60,6 +64,10 @@ class Rulebook:
         settings = json.loads(text)
         return cls(tuple(Rule(**rule) for rule in settings["rules"]), settings["low_up_to"])
 
+    def to_json(self) -> str:
+        """What `from_json` reads, as a starting point for a market's own rules."""
+        return json.dumps(asdict(self), indent=2)
+
     def rule_for(self, persona: str) -> Rule:
         """The first rule that gives ``persona``."""
         for rule in self.rules:
@@ -67,31 +75,41 @@ class Rulebook:
                 return rule
         raise ValueError(f"no rule gives the persona {persona!r}")
 
+    def thresholds_passed(self, column: str) -> Column:
+        """How many bounds on ``column`` a value has risen past; only that matters to a rule."""
+        lower = {rule.at_least.get(column) for rule in self.rules}
+        upper = {rule.at_most.get(column) for rule in self.rules} | {self.low_up_to.get(column)}
+        reached = [F.col(column) >= bound for bound in lower - {None}]
+        exceeded = [F.col(column) > bound for bound in upper - {None}]
+        return count_true(reached + exceeded)
+
     def apply(self, scored: DataFrame, shifts: Shifts | None = None) -> DataFrame:
         """Set ``low_flags_sum``, ``rule_no`` (from 1) and ``persona`` on rows that hold scores."""
-        low_flags = [f"int({test})" for test in _tests(self.low_up_to, "<=", shifts)]
         first_met = F.coalesce(
             *(F.when(rule.is_met(shifts), number) for number, rule in enumerate(self.rules, 1))
         )
         personas = F.lit([rule.persona for rule in self.rules])
         return (
-            scored.withColumn("low_flags_sum", F.expr(" + ".join(low_flags) or "0"))
+            scored.withColumn("low_flags_sum", count_true(_tests(self.low_up_to, le, shifts)))
             .withColumn("rule_no", first_met)
-            .withColumn("persona", F.element_at(personas, F.col("rule_no")))
+            .withColumn("persona", F.try_element_at(personas, "rule_no"))
         )
 
 
-def _tests(bounds: Bounds, comparison: str, shifts: Shifts | None) -> list[str]:
+def _tests(bounds: Bounds, compare: Callable, shifts: Shifts | None) -> list[Column]:
+    shifts = shifts or {}
     return [
-        f"{column} {comparison} {float(bound)}D + {(shifts or {}).get(column, 0)}"
+        compare(F.col(column), shifts[column] + bound if column in shifts else bound)
         for column, bound in bounds.items()
     ]
 
 
-def _require_known(bounds: Bounds, allowed: tuple[str, ...]) -> None:
+def _check_bounds(bounds: Bounds, allowed: tuple[str, ...]) -> None:
     unknown = sorted(set(bounds) - set(allowed))
     if unknown:
         raise ValueError(f"cannot set a bound on {unknown}; choose from {list(allowed)}")
+    if not all(isinstance(bound, (int, float)) for bound in bounds.values()):
+        raise ValueError(f"bounds must be numbers: {dict(bounds)}")
 
 
 def per_score(sales: float, email: float, call: float, kol: float) -> Bounds:

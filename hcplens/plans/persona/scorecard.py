@@ -8,12 +8,12 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hcplens.functions.dates import date_sql
+from hcplens.functions.dates import date_literal
 from hcplens.functions.measures import attainment, cents
 from hcplens.functions.scores import SALES_BUCKETS, score_by_attendance, score_by_cuts
 from hcplens.operators.joins import attach
 from hcplens.operators.quantiles import exact_cuts
-from hcplens.plans.calls.attainment import call_coverage
+from hcplens.plans.calls.attainment import call_coverage, window_calls
 from hcplens.plans.email.engagement import status_counts
 from hcplens.plans.kol.features import kol_features
 from hcplens.plans.persona.rules import (
@@ -25,24 +25,22 @@ from hcplens.plans.persona.rules import (
     STANDARD_RULES,
     Rulebook,
 )
-from hcplens.plans.roster.canonical import canonical_roster
-from hcplens.plans.sales.features import sales_features
-from hcplens.plans.timeline.bounds import Lookback
+from hcplens.plans.roster.canonical import canonical_roster, had_joined
+from hcplens.plans.sales.features import SALES_TOTAL, sales_features
+from hcplens.plans.timeline.bounds import ACTIVITY_MONTHS, CALL_MONTHS, Lookback
 from hcplens.sources.schemas import CALLS, KOL, ROSTER, SALES
 from hcplens.sources.tables import Market, read_market, read_tables
 from hcplens.workspace import materialise
 
-SALES_TOTAL = "total_our_sales_24m"
-
-# The window totals from which the four scores follow.
-MEASURES = (
-    SALES_TOTAL,
-    "delivered",
-    "opened",
-    "kol_count_24m",
-    "planned_calls_12m",
-    "actual_calls_12m",
-)
+# The totals from which the four scores follow: what each one sums, and over how many months.
+MEASURES = {
+    SALES_TOTAL: ("our_sales", ACTIVITY_MONTHS),
+    "delivered": ("delivered", ACTIVITY_MONTHS),
+    "opened": ("opened", ACTIVITY_MONTHS),
+    "kol_count_24m": ("kol_rows", ACTIVITY_MONTHS),
+    "planned_calls_12m": ("planned_calls", CALL_MONTHS),
+    "actual_calls_12m": ("actual_calls", CALL_MONTHS),
+}
 
 PERSONA_COLUMNS = ("hcp_id", SALES_TOTAL, *SCORES, "tenure_days", "persona")
 
@@ -53,31 +51,38 @@ def score_market(
     market: Market,
     keep: Sequence[str] = (),
     as_of: date | None = None,
-    hcps: DataFrame | None = None,
     rulebook: Rulebook = STANDARD_RULES,
 ) -> DataFrame:
     """Score every HCP of a market and assign its persona.
 
     ``keep`` names further roster attributes or sales features to carry along. With ``as_of``, later
-    activity and later joiners are left out. ``hcps`` replaces the market's canonical roster.
+    activity and later joiners are left out.
     """
-    hcps = canonical_roster(market.roster) if hcps is None else hcps
+    hcps = canonical_roster(market.roster)
     if as_of:
         lookback = Lookback(as_of, closed=True)
-        hcps = hcps.where(f"join_date IS NULL OR join_date <= {date_sql(as_of)}")
+        hcps = hcps.where(had_joined(date_literal(as_of)))
     else:
         lookback = Lookback.of(market.sales, market.kol)
-    measures = attach(
-        hcps,
-        "hcp_id",
+    return score_measures(join_measures(hcps, market, lookback, keep), lookback.ref_date, rulebook)
+
+
+def feed_measures(market: Market, lookback: Lookback) -> list[DataFrame]:
+    """Each activity feed reduced to one row per id, together holding all `MEASURES`."""
+    return [
         sales_features(market.sales, lookback),
         status_counts(market.email, lookback),
         kol_features(market.kol, lookback),
-        call_coverage(market.calls, lookback),
-    )
-    return score_measures(
-        measures.select("hcp_id", "join_date", *keep, *MEASURES), lookback.ref_date, rulebook
-    )
+        window_calls(market.calls, lookback),
+    ]
+
+
+def join_measures(
+    hcps: DataFrame, market: Market, lookback: Lookback, keep: Sequence[str] = ()
+) -> DataFrame:
+    """Each of ``hcps`` with its ``join_date`` and `MEASURES`; null where a feed says nothing."""
+    joined = attach(hcps, "hcp_id", *feed_measures(market, lookback))
+    return joined.select("hcp_id", "join_date", *keep, *MEASURES)
 
 
 def score_measures(
@@ -90,7 +95,7 @@ def score_measures(
     """
     settled = settle_measures(measures)
     cuts = exact_cuts(settled, SALES_TOTAL, SALES_BUCKETS)
-    return rulebook.apply(with_scores(settled, F.expr(date_sql(ref_date)), cuts))
+    return rulebook.apply(with_scores(settled, date_literal(ref_date), cuts))
 
 
 def settle_measures(measures: DataFrame) -> DataFrame:

@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hcplens.functions.columns import known, sums
+from hcplens.functions.labels import is_delivered, is_opened, is_plan, is_visit
 from hcplens.operators.joins import stack
-from hcplens.plans.calls.attainment import ACTUAL_CALLS, PLANNED_CALLS
-from hcplens.plans.email.events import IS_DELIVERED, IS_OPENED
 from hcplens.sources.schemas import CALLS, EMAIL, KOL, SALES, Feed
+from hcplens.sources.tables import Market
 
 AMOUNTS = {
     "our_sales": "double",
@@ -22,25 +23,34 @@ AMOUNTS = {
 
 ACTIVITY_FEEDS = (SALES, EMAIL, CALLS, KOL)
 
-# What one row of each feed adds to the amounts.
-_CONTRIBUTIONS = {
-    SALES: {"our_sales": "our_brand_sales", "competitor_sales": "competitor_brand_sales"},
-    EMAIL: {"delivered": IS_DELIVERED, "opened": IS_OPENED},
-    CALLS: {"planned_calls": PLANNED_CALLS, "actual_calls": ACTUAL_CALLS},
-    KOL: {"kol_rows": "1"},
-}
+
+def _contributions(feed: Feed) -> dict[str, Column]:
+    """What one row of a feed adds to the amounts."""
+    if feed is SALES:
+        return {
+            "our_sales": F.col("our_brand_sales"),
+            "competitor_sales": F.col("competitor_brand_sales"),
+        }
+    if feed is EMAIL:
+        return {"delivered": is_delivered(), "opened": is_opened()}
+    if feed is CALLS:
+        return {
+            "planned_calls": F.when(is_plan(), F.col("planned_calls")),
+            "actual_calls": F.when(is_visit(), F.col("actual_calls")),
+        }
+    return {"kol_rows": F.lit(1)}
 
 
 def feed_activity(rows: DataFrame, feed: Feed) -> DataFrame:
     """The dated rows of a feed as ``(hcp_id, day, feed, *AMOUNTS)``; no amount is null."""
-    return rows.where(f"{feed.date_column} IS NOT NULL").selectExpr(
-        "hcp_id",
-        f"date({feed.date_column}) AS day",
-        f"'{feed.label}' AS feed",
-        *(
-            f"coalesce({kind}({_CONTRIBUTIONS[feed].get(amount, 0)}), 0) AS {amount}"
-            for amount, kind in AMOUNTS.items()
-        ),
+    own = _contributions(feed)
+    amounts = (
+        F.zeroifnull(own.get(amount, F.lit(0)).cast(kind)).alias(amount)
+        for amount, kind in AMOUNTS.items()
+    )
+    day = F.to_date(feed.date_column)
+    return rows.where(known(feed.date_column)).select(
+        "hcp_id", day.alias("day"), F.lit(feed.label).alias("feed"), *amounts
     )
 
 
@@ -53,9 +63,21 @@ def activity_rows(
     """`feed_activity` of the given feeds together, without the rows that name no HCP."""
     given = zip((sales, email, calls, kol), ACTIVITY_FEEDS)
     together = stack(feed_activity(rows, feed) for rows, feed in given if rows is not None)
-    return together.where("hcp_id IS NOT NULL")
+    return together.where(known("hcp_id"))
+
+
+def counted_activity(market: Market) -> DataFrame:
+    """`activity_rows` of a market, less the many email events that add to no amount."""
+    email = market.email.where(is_delivered() | is_opened())
+    return activity_rows(market.sales, email, market.calls, market.kol)
+
+
+def sales_and_contacts(market: Market) -> DataFrame:
+    """`activity_rows` of a market's sales, opens, visits and expert events."""
+    opens, visits = market.email.where(is_opened()), market.calls.where(is_visit())
+    return activity_rows(market.sales, opens, visits, market.kol)
 
 
 def sum_activity(activity: DataFrame, *keys: str | Column) -> DataFrame:
     """All amounts summed per ``keys``. The result can be summed again by coarser keys."""
-    return activity.groupBy(*keys).agg(*(F.expr(f"sum({name}) AS {name}") for name in AMOUNTS))
+    return activity.groupBy(*keys).agg(*sums(AMOUNTS))

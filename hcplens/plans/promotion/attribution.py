@@ -10,59 +10,56 @@ from collections import Counter
 from collections.abc import Sequence
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hcplens.functions.columns import named
+from hcplens.functions.columns import known
 from hcplens.functions.measures import money_total
 from hcplens.operators.joins import stack
-from hcplens.plans.promotion.touches import TOUCH_KINDS, touch_rows
+from hcplens.plans.promotion.touches import TOUCH_KINDS, as_touches, touch_rows
+from hcplens.plans.sales.features import is_purchase
 from hcplens.sources.schemas import CALLS, EMAIL, KOL, SALES
 from hcplens.sources.tables import read_tables, small_frame
 
 CREDIT_DAYS = 30
 
 # The order of events within one day. It also decides which of a day's touches is the last.
-DAY_ORDER = ("purchase", "email", "call", "kol")
+DAY_ORDER = ["purchase", "email", "call", "kol"]
+
+
+def _place_in_day() -> Column:
+    return F.array_position(F.lit(DAY_ORDER), F.col("touch_kind")).cast("int")
 
 
 def credit_last_touch(sales: DataFrame, touches: DataFrame) -> DataFrame:
     """Monthly sales by the kind of the latest touch in the 30 days before each sale."""
-    sold = sales.where("week_start IS NOT NULL").selectExpr(
-        "hcp_id", "week_start AS day", "our_brand_sales"
-    )
+    sold = sales.where(known("week_start")).withColumnRenamed("week_start", "day")
     days = (
         stack([sold, touches])
         .groupBy("hcp_id", "day")
         .agg(
-            *named(
-                sales_rows="count_if(touch_kind IS NULL)",
-                ours="sum(our_brand_sales)",
-                last_step=f"max(int(array_position(array{DAY_ORDER}, touch_kind)))",
-            )
+            F.count_if(F.isnull("touch_kind")).alias("sales_rows"),
+            F.sum("our_brand_sales").alias("ours"),
+            F.max(_place_in_day()).alias("touch"),
         )
     )
     before = Window.partitionBy("hcp_id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
-    last_touch_day = F.expr("max(if(last_step IS NULL, NULL, day))").over(before)
-    credited_kind = f"if(lag <= {CREDIT_DAYS}, element_at(array{DAY_ORDER}, step), 'none')"
-    credited_lag = f"if(lag <= {CREDIT_DAYS}, lag, NULL)"
-    return (
-        days.select(
-            "*",
-            *named(
-                step=F.last("last_step", ignorenulls=True).over(before),
-                lag=F.datediff("day", last_touch_day),
-            ),
-        )
-        .where("sales_rows > 0")
-        .groupBy(*named(month_start="trunc(day, 'month')", touch_kind=credited_kind))
-        .agg(
-            *named(
-                sales_rows="sum(sales_rows)",
-                our_sales=money_total("ours"),
-                avg_lag_days=f"sum({credited_lag} * sales_rows) / sum(sales_rows)",
-            )
-        )
+    last_touch_day = F.max(F.when(known("touch"), F.col("day"))).over(before)
+    sale_days = days.withColumns(
+        {
+            "last_touch": F.last("touch", ignorenulls=True).over(before),
+            "lag": F.datediff("day", last_touch_day),
+        }
+    ).where("sales_rows > 0")
+
+    is_credited = F.col("lag") <= CREDIT_DAYS
+    kind = F.when(is_credited, F.try_element_at(F.lit(DAY_ORDER), "last_touch")).otherwise("none")
+    summed_lag = F.sum(F.when(is_credited, F.col("lag") * F.col("sales_rows")))
+    month = F.trunc("day", "month")
+    return sale_days.groupBy(month.alias("month_start"), kind.alias("touch_kind")).agg(
+        F.sum("sales_rows").alias("sales_rows"),
+        money_total("ours").alias("our_sales"),
+        (summed_lag / F.sum("sales_rows")).alias("avg_lag_days"),
     )
 
 
@@ -72,26 +69,29 @@ def journey_moves(sales: DataFrame, touches: DataFrame) -> DataFrame:
     A journey is a run of touches. It begins at ``start`` and ends in ``won`` if a purchase follows
     it, else in ``lost``.
     """
-    purchases = sales.where(
-        "hcp_id IS NOT NULL AND week_start IS NOT NULL AND our_brand_sales > 0"
-    ).selectExpr("hcp_id", "week_start AS day", "'purchase' AS touch_kind")
-    within_day = F.expr(f"array_position(array{DAY_ORDER}, touch_kind)")
-    history = Window.partitionBy("hcp_id").orderBy("day", "step")
-    entering = "if(coalesce(previous, 'purchase') = 'purchase', 'start', NULL), touch_kind"
-    leaving = "touch_kind, if(next = 'purchase', 'won', coalesce(next, 'lost'))"
-    return (
+    purchases = as_touches(sales.where(is_purchase()), "week_start", "purchase")
+    history = Window.partitionBy("hcp_id").orderBy("day", "place")
+    steps = (
         touches.unionByName(purchases)
         .distinct()
-        .withColumn("step", within_day)
+        .withColumn("place", _place_in_day())
         .select(
             "touch_kind",
-            *named(
-                previous=F.lag("touch_kind").over(history), next=F.lead("touch_kind").over(history)
-            ),
+            F.lag("touch_kind", default="purchase").over(history).alias("previous"),
+            F.lead("touch_kind", default="lost").over(history).alias("next"),
         )
         .where("touch_kind != 'purchase'")
-        .selectExpr(f"stack(2, {entering}, {leaving}) AS (source, target)")
-        .where("source IS NOT NULL")
+        .replace("purchase", "won", "next")
+    )
+
+    def move(source: Column, target: Column) -> Column:
+        return F.struct(source.alias("source"), target.alias("target"))
+
+    entering = F.when(F.col("previous") == "purchase", move(F.lit("start"), F.col("touch_kind")))
+    leaving = move(F.col("touch_kind"), F.col("next"))
+    return (
+        steps.select(F.inline(F.array(entering, leaving)))
+        .where(known("source"))
         .groupBy("source", "target")
         .agg(F.count("*").alias("moves"))
     )

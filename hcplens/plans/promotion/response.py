@@ -3,16 +3,16 @@
 from __future__ import annotations
 
 from itertools import combinations_with_replacement
+from math import prod
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hcplens.functions.columns import named
+from hcplens.functions.columns import all_of, any_row
 from hcplens.functions.dates import quarter_number
-from hcplens.functions.linear import determinant, solve
-from hcplens.plans.calls.attainment import IS_VISIT
-from hcplens.plans.email.events import IS_OPENED
-from hcplens.plans.promotion.activity import activity_rows, sum_activity
+from hcplens.functions.labels import is_opened, is_visit
+from hcplens.functions.linear import determinant, dot, solve
+from hcplens.plans.promotion.activity import activity_rows, sales_and_contacts, sum_activity
 from hcplens.plans.roster.canonical import active_hcps, canonical_roster
 from hcplens.plans.timeline.bounds import SalesCalendar
 from hcplens.sources.schemas import CALLS, EMAIL, ROSTER, SALES
@@ -21,11 +21,19 @@ from hcplens.sources.tables import Market, read_market, read_tables
 WEEKLY_RETENTION = 0.8
 
 MIN_OBSERVATIONS = 30
+
+# Each predictor of quarterly sales, and the name of its coefficient.
 COEFFICIENTS = {"calls": "per_call", "opens": "per_open", "events": "per_kol_event"}
+_VARIABLES = (*COEFFICIENTS, "sales")
 
 # Predictors whose correlation matrix has a smaller determinant count as linearly dependent.
 _SINGULAR = 1e-12
 
+# A variance this small against the squared mean is only the noise of summing doubles.
+_NOISE = 1e-24
+
+_WEEK = "struct<week int, calls double, opens bigint, call_stock double, open_stock double>"
+
 
 def carryover(
     active: DataFrame,
@@ -39,61 +47,63 @@ def carryover(
     The recurrence runs only over an HCP's weeks with contact, a list that the calendar bounds.
     The quiet weeks in between are generated last, with the stock decayed in closed form.
     """
-    contacts = activity_rows(email=email.where(IS_OPENED), calls=calls.where(IS_VISIT)).where(
-        F.col("day").between(calendar.first, F.date_add(calendar.first, 7 * calendar.weeks - 1))
+    contacts = (
+        activity_rows(email=email.where(is_opened()), calls=calls.where(is_visit()))
+        .withColumn("week", calendar.week_no("day"))
+        .where(F.col("week").between(0, calendar.weeks - 1))
     )
+    in_order = F.sort_array(F.collect_list(F.struct("week", "actual_calls", "opened")))
     contact_weeks = (
-        sum_activity(contacts, "hcp_id", calendar.week_no("day").alias("week"))
-        .groupBy("hcp_id")
-        .agg(F.expr("sort_array(collect_list(struct(week, actual_calls, opened))) AS contacts"))
+        sum_activity(contacts, "hcp_id", "week").groupBy("hcp_id").agg(in_order.alias("contacts"))
     )
-    last = "element_at(stocks, -1)"
-    kept = f"pow({retention}D, contact.week - {last}.week)"
-    stocks = f"""aggregate(
-        coalesce(contacts, array()),
-        array(struct(0 AS week, 0D AS calls, 0L AS opens, 0D AS call_stock, 0D AS open_stock)),
-        (stocks, contact) -> array_append(stocks, struct(
-            contact.week AS week,
-            contact.actual_calls AS calls,
-            contact.opened AS opens,
-            contact.actual_calls + {kept} * {last}.call_stock AS call_stock,
-            contact.opened + {kept} * {last}.open_stock AS open_stock)))"""
-    spells = f"""transform(stocks, (stock, at) ->
-        struct(stock, coalesce(get(stocks, at + 1).week, {calendar.weeks}) AS next_week))"""
+
+    def with_length(stock: Column, place: Column) -> Column:
+        next_week = F.coalesce(F.get("stocks", place + 1)["week"], F.lit(calendar.weeks))
+        return stock.withField("weeks", next_week - stock["week"])
+
+    age = F.col("age")
     return (
         active.join(contact_weeks, "hcp_id", "left")
-        .selectExpr("hcp_id", f"{stocks} AS stocks")
-        .selectExpr("hcp_id", f"inline({spells}) AS (stock, next_week)")
-        .where("next_week > stock.week")
-        .selectExpr("hcp_id", "stock.*", "explode(sequence(0, next_week - stock.week - 1)) AS age")
+        .select("hcp_id", _stocks(F.coalesce("contacts", F.array()), retention).alias("stocks"))
+        .select("hcp_id", F.inline(F.transform("stocks", with_length)))
+        .where("weeks > 0")
+        .withColumn("age", F.explode(F.sequence(F.lit(0), F.col("weeks") - 1)))
         .select(
             "hcp_id",
-            *named(
-                week_start=calendar.week_start("(week + age)"),
-                calls="if(age = 0, calls, 0)",
-                opens="if(age = 0, opens, 0)",
-                call_stock=f"call_stock * pow({retention}D, age)",
-                open_stock=f"open_stock * pow({retention}D, age)",
-            ),
+            calendar.week_start(F.col("week") + age).alias("week_start"),
+            F.when(age == 0, F.col("calls")).otherwise(0).alias("calls"),
+            F.when(age == 0, F.col("opens")).otherwise(0).alias("opens"),
+            (F.col("call_stock") * F.pow(retention, age)).alias("call_stock"),
+            (F.col("open_stock") * F.pow(retention, age)).alias("open_stock"),
         )
     )
 
 
+def _stocks(contacts: Column, retention: float) -> Column:
+    """An empty start at week 0, then each week of ``contacts`` with the stocks that it leaves."""
+
+    def add_week(stocks: Column, contact: Column) -> Column:
+        last = F.element_at(stocks, -1)
+        week, calls, opens = contact["week"], contact["actual_calls"], contact["opened"]
+        kept = F.pow(retention, week - last["week"])
+        after = (calls + kept * last["call_stock"], opens + kept * last["open_stock"])
+        return F.array_append(stocks, F.struct(week, calls, opens, *after).cast(_WEEK))
+
+    start = F.struct(*[F.lit(0)] * 5).cast(_WEEK)
+    return F.aggregate(contacts, F.array(start), add_week)
+
+
 def quarterly_observations(market: Market) -> DataFrame:
     """Sales, calls, opens and expert events for each HCP and quarter in which it has sales rows."""
-    activity = activity_rows(
-        market.sales, market.email.where(IS_OPENED), market.calls.where(IS_VISIT), market.kol
-    )
     return (
-        activity.groupBy("hcp_id", quarter_number("day").alias("quarter_no"))
+        sales_and_contacts(market)
+        .groupBy("hcp_id", quarter_number("day").alias("quarter_no"))
         .agg(
-            *named(
-                sales="sum(our_sales)",
-                calls="sum(actual_calls)",
-                opens="sum(opened)",
-                events="sum(kol_rows)",
-                has_sales=f"bool_or(feed = '{SALES.label}')",
-            )
+            F.sum("our_sales").alias("sales"),
+            F.sum("actual_calls").alias("calls"),
+            F.sum("opened").alias("opens"),
+            F.sum("kol_rows").alias("events"),
+            any_row(F.col("feed") == SALES.label).alias("has_sales"),
         )
         .where("has_sales")
         .drop("has_sales")
@@ -106,49 +116,46 @@ def fit_response(hcps: DataFrame, observations: DataFrame) -> DataFrame:
     Means and covariances are all that the fit needs, and they combine across partitions, so a
     specialty's observations are never brought together.
     """
-    predictors = list(COEFFICIENTS)
-    variables = [*predictors, "sales"]
-
-    def covariance(one: str, other: str) -> str:
-        return "cov_" + "_".join(sorted((one, other)))
-
+    pairs = combinations_with_replacement(sorted(_VARIABLES), 2)
     moments = (
         observations.join(hcps.select("hcp_id", "specialty"), "hcp_id")
         .groupBy("specialty")
         .agg(
             F.count("*").alias("observations"),
-            *(F.expr(f"avg({name}) AS mean_{name}") for name in variables),
-            *(
-                F.expr(f"covar_pop({one}, {other}) AS {covariance(one, other)}")
-                for one, other in combinations_with_replacement(variables, 2)
-            ),
+            *(F.avg(name).alias(f"mean_{name}") for name in _VARIABLES),
+            *(F.covar_pop(one, other).alias(f"cov_{one}_{other}") for one, other in pairs),
         )
     )
-    matrix = [[covariance(row, column) for column in predictors] for row in predictors]
-    # A variance that small against the mean is only the noise of summing doubles.
-    all_vary = " AND ".join(
-        f"{covariance(name, name)} > 1e-24 * (1 + mean_{name} * mean_{name})" for name in variables
-    )
-    variances = " * ".join(covariance(name, name) for name in predictors)
-    fits = F.expr(f"observations >= {MIN_OBSERVATIONS} AND {all_vary}") & (
-        determinant(matrix) > F.expr(f"{_SINGULAR} * {variances}")
-    )
-    slopes = solve(matrix, [covariance(name, "sales") for name in predictors])
-    at_means = " + ".join(f"{slope} * mean_{name}" for name, slope in COEFFICIENTS.items())
-    explained = " + ".join(
-        f"{slope} * {covariance(name, 'sales')}" for name, slope in COEFFICIENTS.items()
-    )
-    return moments.withColumns(
-        {name: F.when(fits, slope) for name, slope in zip(COEFFICIENTS.values(), slopes)}
-    ).selectExpr(
-        "specialty",
-        "observations",
-        f"mean_sales - ({at_means}) AS intercept",
-        *COEFFICIENTS.values(),
-        f"try_divide({explained}, cov_sales_sales) AS r_squared",
+    matrix = [[_covariance(row, column) for column in COEFFICIENTS] for row in COEFFICIENTS]
+    with_sales = [_covariance(name, "sales") for name in COEFFICIENTS]
+
+    all_vary = all_of(_covariance(x, x) > (_mean(x) ** 2 + 1) * _NOISE for x in _VARIABLES)
+    independent = determinant(matrix) > prod(_covariance(x, x) for x in COEFFICIENTS) * _SINGULAR
+    fits = (F.col("observations") >= MIN_OBSERVATIONS) & all_vary & independent
+    solution = (F.when(F.col("fits"), slope) for slope in solve(matrix, with_sales))
+
+    slopes = [F.col(name) for name in COEFFICIENTS.values()]
+    return (
+        moments.withColumn("fits", fits)
+        .withColumns(dict(zip(COEFFICIENTS.values(), solution)))
+        .select(
+            "specialty",
+            "observations",
+            (_mean("sales") - dot(slopes, map(_mean, COEFFICIENTS))).alias("intercept"),
+            *slopes,
+            F.try_divide(dot(slopes, with_sales), _covariance("sales", "sales")).alias("r_squared"),
+        )
     )
 
 
+def _mean(variable: str) -> Column:
+    return F.col(f"mean_{variable}")
+
+
+def _covariance(one: str, other: str) -> Column:
+    return F.col(f"cov_{min(one, other)}_{max(one, other)}")
+
+
 def promotion_carryover(
     spark: SparkSession, data_dir: str, retention: float = WEEKLY_RETENTION
 ) -> DataFrame:

@@ -5,10 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hcplens.functions.columns import named
+from hcplens.functions.columns import known
+from hcplens.functions.labels import is_opened, is_visit
 from hcplens.operators.joins import stack
-from hcplens.plans.calls.attainment import IS_VISIT
-from hcplens.plans.email.events import IS_OPENED
 from hcplens.sources.schemas import CALLS, EMAIL, KOL
 from hcplens.sources.tables import read_tables
 
@@ -20,36 +19,41 @@ REACH_MONTHS = (1, 12, 24)
 REACH_SKETCH_BITS = 14
 
 
-def touch_rows(email: DataFrame, calls: DataFrame, kol: DataFrame) -> DataFrame:
-    """``(hcp_id, day, touch_kind)`` for every row that shows a contact, repeats included."""
+def as_touches(rows: DataFrame, day: str, kind: str) -> DataFrame:
+    """The rows that have an HCP and a ``day``, as ``(hcp_id, day, touch_kind)``."""
+    return rows.where(known("hcp_id", day)).select(
+        "hcp_id", F.to_date(day).alias("day"), F.lit(kind).alias("touch_kind")
+    )
 
-    def as_touch(rows: DataFrame, day: str, kind: str) -> DataFrame:
-        return rows.where(f"hcp_id IS NOT NULL AND {day} IS NOT NULL").selectExpr(
-            "hcp_id", f"date({day}) AS day", f"'{kind}' AS touch_kind"
-        )
 
+def touch_rows(email: DataFrame, calls: DataFrame, kol: DataFrame) -> DataFrame:
+    """``(hcp_id, day, touch_kind)`` for every row that shows a contact, repeats included."""
     return stack(
         [
-            as_touch(calls.where(f"{IS_VISIT} AND actual_calls > 0"), "call_date", "call"),
-            as_touch(email.where(IS_OPENED), "event_date", "email"),
-            as_touch(kol, "event_date", "kol"),
+            as_touches(calls.where(is_visit()).where("actual_calls > 0"), "call_date", "call"),
+            as_touches(email.where(is_opened()), "event_date", "email"),
+            as_touches(kol, "event_date", "kol"),
         ]
     )
 
 
 def contact_episodes(touches: DataFrame, gap_days: int = EPISODE_GAP_DAYS) -> DataFrame:
-    """Cut each HCP's touch days into episodes wherever more than ``gap_days`` lie between two."""
+    """Cut each HCP's touch days into episodes wherever more than ``gap_days`` lie between two.
+
+    The window runs over one row per HCP and day, so the calendar bounds its size.
+    """
     history = Window.partitionBy("hcp_id").orderBy("day")
     continues = F.datediff("day", F.lag("day").over(history)) <= gap_days
     return (
         touches.groupBy("hcp_id", "day")
-        .agg(*(F.expr(f"bool_or(touch_kind = '{kind}') AS by_{kind}") for kind in TOUCH_KINDS))
+        .agg(*(F.bool_or(F.col("touch_kind") == kind).alias(kind) for kind in TOUCH_KINDS))
         .withColumn("starts", F.when(continues, 0).otherwise(1))
         .withColumn("episode_no", F.sum("starts").over(history).cast("int"))
         .groupBy("hcp_id", "episode_no")
         .agg(
-            *named(first_day="min(day)", last_day="max(day)"),
-            *(F.expr(f"count_if(by_{kind}) AS {kind}_touches") for kind in TOUCH_KINDS),
+            F.min("day").alias("first_day"),
+            F.max("day").alias("last_day"),
+            *(F.count_if(kind).alias(f"{kind}_touches") for kind in TOUCH_KINDS),
         )
     )
 
@@ -61,17 +65,19 @@ def rolling_reach(touches: DataFrame) -> DataFrame:
     unions of those sketches.
     """
     monthly = touches.groupBy("touch_kind", F.trunc("day", "month").alias("month")).agg(
-        F.expr(f"hll_sketch_agg(xxhash64(hcp_id), {REACH_SKETCH_BITS}) AS hcps")
+        F.hll_sketch_agg(F.xxhash64("hcp_id"), REACH_SKETCH_BITS).alias("hcps")
     )
     return (
-        monthly.selectExpr("month", "hcps", "explode(array(touch_kind, 'any')) AS touch_kind")
-        .selectExpr("*", f"explode(array{REACH_MONTHS}) AS span")
-        .selectExpr("*", "explode(sequence(0, span - 1)) AS age")
-        .groupBy("touch_kind", F.expr("add_months(month, age) AS month_start"), "span")
-        .agg(F.expr("hll_sketch_estimate(hll_union_agg(hcps)) AS reach"))
+        monthly.withColumn("touch_kind", F.explode(F.array("touch_kind", F.lit("any"))))
+        .withColumn("span", F.explode(F.lit(list(REACH_MONTHS))))
+        .withColumn("age", F.explode(F.sequence(F.lit(0), F.col("span") - 1)))
+        .groupBy("touch_kind", F.add_months("month", "age").alias("month_start"), "span")
+        .agg(F.hll_sketch_estimate(F.hll_union_agg("hcps")).alias("reach"))
         .groupBy("touch_kind", "month_start")
-        .agg(*(F.expr(f"max(if(span = {n}, reach, NULL)) AS reach_{n}m") for n in REACH_MONTHS))
-        .where("reach_1m IS NOT NULL")
+        .pivot("span", list(REACH_MONTHS))
+        .max("reach")
+        .withColumnsRenamed({str(span): f"reach_{span}m" for span in REACH_MONTHS})
+        .where(known("reach_1m"))
     )
 
 

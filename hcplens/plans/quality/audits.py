@@ -5,83 +5,85 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hcplens.functions.columns import named
-from hcplens.functions.text import ascii_lower
+from hcplens.functions.columns import any_of, any_row, known
+from hcplens.functions.labels import is_plan, is_visit
+from hcplens.functions.text import ascii_lower, names_where
 from hcplens.operators.joins import stack
-from hcplens.plans.calls.attainment import IS_PLAN, IS_VISIT
-from hcplens.sources.csv_feeds import IS_BLANK, IS_HEADER, IS_RECORD, parse_lines, read_feed_lines
+from hcplens.sources.csv_feeds import is_header, is_record, parse_lines, read_feed_lines
 from hcplens.sources.schemas import CALLS, FEEDS, ROSTER, Feed
 from hcplens.sources.tables import Market, read_market, read_table
 
 BYTE_ORDER_MARK = "\ufeff"
 
-CALL_PROBLEMS = {
-    "missing_id": "hcp_id IS NULL",
-    "missing_date": "call_date IS NULL",
-    "unknown_type": f"({IS_PLAN} OR {IS_VISIT}) IS NOT TRUE",
-    "missing_measure": (
-        f"{IS_PLAN} AND planned_calls IS NULL OR {IS_VISIT} AND actual_calls IS NULL"
-    ),
-    "stray_measure": (
-        f"{IS_PLAN} AND actual_calls IS NOT NULL OR {IS_VISIT} AND planned_calls IS NOT NULL"
-    ),
-    "negative_measure": "planned_calls < 0 OR actual_calls < 0",
-    "missing_quarter": "call_quarter IS NULL",
-    "quarter_mismatch": "call_quarter != concat(year(call_date), '-Q', quarter(call_date))",
-}
 
+def match_to_roster(per_id: DataFrame, roster: DataFrame) -> DataFrame:
+    """Add ``on_roster`` and ``likely_hcp_id``, the roster id that differs only in case or padding.
 
-def orphans(market: Market) -> DataFrame:
-    """Row counts of the ids in each activity feed that the roster lacks, with a likely meant id."""
+    ``per_id`` should hold few rows per id.
+    """
+    folded_id = ascii_lower(F.trim("hcp_id")).alias("folded_id")
+    registered = roster.select("hcp_id").distinct()
+    suggestions = registered.groupBy(folded_id).agg(F.min("hcp_id").alias("likely_hcp_id"))
+    return (
+        per_id.join(registered.withColumn("on_roster", F.lit(True)), "hcp_id", "left")
+        .withColumns({"on_roster": known("on_roster"), "folded_id": folded_id})
+        .join(suggestions, "folded_id", "left")
+        .drop("folded_id")
+    )
 
-    def folded_id() -> Column:
-        return ascii_lower(F.trim("hcp_id")).alias("folded_id")
 
-    known = market.roster.select("hcp_id").distinct()
-    suggestions = known.groupBy(folded_id()).agg(F.min("hcp_id").alias("likely_hcp_id"))
+def orphans(market: Market) -> DataFrame:
+    """Row counts of the ids in each activity feed that the roster lacks, with a likely meant id."""
     mentions = stack(
-        rows.select(F.lit(feed.name).alias("table_name"), "hcp_id")
+        rows.groupBy("hcp_id").count().withColumn("table_name", F.lit(feed.name))
         for feed, rows in market.by_feed().items()
         if feed is not ROSTER
     )
     return (
-        mentions.groupBy("table_name", "hcp_id")
-        .agg(F.count("*").alias("row_count"))
-        .withColumn("folded_id", folded_id())
-        .join(known.withColumn("on_roster", F.lit(True)), "hcp_id", "left")
-        .where("on_roster IS NULL")
-        .join(suggestions, "folded_id", "left")
-        .select("table_name", "hcp_id", "row_count", "likely_hcp_id")
+        match_to_roster(mentions, market.roster)
+        .where("NOT on_roster")
+        .select("table_name", "hcp_id", F.col("count").alias("row_count"), "likely_hcp_id")
     )
 
 
+def call_problems() -> dict[str, Column]:
+    """What can be wrong with a call record, and how to tell."""
+    plan, visit = is_plan(), is_visit()
+    quarter_of_date = F.concat(F.year("call_date"), F.lit("-Q"), F.quarter("call_date"))
+    return {
+        "missing_id": F.isnull("hcp_id"),
+        "missing_date": F.isnull("call_date"),
+        "unknown_type": F.isnull("record_type") | ~(plan | visit),
+        "missing_measure": (plan & F.isnull("planned_calls")) | (visit & F.isnull("actual_calls")),
+        "stray_measure": (plan & known("actual_calls")) | (visit & known("planned_calls")),
+        "negative_measure": F.least("planned_calls", "actual_calls") < 0,
+        "missing_quarter": F.isnull("call_quarter"),
+        "quarter_mismatch": F.col("call_quarter") != quarter_of_date,
+    }
+
+
 def faulty_calls(calls: DataFrame) -> DataFrame:
-    """The call records with any of `CALL_PROBLEMS`, which are listed in ``problems``."""
-    found = ", ".join(f"if({test}, '{name}', NULL)" for name, test in CALL_PROBLEMS.items())
-    return calls.where(" OR ".join(CALL_PROBLEMS.values())).selectExpr(
-        "*", f"concat_ws(',', {found}) AS problems"
-    )
+    """The call records with any of `call_problems`, which are listed in ``problems``."""
+    problems = call_problems()
+    return calls.where(any_of(problems.values())).withColumn("problems", names_where(problems))
 
 
 def audit_files(lines: DataFrame, feed: Feed) -> DataFrame:
     """Per file of a feed: whether its header is the expected one, and how much of it is damaged."""
     header = ",".join(feed.columns)
-    is_expected_header = F.expr(IS_HEADER) & ascii_lower("line_text").isin(
-        header, BYTE_ORDER_MARK + header
-    )
+    as_expected = ascii_lower("line_text").isin(header, BYTE_ORDER_MARK + header)
+    record = F.col("is_record")
     return (
         parse_lines(lines, feed)
-        .withColumn("is_record", F.expr(IS_RECORD))
+        .withColumn("is_record", is_record())
         .groupBy("feed", "file_name")
         .agg(
-            *named(
-                header_ok=F.bool_or(is_expected_header),
-                blank_lines=f"count_if({IS_BLANK})",
-                records="count_if(is_record)",
-                ragged_records="count_if(is_record AND ragged)",
-                unreadable_records="count_if(is_record AND unreadable)",
-                missing_id_records="count_if(is_record AND hcp_id IS NULL)",
-            )
+            any_row(is_header() & as_expected).alias("header_ok"),
+            F.count_if(~(is_header() | record)).alias("blank_lines"),
+            F.count_if(record).alias("records"),
+            F.count_if(record & F.col("ragged")).alias("ragged_records"),
+            F.count_if(record & F.col("unreadable")).alias("unreadable_records"),
+            F.count_if(record & F.isnull("hcp_id")).alias("missing_id_records"),
         )
     )
 

@@ -4,51 +4,38 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from hcplens.functions.columns import named
+from hcplens.functions.columns import known, total
 from hcplens.operators.joins import stack
 from hcplens.sources.schemas import Table
 from hcplens.sources.tables import read_market, small_frame
 
-# A cell of any type as (text, number, time), so that all columns share one grouping without being
-# formatted as text.
-_CELLS = {
-    "string": "{0}, double(NULL), CAST(NULL AS timestamp_ntz)",
-    "double": "string(NULL), {0}, CAST(NULL AS timestamp_ntz)",
-    "float": "string(NULL), double({0}), CAST(NULL AS timestamp_ntz)",
-    "date": "string(NULL), double(unix_date({0})), CAST(NULL AS timestamp_ntz)",
-    "timestamp_ntz": "string(NULL), double(NULL), {0}",
-}
-
 
 def profile_columns(spark: SparkSession, tables: Mapping[Table, DataFrame]) -> DataFrame:
     """Per column: rows, nulls, exact distinct values, space-padded texts and the longest text."""
     columns = [(table.name, column) for table in tables for column in table.columns]
 
     def cells(table: Table, rows: DataFrame) -> DataFrame:
-        listed = ", ".join(
-            f"{columns.index((table.name, column))}, {_CELLS[kind].format(column)}"
+        each = (
+            _cell(columns.index((table.name, column)), column, kind)
             for column, kind in table.columns.items()
         )
-        return rows.selectExpr(
-            f"stack({len(table.columns)}, {listed}) AS (column_no, text, number, time)"
-        )
+        return rows.select(F.inline(F.array(*each)))
 
-    is_null = "text IS NULL AND number IS NULL AND time IS NULL"
+    has_value = known("text") | known("number") | known("time")
     measured = (
         stack(cells(table, rows) for table, rows in tables.items())
         .groupBy("column_no", "text", "number", "time")
         .count()
         .groupBy("column_no")
         .agg(
-            *named(
-                row_count="sum(count)",
-                null_count=f"sum(if({is_null}, count, 0))",
-                distinct_count=f"count_if(NOT ({is_null}))",
-                padded_count="sum(if(text != trim(text), count, 0))",
-                max_length="max(length(text))",
-            )
+            total("count").alias("row_count"),
+            total("count", where=~has_value).alias("null_count"),
+            F.count_if(has_value).alias("distinct_count"),
+            total("count", where=F.trim("text") != F.col("text")).alias("padded_count"),
+            F.max(F.length("text")).alias("max_length"),
         )
     )
     names = small_frame(
@@ -63,6 +50,23 @@ def profile_columns(spark: SparkSession, tables: Mapping[Table, DataFrame]) -> D
     )
 
 
+def _cell(column_no: int, column: str, kind: str) -> Column:
+    """A value as text, number or time, so that columns of all types can share one grouping."""
+    text = number = time = F.lit(None)
+    if kind == "string":
+        text = F.col(column)
+    elif kind == "timestamp_ntz":
+        time = F.col(column)
+    else:
+        number = F.unix_date(column) if kind == "date" else F.col(column)
+    return F.struct(
+        F.lit(column_no).alias("column_no"),
+        text.cast("string").alias("text"),
+        number.cast("double").alias("number"),
+        time.cast("timestamp_ntz").alias("time"),
+    )
+
+
 def input_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """A profile of the five feeds, to catch an emptied measure or padded labels before a run."""
     return profile_columns(spark, read_market(spark, data_dir).by_feed())

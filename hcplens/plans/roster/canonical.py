@@ -5,15 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hcplens.functions.columns import named
+from hcplens.functions.columns import any_row, known
 from hcplens.functions.text import ascii_lower
 from hcplens.sources.schemas import ROSTER
 from hcplens.sources.sinks import write_parquet
 from hcplens.sources.tables import read_table
 from hcplens.workspace import run_folder
 
-IS_ACTIVE = "status = 'Active'"
-
 # These come from one registration, so that a name is never shown with another row's address.
 _DESCRIPTION = ("hcp_name", "city", "state", "specialty")
 
@@ -28,6 +26,11 @@ def canonical_employment() -> Column:
     return F.when(ascii_lower("employment_type") == "permanent", "Permanent").otherwise("Temporary")
 
 
+def had_joined(day: Column) -> Column:
+    """Whether an HCP was on the roster by ``day``. One without a join date always was."""
+    return F.isnull("join_date") | (F.col("join_date") <= day)
+
+
 def canonical_roster(roster: DataFrame) -> DataFrame:
     """Collapse the registrations of each id.
 
@@ -35,41 +38,43 @@ def canonical_roster(roster: DataFrame) -> DataFrame:
     That registration also describes the HCP; ties go by the description itself, so the result does
     not depend on the order of the rows.
     """
-    nulls_last = ", ".join(f"{name} IS NULL, {name}" for name in ("join_date", *_DESCRIPTION))
+    order = ("join_date", *_DESCRIPTION)
+    nulls_last = F.struct(*(part for name in order for part in (F.isnull(name), name)))
     return (
-        roster.where("hcp_id IS NOT NULL")
+        roster.where(known("hcp_id"))
         .groupBy("hcp_id")
         .agg(
-            *named(
-                earliest=f"min(struct({nulls_last}))",
-                # Permanent sorts before Temporary, and Active before Terminated.
-                employment_type=F.min(canonical_employment()),
-                status=F.min(canonical_status()),
-                join_date="min(join_date)",
-            )
-        )
-        .selectExpr(
-            *(f"earliest.{name}" if name in _DESCRIPTION else name for name in ROSTER.columns)
+            F.min(nulls_last).alias("earliest"),
+            # Permanent sorts before Temporary, and Active before Terminated.
+            F.min(canonical_employment()).alias("employment_type"),
+            F.min(canonical_status()).alias("status"),
+            F.min("join_date").alias("join_date"),
         )
+        .select(*(f"earliest.{name}" if name in _DESCRIPTION else name for name in ROSTER.columns))
     )
 
 
 def active_hcps(roster: DataFrame) -> DataFrame:
     """The id and join date of every Active HCP."""
     return (
-        roster.where("hcp_id IS NOT NULL")
+        roster.where(known("hcp_id"))
         .groupBy("hcp_id")
-        .agg(*named(join_date="min(join_date)", active=F.max(canonical_status() == "Active")))
+        .agg(
+            F.min("join_date").alias("join_date"),
+            any_row(canonical_status() == "Active").alias("active"),
+        )
         .where("active")
         .drop("active")
     )
 
 
-def roster_canonical(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def roster_canonical(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """One record per HCP. Registrations without an id go to ``<output_dir>/rejects``."""
     roster = read_table(spark, data_dir, ROSTER)
     output_dir = output_dir or run_folder(spark, "roster_canonical")
-    write_parquet(roster.where("hcp_id IS NULL"), f"{output_dir}/rejects")
+    write_parquet(roster.where(F.isnull("hcp_id")), f"{output_dir}/rejects")
     return canonical_roster(roster)
 
 

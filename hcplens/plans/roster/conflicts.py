@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from hcplens.functions.columns import named
+from hcplens.functions.columns import known
 from hcplens.functions.text import ascii_lower
 from hcplens.sources.schemas import ROSTER
 from hcplens.sources.tables import read_table
@@ -15,20 +16,21 @@ def conflicting_attributes(roster: DataFrame) -> DataFrame:
 
     Status and employment type are compared without letter case, as the canonical record does.
     """
-    comparable = roster.where("hcp_id IS NOT NULL").withColumns(
+    comparable = roster.withColumns(
         {
             "employment_type": ascii_lower("employment_type"),
             "status": ascii_lower("status"),
-            "join_date": roster.join_date.cast("string"),
+            "join_date": F.col("join_date").cast("string"),
         }
     )
     return (
         comparable.unpivot("hcp_id", None, "attribute", "value")
-        .where("value IS NOT NULL")
-        .distinct()
+        .where(known("hcp_id", "value"))
         .groupBy("hcp_id", "attribute")
         .agg(
-            *named(distinct_values="count(*)", lowest_value="min(value)", highest_value="max(value)")
+            F.count_distinct("value").alias("distinct_values"),
+            F.min("value").alias("lowest_value"),
+            F.max("value").alias("highest_value"),
         )
         .where("distinct_values > 1")
     )

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hcplens.functions.columns import known
 from hcplens.functions.text import match_name
 from hcplens.operators.components import connected_components
 from hcplens.operators.joins import lookup
@@ -14,11 +15,13 @@ from hcplens.sources.schemas import ROSTER
 from hcplens.sources.tables import read_table
 
 
+def _with_match_name(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("name", match_name("hcp_name")).where("name != ''")
+
+
 def near_duplicates(hcps: DataFrame) -> DataFrame:
     """Pairs of canonical HCPs of one city and specialty whose names are at most one typo apart."""
-    comparable = hcps.withColumn("name", match_name("hcp_name")).where(
-        "name != '' AND city IS NOT NULL AND specialty IS NOT NULL"
-    )
+    comparable = _with_match_name(hcps).where(known("city", "specialty"))
     return pairs_within_one_edit(comparable, "hcp_id", "name", ["city", "specialty"])
 
 
@@ -29,16 +32,12 @@ def identity_clusters(roster: DataFrame) -> DataFrame:
     so is everything linked by a chain of such matches. Ids that share a piece of evidence are each
     linked to the smallest among them, which connects them as well as all pairs would.
     """
-    registered = roster.where("hcp_id IS NOT NULL")
+    registered = roster.where(known("hcp_id"))
     evidence = (
-        registered.withColumn("name", match_name("hcp_name"))
-        .where("name != ''")
-        .selectExpr(
-            "hcp_id",
-            "name",
-            "stack(2, 'city', city, 'join_date', string(join_date)) AS (attribute, value)",
-        )
-        .where("value IS NOT NULL")
+        _with_match_name(registered)
+        .withColumn("join_date", F.col("join_date").cast("string"))
+        .unpivot(["hcp_id", "name"], ["city", "join_date"], "attribute", "value")
+        .where(known("value"))
     )
     shared = ["name", "attribute", "value"]
     anchors = (
@@ -52,11 +51,11 @@ def identity_clusters(roster: DataFrame) -> DataFrame:
         registered.select("hcp_id")
         .distinct()
         .join(roots.withColumnRenamed("node", "hcp_id"), "hcp_id", "left")
-        .selectExpr("hcp_id", "coalesce(root, hcp_id) AS master_hcp_id")
+        .select("hcp_id", F.coalesce("root", "hcp_id").alias("master_hcp_id"))
     )
     followers = roots.groupBy(F.col("root").alias("master_hcp_id")).count()
-    return lookup(masters, followers, ["master_hcp_id"], "left").selectExpr(
-        "hcp_id", "master_hcp_id", "1 + coalesce(count, 0) AS cluster_size"
+    return lookup(masters, followers, ["master_hcp_id"], "left").select(
+        "hcp_id", "master_hcp_id", (F.zeroifnull("count") + 1).alias("cluster_size")
     )
 
 

@@ -2,52 +2,56 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from hcplens.functions.columns import named
+from hcplens.functions.columns import aliased, any_row, known, total
 from hcplens.plans.timeline.bounds import ACTIVITY_MONTHS, Lookback
 from hcplens.sources.schemas import KOL, SALES
 from hcplens.sources.tables import read_tables
 
+SALES_TOTAL = "total_our_sales_24m"
+COMPETITOR_TOTAL = "total_competitor_sales_24m"
+
+
+def is_purchase() -> Column:
+    """Whether a sales row shows that our brand was bought, rather than returned or passed over."""
+    return F.col("our_brand_sales") > 0
+
 
 def sales_features(sales: DataFrame, lookback: Lookback) -> DataFrame:
     """Totals, mean, volatility and recency per HCP with sales rows in the window.
 
     Every stored row is one observation, so weeks without sales do not lower the mean.
     """
-    return (
-        sales.where("hcp_id IS NOT NULL")
-        .where(lookback.covers("week_start", ACTIVITY_MONTHS))
-        .groupBy("hcp_id")
-        .agg(
-            *named(
-                total_our_sales_24m="sum(our_brand_sales)",
-                total_competitor_sales_24m="sum(competitor_brand_sales)",
-                avg_weekly_our_sales_24m="avg(our_brand_sales)",
-                sales_volatility_24m="stddev_samp(our_brand_sales)",
-                last_sale_date="max(week_start)",
-            )
-        )
+    features = {
+        SALES_TOTAL: F.sum("our_brand_sales"),
+        COMPETITOR_TOTAL: F.sum("competitor_brand_sales"),
+        "avg_weekly_our_sales_24m": F.avg("our_brand_sales"),
+        "sales_volatility_24m": F.stddev_samp("our_brand_sales"),
+        "last_sale_date": F.max("week_start"),
+    }
+    in_window = sales.where(known("hcp_id") & lookback.covers("week_start", ACTIVITY_MONTHS))
+    return in_window.groupBy("hcp_id").agg(*aliased(features))
+
+
+def sum_sales(sales: DataFrame, *keys: str | Column) -> DataFrame:
+    """Per ``keys``: the number of rows, both brands' sums, and whether ours was bought."""
+    return sales.groupBy(*keys).agg(
+        F.count("*").alias("sales_rows"),
+        total("our_brand_sales").alias("ours"),
+        total("competitor_brand_sales").alias("competitors"),
+        any_row(is_purchase()).alias("bought"),
     )
 
 
 def sales_by_date(sales: DataFrame) -> DataFrame:
-    """One row per HCP and sales date, over all channels, and whether any row was a purchase.
+    """`sum_sales` per HCP and sales date, over all channels.
 
     However many rows an HCP has, this leaves at most one per day, so a window over an HCP's
     history stays small.
     """
-    return (
-        sales.where("hcp_id IS NOT NULL AND week_start IS NOT NULL")
-        .groupBy("hcp_id", "week_start")
-        .agg(
-            *named(
-                ours="coalesce(sum(our_brand_sales), 0)",
-                competitors="coalesce(sum(competitor_brand_sales), 0)",
-                bought="count_if(our_brand_sales > 0) > 0",
-            )
-        )
-    )
+    return sum_sales(sales.where(known("hcp_id", "week_start")), "hcp_id", "week_start")
 
 
 def sales_features_24m(spark: SparkSession, data_dir: str) -> DataFrame:

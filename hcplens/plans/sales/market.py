@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hcplens.functions.columns import named
+from hcplens.functions.columns import known
 from hcplens.functions.dates import quarter_number
 from hcplens.functions.measures import brand_share, money_total
 from hcplens.operators.joins import lookup
 from hcplens.plans.roster.canonical import canonical_roster
+from hcplens.plans.sales.features import sum_sales
 from hcplens.plans.timeline.bounds import SalesCalendar
 from hcplens.sources.schemas import ROSTER, SALES
 from hcplens.sources.tables import read_tables
@@ -20,52 +21,34 @@ def monthly_share(hcps: DataFrame, sales: DataFrame) -> DataFrame:
 
     Sales of unknown HCPs count under a null state, so the report adds up to the feed.
     """
-    per_hcp = (
-        sales.where("week_start IS NOT NULL")
-        .groupBy("hcp_id", "channel", F.trunc("week_start", "month").alias("month_start"))
-        .agg(
-            *named(
-                ours="sum(our_brand_sales)",
-                competitors="sum(competitor_brand_sales)",
-                bought="bool_or(our_brand_sales > 0)",
-            )
-        )
-    )
-    year_before = Window.partitionBy("state", "channel").orderBy("month_no").rangeBetween(-12, -12)
+    month = F.trunc("week_start", "month").alias("month_start")
+    per_hcp = sum_sales(sales.where(known("week_start")), "hcp_id", "channel", month)
+    month_no = F.year("month_start") * 12 + F.month("month_start")
+    year_before = Window.partitionBy("state", "channel").orderBy(month_no).rangeBetween(-12, -12)
     return (
         lookup(per_hcp, hcps.select("hcp_id", "state"), ["hcp_id"], "left")
         .groupBy("month_start", "state", "channel")
         .agg(
-            *named(
-                buyers="count_if(bought AND hcp_id IS NOT NULL)",
-                our_sales=money_total("ours"),
-                competitor_sales=money_total("competitors"),
-            )
-        )
-        .select(
-            "*",
-            *named(
-                brand_share=brand_share("our_sales", "competitor_sales"),
-                month_no="year(month_start) * 12 + month(month_start)",
-            ),
+            F.count_if(F.col("bought") & known("hcp_id")).alias("buyers"),
+            money_total("ours").alias("our_sales"),
+            money_total("competitors").alias("competitor_sales"),
         )
+        .withColumn("brand_share", brand_share("our_sales", "competitor_sales"))
         .withColumn("brand_share_year_ago", F.max("brand_share").over(year_before))
-        .drop("month_no")
     )
 
 
 def cohort_retention(hcps: DataFrame, sales: DataFrame, calendar: SalesCalendar) -> DataFrame:
     """For those who joined in each quarter of the feed: how many bought in each quarter since."""
-    members = hcps.where(F.col("join_date").between(calendar.first, calendar.last)).selectExpr(
-        "hcp_id", "trunc(join_date, 'quarter') AS cohort_start"
+    members = hcps.where(F.col("join_date").between(calendar.first, calendar.last)).select(
+        "hcp_id", F.trunc("join_date", "quarter").alias("cohort_start")
     )
     cohort_quarter = quarter_number("cohort_start")
     purchases = (
-        sales.groupBy("hcp_id", quarter_number("week_start").alias("quarter_no"))
-        .agg(*named(ours="sum(our_brand_sales)", bought="bool_or(our_brand_sales > 0)"))
+        sum_sales(sales, "hcp_id", quarter_number("week_start").alias("quarter_no"))
         .join(members, "hcp_id")
         .groupBy("cohort_start", (F.col("quarter_no") - cohort_quarter).alias("quarters_since"))
-        .agg(*named(buying_hcps="count_if(bought)", our_sales=money_total("ours")))
+        .agg(F.count_if("bought").alias("buying_hcps"), money_total("ours").alias("our_sales"))
     )
     quarters_since = F.explode(F.sequence(F.lit(0), quarter_number(calendar.last) - cohort_quarter))
     return (
@@ -74,12 +57,12 @@ def cohort_retention(hcps: DataFrame, sales: DataFrame, calendar: SalesCalendar)
         .withColumn("quarters_since", quarters_since)
         .join(purchases, ["cohort_start", "quarters_since"], "left")
         .fillna(0, ["buying_hcps", "our_sales"])
-        .selectExpr(
+        .select(
             "cohort_start",
             "quarters_since",
             "cohort_size",
             "buying_hcps",
-            "buying_hcps / cohort_size AS retention",
+            (F.col("buying_hcps") / F.col("cohort_size")).alias("retention"),
             "our_sales",
         )
     )

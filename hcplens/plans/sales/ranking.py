@@ -5,14 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hcplens.functions.columns import named
-from hcplens.functions.measures import cents
+from hcplens.functions.measures import cents, exact_money, whole_times
 from hcplens.functions.scores import SALES_BUCKETS, SALES_SCORE_STEP, score_by_cuts
-from hcplens.operators.joins import lookup
+from hcplens.operators.joins import attach, lookup
 from hcplens.operators.ordering import running_totals
 from hcplens.operators.quantiles import exact_cuts
 from hcplens.plans.roster.canonical import canonical_roster
-from hcplens.plans.sales.features import sales_features
+from hcplens.plans.sales.features import COMPETITOR_TOTAL, SALES_TOTAL, sales_features
 from hcplens.plans.timeline.bounds import Lookback
 from hcplens.sources.schemas import KOL, ROSTER, SALES
 from hcplens.sources.tables import read_tables
@@ -22,31 +21,24 @@ from hcplens.workspace import materialise
 SKETCH_ACCURACY = 1000
 
 
-def roster_totals(roster: DataFrame, sales: DataFrame, kol: DataFrame) -> DataFrame:
-    """Every canonical HCP with its 24-month sales and market volume in cents, 0 without sales."""
-    return (
-        canonical_roster(roster)
-        .join(sales_features(sales, Lookback.of(sales, kol)), "hcp_id", "left")
-        .fillna(0.0, ["total_our_sales_24m", "total_competitor_sales_24m"])
-        .select(
-            "hcp_id",
-            "specialty",
-            *named(
-                total_our_sales_24m=cents("total_our_sales_24m"),
-                market_volume=cents(F.expr("total_our_sales_24m + total_competitor_sales_24m")),
-            ),
-        )
+def roster_totals(hcps: DataFrame, sales: DataFrame, lookback: Lookback) -> DataFrame:
+    """``hcps`` with their 24-month sales and ``market_volume`` in cents, 0 without sales."""
+    totals = attach(hcps, "hcp_id", sales_features(sales, lookback)).fillna(0.0)
+    return totals.select(
+        *hcps.columns,
+        cents(SALES_TOTAL).alias(SALES_TOTAL),
+        cents(F.col(SALES_TOTAL) + F.col(COMPETITOR_TOTAL)).alias("market_volume"),
     )
 
 
 def estimated_cuts(totals: DataFrame) -> DataFrame:
     """The borders of the sales buckets from a one-pass sketch; all 0 without HCPs."""
-    fractions = [bucket / SALES_BUCKETS for bucket in range(1, SALES_BUCKETS)]
-    sketch = F.percentile_approx("total_our_sales_24m", fractions, SKETCH_ACCURACY)
+    percentiles = [100 * bucket // SALES_BUCKETS for bucket in range(1, SALES_BUCKETS)]
+    estimates = F.percentile_approx(SALES_TOTAL, [p / 100 for p in percentiles], SKETCH_ACCURACY)
     return (
-        totals.agg(sketch.alias("cuts"))
-        .selectExpr(f"posexplode(coalesce(cuts, array_repeat(0D, {len(fractions)})))")
-        .selectExpr(f"(pos + 1) * {100 // SALES_BUCKETS} AS percentile", "col AS cut_point")
+        totals.agg(estimates.alias("cuts"))
+        .select("cuts", F.posexplode(F.lit(percentiles)).alias("place", "percentile"))
+        .select("percentile", F.zeroifnull(F.get("cuts", "place")).alias("cut_point"))
     )
 
 
@@ -56,43 +48,45 @@ def peer_scores(totals: DataFrame) -> DataFrame:
     A total reaches the k-th cut exactly when at least k fifths of the peers are at or below it,
     so one running count gives both results.
     """
-    tie = ["specialty", "total_our_sales_24m"]
+    tie = ["specialty", SALES_TOTAL]
     totals = materialise(totals.select("hcp_id", *tie))
     standing = running_totals(
         totals.groupBy(*tie).count(),
         {"peers": F.col("count")},
-        order_by=["total_our_sales_24m"],
+        order_by=[SALES_TOTAL],
         within=["specialty"],
     )
-    bucket = f"least({SALES_BUCKETS} * peers DIV peers_overall + 1, {SALES_BUCKETS})"
-    return lookup(totals, standing, tie).selectExpr(
+    at_or_below, peers = F.col("peers"), F.col("peers_overall")
+    bucket = F.least(whole_times(at_or_below * SALES_BUCKETS, peers) + 1, F.lit(SALES_BUCKETS))
+    return lookup(totals, standing, tie).select(
         *totals.columns,
-        f"int({SALES_SCORE_STEP} * {bucket}) AS peer_sales_score",
-        "peers / peers_overall AS peer_percentile",
+        (bucket * SALES_SCORE_STEP).cast("int").alias("peer_sales_score"),
+        (at_or_below / peers).alias("peer_percentile"),
     )
 
 
 def volume_deciles(totals: DataFrame) -> DataFrame:
     """HCPs by falling market volume, in ten groups that each hold a tenth of the volume."""
-    # Decimals keep the running sum exact, which decides the HCPs that sit right on a border.
-    amounts = {"volume_rank": F.lit(1), "held": F.expr("try_cast(market_volume AS decimal(24, 2))")}
+    volume = exact_money("market_volume")
     ranked = running_totals(
         totals.select("hcp_id", "market_volume").where("market_volume > 0"),
-        amounts,
+        {"volume_rank": F.lit(1), "held": volume},
         order_by=[F.desc("market_volume"), "hcp_id"],
     )
-    held_before = "held - try_cast(market_volume AS decimal(24, 2))"
-    return ranked.selectExpr(
+    held, whole = F.col("held"), F.col("held_overall")
+    tenths_before = whole_times((held - volume) * 10, whole)
+    return ranked.select(
         "hcp_id",
         "market_volume",
         "volume_rank",
-        "double(held) / double(held_overall) AS cumulative_share",
-        f"int(10 - 10 * ({held_before}) DIV held_overall) AS decile",
+        (held.cast("double") / whole.cast("double")).alias("cumulative_share"),
+        (10 - tenths_before).cast("int").alias("decile"),
     )
 
 
 def _read_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    return roster_totals(*read_tables(spark, data_dir, ROSTER, SALES, KOL))
+    roster, sales, kol = read_tables(spark, data_dir, ROSTER, SALES, KOL)
+    return roster_totals(canonical_roster(roster), sales, Lookback.of(sales, kol))
 
 
 def sales_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,9 +96,9 @@ def sales_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sales_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every HCP's sales score alone, without reading email or calls."""
-    totals = materialise(_read_totals(spark, data_dir).select("hcp_id", "total_our_sales_24m"))
-    cuts = exact_cuts(totals, "total_our_sales_24m", SALES_BUCKETS)
-    return totals.withColumn("sales_score", score_by_cuts("total_our_sales_24m", cuts))
+    totals = materialise(_read_totals(spark, data_dir).select("hcp_id", SALES_TOTAL))
+    cuts = exact_cuts(totals, SALES_TOTAL, SALES_BUCKETS)
+    return totals.withColumn("sales_score", score_by_cuts(SALES_TOTAL, cuts))
 
 
 def sales_score_by_specialty(spark: SparkSession, data_dir: str) -> DataFrame:

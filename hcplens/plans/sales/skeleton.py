@@ -6,14 +6,15 @@ missing weeks are generated after the last shuffle, or accounted for by formula,
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hcplens.functions.columns import named
-from hcplens.functions.dates import date_sql
+from hcplens.functions.columns import known, total
+from hcplens.functions.labels import is_active
 from hcplens.functions.measures import money_total
 from hcplens.operators.joins import lookup, stack
-from hcplens.plans.roster.canonical import IS_ACTIVE, active_hcps, canonical_roster
+from hcplens.plans.roster.canonical import active_hcps, canonical_roster
+from hcplens.plans.sales.features import sum_sales
 from hcplens.plans.timeline.bounds import ACTIVITY_MONTHS, Lookback, SalesCalendar, date_bounds
 from hcplens.sources.schemas import KOL, ROSTER, SALES
 from hcplens.sources.tables import read_tables
@@ -21,12 +22,17 @@ from hcplens.sources.tables import read_tables
 _WEEKS_PER_MASK = 64
 
 
+def _each_number(first: Column | int, last: Column | int, step: int = 1) -> Column:
+    return F.explode(F.sequence(F.lit(first), F.lit(last), F.lit(step)))
+
+
 def weekly_skeleton(active: DataFrame, calendar: SalesCalendar) -> DataFrame:
     """Every HCP of ``active`` with every calendar week."""
+    week_no = F.col("week_no")
     return (
-        active.selectExpr("*", f"explode(sequence(0, {calendar.weeks})) AS week_no")
-        .where(f"week_no < {calendar.weeks}")
-        .select("hcp_id", calendar.week_start("week_no").alias("week_start"), "join_date")
+        active.withColumn("week_no", _each_number(0, calendar.weeks))
+        .where(week_no < calendar.weeks)
+        .select("hcp_id", calendar.week_start(week_no).alias("week_start"), "join_date")
     )
 
 
@@ -35,33 +41,34 @@ def filled_series(active: DataFrame, sales: DataFrame, calendar: SalesCalendar)
 
     Rows of one week stay separate. Sales off the seven-day grid are not part of the series.
     """
-    on_grid = sales.where("hcp_id IS NOT NULL").where(calendar.has("week_start"))
+    on_grid = sales.where(known("hcp_id") & calendar.has("week_start"))
     series = stack([lookup(on_grid, active, ["hcp_id"]), _empty_weeks(active, on_grid, calendar)])
-    return series.selectExpr(
+    return series.select(
         "hcp_id",
         "week_start",
         "join_date",
-        "coalesce(our_brand_sales, 0) AS our_brand_sales",
-        "coalesce(competitor_brand_sales, 0) AS competitor_brand_sales",
+        F.zeroifnull("our_brand_sales").alias("our_brand_sales"),
+        F.zeroifnull("competitor_brand_sales").alias("competitor_brand_sales"),
         "channel",
-        "coalesce(week_start >= join_date, false) AS in_tenure",
+        (known("join_date") & (F.col("join_date") <= F.col("week_start"))).alias("in_tenure"),
     )
 
 
 def _empty_weeks(active: DataFrame, on_grid: DataFrame, calendar: SalesCalendar) -> DataFrame:
     """The weeks without a sales row, found from one bit per HCP and week."""
-    width = _WEEKS_PER_MASK
+    week_no, mask_start = F.col("week_no"), F.col("mask_start")
+    bit = week_no % _WEEKS_PER_MASK
     stored = (
         on_grid.withColumn("week_no", calendar.week_no("week_start"))
-        .groupBy("hcp_id", F.expr(f"week_no - week_no % {width} AS mask_start"))
-        .agg(F.expr(f"bit_or(shiftleft(1L, week_no % {width})) AS mask"))
+        .groupBy("hcp_id", (week_no - bit).alias("mask_start"))
+        .agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), bit)).alias("mask"))
     )
     return (
-        active.selectExpr("*", f"explode(sequence(0, {calendar.weeks}, {width})) AS mask_start")
+        active.withColumn("mask_start", _each_number(0, calendar.weeks, _WEEKS_PER_MASK))
         .join(stored, ["hcp_id", "mask_start"], "left")
-        .selectExpr("*", f"explode(sequence(mask_start, mask_start + {width - 1})) AS week_no")
-        .where(f"week_no < {calendar.weeks} AND getbit(coalesce(mask, 0), week_no % {width}) = 0")
-        .select("hcp_id", "join_date", calendar.week_start("week_no").alias("week_start"))
+        .withColumn("week_no", _each_number(mask_start, mask_start + (_WEEKS_PER_MASK - 1)))
+        .where((week_no < calendar.weeks) & (F.getbit(F.zeroifnull("mask"), bit) == 0))
+        .select("hcp_id", "join_date", calendar.week_start(week_no).alias("week_start"))
     )
 
 
@@ -69,12 +76,11 @@ def dense_features(
     active: DataFrame, sales: DataFrame, calendar: SalesCalendar, lookback: Lookback
 ) -> DataFrame:
     """Mean, volatility and trend over all weeks in tenure and in the window, zeros included."""
-    window_start = f"add_months({date_sql(lookback.ref_date)}, -{ACTIVITY_MONTHS})"
-    first_week_no = calendar.week_no(f"date_add(greatest(join_date, {window_start}), 6)")
+    first_day = F.greatest("join_date", lookback.start(ACTIVITY_MONTHS), calendar.first)
     spans = (
-        active.where("join_date IS NOT NULL")
-        .select("hcp_id", F.greatest(first_week_no, F.lit(0)).alias("first_week_no"))
-        .selectExpr("*", f"{calendar.weeks}L - first_week_no AS weeks")
+        active.where(known("join_date"))
+        .select("hcp_id", calendar.week_no(F.date_add(first_day, 6)).alias("first_week_no"))
+        .withColumn("weeks", (calendar.weeks - F.col("first_week_no")).cast("bigint"))
         .where("weeks > 0")
     )
     stored_weeks = (
@@ -82,60 +88,44 @@ def dense_features(
         .groupBy("hcp_id", calendar.week_no("week_start").alias("week_no"))
         .agg(money_total("our_brand_sales").alias("amount"))
     )
-    moments = (
+
+    weeks, elapsed = F.col("weeks"), F.col("week_no") - F.col("first_week_no")
+    value = F.when(elapsed >= 0, F.col("amount"))
+    stored, mean = F.count(value), F.zeroifnull(F.avg(value))
+    # Pooling the stored weeks with the zeros adds only positive terms, so nothing cancels.
+    squares = stored * (F.zeroifnull(F.var_pop(value)) + mean * mean * (weeks - stored) / weeks)
+    tilt = total(value * (elapsed - (weeks - 1) / 2))
+    return (
         spans.join(stored_weeks, "hcp_id", "left")
-        .selectExpr("*", "if(week_no >= first_week_no, amount, NULL) AS value")
         .groupBy("hcp_id", "weeks")
         .agg(
-            *named(
-                buying_weeks="count_if(value > 0)",
-                stored="count(value)",
-                mean="coalesce(avg(value), 0)",
-                variance="coalesce(var_pop(value), 0)",
-                tilt="coalesce(sum(value * (week_no - first_week_no - (weeks - 1) / 2)), 0)",
-            )
+            F.count_if(value > 0).alias("buying_weeks"),
+            (total(value) / weeks).alias("avg_weekly_sales"),
+            F.sqrt(F.try_divide(squares, weeks - 1)).alias("sales_volatility"),
+            F.try_divide(tilt * 12, weeks * (weeks * weeks - 1)).alias("weekly_trend"),
         )
     )
-    # Pooling the stored weeks with the zeros adds only positive terms, so nothing cancels.
-    squares = "stored * (variance + mean * mean * (weeks - stored) / weeks)"
-    return moments.selectExpr(
-        "hcp_id",
-        "weeks",
-        "buying_weeks",
-        "mean * stored / weeks AS avg_weekly_sales",
-        f"sqrt(try_divide({squares}, weeks - 1)) AS sales_volatility",
-        "try_divide(12 * tilt, weeks * (weeks * weeks - 1)) AS weekly_trend",
-    )
 
 
 def reconcile_series(hcps: DataFrame, sales: DataFrame, calendar: SalesCalendar) -> DataFrame:
     """All sales by month and by the first reason that keeps them out of the series, if any."""
-    by_date = sales.groupBy("hcp_id", "week_start").agg(
-        *named(
-            sales_rows="count(*)",
-            ours="sum(our_brand_sales)",
-            competitors="sum(competitor_brand_sales)",
-        )
+    fate = (
+        F.when(F.isnull("hcp_id"), "missing_id")
+        .when(F.isnull("week_start"), "missing_week")
+        .when(F.isnull("status"), "not_on_roster")
+        .when(~is_active(), "terminated")
+        .when(~calendar.has("week_start"), "off_grid")
+        .when(F.col("join_date") <= F.col("week_start"), "in_tenure")
+        .otherwise("outside_tenure")
     )
-    fate = f"""CASE
-        WHEN hcp_id IS NULL THEN 'missing_id'
-        WHEN week_start IS NULL THEN 'missing_week'
-        WHEN status IS NULL THEN 'not_on_roster'
-        WHEN NOT {IS_ACTIVE} THEN 'terminated'
-        WHEN NOT on_grid THEN 'off_grid'
-        WHEN join_date <= week_start THEN 'in_tenure'
-        ELSE 'outside_tenure'
-    END"""
     return (
-        by_date.join(hcps.select("hcp_id", "status", "join_date"), "hcp_id", "left")
-        .withColumn("on_grid", calendar.has("week_start"))
-        .groupBy(*named(month_start="trunc(week_start, 'month')", fate=fate))
+        sum_sales(sales, "hcp_id", "week_start")
+        .join(hcps.select("hcp_id", "status", "join_date"), "hcp_id", "left")
+        .groupBy(F.trunc("week_start", "month").alias("month_start"), fate.alias("fate"))
         .agg(
-            *named(
-                sales_rows="sum(sales_rows)",
-                our_sales=money_total("ours"),
-                competitor_sales=money_total("competitors"),
-            )
+            F.sum("sales_rows").alias("sales_rows"),
+            money_total("ours").alias("our_sales"),
+            money_total("competitors").alias("competitor_sales"),
         )
     )
 
@@ -155,7 +145,7 @@ def sales_skeleton_filled(spark: SparkSession, data_dir: str) -> DataFrame:
 def sales_features_dense(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly sales features that count empty weeks, so a rare large order is not a high mean."""
     roster, sales, kol = read_tables(spark, data_dir, ROSTER, SALES, KOL)
-    bounds = date_bounds(sales, kol).collect()[0]
+    bounds = date_bounds(sales, kol).first()
     calendar = SalesCalendar(bounds.min_week, bounds.max_week)
     return dense_features(active_hcps(roster), sales, calendar, Lookback(bounds.ref_date))
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hcplens.functions.columns import named
+from hcplens.functions.columns import known, total
 from hcplens.functions.measures import brand_share, cents, money_total
 from hcplens.plans.sales.features import sales_by_date
 from hcplens.plans.timeline.bounds import SalesCalendar
@@ -37,13 +37,11 @@ def rolling_sales(sales: DataFrame) -> DataFrame:
         .select(
             "hcp_id",
             "week_start",
-            *named(
-                our_sales=cents("ours"),
-                our_sales_4w=trailing("ours", 4),
-                our_sales_13w=trailing("ours", 13),
-                our_sales_52w=trailing("ours", 52),
-                competitor_sales_52w=trailing("competitors", 52),
-            ),
+            cents("ours").alias("our_sales"),
+            trailing("ours", 4).alias("our_sales_4w"),
+            trailing("ours", 13).alias("our_sales_13w"),
+            trailing("ours", 52).alias("our_sales_52w"),
+            trailing("competitors", 52).alias("competitor_sales_52w"),
         )
         .withColumn("brand_share_52w", brand_share("our_sales_52w", "competitor_sales_52w"))
     )
@@ -55,66 +53,59 @@ def buying_lapses(sales: DataFrame, calendar: SalesCalendar) -> DataFrame:
     A gap that no purchase has closed yet is measured up to the latest date of the feed.
     """
     hcp = Window.partitionBy("hcp_id")
-    last_purchase = F.expr("max(if(bought, week_start, NULL))").over(hcp.orderBy("week_start"))
+    bought = F.col("bought")
+    last_purchase = F.max(F.when(bought, F.col("week_start"))).over(hcp.orderBy("week_start"))
+    gap_end = F.coalesce("next_purchase", calendar.last)
     return (
         sales_by_date(sales)
         .withColumn("last_purchase", last_purchase)
-        .where("last_purchase IS NOT NULL")
+        .where(known("last_purchase"))
         .groupBy("hcp_id", "last_purchase")
-        .agg(money_total(F.expr("if(bought, 0, competitors)")).alias("competitor_sales_in_gap"))
+        .agg(total("competitors", where=~bought).alias("competitors"))
         .withColumn("next_purchase", F.lead("last_purchase").over(hcp.orderBy("last_purchase")))
-        .withColumn(
-            "gap_days", F.datediff(F.coalesce("next_purchase", calendar.last), "last_purchase")
-        )
-        .where(f"gap_days > {LAPSE_DAYS}")
-        .select("hcp_id", "last_purchase", "next_purchase", "gap_days", "competitor_sales_in_gap")
+        .withColumn("gap_days", F.datediff(gap_end, "last_purchase"))
+        .where(F.col("gap_days") > LAPSE_DAYS)
+        .withColumn("competitor_sales_in_gap", cents("competitors"))
+        .drop("competitors")
     )
 
 
 def switching_hcps(sales: DataFrame, calendar: SalesCalendar) -> DataFrame:
     """HCPs whose larger brand in the last half year is not that of the half year before."""
+    week = F.col("week_start")
+    is_recent = week > F.date_sub(calendar.last, HALF_YEAR_DAYS)
     halves = (
-        sales.where("hcp_id IS NOT NULL")
-        .where(F.col("week_start") > F.date_sub(calendar.last, 2 * HALF_YEAR_DAYS))
-        .withColumn("recent", F.col("week_start") > F.date_sub(calendar.last, HALF_YEAR_DAYS))
+        sales.where(known("hcp_id") & (week > F.date_sub(calendar.last, 2 * HALF_YEAR_DAYS)))
         .groupBy("hcp_id")
         .agg(
-            *named(
-                ours_earlier=money_total(F.expr("if(recent, 0, our_brand_sales)")),
-                theirs_earlier=money_total(F.expr("if(recent, 0, competitor_brand_sales)")),
-                ours_recent=money_total(F.expr("if(recent, our_brand_sales, 0)")),
-                theirs_recent=money_total(F.expr("if(recent, competitor_brand_sales, 0)")),
-            )
+            money_total("our_brand_sales", where=~is_recent).alias("ours_earlier"),
+            money_total("competitor_brand_sales", where=~is_recent).alias("theirs_earlier"),
+            money_total("our_brand_sales", where=is_recent).alias("ours_recent"),
+            money_total("competitor_brand_sales", where=is_recent).alias("theirs_recent"),
         )
     )
-    direction = """CASE
-        WHEN ours_earlier < theirs_earlier AND ours_recent > theirs_recent THEN 'won'
-        WHEN ours_earlier > theirs_earlier AND ours_recent < theirs_recent THEN 'lost'
-    END"""
+    won = F.expr("ours_earlier < theirs_earlier AND ours_recent > theirs_recent")
+    lost = F.expr("ours_earlier > theirs_earlier AND ours_recent < theirs_recent")
     return halves.select(
         "hcp_id",
-        *named(
-            direction=direction,
-            earlier_share=brand_share("ours_earlier", "theirs_earlier"),
-            recent_share=brand_share("ours_recent", "theirs_recent"),
-            recent_volume=cents(F.expr("ours_recent + theirs_recent")),
-        ),
-    ).where("direction IS NOT NULL AND earlier_share IS NOT NULL AND recent_share IS NOT NULL")
+        F.when(won, "won").when(lost, "lost").alias("direction"),
+        brand_share("ours_earlier", "theirs_earlier").alias("earlier_share"),
+        brand_share("ours_recent", "theirs_recent").alias("recent_share"),
+        cents(F.col("ours_recent") + F.col("theirs_recent")).alias("recent_volume"),
+    ).where(known("direction", "earlier_share", "recent_share"))
 
 
 def outlier_weeks(sales: DataFrame) -> DataFrame:
     """Weeks that lie far from the HCP's median, measured in median absolute deviations."""
     hcp = Window.partitionBy("hcp_id")
+    difference = F.col("week_sales") - F.col("median_sales")
     return (
-        sales_by_date(sales.where("our_brand_sales IS NOT NULL"))
+        sales_by_date(sales.where(known("our_brand_sales")))
         .select("hcp_id", "week_start", cents("ours").alias("week_sales"))
         .withColumn("median_sales", F.median("week_sales").over(hcp))
-        .withColumn("median_deviation", F.expr("median(abs(week_sales - median_sales))").over(hcp))
-        .withColumn(
-            "robust_z",
-            F.expr(f"try_divide({ROBUST_Z_FACTOR}D * (week_sales - median_sales), median_deviation)"),
-        )
-        .where(f"abs(robust_z) > {ROBUST_Z_LIMIT}")
+        .withColumn("median_deviation", F.median(F.abs(difference)).over(hcp))
+        .withColumn("robust_z", F.try_divide(difference * ROBUST_Z_FACTOR, "median_deviation"))
+        .where(F.abs("robust_z") > ROBUST_Z_LIMIT)
     )
 
 

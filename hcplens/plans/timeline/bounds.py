@@ -12,8 +12,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hcplens.functions.columns import named
-from hcplens.functions.dates import date_sql
+from hcplens.functions.dates import date_literal
 from hcplens.operators.joins import stack
 from hcplens.sources.schemas import KOL, SALES
 from hcplens.sources.tables import read_table, read_tables
@@ -37,17 +36,22 @@ class Lookback:
     @classmethod
     def of(cls, sales: DataFrame, kol: DataFrame) -> Lookback:
         """Open windows from the latest sales week or expert event."""
-        return cls(date_bounds(sales, kol).select("ref_date").collect()[0].ref_date)
+        return cls(date_bounds(sales, kol).select("ref_date").first().ref_date)
+
+    def start(self, months: int) -> Column:
+        """The first day of the window of that many calendar months."""
+        return F.add_months(date_literal(self.ref_date), -months)
 
     def covers(self, column: str, months: int) -> Column:
         """Whether a date or time column lies in the window of that many calendar months."""
-        started = F.expr(f"{column} >= add_months({date_sql(self.ref_date)}, -{months})")
+        started = F.col(column) >= self.start(months)
         return started & self.has_reached(column) if self.closed else started
 
     def has_reached(self, column: str) -> Column:
         """Whether a date or time column is not beyond the end of the windows."""
-        day_after = f"date_add({date_sql(self.ref_date)}, 1)"
-        return F.expr(f"{column} < {day_after}" if self.closed else "true")
+        if not self.closed:
+            return F.lit(True)
+        return F.col(column) < F.date_add(date_literal(self.ref_date), 1)
 
 
 @dataclass(frozen=True)
@@ -59,7 +63,8 @@ class SalesCalendar:
 
     @classmethod
     def of(cls, sales: DataFrame) -> SalesCalendar:
-        return cls(*week_range(sales).collect()[0])
+        """The calendar that spans a sales feed."""
+        return cls(*week_range(sales).first())
 
     @property
     def weeks(self) -> int:
@@ -67,28 +72,28 @@ class SalesCalendar:
 
     @property
     def first(self) -> Column:
-        return F.expr(date_sql(self.min_week))
+        return date_literal(self.min_week)
 
     @property
     def last(self) -> Column:
-        return F.expr(date_sql(self.max_week))
+        return date_literal(self.max_week)
 
     def has(self, day: str) -> Column:
         """Whether ``day`` is the first day of a week of the seven-day grid."""
-        return F.expr(f"datediff({day}, {date_sql(self.min_week)}) % 7 = 0")
+        return F.datediff(day, self.first) % 7 == 0
 
-    def week_no(self, day: str) -> Column:
+    def week_no(self, day: str | Column) -> Column:
         """The week that holds ``day``, counted from 0."""
-        return F.expr(f"int(floor(datediff({day}, {date_sql(self.min_week)}) / 7))")
+        return F.floor(F.datediff(day, self.first) / 7).cast("int")
 
-    def week_start(self, week_no: str) -> Column:
+    def week_start(self, week_no: Column) -> Column:
         """The inverse of `week_no`."""
-        return F.expr(f"date_add({date_sql(self.min_week)}, 7 * {week_no})")
+        return F.date_add(self.first, week_no * 7)
 
 
 def week_range(sales: DataFrame) -> DataFrame:
     """One row with the earliest and the latest sales date."""
-    return sales.selectExpr("min(week_start) AS min_week", "max(week_start) AS max_week")
+    return sales.agg(F.min("week_start").alias("min_week"), F.max("week_start").alias("max_week"))
 
 
 def date_bounds(sales: DataFrame, kol: DataFrame) -> DataFrame:
@@ -96,18 +101,17 @@ def date_bounds(sales: DataFrame, kol: DataFrame) -> DataFrame:
 
     The as-of date is the latest sales week or expert event. Without any sales date it is today.
     """
-    dates = stack([sales.select("week_start"), kol.select("event_date")])
-    extremes = dates.agg(
-        *named(
-            min_week="min(week_start)", max_week="max(week_start)", max_kol_date="max(event_date)"
-        )
-    )
-    return extremes.selectExpr(
-        "*",
-        "if(max_week IS NULL, current_date(), greatest(max_week, max_kol_date)) AS ref_date",
-        f"add_months(ref_date, -{ACTIVITY_MONTHS}) AS start_24m",
-        f"add_months(ref_date, -{CALL_MONTHS}) AS start_12m",
-        "coalesce(int(datediff(max_week, min_week) DIV 7) + 1, 0) AS calendar_weeks",
+    min_week, max_week, max_kol_date = F.min("week_start"), F.max("week_start"), F.max("event_date")
+    ref_date = F.nvl2(max_week, F.greatest(max_week, max_kol_date), F.current_date())
+    weeks = F.floor(F.datediff(max_week, min_week) / 7) + 1
+    return stack([sales.select("week_start"), kol.select("event_date")]).agg(
+        min_week.alias("min_week"),
+        max_week.alias("max_week"),
+        max_kol_date.alias("max_kol_date"),
+        ref_date.alias("ref_date"),
+        F.add_months(ref_date, -ACTIVITY_MONTHS).alias("start_24m"),
+        F.add_months(ref_date, -CALL_MONTHS).alias("start_12m"),
+        F.zeroifnull(weeks).cast("int").alias("calendar_weeks"),
     )
 
 
@@ -123,8 +127,9 @@ def sales_week_range(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def calendar_weeks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weeks of the sales calendar, one per row, as a date dimension for reports."""
+    days = F.sequence(F.unix_date("min_week"), F.unix_date("max_week"), F.lit(7))
     return (
         week_range(read_table(spark, data_dir, SALES))
-        .selectExpr("explode(sequence(unix_date(min_week), unix_date(max_week), 7)) AS day")
-        .selectExpr("date_from_unix_date(day) AS week_start")
+        .select(F.explode(days).alias("day"))
+        .select(F.date_from_unix_date("day").alias("week_start"))
     )

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, NumericType, TimestampType
 
 
@@ -33,28 +34,22 @@ class Table:
         missing = [column for column in self.columns if column not in found]
         if missing:
             raise SchemaError(f"{self.name} lacks the columns {', '.join(missing)}")
-        return rows.selectExpr(
-            *(f"{self._converted(column, found[column])} AS {column}" for column in self.columns)
-        )
+        return rows.select(*(self._converted(column, found[column]) for column in self.columns))
 
     def padded(self, rows: DataFrame) -> DataFrame:
         """``rows`` in this table's layout, with nulls in the columns that they lack."""
-        present = set(rows.columns)
-        return rows.selectExpr(
-            *(
-                column if column in present else f"CAST(NULL AS {kind}) AS {column}"
-                for column, kind in self.columns.items()
-            )
-        )
-
-    def _converted(self, column: str, found: DataType) -> str:
+        absent = self.columns.keys() - rows.columns
+        nulls = {column: F.lit(None).cast(self.columns[column]) for column in absent}
+        return rows.withColumns(nulls).select(*self.columns)
+
+    def _converted(self, column: str, found: DataType) -> str | Column:
         declared = self.columns[column]
         if found.simpleString() == declared:
             return column
         if declared in ("float", "double") and isinstance(found, NumericType):
-            return f"CAST({column} AS {declared})"
+            return F.col(column).cast(declared).alias(column)
         if declared == "timestamp_ntz" and isinstance(found, TimestampType):
-            return f"convert_timezone('UTC', {column})"
+            return F.convert_timezone(None, F.lit("UTC"), column).alias(column)
         raise SchemaError(f"{self.name}.{column} is {found.simpleString()}, expected {declared}")
 
 

@@ -3,33 +3,27 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from hcplens.functions.columns import named
 from hcplens.sources.schemas import Table
 
 
-def write_parquet(rows: DataFrame, path: str) -> DataFrame:
-    """Replace the Parquet table at ``path`` and return it as stored."""
-    rows.write.mode("overwrite").parquet(path)
+def write_parquet(rows: DataFrame, path: str, mode: str = "overwrite") -> DataFrame:
+    """Write the Parquet table at ``path`` and return it as stored."""
+    rows.write.parquet(path, mode)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def write_csv(rows: DataFrame, path: str) -> None:
-    """Replace the CSV files at ``path``. Each has a header, and text keeps its spaces."""
-    rows.write.csv(
-        path,
-        mode="overwrite",
-        header=True,
-        ignoreLeadingWhiteSpace=False,
-        ignoreTrailingWhiteSpace=False,
+def write_csv(rows: DataFrame, path: str, mode: str = "overwrite") -> None:
+    """Write CSV files at ``path``. Each has a header, text keeps its spaces, lists become JSON."""
+    lists = {name: F.to_json(name) for name, kind in rows.dtypes if kind.startswith("array")}
+    rows.withColumns(lists).write.csv(
+        path, mode, header=True, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
     )
 
 
 def rows_without_id(rows: DataFrame, table: Table) -> DataFrame:
     """The rows that name no HCP, as JSON, so that one reject table can take any feed."""
-    return rows.where("hcp_id IS NULL").select(
-        *named(
-            table_name=f"'{table.name}'",
-            record=f"to_json(struct({', '.join(table.columns)}))",
-        )
+    return rows.where(F.isnull("hcp_id")).select(
+        F.lit(table.name).alias("table_name"), F.to_json(F.struct(*table.columns)).alias("record")
     )

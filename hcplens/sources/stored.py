@@ -9,17 +9,43 @@ A table has one writer at a time.
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Sequence
+from collections.abc import Collection, Sequence
+from datetime import date
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from hcplens.functions.dates import is_among
 from hcplens.operators.ordering import latest_per_key
 from hcplens.sources.files import Files
 
+# A table that has this column is partitioned by it.
+MONTH = "month_start"
+
 _PART, _WHOLE = "_COMMITTED_PART", "_COMMITTED_WHOLE"
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
+
+def with_month(rows: DataFrame, day: str) -> DataFrame:
+    """Add `MONTH`, the first day of the month of a date or time."""
+    return rows.withColumn(MONTH, F.trunc(F.to_date(day), "month"))
+
+
+def dates_in(rows: DataFrame, day: str) -> set[date | None]:
+    """The calendar days that occur in a date or time column; as few as the calendar has."""
+    return {row[0] for row in rows.select(F.to_date(day)).distinct().collect()}
+
+
+def months_of(days: Collection[date | None]) -> set[date | None]:
+    """The `MONTH` values of some days."""
+    return {day.replace(day=1) if day else None for day in days}
+
+
+def on_days(rows: DataFrame, day: str, days: Collection[date | None]) -> DataFrame:
+    """The stored rows whose ``day`` column falls on one of ``days``. Other months stay unread."""
+    return rows.where(is_among(MONTH, months_of(days)) & is_among(F.to_date(day), days))
 
 
 class _Commit(NamedTuple):
@@ -69,16 +95,21 @@ class StoredTable:
     def _scan(self, folders: Sequence[str]) -> DataFrame:
         schema = StructType([*self.schema.toNullable(), StructField("commit", StringType())])
         if not folders:
-            return self.spark.range(0).select().to(schema).where("false")
+            return self.spark.createDataFrame([], schema).limit(0)
         rows = self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
         return rows.select(*schema.names)
 
-    def _write(
-        self, commit: str, rows: DataFrame, marker: str, partition_by: str | None = None
-    ) -> None:
+    def _write(self, delivery: str, rows: DataFrame, *markers: str) -> bool:
+        """Store ``rows`` and then the markers, of which the last commits. False if done before."""
+        commit = self._next_commit(delivery)
+        if commit is None:
+            return False
         folder = f"{self.path}/commit={commit}"
-        rows.select(*self.schema.names).write.parquet(folder, "overwrite", partition_by)
-        self._files.touch(f"{folder}/{marker}")
+        partition = MONTH if MONTH in self.schema.names else None
+        rows.select(*self.schema.names).write.parquet(folder, "overwrite", partition)
+        for marker in markers:
+            self._files.touch(f"{folder}/{marker}")
+        return True
 
 
 class AppendTable(StoredTable):
@@ -86,14 +117,11 @@ class AppendTable(StoredTable):
 
     def append(self, delivery: str, rows: DataFrame) -> bool:
         """Add ``rows``, unless ``delivery`` was added before. Returns whether it was new."""
-        commit = self._next_commit(delivery)
-        if commit:
-            self._write(commit, rows, _PART)
-        return commit is not None
+        return self._write(delivery, rows, _PART)
 
-    def read_delivery(self, delivery: str) -> DataFrame:
-        """The rows that one delivery added."""
-        folders = [commit.folder for commit in self._commits() if commit.delivery == delivery]
+    def read_deliveries(self, *names: str) -> DataFrame:
+        """The rows that the named deliveries added."""
+        folders = [commit.folder for commit in self._commits() if commit.delivery in names]
         return self._scan(folders).drop("commit")
 
 
@@ -102,8 +130,6 @@ class KeyedTable(StoredTable):
 
     A delivery normally costs only its own size, and reading picks each key's newest row. Once
     ``max_parts`` folders have piled up, the next delivery rewrites the table as one folder again.
-    With ``max_parts=1`` every delivery does, which suits a table that is read far more often than
-    it changes.
     """
 
     def __init__(
@@ -127,64 +153,47 @@ class KeyedTable(StoredTable):
 
     def upsert(self, delivery: str, rows: DataFrame) -> bool:
         """Merge ``rows``, at most one per key. Returns whether ``delivery`` was new."""
-        commit = self._next_commit(delivery)
-        if not commit:
-            return False
         folders = self.current_folders()
         if len(folders) < self.max_parts:
-            self._write(commit, rows, _PART)
-        else:
-            incoming = rows.select(*self.schema.names, F.lit(commit).alias("commit"))
-            self._write(commit, self._newest(self._scan(folders).unionByName(incoming)), _WHOLE)
-        return True
+            return self._write(delivery, rows, _PART)
+        commit = F.lit(self._next_commit(delivery)).alias("commit")
+        versions = self._scan(folders).union(rows.select(*self.schema.names, commit))
+        return self.replace(delivery, self._newest(versions))
 
     def replace(self, delivery: str, rows: DataFrame) -> bool:
         """Make ``rows`` the whole table. Returns whether ``delivery`` was new."""
-        commit = self._next_commit(delivery)
-        if commit:
-            self._write(commit, rows, _WHOLE)
-        return commit is not None
+        return self._write(delivery, rows, _WHOLE)
 
     def _newest(self, rows: DataFrame) -> DataFrame:
         return latest_per_key(rows, self.keys, [*self.version, "commit"])
 
 
 class MonthlyTable(StoredTable):
-    """A table partitioned by ``month_start``. A delivery rewrites only the months it touches."""
-
-    PARTITION = "month_start"
+    """A table partitioned by `MONTH`, in which a delivery rewrites only the months it touches."""
 
     def current_folders(self) -> list[str]:
-        return list(self._folder_by_month().values())
+        finished = {commit.folder for commit in self._commits()}
+        newest = {}
+        for folder in self._files.find(self.path, f"commit=*/{MONTH}=*"):
+            commit, partition = folder.rsplit("/", 1)
+            if commit in finished:
+                newest[partition] = folder
+        return list(newest.values())
 
-    def merge(
-        self, delivery: str, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]
-    ) -> bool:
-        """Replace the months of ``rows`` by ``combine(stored rows of those months, rows)``.
+    def read_months(self, months: Collection[date | None]) -> DataFrame:
+        """The rows of some months, each given by its first day; None stands for undated rows."""
+        wanted = tuple(map(_partition, months))
+        folders = [folder for folder in self.current_folders() if folder.endswith(wanted)]
+        return self._scan(folders).drop("commit")
 
-        ``combine`` must leave a row in each of those months. Returns whether ``delivery`` was new.
-        """
-        commit = self._next_commit(delivery)
-        if not commit:
-            return False
-        merged = combine(self._scan(self._folders_touched_by(rows)), rows)
+    def replace_months(
+        self, delivery: str, rows: DataFrame, even_if_empty: Collection[date | None] = ()
+    ) -> bool:
+        """Make ``rows`` the whole content of their months. Returns whether ``delivery`` was new."""
+        placeholders = (f"{_partition(month)}/_REPLACED" for month in even_if_empty)
         # Rebalancing gives a small month one file and spreads a large one over many tasks.
-        self._write(commit, merged.hint("rebalance", self.PARTITION), _PART, self.PARTITION)
-        return True
+        return self._write(delivery, rows.hint("rebalance", MONTH), *placeholders, _PART)
 
-    def _folders_touched_by(self, rows: DataFrame) -> list[str]:
-        stored = self._folder_by_month()
-        if not stored:
-            return []
-        folder_name = f"coalesce(string({self.PARTITION}), '__HIVE_DEFAULT_PARTITION__')"
-        months = {row[0] for row in rows.selectExpr(folder_name).distinct().collect()}
-        return [folder for month, folder in stored.items() if month in months]
 
-    def _folder_by_month(self) -> dict[str, str]:
-        finished = {commit.folder for commit in self._commits()}
-        newest = {}
-        for folder in self._files.find(self.path, f"commit=*/{self.PARTITION}=*"):
-            commit, month = folder.rsplit(f"/{self.PARTITION}=", 1)
-            if commit in finished:
-                newest[month] = folder
-        return newest
+def _partition(month: date | None) -> str:
+    return f"{MONTH}={month or _NULL_PARTITION}"

@@ -3,6 +3,7 @@
 Each job works through whatever has arrived and then returns its table. Running it again on the same
 ``output_dir`` goes on where it stopped, so a schedule keeps the table current.
 
-Rows arrive weeks late and must still count, so no job sets a watermark. State is kept in RocksDB or
-in tables, never only in memory.
+Rows arrive weeks late and must still count, so no job sets a watermark, and nothing is remembered
+only in memory. Where a row's date tells what it can affect, the past lies in tables partitioned by
+month, and a batch reads only the months it touches. Where it does not, state lies in RocksDB.
 """

@@ -2,119 +2,142 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hcplens.functions.columns import named
-from hcplens.plans.email.events import IS_DELIVERED, IS_SENT, MAIL_KEY
+from hcplens.functions.columns import any_of, known
+from hcplens.functions.labels import is_delivered, is_sent
+from hcplens.operators.joins import stack
+from hcplens.plans.email.events import MAIL_KEY
 from hcplens.plans.email.mails import mail_summaries
 from hcplens.sources.schemas import EMAIL
-from hcplens.sources.stored import AppendTable, KeyedTable
-from hcplens.streaming.deliveries import drain_updates, read_deliveries
-from hcplens.workspace import materialise, run_folder
+from hcplens.sources.stored import (
+    MONTH,
+    AppendTable,
+    KeyedTable,
+    MonthlyTable,
+    dates_in,
+    months_of,
+    on_days,
+    with_month,
+)
+from hcplens.sources.tables import small_frame
+from hcplens.streaming.deliveries import drain, drain_updates, read_deliveries
+from hcplens.workspace import run_folder
 
 ALERT_COLUMNS = (*MAIL_KEY, "sent_at", "deadline")
 
+_ONE_DAY = timedelta(days=1)
+
 
-def first_copies(events: DataFrame) -> DataFrame:
-    """In update mode, each distinct event of a stream in the first batch that holds it.
+class DistinctEvents:
+    """A table that holds every email event once, however late its copies come.
 
-    ``dropDuplicates`` would send all copies of an event to one task. An aggregate merges them
-    before the shuffle. In a stream the current time is that of the batch and is kept for a replay,
-    so an event is new exactly when it was first and last seen at the same time.
+    A copy bears the time of its original, so a delivery is compared only with the stored events of
+    its own days. The table is thus its own memory, where ``dropDuplicates`` would keep the whole
+    log a second time as state, and would send all copies of an event to one task.
     """
-    return (
-        events.withColumn("seen", F.current_timestamp())
-        .groupBy(*EMAIL.columns)
-        .agg(*named(first_seen="min(seen)", last_seen="max(seen)"))
-        .where("first_seen = last_seen")
-        .select(*EMAIL.columns)
-    )
+
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        self._table = AppendTable(spark, f"{folder}/events", f"{EMAIL.ddl}, {MONTH} date")
+
+    def add(self, delivery: str, events: DataFrame) -> None:
+        """Append the events of one delivery that are not stored yet."""
+        stored = on_days(self._table.read(), "event_date", dates_in(events, "event_date"))
+        unseen = (
+            stack([events, stored.withColumn("stored", F.lit(True))])
+            .groupBy(*EMAIL.columns)
+            .agg(F.count("stored").alias("stored_copies"))
+            .where("stored_copies = 0")
+        )
+        self._table.append(delivery, with_month(unseen, "event_date"))
+
+    def read(self) -> DataFrame:
+        """All events so far."""
+        return self._table.read().drop(MONTH)
 
 
 def mail_states(events: DataFrame) -> DataFrame:
     """Each mail's furthest stage, when it reached each step, and whether that is plausible."""
-    stage = """CASE
-        WHEN opened THEN 'Opened' WHEN delivered THEN 'Delivered' WHEN sent THEN 'Sent' ELSE 'Other'
-    END"""
-    backwards = "delivered_at < sent_at OR opened_at < sent_at OR opened_at < delivered_at"
-    return mail_summaries(events).selectExpr(
+    sent, delivered, opened = F.col("sent"), F.col("delivered"), F.col("opened")
+    stage = F.when(opened, "Opened").when(delivered, "Delivered").when(sent, "Sent")
+    backwards = F.expr("delivered_at < sent_at OR opened_at < sent_at OR opened_at < delivered_at")
+    return mail_summaries(events).select(
         *MAIL_KEY,
-        *("sent_at", "delivered_at", "opened_at"),
-        f"{stage} AS stage",
-        "opened AND NOT delivered AS opened_but_not_delivered",
-        f"({backwards}) IS TRUE AS out_of_order",
+        "sent_at",
+        "delivered_at",
+        "opened_at",
+        stage.otherwise("Other").alias("stage"),
+        (opened & ~delivered).alias("opened_but_not_delivered"),
+        F.coalesce(backwards, F.lit(False)).alias("out_of_order"),
     )
 
 
-def unconfirmed_by_day(events: DataFrame) -> DataFrame:
-    """Per mail and day, the sendings that no delivery followed within 24 hours.
+def unconfirmed_sendings(sendings: DataFrame, confirmations: DataFrame) -> DataFrame:
+    """The distinct ``sendings`` that no delivery of the same mail followed within 24 hours.
 
-    Two times settle that for all of a day's sendings: the last delivery on that day and the first
-    on the next. So a group holds those two and one day's sending times, however many events the
-    mail has. Events that play no part fall into one group per day that only tells the time.
+    Those hours cover the end of one day and the start of the next, so of each day's deliveries only
+    the first and the last matter. A sending thus meets two rows, however many events its mail has.
     """
-    takes_part = f"hcp_id IS NOT NULL AND transaction_id IS NOT NULL AND ({IS_SENT} OR {IS_DELIVERED})"
-    unconfirmed = """filter(sendings, sent_at ->
-        (last_that_day >= sent_at OR first_next_day <= sent_at + INTERVAL 24 HOURS) IS NOT TRUE)"""
+    per_day = confirmations.groupBy(
+        F.col("hcp_id").alias("recipient"),
+        F.col("transaction_id").alias("mail"),
+        F.to_date("event_date").alias("day"),
+    ).agg(F.min("event_date").alias("first"), F.max("event_date").alias("last"))
+    confirms = F.expr("hcp_id = recipient AND transaction_id = mail") & any_of(
+        F.col(time).between(F.col("sent_at"), F.col("deadline")) for time in ("first", "last")
+    )
     return (
-        events.where("event_date IS NOT NULL")
-        .selectExpr(
-            "event_date",
-            *(f"if({takes_part}, {name}, NULL) AS {name}" for name in (*MAIL_KEY, "activity_status")),
-        )
-        .selectExpr("*", f"explode(if({IS_DELIVERED}, array(0, 1), array(0))) AS days_later")
-        .groupBy(*MAIL_KEY, F.expr("date_sub(date(event_date), days_later) AS day"))
-        .agg(
-            *named(
-                sendings=f"collect_set(if({IS_SENT}, event_date, NULL))",
-                last_that_day=f"max(if({IS_DELIVERED} AND days_later = 0, event_date, NULL))",
-                first_next_day="min(if(days_later = 1, event_date, NULL))",
-                latest_event="max(event_date)",
-            )
-        )
-        .selectExpr(*MAIL_KEY, "day", f"{unconfirmed} AS unconfirmed", "latest_event")
+        sendings.select(*MAIL_KEY, "sent_at")
+        .distinct()
+        .withColumn("deadline", F.expr("sent_at + INTERVAL 24 HOURS"))
+        .join(per_day, confirms & (F.col("day") == F.to_date("sent_at")), "left_anti")
+        .join(per_day, confirms & (F.col("day") == F.to_date("deadline")), "left_anti")
     )
 
 
 class DeliveryAlerts:
     """The sendings that are not confirmed, of which those past their deadline are alerts.
 
-    The log's own latest event is the clock. A confirmation that arrives late withdraws its alert.
+    The log's own latest event is the clock. A confirmation that arrives late withdraws its alert,
+    and confirmations are kept because their sending may arrive later still.
     """
 
+    _CLOCK = "event_date timestamp_ntz"
+
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        schema = (
-            "hcp_id string, transaction_id string, sent_at timestamp_ntz, deadline timestamp_ntz,"
-            " is_alert boolean"
-        )
-        self._open = KeyedTable(spark, f"{folder}/alerts", schema, [*MAIL_KEY, "sent_at"])
-        self._clock = AppendTable(spark, f"{folder}/clock", "latest_event timestamp_ntz")
-
-    def update(self, delivery: str, changed_days: DataFrame) -> bool:
-        """Take the `unconfirmed_by_day` rows that a batch changed."""
-        if delivery in self._open.deliveries():
-            return False
-        changed_days = materialise(changed_days)
-        self._clock.append(delivery, changed_days.selectExpr("max(latest_event) AS latest_event"))
-        now = self._clock.read().selectExpr("max(latest_event)").scalar()
-
-        unchanged = (
-            self._open.read()
-            .withColumn("day", F.expr("date(sent_at)"))
-            .join(changed_days, [*MAIL_KEY, "day"], "left_anti")
-            .select(*MAIL_KEY, "sent_at")
-        )
-        sendings = (
-            unchanged.union(changed_days.selectExpr(*MAIL_KEY, "explode(unconfirmed)"))
-            .withColumn("deadline", F.expr("sent_at + INTERVAL 24 HOURS"))
-            .withColumn("is_alert", F.col("deadline") < now)
-        )
-        return self._open.replace(delivery, sendings)
+        mail = f"hcp_id string, transaction_id string, {MONTH} date"
+        sending = "sent_at timestamp_ntz, deadline timestamp_ntz, is_alert boolean"
+        self._unconfirmed = MonthlyTable(spark, f"{folder}/alerts", f"{mail}, {sending}")
+        self._confirmations = AppendTable(spark, f"{folder}/delivered", f"{mail}, {self._CLOCK}")
+        self._clock = KeyedTable(spark, f"{folder}/clock", self._CLOCK, keys=[])
+
+    def update(self, delivery: str, events: DataFrame) -> None:
+        """Take one delivery of events, rewriting the months whose sendings it can affect."""
+        mail_events = events.where(known(*MAIL_KEY, "event_date"))
+        confirmed = with_month(mail_events.where(is_delivered()), "event_date")
+        self._confirmations.append(delivery, confirmed)
+
+        # The clock's last reading counts as an event, so that sendings pending then are revisited.
+        times = events.select("event_date").union(self._clock.read()).dropna()
+        latest = dict(times.groupBy(F.to_date("event_date")).agg(F.max("event_date")).collect())
+        now = small_frame(events.sparkSession, [(max(latest.values(), default=None),)], self._CLOCK)
+        months = months_of({*latest, *(day - _ONE_DAY for day in latest)})
+        days_to_confirm = {*latest, *(day + _ONE_DAY for day in latest)}
+
+        sent = mail_events.where(is_sent()).withColumnRenamed("event_date", "sent_at")
+        unconfirmed = unconfirmed_sendings(
+            stack([sent, self._unconfirmed.read_months(months)]),
+            on_days(self._confirmations.read(), "event_date", days_to_confirm),
+        ).withColumn("is_alert", F.col("deadline") < now.scalar())
+        self._unconfirmed.replace_months(delivery, with_month(unconfirmed, "sent_at"), months)
+        self._clock.replace(delivery, now)
 
     def read(self) -> DataFrame:
         """The current alerts."""
-        return self._open.read().where("is_alert").select(*ALERT_COLUMNS)
+        return self._unconfirmed.read().where("is_alert").select(*ALERT_COLUMNS)
 
 
 def stream_email_dedup(
@@ -122,10 +145,9 @@ def stream_email_dedup(
 ) -> DataFrame:
     """Append each email event to ``<output_dir>/events`` once, however late its copies come."""
     output_dir = output_dir or run_folder(spark, "stream_email_dedup")
-    table = AppendTable(spark, f"{output_dir}/events", EMAIL.ddl)
-    events = read_deliveries(spark, data_dir, EMAIL, output_dir)
-    drain_updates(first_copies(events), output_dir, table.append)
-    return table.read()
+    distinct = DistinctEvents(spark, output_dir)
+    drain(read_deliveries(spark, data_dir, EMAIL, output_dir), output_dir, distinct.add)
+    return distinct.read()
 
 
 def stream_email_txn_state(
@@ -145,6 +167,5 @@ def stream_undelivered_alerts(
     """Keep an alert for every mail that was not confirmed as delivered within 24 hours."""
     output_dir = output_dir or run_folder(spark, "stream_undelivered_alerts")
     alerts = DeliveryAlerts(spark, output_dir)
-    events = read_deliveries(spark, data_dir, EMAIL, output_dir)
-    drain_updates(unconfirmed_by_day(events), output_dir, alerts.update)
+    drain(read_deliveries(spark, data_dir, EMAIL, output_dir), output_dir, alerts.update)
     return alerts.read()

@@ -5,17 +5,15 @@ from __future__ import annotations
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from hcplens.functions.columns import named
+from hcplens.functions.columns import known, sums
+from hcplens.functions.labels import is_visit
 from hcplens.functions.measures import brand_share, cents
-from hcplens.plans.calls.attainment import (
-    ACTUAL_CALLS,
-    IS_VISIT,
-    PLANNED_CALLS,
-    plans_and_visits,
-    with_attainment,
-)
+from hcplens.operators.joins import stack
+from hcplens.plans.calls.attainment import call_totals, plans_and_visits, with_attainment
 from hcplens.plans.roster.canonical import canonical_roster
+from hcplens.plans.sales.features import sum_sales
 from hcplens.sources.schemas import CALLS, ROSTER, SALES
 from hcplens.sources.stored import KeyedTable
 from hcplens.sources.tables import read_table
@@ -27,18 +25,14 @@ WINDOW_WEEKS = 4
 
 def running_attainment(calls: DataFrame) -> DataFrame:
     """Attainment and the latest visit per HCP and labelled quarter, whichever side comes first."""
-    return with_attainment(
+    last_visit = F.max(F.when(is_visit(), F.col("call_date")))
+    quarters = with_attainment(
         plans_and_visits(calls)
-        .where("call_quarter IS NOT NULL")
+        .where(known("call_quarter"))
         .groupBy("hcp_id", "call_quarter")
-        .agg(
-            *named(
-                planned_calls_quarter=f"sum({PLANNED_CALLS})",
-                actual_calls_quarter=f"sum({ACTUAL_CALLS})",
-                last_call_date=f"max(if({IS_VISIT}, call_date, NULL))",
-            )
-        )
-    ).selectExpr("* EXCEPT (last_call_date)", "last_call_date")
+        .agg(*call_totals("quarter"), last_visit.alias("last_call_date"))
+    )
+    return quarters.select(*quarters.drop("last_call_date").columns, "last_call_date")
 
 
 class SegmentSales:
@@ -62,20 +56,18 @@ class SegmentSales:
 
     def add(self, delivery: str, sales: DataFrame) -> None:
         """Add one delivery of sales rows to the windows that they fall in."""
-        rows = sales.where("week_start IS NOT NULL").selectExpr(
-            "hcp_id",
-            "trunc(week_start, 'week') AS monday",
-            "1L AS sales_rows",
-            "coalesce(our_brand_sales, 0) AS our_sales",
-            "coalesce(competitor_brand_sales, 0) AS competitor_sales",
-        )
-        placed = self._sum(rows, "hcp_id", "monday").join(self._specialties, "hcp_id", "left")
+        monday = F.trunc("week_start", "week").alias("monday")
         arrivals = (
-            self._sum(placed, "monday", "specialty")
-            .selectExpr("*", f"explode(sequence(0, {WINDOW_WEEKS - 1})) AS weeks_in")
-            .selectExpr("date_sub(monday, 7 * weeks_in) AS window_start", "specialty", *self.TOTALS)
+            sum_sales(sales.where(known("week_start")), "hcp_id", monday)
+            .withColumnsRenamed({"ours": "our_sales", "competitors": "competitor_sales"})
+            .join(self._specialties, "hcp_id", "left")
+            .groupBy("monday", "specialty")
+            .agg(*sums(self.TOTALS))
+            .withColumn("weeks_in", F.explode(F.lit(list(range(WINDOW_WEEKS)))))
+            .withColumn("window_start", F.date_sub("monday", F.col("weeks_in") * 7))
         )
-        self._table.replace(delivery, self._sum(self._table.read().union(arrivals), *self.KEY))
+        totals = stack([arrivals, self._table.read()]).groupBy(*self.KEY).agg(*sums(self.TOTALS))
+        self._table.replace(delivery, totals)
 
     def read(self) -> DataFrame:
         """The current totals in cents, with our share of each window's market."""
@@ -85,9 +77,6 @@ class SegmentSales:
             .withColumn("brand_share", brand_share("our_sales", "competitor_sales"))
         )
 
-    def _sum(self, rows: DataFrame, *keys: str) -> DataFrame:
-        return rows.groupBy(*keys).agg(*named(**{name: f"sum({name})" for name in self.TOTALS}))
-
 
 def stream_call_attainment(
     spark: SparkSession, data_dir: str, output_dir: str | None = None

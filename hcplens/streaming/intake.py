@@ -5,10 +5,11 @@ from __future__ import annotations
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from hcplens.functions.columns import named
+from hcplens.functions.columns import total
 from hcplens.operators.joins import stack
-from hcplens.sources.csv_feeds import MAY_LACK_ID, accepted_records, parse_records, rejected_records
+from hcplens.sources.csv_feeds import accepted_records, may_lack_id, parse_records, rejected_records
 from hcplens.sources.schemas import CSV_LINES, FEEDS, Feed
 from hcplens.sources.stored import AppendTable
 from hcplens.streaming.deliveries import drain, read_deliveries
@@ -49,28 +50,27 @@ class CsvIntake:
     def _accept(self, delivery: str, lines: DataFrame, feed: Feed) -> DataFrame:
         table = self.typed[feed]
         table.append(delivery, accepted_records(parse_records(lines, feed), feed))
-        return table.read_delivery(delivery).selectExpr(
-            f"'{feed.label}' AS feed",
-            "1L AS accepted_records",
-            "bigint(malformed) AS malformed_records",
-            f"date({feed.date_column}) AS latest_date",
+        return table.read_deliveries(delivery).select(
+            F.lit(feed.label).alias("feed"),
+            F.lit(1).alias("accepted_records"),
+            F.col("malformed").cast("int").alias("malformed_records"),
+            F.to_date(feed.date_column).alias("latest_date"),
         )
 
     def _reject(self, delivery: str, lines: DataFrame) -> DataFrame:
-        suspects = lines.where(MAY_LACK_ID)
+        suspects = lines.where(may_lack_id())
         rejected = stack(rejected_records(parse_records(suspects, feed)) for feed in FEEDS)
         self.rejects.append(delivery, rejected)
-        return self.rejects.read_delivery(delivery).selectExpr("feed", "1L AS rejected_records")
+        stored = self.rejects.read_deliveries(delivery)
+        return stored.select("feed", F.lit(1).alias("rejected_records"))
 
 
 def _sum_totals(counts: DataFrame) -> DataFrame:
     return counts.groupBy("feed").agg(
-        *named(
-            accepted_records="coalesce(sum(accepted_records), 0)",
-            malformed_records="coalesce(sum(malformed_records), 0)",
-            rejected_records="coalesce(sum(rejected_records), 0)",
-            latest_date="max(latest_date)",
-        )
+        total("accepted_records").alias("accepted_records"),
+        total("malformed_records").alias("malformed_records"),
+        total("rejected_records").alias("rejected_records"),
+        F.max("latest_date").alias("latest_date"),
     )
 
 

@@ -7,12 +7,12 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hcplens.operators.joins import stack
-from hcplens.plans.persona.history import MEASURE_WINDOWS
-from hcplens.plans.persona.scorecard import PERSONA_COLUMNS, score_measures
+from hcplens.functions.columns import any_of, sums
+from hcplens.operators.joins import attach, stack
+from hcplens.plans.persona.scorecard import MEASURES, PERSONA_COLUMNS, score_measures
 from hcplens.plans.promotion.activity import ACTIVITY_FEEDS, AMOUNTS, feed_activity, sum_activity
 from hcplens.plans.roster.canonical import canonical_roster
-from hcplens.plans.timeline.bounds import ACTIVITY_MONTHS, Lookback
+from hcplens.plans.timeline.bounds import ACTIVITY_MONTHS, Lookback, date_bounds
 from hcplens.sources.schemas import KOL, ROSTER, SALES
 from hcplens.sources.stored import AppendTable, KeyedTable
 from hcplens.sources.tables import read_table
@@ -23,48 +23,77 @@ PERSONA_SCHEMA = (
     "hcp_id string, total_our_sales_24m double, sales_score int, email_engagement_score double,"
     " call_attainment_score double, kol_score int, tenure_days int, persona string"
 )
+_DAILY_SCHEMA = "hcp_id string, day date, feed string, " + ", ".join(
+    f"{amount} {AMOUNTS[amount]}" for amount, _ in MEASURES.values()
+)
+_TOTALS_SCHEMA = "hcp_id string, week_start date, event_date date, " + ", ".join(
+    f"{measure} {AMOUNTS[amount]}" for measure, (amount, _) in MEASURES.items()
+)
+
+# The feeds whose latest date is the as-of date.
+_DATING_FEEDS = (SALES, KOL)
 
 
 class LivePersonas:
-    """Daily totals per HCP, and the personas that follow from them.
+    """Daily totals per HCP, their sums over the current windows, and the personas that follow.
 
-    A batch can move the as-of date, and with it everybody's windows, tenure and sales cuts. So each
-    batch is reduced to daily totals, which any window can be summed from, and all HCPs are scored
-    again from the totals inside the windows. Raw rows are never read twice.
+    A batch that leaves the as-of date alone is simply added to the window totals. One that moves it
+    also pushes old days out of everybody's windows, which are then summed again from the daily
+    totals. Raw rows are never read twice. The sales cuts can move with any batch, so all HCPs are
+    scored again from their one row of totals.
     """
 
     def __init__(self, spark: SparkSession, folder: str, hcps: DataFrame) -> None:
-        amounts = ", ".join(f"{amount} {AMOUNTS[amount]}" for amount, _ in MEASURE_WINDOWS.values())
-        self._daily = AppendTable(
-            spark, f"{folder}/daily_activity", f"hcp_id string, day date, feed string, {amounts}"
-        )
+        self._daily = AppendTable(spark, f"{folder}/daily_activity", _DAILY_SCHEMA)
+        self._totals = KeyedTable(spark, f"{folder}/window_totals", _TOTALS_SCHEMA, ["hcp_id"])
         self._personas = KeyedTable(spark, f"{folder}/personas", PERSONA_SCHEMA, ["hcp_id"])
         self._hcps = materialise(hcps.select("hcp_id", "join_date"))
 
     def add(self, delivery: str, activity: DataFrame) -> None:
         """Take one delivery of `feed_activity` rows and refresh the personas."""
-        # A row without an HCP or an amount still counts if it can move the as-of date.
-        adds_something = " OR ".join(f"{amount} != 0" for amount, _ in MEASURE_WINDOWS.values())
-        relevant = activity.where(f"feed = '{SALES.label}' OR {adds_something}")
+        # A sales row without an HCP or an amount can still move the as-of date.
+        adds_something = any_of(F.col(amount) != 0 for amount, _ in MEASURES.values())
+        relevant = activity.where((F.col("feed") == SALES.label) | adds_something)
         self._daily.append(delivery, sum_activity(relevant, "hcp_id", "day", "feed"))
-        self._personas.replace(delivery, self._score(self._daily.read()))
+        lookback = self._update_totals(delivery)
+        measures = attach(self._hcps, "hcp_id", self._totals.read().select("hcp_id", *MEASURES))
+        scored = score_measures(measures, lookback.ref_date)
+        self._personas.replace(delivery, scored.select(*PERSONA_COLUMNS))
 
     def read(self) -> DataFrame:
         """The personas after the last finished delivery."""
         return self._personas.read()
 
-    def _score(self, daily: DataFrame) -> DataFrame:
-        lookback = Lookback.of(
-            daily.where(f"feed = '{SALES.label}'").selectExpr("day AS week_start"),
-            daily.where(f"feed = '{KOL.label}'").selectExpr("day AS event_date"),
+    def _update_totals(self, delivery: str) -> Lookback:
+        """Bring the window totals, and each id's latest dates, up to a stored delivery."""
+        dates = {
+            feed.date_column: F.when(F.col("feed") == feed.label, F.col("day"))
+            for feed in _DATING_FEEDS
+        }
+        totals, arrived = self._totals.read(), self._daily.read_deliveries(delivery)
+        dated = stack([totals, arrived.withColumns(dates)]).select("hcp_id", *dates)
+        before, after = run_together(
+            totals.sparkSession, date_bounds(totals, totals).first, date_bounds(dated, dated).first
         )
-        totals = [
-            F.sum(F.when(lookback.covers("day", months), F.col(amount))).alias(measure)
-            for measure, (amount, months) in MEASURE_WINDOWS.items()
-        ]
-        in_windows = daily.where(lookback.covers("day", ACTIVITY_MONTHS))
-        measures = in_windows.groupBy("hcp_id").agg(*totals).join(self._hcps, "hcp_id", "right")
-        return score_measures(measures, lookback.ref_date).select(*PERSONA_COLUMNS)
+        lookback = Lookback(after.ref_date)
+        if before.max_week and before.ref_date == after.ref_date:
+            parts = [totals, _as_measures(arrived, lookback)]
+        else:
+            parts = [_as_measures(self._daily.read(), lookback)]
+        latest = (F.max(column).alias(column) for column in dates)
+        self._totals.replace(
+            delivery, stack([dated, *parts]).groupBy("hcp_id").agg(*latest, *sums(MEASURES))
+        )
+        return lookback
+
+
+def _as_measures(daily: DataFrame, lookback: Lookback) -> DataFrame:
+    """What each row of daily totals adds to the `MEASURES`."""
+    amounts = (
+        F.when(lookback.covers("day", months), F.col(amount)).alias(measure)
+        for measure, (amount, months) in MEASURES.items()
+    )
+    return daily.where(lookback.covers("day", ACTIVITY_MONTHS)).select("hcp_id", *amounts)
 
 
 def stream_personas(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

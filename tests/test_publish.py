@@ -160,7 +160,7 @@ def test_damaged_records_are_kept_and_marked(spark, tmp_path):
 def test_ingested_feeds_serve_as_a_data_folder(spark, small_dir, tmp_path):
     for feed in FEEDS:
         ingest(spark, small_dir, feed, str(tmp_path))
-    assert_matches_spec(persona_output(spark, str(tmp_path)), "persona_from_csv", small_dir)
+    assert_matches_spec(persona_output(spark, f"{tmp_path}/typed"), "persona_from_csv", small_dir)
 
 
 def test_command_line(spark, small_dir, tmp_path, capsys):
