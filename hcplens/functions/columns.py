@@ -37,8 +37,9 @@ def any_row(condition: Column) -> Column:
 
 def total(amount: str | Column, where: Column | None = None) -> Column:
     """The aggregate sum of an amount, optionally over some of the rows; 0 if none is known."""
-    values = F.col(amount) if isinstance(amount, str) else amount
-    return F.zeroifnull(F.sum(values if where is None else F.when(where, values)))
+    if where is not None:
+        amount = F.when(where, F.col(amount) if isinstance(amount, str) else amount)
+    return F.zeroifnull(F.sum(amount))
 
 
 def sums(columns: Iterable[str]) -> list[Column]:

@@ -8,42 +8,45 @@ from pyspark.sql import functions as F
 # The statuses of a mail, in the order in which they usually occur.
 EMAIL_STATUSES = ("Sent", "Delivered", "Opened", "Clicked", "Bounced", "Unsubscribed")
 
+# The types of call record that count towards attainment.
+CALL_TYPES = ("Planned", "Actual")
+
 
 def is_sent() -> Column:
     """Whether an email event is the sending of a mail."""
-    return F.col("activity_status") == "Sent"
+    return F.expr("activity_status = 'Sent'")
 
 
 def is_delivered() -> Column:
     """Whether an email event confirms that a mail arrived."""
-    return F.col("activity_status") == "Delivered"
+    return F.expr("activity_status = 'Delivered'")
 
 
 def is_opened() -> Column:
     """Whether an email event is the opening of a mail."""
-    return F.col("activity_status") == "Opened"
+    return F.expr("activity_status = 'Opened'")
 
 
 def is_unsubscribed() -> Column:
     """Whether an email event is a request not to be mailed again."""
-    return F.col("activity_status") == "Unsubscribed"
+    return F.expr("activity_status = 'Unsubscribed'")
 
 
 def is_plan() -> Column:
     """Whether a call record plans calls."""
-    return F.col("record_type") == "Planned"
+    return F.expr("record_type = 'Planned'")
 
 
 def is_visit() -> Column:
     """Whether a call record reports calls that were made."""
-    return F.col("record_type") == "Actual"
+    return F.expr("record_type = 'Actual'")
 
 
 def is_active() -> Column:
     """Whether a canonical roster record is that of an Active HCP."""
-    return F.col("status") == "Active"
+    return F.expr("status = 'Active'")
 
 
 def is_removal() -> Column:
     """Whether an update or restatement takes its record away. A null flag sets the record."""
-    return F.equal_null("is_removed", F.lit(True))
+    return F.expr("is_removed IS TRUE")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column
@@ -21,6 +21,13 @@ def match_name(name: str | Column) -> Column:
     return F.translate(name, ascii_uppercase + NAME_PUNCTUATION, ascii_lowercase)
 
 
+def respelled(text: str, labels: Sequence[str]) -> Column:
+    """The label that a text equals but for letter case and padding; else the text as it is."""
+    folded = ascii_lower(F.trim(text))
+    repairs = (F.when(folded == label.lower(), label) for label in labels)
+    return F.coalesce(F.when(F.col(text).isin(*labels), F.col(text)), *repairs, text)
+
+
 def names_where(conditions: Mapping[str, Column]) -> Column:
     """The names of the conditions that hold, in order and separated by commas."""
     return F.concat_ws(",", *(F.when(holds, name) for name, holds in conditions.items()))

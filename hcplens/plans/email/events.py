@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from hcplens.functions.columns import any_row, known, total
@@ -18,6 +18,8 @@ log = logging.getLogger(__name__)
 
 MAIL_KEY = ("hcp_id", "transaction_id")
 
+_HAS_ID = {f"has_{key}": key for key in MAIL_KEY}
+
 
 def distinct_events(email: DataFrame) -> DataFrame:
     """Each event once, with the number of ``copies`` in which it arrived."""
@@ -29,40 +31,42 @@ def transaction_rollup(email: DataFrame) -> DataFrame:
 
     A mail that was opened but never delivered points at lost events or an automatic scanner.
 
-    Collecting a set per mail would make Spark sort the whole log. So the usual statuses are kept
-    as flags, and only the few events with another status are collected, apart from the rest.
+    Repeats change neither a mail's times nor its statuses, so these come straight from the log,
+    with a flag for each usual status. Only the few events that are repeated or have another status
+    go on from dropping repeats to a second shuffle, and only they are collected into sets.
     """
     status = F.col("activity_status")
-    # As one struct, null ids match in the join, which can then reuse both sides' shuffles.
-    mail = F.struct(*MAIL_KEY).alias("mail")
-    summaries = (
-        distinct_events(email)
-        .groupBy(mail)
-        .agg(
-            *(any_row(status == usual).alias(usual) for usual in EMAIL_STATUSES),
-            F.min("event_date").alias("first_event"),
-            F.max("event_date").alias("last_event"),
-            F.count("*").alias("events_count"),
-            F.sum("copies").alias("received_rows"),
-        )
+    unusual_status = F.when(~status.isin(*EMAIL_STATUSES), status)
+    summaries = _by_mail(email).agg(
+        *(any_row(status == usual).alias(usual) for usual in EMAIL_STATUSES),
+        F.min("event_date").alias("first_event"),
+        F.max("event_date").alias("last_event"),
+        F.count("*").alias("received_rows"),
     )
-    unusual = (
-        email.where(~status.isin(*EMAIL_STATUSES))
-        .groupBy(mail)
-        .agg(F.collect_set(status).alias("unusual"))
+    exceptional = distinct_events(email).where((F.col("copies") > 1) | unusual_status.isNotNull())
+    exceptions = _by_mail(exceptional).agg(
+        F.sum(F.col("copies") - 1).alias("repeats"), F.collect_set(unusual_status).alias("unusual")
     )
-    flagged = F.array_compact(F.array(*(F.when(F.col(usual), usual) for usual in EMAIL_STATUSES)))
-    return summaries.join(unusual, "mail", "left").select(
-        "mail.*",
-        F.sort_array(F.concat(flagged, F.coalesce("unusual", F.array()))).alias("statuses"),
+    flagged = (F.when(F.col(name), F.lit([name])).otherwise(F.array()) for name in EMAIL_STATUSES)
+    return summaries.join(exceptions, [*MAIL_KEY, *_HAS_ID], "left").select(
+        *(F.when(F.col(flag), F.col(key)).alias(key) for flag, key in _HAS_ID.items()),
+        F.sort_array(F.concat(*flagged, F.coalesce("unusual", F.array()))).alias("statuses"),
         "first_event",
         "last_event",
-        "events_count",
+        (F.col("received_rows") - F.zeroifnull("repeats")).alias("events_count"),
         (F.col("Opened") & ~F.col("Delivered")).alias("opened_but_not_delivered"),
         "received_rows",
     )
 
 
+def _by_mail(events: DataFrame) -> GroupedData:
+    """Group by keys that are never null, so that a plain join can reuse the grouping's shuffle."""
+    return events.groupBy(
+        *(F.coalesce(key, F.lit("")).alias(key) for key in MAIL_KEY),
+        *(known(key).alias(flag) for flag, key in _HAS_ID.items()),
+    )
+
+
 def email_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The email log without exact repeats, showing how often the source sent each event."""
     return distinct_events(read_table(spark, data_dir, EMAIL))

@@ -52,7 +52,7 @@ class DistinctEvents:
             .agg(F.count("stored").alias("stored_copies"))
             .where("stored_copies = 0")
         )
-        self._table.append(delivery, with_month(unseen, "event_date"))
+        self._table.append(delivery, with_month(unseen, "event_date").hint("rebalance", MONTH))
 
     def read(self) -> DataFrame:
         """All events so far."""

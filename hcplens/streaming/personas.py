@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hcplens.functions.columns import any_of, sums
+from hcplens.functions.dates import date_literal
 from hcplens.operators.joins import attach, stack
 from hcplens.plans.persona.scorecard import MEASURES, PERSONA_COLUMNS, score_measures
 from hcplens.plans.promotion.activity import ACTIVITY_FEEDS, AMOUNTS, feed_activity, sum_activity
@@ -26,13 +27,10 @@ PERSONA_SCHEMA = (
 _DAILY_SCHEMA = "hcp_id string, day date, feed string, " + ", ".join(
     f"{amount} {AMOUNTS[amount]}" for amount, _ in MEASURES.values()
 )
-_TOTALS_SCHEMA = "hcp_id string, week_start date, event_date date, " + ", ".join(
+_TOTALS_SCHEMA = "hcp_id string, week_start date, event_date date, ref_date date, " + ", ".join(
     f"{measure} {AMOUNTS[amount]}" for measure, (amount, _) in MEASURES.items()
 )
 
-# The feeds whose latest date is the as-of date.
-_DATING_FEEDS = (SALES, KOL)
-
 
 class LivePersonas:
     """Daily totals per HCP, their sums over the current windows, and the personas that follow.
@@ -65,28 +63,38 @@ class LivePersonas:
         return self._personas.read()
 
     def _update_totals(self, delivery: str) -> Lookback:
-        """Bring the window totals, and each id's latest dates, up to a stored delivery."""
-        dates = {
-            feed.date_column: F.when(F.col("feed") == feed.label, F.col("day"))
-            for feed in _DATING_FEEDS
-        }
-        totals, arrived = self._totals.read(), self._daily.read_deliveries(delivery)
-        dated = stack([totals, arrived.withColumns(dates)]).select("hcp_id", *dates)
-        before, after = run_together(
-            totals.sparkSession, date_bounds(totals, totals).first, date_bounds(dated, dated).first
-        )
-        lookback = Lookback(after.ref_date)
-        if before.max_week and before.ref_date == after.ref_date:
-            parts = [totals, _as_measures(arrived, lookback)]
+        """Bring the window totals up to a stored delivery. Each row notes the dates behind it."""
+        totals = self._totals.read()
+        before = totals.first()
+        unseen = self._daily.read_deliveries(delivery) if before else self._daily.read()
+        dates = stack([totals.limit(1), _as_feed_dates(unseen)])
+        bounds = date_bounds(dates, dates).first()
+        lookback = Lookback(bounds.ref_date)
+
+        if before and before.ref_date == bounds.ref_date:
+            amounts = stack([totals, _as_measures(unseen, lookback)])
         else:
-            parts = [_as_measures(self._daily.read(), lookback)]
-        latest = (F.max(column).alias(column) for column in dates)
-        self._totals.replace(
-            delivery, stack([dated, *parts]).groupBy("hcp_id").agg(*latest, *sums(MEASURES))
+            amounts = _as_measures(self._daily.read(), lookback)
+        updated = amounts.groupBy("hcp_id").agg(
+            *sums(MEASURES),
+            date_literal(bounds.max_week).alias(SALES.date_column),
+            date_literal(bounds.max_kol_date).alias(KOL.date_column),
+            date_literal(bounds.ref_date).alias("ref_date"),
         )
+        self._totals.replace(delivery, updated)
         return lookback
 
 
+def _as_feed_dates(daily: DataFrame) -> DataFrame:
+    """The days of the two feeds that set the as-of date, each under its feed's own column name."""
+    return daily.select(
+        *(
+            F.when(F.col("feed") == feed.label, F.col("day")).alias(feed.date_column)
+            for feed in (SALES, KOL)
+        )
+    )
+
+
 def _as_measures(daily: DataFrame, lookback: Lookback) -> DataFrame:
     """What each row of daily totals adds to the `MEASURES`."""
     amounts = (

@@ -29,13 +29,17 @@ def odd_tables(seed):
     """Rows for every input table, by table name."""
     maker = _Maker(random.Random(seed))
     tables = {feed.name: maker.feed(feed.label) for feed in FEEDS}
-    return tables | {
+    changes = {
         "csv_lines": maker.csv_lines(),
         "roster_updates": maker.changes(maker.feed("roster") + [maker.roster(HOT_ID)] * 5),
         "sales_restatements": maker.changes(
-            [maker.restated(row) for row in tables["weekly_sales"][:60] * 2] + maker.feed("sales")[:20]
+            [maker.restated(row) for row in tables["weekly_sales"][:60] * 2]
+            + maker.feed("sales")[:20]
         ),
     }
+    opt_outs = [(*row[:3], "Unsubscribed", row[4]) for row in tables["email_activity"][:20]]
+    tables["email_activity"] += opt_outs
+    return tables | changes
 
 
 class _Maker:
