@@ -1,4 +1,4 @@
-"""The command line: ``hcplens list`` and ``hcplens run NAME DATA_DIR [options]``."""
+"""The command line: ``hcplens list``, ``hcplens rules`` and ``hcplens run NAME DATA_DIR``."""
 
 from __future__ import annotations
 
@@ -13,7 +13,7 @@ from pyspark.sql import SparkSession
 
 from hcplens.catalog import entry_points
 from hcplens.jobs.publish import PREVIEW_ROWS
-from hcplens.plans.persona.rules import Rulebook
+from hcplens.plans.persona.rules import STANDARD_RULES, Rulebook
 from hcplens.session import build_session
 from hcplens.sources.sinks import write_csv, write_parquet
 
@@ -33,6 +33,7 @@ OPTIONS = {
     "drop_repeated_emails": {"action": "store_true", "help": "count each email event once"},
     "refresh": {"help": "the name of this refresh; repeating a name repeats its changes"},
     "retention": {"type": float, "help": "the share of the stock that lasts another week"},
+    "grace_days": {"type": int, "help": "the days allowed for acting on an unsubscribe"},
     "seed": {"type": int, "help": "decides the random draw"},
 }
 
@@ -45,6 +46,7 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="hcplens")
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="show all jobs and reports")
+    commands.add_parser("rules", help="print the standard persona rules as JSON")
     run = commands.add_parser("run", help="run a job or report")
     names = run.add_subparsers(dest="name", metavar="NAME", required=True)
     for name, function in entry_points().items():
@@ -55,8 +57,8 @@ def _parser() -> argparse.ArgumentParser:
                 flag = "--" + parameter.replace("_", "-")
                 job.add_argument(flag, default=argparse.SUPPRESS, **OPTIONS[parameter])
         result = job.add_mutually_exclusive_group()
-        result.add_argument("--parquet", metavar="PATH", help="replace PATH with the result")
-        result.add_argument("--csv", metavar="PATH", help="replace PATH with the result as CSV")
+        result.add_argument("--parquet", metavar="PATH", help="write the result to a new folder")
+        result.add_argument("--csv", metavar="PATH", help="the same as CSV files")
         result.add_argument(
             "--preview", type=int, default=PREVIEW_ROWS, metavar="ROWS", help="rows to print"
         )
@@ -70,14 +72,17 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
         for name, function in entry_points().items():
             print(f"{name:32}{_summary(function)}")
         return
+    if chosen.command == "rules":
+        print(STANDARD_RULES.to_json())
+        return
 
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("hcplens").setLevel(logging.INFO)
     options = {name: value for name, value in vars(chosen).items() if name in OPTIONS}
     result = entry_points()[chosen.name](spark or build_session(), chosen.data_dir, **options)
     if chosen.parquet:
-        write_parquet(result, chosen.parquet)
+        write_parquet(result, chosen.parquet, mode="errorifexists")
     elif chosen.csv:
-        write_csv(result, chosen.csv)
+        write_csv(result, chosen.csv, mode="errorifexists")
     else:
         result.show(chosen.preview, truncate=40)

@@ -6,7 +6,8 @@ corrected AS (
     SELECT * FROM {{persona_scorecard}}
 )
 SELECT hcp_id,
-       CASE WHEN o.hcp_id IS NULL THEN 'insert' WHEN n.hcp_id IS NULL THEN 'delete' ELSE 'update' END
+       CASE WHEN o.hcp_id IS NULL THEN 'insert' WHEN n.hcp_id IS NULL
+           THEN 'delete' ELSE 'update' END
            AS change_type,
        o.sales_score AS old_sales_score, n.sales_score AS new_sales_score,
        o.persona AS old_persona, n.persona AS new_persona

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 
 from hcplens.functions.columns import known
 from hcplens.functions.labels import is_removal
-from hcplens.operators.joins import lookup
+from hcplens.operators.joins import hot_keys, lookup
 from hcplens.operators.ordering import latest_per_key
 from hcplens.sources.schemas import SALES, SALES_RESTATEMENTS
 from hcplens.sources.stored import MONTH, AppendTable, MonthlyTable, dates_in, with_month
@@ -35,7 +35,8 @@ def _merge(stored: DataFrame, restatements: DataFrame) -> DataFrame:
     was_restated = known("restatement_id")
     contenders = stored.where(was_restated).unionByName(restatements)
     restated_keys = restatements.select(*SALES_KEY).distinct()
-    untouched = lookup(stored.where(~was_restated), restated_keys, SALES_KEY, "left_anti")
+    as_reported, hot = stored.where(~was_restated), hot_keys(stored, SALES_KEY)
+    untouched = lookup(as_reported, restated_keys, SALES_KEY, "left_anti", hot)
     return untouched.unionByName(latest_per_key(contenders, SALES_KEY, RESTATEMENT_ORDER))
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from hcplens.functions.measures import log_scaled
 from hcplens.models.linear import Models, fit_classifier, likeliest_class, load_or_train
-from hcplens.operators.joins import lookup
+from hcplens.operators.joins import hot_keys, lookup
 from hcplens.operators.ordering import running_totals
 from hcplens.plans.persona.rules import MIN_TENURE_DAYS, UNKNOWN
 from hcplens.plans.persona.scorecard import score_market
@@ -37,15 +37,16 @@ def early_examples(market: Market) -> DataFrame:
 
     Established HCPs are dealt into ``FOLDS`` folds of equal size, in an order set by their ids.
     """
-    joiners = (
+    joiners = materialise_as_table(
         score_market(market)
         .where(F.col("join_date") >= SalesCalendar.of(market.sales).first)
         .withColumn("established", F.col("tenure_days") >= MIN_TENURE_DAYS)
         .select("hcp_id", "join_date", "persona", "established")
     )
-    joiners = materialise_as_table(joiners)
-    activity = lookup(counted_activity(market), joiners.select("hcp_id", "join_date"), ["hcp_id"])
-    early = activity.where(F.col("day") < F.date_add("join_date", EARLY_DAYS))
+    activity, join_dates = counted_activity(market), joiners.select("hcp_id", "join_date")
+    early = lookup(activity, join_dates, ["hcp_id"], hot=hot_keys(activity, ["hcp_id"])).where(
+        F.col("day") < F.date_add("join_date", EARLY_DAYS)
+    )
     examples = (
         joiners.join(sum_activity(early, "hcp_id"), "hcp_id", "left")
         .fillna(0)

@@ -14,7 +14,7 @@ from hcplens.functions.columns import any_row, known
 from hcplens.functions.dates import date_literal
 from hcplens.functions.labels import is_opened, is_sent
 from hcplens.models.linear import Models, fit_logistic, load_or_train
-from hcplens.operators.joins import lookup
+from hcplens.operators.joins import hot_keys, lookup
 from hcplens.plans.email.events import MAIL_KEY
 from hcplens.plans.email.mails import first_time
 from hcplens.plans.roster.canonical import canonical_roster
@@ -56,7 +56,8 @@ def mail_examples(hcps: DataFrame, email: DataFrame) -> DataFrame:
         .where(known("sent_at"))
         .withColumn("day", F.to_date("sent_at"))
     )
-    mails = materialise(lookup(sent, hcps.select("hcp_id", "specialty"), ["hcp_id"], "left"))
+    specialties = hcps.select("hcp_id", "specialty")
+    mails = materialise(lookup(sent, specialties, ["hcp_id"], "left", hot_keys(email, ["hcp_id"])))
     records = run_together(
         email.sparkSession,
         *(partial(_track_record, mails, name, *record) for name, record in TRACK_RECORDS.items()),

@@ -1,4 +1,4 @@
-"""Joins and unions."""
+"""Joins that stay balanced when one key is hot, and unions."""
 
 from __future__ import annotations
 
@@ -10,16 +10,48 @@ from pyspark.sql import functions as F
 
 from hcplens.functions.columns import all_of
 
+# A key is hot from this many rows on. The share of rows that is counted to find out only steers the
+# plan, and so does the limit on hot keys, which bounds a broadcast; results depend on neither.
+HOT_KEY_ROWS = 100_000
+COUNTED_SHARE = 0.001
+MAX_HOT_KEYS = 1000
 
-def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join ``rows``, among which one key may be hot, to a ``table`` with few rows per key.
 
-    Null keys match each other. The null-safe condition also decides how the join runs. Adaptive
-    execution splits a hot key over many tasks only if both sides come straight from a shuffle,
-    and a table that was just aggregated by ``keys`` would not be shuffled again for a plain
-    equality. Null-safe equality partitions on other expressions, so the table is always shuffled
-    (or broadcast, if Spark measures it to be small) and the hot key can always be split.
+def hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[int]:
+    """The hashes of the keys with the most rows, if any is hot, to pass to `lookup`."""
+    counts = (
+        rows.select(*keys)
+        .sample(fraction=COUNTED_SHARE, seed=0)
+        .groupBy(F.xxhash64(*keys).alias("key_hash"))
+        .count()
+        .where(F.col("count") >= HOT_KEY_ROWS * COUNTED_SHARE)
+    )
+    return [row.key_hash for row in counts.orderBy(F.desc("count")).take(MAX_HOT_KEYS)]
+
+
+def lookup(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    hot: Sequence[int] = (),
+) -> DataFrame:
+    """Join ``rows``, among which a key may be hot, to a ``table`` with one row per key.
+
+    ``how`` is ``inner`` or one of the left joins. Null keys match each other.
+
+    Rows of the ``hot`` keys (see `hot_keys`) are not shuffled at all: the few table rows that they
+    need are broadcast to them. That reads both inputs twice, which pays for a raw feed.
+
+    Any other hot key is left to adaptive execution, which can split it over many tasks only if
+    both sides come straight from a shuffle. A table that was just aggregated by ``keys`` would not
+    be shuffled again for a plain equality, but it is for the null-safe one used here.
     """
+    if hot:
+        is_hot = F.xxhash64(*keys).isin(list(hot))
+        cold_rows = lookup(rows.where(~is_hot), table, keys, how)
+        hot_rows = lookup(rows.where(is_hot), F.broadcast(table.where(is_hot)), keys, how)
+        return cold_rows.union(hot_rows)
     aliases = {key: f"_lookup_{key}" for key in keys}
     same_key = all_of(F.equal_null(key, alias) for key, alias in aliases.items())
     return rows.join(table.withColumnsRenamed(aliases), same_key, how).drop(*aliases.values())

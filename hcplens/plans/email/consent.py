@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from hcplens.functions.columns import known
 from hcplens.functions.labels import is_sent, is_unsubscribed
-from hcplens.operators.joins import lookup
+from hcplens.operators.joins import hot_keys, lookup
 from hcplens.plans.email.mails import mail_summaries
 from hcplens.sources.schemas import EMAIL
 from hcplens.sources.tables import read_table
@@ -26,8 +26,9 @@ def mails_after_opt_out(email: DataFrame, grace_days: int = GRACE_DAYS) -> DataF
         .agg(F.min("event_date").alias("unsubscribed_at"))
     )
     grace_ends = F.col("unsubscribed_at") + F.make_dt_interval(F.lit(grace_days))
+    sent = email.where(is_sent())
     return (
-        lookup(mail_summaries(email.where(is_sent())), opt_outs, ["hcp_id"])
+        lookup(mail_summaries(sent), opt_outs, ["hcp_id"], hot=hot_keys(sent, ["hcp_id"]))
         .where(F.col("sent_at") > grace_ends)
         .groupBy("hcp_id", "unsubscribed_at")
         .agg(

@@ -5,7 +5,8 @@ WITH counts AS (
            count(DISTINCT (transaction_id, event_date, campaign_id))
                FILTER (activity_status = 'Delivered') AS delivery_events,
            count(DISTINCT [transaction_id]) FILTER (activity_status = 'Opened') AS opened_mails,
-           count(DISTINCT [transaction_id]) FILTER (activity_status = 'Delivered') AS delivered_mails
+           count(DISTINCT [transaction_id]) FILTER (activity_status = 'Delivered')
+               AS delivered_mails
     FROM email_activity
     WHERE event_date >= (SELECT start_24m FROM {{as_of_bounds}})
     GROUP BY hcp_id

@@ -5,7 +5,8 @@ WITH attended AS (
     GROUP BY hcp_id, event_id
 )
 SELECT hcp_id, event_id, event_date,
-       round(coalesce(sum(our_brand_sales) FILTER (week_start - event_date BETWEEN -84 AND -1), 0), 2)
+       round(coalesce(sum(our_brand_sales)
+           FILTER (week_start - event_date BETWEEN -84 AND -1), 0), 2)
            AS sales_before,
        round(coalesce(sum(our_brand_sales) FILTER (week_start - event_date BETWEEN 0 AND 83), 0), 2)
            AS sales_after,

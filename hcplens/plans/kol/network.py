@@ -8,17 +8,19 @@ the number of attendances. Every pass ends on shared storage.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass, replace
+from functools import partial
 from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hcplens.functions.columns import known, total
-from hcplens.operators.joins import lookup, stack
+from hcplens.operators.joins import hot_keys, lookup, stack
 from hcplens.plans.kol.features import attendances
 from hcplens.sources.schemas import KOL
 from hcplens.sources.tables import read_table
-from hcplens.workspace import materialise, materialise_as_table
+from hcplens.workspace import materialise, materialise_as_table, run_together
 
 DAMPING = 0.85
 INFLUENCE_TOLERANCE = 0.01
@@ -36,12 +38,32 @@ SETTLED_SHARE = 0.99
 FIRST_VOTE_WEIGHT = 0.1
 
 
-def _links(kol: DataFrame) -> DataFrame:
-    return materialise(attendances(kol).select("hcp_id", "event_id"))
+@dataclass(frozen=True)
+class _Network:
+    """The links between HCPs and events, and the speakers and congresses that have very many."""
 
+    links: DataFrame
+    hot_hcps: list[int]
+    hot_events: list[int]
 
-def _events_per_hcp(links: DataFrame) -> DataFrame:
-    return links.groupBy("hcp_id").agg(F.count("*").alias("events"))
+    @classmethod
+    def of(cls, kol: DataFrame) -> _Network:
+        links = attendances(kol).select("hcp_id", "event_id")
+        hot = (partial(hot_keys, kol, [key]) for key in ("hcp_id", "event_id"))
+        return cls(*run_together(kol.sparkSession, partial(materialise, links), *hot))
+
+    def events_per_hcp(self) -> DataFrame:
+        return self.links.groupBy("hcp_id").agg(F.count("*").alias("events"))
+
+    def from_hcps(self, per_hcp: DataFrame, how: str = "inner") -> DataFrame:
+        """The links, each with its HCP's values."""
+        return lookup(self.links, per_hcp, ["hcp_id"], how, self.hot_hcps)
+
+    def from_events(self, per_event: DataFrame, how: str = "inner") -> DataFrame:
+        """The links, each with its event's values."""
+        if self.hot_events:
+            per_event = materialise(per_event)
+        return lookup(self.links, per_event, ["event_id"], how, self.hot_events)
 
 
 def influence_rank(kol: DataFrame, tolerance: float = INFLUENCE_TOLERANCE) -> DataFrame:
@@ -50,16 +72,16 @@ def influence_rank(kol: DataFrame, tolerance: float = INFLUENCE_TOLERANCE) -> Da
     ``influence`` averages 1. Passes go on until no HCP's equation is off by more than ``tolerance``
     times the jump probability, which proves every value right within that relative tolerance.
     """
-    links = _links(kol)
+    network = _Network.of(kol)
     jump = 1 - DAMPING
-    hcps = _events_per_hcp(links)
+    hcps = network.events_per_hcp()
     by_attendance = F.col("events") / hcps.agg(F.avg("events")).scalar()
     state = materialise(
         hcps.withColumns({"guess": by_attendance * DAMPING + jump, "step": F.lit(0.0)})
     )
     for momentum, gain in _chebyshev_weights(jump, 1.0):
         state = materialise(
-            _with_inflow(links, state)
+            _with_inflow(network, state)
             .withColumn("influence", F.col("inflow") * DAMPING + jump)
             .withColumn("residual", F.col("influence") - F.col("guess"))
             .withColumn("step", F.col("step") * momentum + F.col("residual") * gain)
@@ -70,16 +92,16 @@ def influence_rank(kol: DataFrame, tolerance: float = INFLUENCE_TOLERANCE) -> Da
     return state.select("hcp_id", "events", F.greatest("influence", F.lit(jump)).alias("influence"))
 
 
-def _with_inflow(links: DataFrame, state: DataFrame) -> DataFrame:
+def _with_inflow(network: _Network, state: DataFrame) -> DataFrame:
     """Add what reaches each HCP when every ``guess`` is spread over events and their attendees."""
     per_attendee = (
-        lookup(links, state, ["hcp_id"])
+        network.from_hcps(state)
         .groupBy("event_id")
         .agg(F.avg(F.col("guess") / F.col("events")).alias("share"))
     )
     kept = (F.max(column).alias(column) for column in ("events", "guess", "step"))
     return (
-        stack([state, lookup(links, per_attendee, ["event_id"])])
+        stack([state, network.from_events(per_attendee)])
         .groupBy("hcp_id")
         .agg(*kept, F.sum("share").alias("inflow"))
     )
@@ -105,8 +127,8 @@ def hops_to_leaders(kol: DataFrame, leaders: int = LEADERS) -> DataFrame:
     An event is dropped once the search has passed through it. After the first few hops little is
     left, so following a long chain to its end does not cost a full pass per hop.
     """
-    links = _links(kol)
-    hcps = _events_per_hcp(links)
+    unvisited = _Network.of(kol)
+    hcps = unvisited.events_per_hcp()
     ring = materialise(
         hcps.orderBy(F.desc("events"), "hcp_id")
         .limit(leaders)
@@ -115,8 +137,8 @@ def hops_to_leaders(kol: DataFrame, leaders: int = LEADERS) -> DataFrame:
     rings = [ring]
     nearest = F.min("nearest_leader_id").alias("nearest_leader_id")
     for hops in count(1):
-        visited = lookup(links, ring, ["hcp_id"]).groupBy("event_id").agg(nearest)
-        marked = materialise_as_table(lookup(links, visited, ["event_id"], "left"))
+        visited = unvisited.from_hcps(ring).groupBy("event_id").agg(nearest)
+        marked = materialise_as_table(unvisited.from_events(visited, "left"))
         met = marked.where(known("nearest_leader_id"))
         if met.isEmpty():
             break
@@ -127,6 +149,7 @@ def hops_to_leaders(kol: DataFrame, leaders: int = LEADERS) -> DataFrame:
             .join(ring, "hcp_id", "left_anti")
         )
         links = marked.where(F.isnull("nearest_leader_id")).drop("nearest_leader_id")
+        unvisited = replace(unvisited, links=links)
         rings.append(ring)
         if len(rings) == MAX_SEPARATE_RINGS:
             rings = [materialise_as_table(stack(rings))]
@@ -144,28 +167,27 @@ def meeting_circles(kol: DataFrame) -> DataFrame:
     One row per member, that is, per HCP who met others of its circle at two or more events.
     ``community_id`` is the id of the member with the most such meetings, the natural host.
     """
-    all_links = _links(kol)
-    regulars = _events_per_hcp(all_links).where(F.col("events") >= MIN_MEETINGS)
-    sizes = all_links.groupBy("event_id").agg(F.count("*").alias("attendees"))
-    links = materialise_as_table(
-        lookup(lookup(all_links, sizes, ["event_id"]), regulars, ["hcp_id"], "left_semi")
-    )
+    everybody = _Network.of(kol)
+    regulars = everybody.events_per_hcp().where(F.col("events") >= MIN_MEETINGS)
+    sizes = everybody.links.groupBy("event_id").agg(F.count("*").alias("attendees"))
+    network = replace(everybody, links=everybody.from_hcps(regulars, "left_semi"))
+    network = replace(network, links=materialise_as_table(network.from_events(sizes)))
     founder = F.struct(F.negative("events").alias("rank"), "hcp_id")
     circles = materialise(regulars.select("hcp_id", founder.alias("circle")))
     may_still_move = (1 - SETTLED_SHARE) * circles.count()
     for _ in range(MAX_VOTING_PASSES):
-        voted = materialise(_vote(links, circles))
+        voted = materialise(_vote(network, circles))
         circles = voted.drop("moved")
         if voted.where("moved").count() <= may_still_move:
             break
-    return _members(links, circles)
+    return _members(network, circles)
 
 
-def _vote(links: DataFrame, circles: DataFrame) -> DataFrame:
+def _vote(network: _Network, circles: DataFrame) -> DataFrame:
     share_of_event = (F.count("*") - 1 + FIRST_VOTE_WEIGHT) / F.max("attendees")
     heaviest = F.min(F.struct(F.negative("weight"), "circle"))["circle"]
     backing = (
-        lookup(links, circles, ["hcp_id"])
+        network.from_hcps(circles)
         .groupBy("event_id", "circle")
         .agg(share_of_event.alias("weight"))
         .groupBy("event_id")
@@ -173,7 +195,7 @@ def _vote(links: DataFrame, circles: DataFrame) -> DataFrame:
     )
     # Rounding keeps the order of summing from breaking a tie.
     return (
-        stack([lookup(links, backing, ["event_id"]), circles.withColumn("present", F.lit(True))])
+        stack([network.from_events(backing), circles.withColumn("present", F.lit(True))])
         .groupBy("hcp_id", "circle")
         .agg(F.round(total("weight"), 12).alias("weight"), (F.count("present") == 0).alias("moved"))
         .groupBy("hcp_id")
@@ -182,8 +204,8 @@ def _vote(links: DataFrame, circles: DataFrame) -> DataFrame:
     )
 
 
-def _members(links: DataFrame, circles: DataFrame) -> DataFrame:
-    seats = lookup(links, circles, ["hcp_id"])
+def _members(network: _Network, circles: DataFrame) -> DataFrame:
+    seats = network.from_hcps(circles)
     company = seats.groupBy("event_id", "circle").agg((F.count("*") > 1).alias("in_company"))
     members = materialise(
         lookup(seats, company, ["event_id", "circle"])

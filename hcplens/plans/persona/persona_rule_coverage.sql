@@ -1,5 +1,6 @@
 WITH scores AS (
-    SELECT sales_score AS s, email_engagement_score AS e, call_attainment_score AS c, kol_score AS k,
+    SELECT sales_score AS s, email_engagement_score AS e, call_attainment_score AS c, kol_score
+           AS k,
            tenure_days, low_flags_sum, rule_no AS winner
     FROM {{persona_scorecard}}
 ), rules AS (

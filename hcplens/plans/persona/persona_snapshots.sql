@@ -5,7 +5,8 @@ WITH days AS (
 ), snapshots AS (
     SELECT day FROM days WHERE quarter(day) <> quarter(day + 1) UNION SELECT DATE '2024-12-31'
 ), members AS (
-    SELECT *, as_of_date - INTERVAL 24 MONTH AS start_24m, as_of_date - INTERVAL 12 MONTH AS start_12m
+    SELECT *, as_of_date - INTERVAL 24 MONTH AS start_24m, as_of_date - INTERVAL 12 MONTH
+           AS start_12m
     FROM (
         SELECT hcp_id, join_date, unnest((SELECT list(day) FROM snapshots)) AS as_of_date
         FROM {{roster_canonical}}
@@ -59,7 +60,8 @@ SELECT as_of_date, hcp_id, total AS total_our_sales_24m, s AS sales_score,
             WHEN s >= 80 AND e >= 60 AND c >= 80 AND k >= 60 THEN 'High Performer'
             WHEN s >= 50 AND e >= 40 AND c >= 50 AND k >= 20 AND greatest(s, e, c, k) <= 79
                 THEN 'Growth Potential'
-            WHEN (s <= 40)::INTEGER + (e <= 30)::INTEGER + (c <= 40)::INTEGER + (k = 0)::INTEGER >= 2
+            WHEN (s <= 40)::INTEGER + (e <= 30)::INTEGER + (c <= 40)::INTEGER
+                + (k = 0)::INTEGER >= 2
                 THEN 'At Risk'
             ELSE 'Unknown' END AS persona
 FROM scores

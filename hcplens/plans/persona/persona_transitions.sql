@@ -1,7 +1,8 @@
 WITH history AS (SELECT * FROM {{persona_quarterly_history}})
 SELECT present.as_of_date, past.persona AS from_persona, present.persona AS to_persona,
        count(*) AS hcps,
-       count(*) / sum(count(*)) OVER (PARTITION BY present.as_of_date, past.persona) AS share_of_from
+       count(*) / sum(count(*)) OVER (PARTITION BY present.as_of_date, past.persona)
+           AS share_of_from
 FROM history AS present
 LEFT JOIN history AS past
   ON past.hcp_id = present.hcp_id

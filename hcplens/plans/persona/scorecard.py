@@ -116,9 +116,11 @@ def with_scores(measures: DataFrame, ref_date: Column, cuts: Sequence[float | Co
     )
 
 
-def persona_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+def persona_scorecard(
+    spark: SparkSession, data_dir: str, rulebook: Rulebook = STANDARD_RULES
+) -> DataFrame:
     """Everything an auditor needs to retrace a persona: scores, low flags and the winning rule."""
-    return score_market(read_market(spark, data_dir)).select(
+    return score_market(read_market(spark, data_dir), rulebook=rulebook).select(
         "hcp_id", SALES_TOTAL, *SCORES, "tenure_days", "low_flags_sum", "rule_no", "persona"
     )
 

@@ -1,7 +1,8 @@
 WITH gaps AS (
     SELECT *, day - lag(day) OVER (PARTITION BY hcp_id ORDER BY day, kind) AS gap FROM {{touches}}
 ), episodes AS (
-    SELECT *, count(*) FILTER (gap IS NULL OR gap > 30) OVER (PARTITION BY hcp_id ORDER BY day, kind)
+    SELECT *, count(*) FILTER (gap IS NULL OR gap > 30)
+           OVER (PARTITION BY hcp_id ORDER BY day, kind)
                   AS episode
     FROM gaps
 )

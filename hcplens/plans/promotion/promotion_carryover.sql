@@ -2,7 +2,8 @@ WITH contacts AS (
     SELECT hcp_id, call_date AS day, coalesce(actual_calls, 0) AS calls, 0 AS opens
     FROM field_calls WHERE record_type = 'Actual'
     UNION ALL
-    SELECT hcp_id, CAST(event_date AS DATE), 0, 1 FROM email_activity WHERE activity_status = 'Opened'
+    SELECT hcp_id, CAST(event_date AS DATE), 0, 1 FROM email_activity
+           WHERE activity_status = 'Opened'
 ), aged AS (
     SELECT s.hcp_id, week_start, coalesce(calls, 0) AS calls, coalesce(opens, 0) AS opens,
            coalesce((week_start + 6 - day) // 7, 0) AS weeks_ago

@@ -8,7 +8,8 @@ SELECT *, concat_ws(',',
                                END IS NOT NULL THEN 'stray_measure' END,
     CASE WHEN least(planned_calls, actual_calls) < 0 THEN 'negative_measure' END,
     CASE WHEN call_quarter IS NULL THEN 'missing_quarter' END,
-    CASE WHEN call_quarter <> year(call_date) || '-Q' || quarter(call_date) THEN 'quarter_mismatch' END
+    CASE WHEN call_quarter <> year(call_date) || '-Q' || quarter(call_date)
+        THEN 'quarter_mismatch' END
 ) AS problems
 FROM field_calls
 WHERE problems <> ''

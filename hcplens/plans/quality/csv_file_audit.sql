@@ -3,7 +3,8 @@ SELECT l.feed, l.file_name,
            regexp_replace(line_text, '^\x{FEFF}', ''),
            'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'
        ) = CASE l.feed
-           WHEN 'roster' THEN 'hcp_id,hcp_name,city,state,specialty,employment_type,status,join_date'
+           WHEN 'roster'
+               THEN 'hcp_id,hcp_name,city,state,specialty,employment_type,status,join_date'
            WHEN 'sales' THEN 'hcp_id,week_start,our_brand_sales,competitor_brand_sales,channel'
            WHEN 'email' THEN 'hcp_id,transaction_id,event_date,activity_status,campaign_id'
            WHEN 'calls' THEN

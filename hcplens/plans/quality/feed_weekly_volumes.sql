@@ -22,6 +22,7 @@ WITH dated AS (
     FROM calendar LEFT JOIN counted USING (table_name, week_start)
 )
 SELECT table_name, week_start, row_count, list_median(baseline) AS usual_rows,
-       CASE WHEN row_count < 0.5 * usual_rows THEN 'low'
+       CASE WHEN usual_rows < 100 THEN NULL
+            WHEN row_count < 0.5 * usual_rows THEN 'low'
             WHEN row_count > 1.5 * list_max(baseline) THEN 'high' END AS alert
 FROM weeks

@@ -20,6 +20,9 @@ BASELINE_WEEKS = 14
 LOW_SHARE = 0.5
 HIGH_MULTIPLE = 1.5
 
+# A feed with fewer rows per week swings that far by chance.
+MIN_USUAL_ROWS = 100
+
 
 def weekly_volumes(feeds: Mapping[Feed, DataFrame]) -> DataFrame:
     """Each feed's dated rows per week from Monday, from its first week to its last, without gaps.
@@ -58,7 +61,7 @@ def weekly_volumes(feeds: Mapping[Feed, DataFrame]) -> DataFrame:
         F.date_from_unix_date(monday).alias("week_start"),
         "row_count",
         usual.alias("usual_rows"),
-        alert.alias("alert"),
+        F.when(usual >= MIN_USUAL_ROWS, alert).alias("alert"),
     )
 
 

@@ -1,6 +1,7 @@
 WITH RECURSIVE people AS (
     SELECT hcp_id, city, join_date,
-           translate(hcp_name, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ .,-', 'abcdefghijklmnopqrstuvwxyz') AS name
+           translate(hcp_name, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ .,-', 'abcdefghijklmnopqrstuvwxyz')
+               AS name
     FROM hcp_roster
     WHERE hcp_id IS NOT NULL
 ), links AS (

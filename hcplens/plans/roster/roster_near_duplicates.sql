@@ -1,7 +1,8 @@
 -- DuckDB's levenshtein counts bytes, so the single edit is spelled out over code points.
 WITH people AS (
     SELECT hcp_id, city, specialty,
-           translate(hcp_name, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ .,-', 'abcdefghijklmnopqrstuvwxyz') AS name
+           translate(hcp_name, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ .,-', 'abcdefghijklmnopqrstuvwxyz')
+               AS name
     FROM {{roster_canonical}}
 )
 SELECT a.hcp_id AS hcp_id_a, b.hcp_id AS hcp_id_b,

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from hcplens.functions.columns import known, total
 from hcplens.functions.labels import is_active
 from hcplens.functions.measures import money_total
-from hcplens.operators.joins import lookup, stack
+from hcplens.operators.joins import hot_keys, lookup, stack
 from hcplens.plans.roster.canonical import active_hcps, canonical_roster
 from hcplens.plans.sales.features import sum_sales
 from hcplens.plans.timeline.bounds import ACTIVITY_MONTHS, Lookback, SalesCalendar, date_bounds
@@ -42,8 +42,8 @@ def filled_series(active: DataFrame, sales: DataFrame, calendar: SalesCalendar)
     Rows of one week stay separate. Sales off the seven-day grid are not part of the series.
     """
     on_grid = sales.where(known("hcp_id") & calendar.has("week_start"))
-    series = stack([lookup(on_grid, active, ["hcp_id"]), _empty_weeks(active, on_grid, calendar)])
-    return series.select(
+    sold = lookup(on_grid, active, ["hcp_id"], hot=hot_keys(sales, ["hcp_id"]))
+    return stack([sold, _empty_weeks(active, on_grid, calendar)]).select(
         "hcp_id",
         "week_start",
         "join_date",

@@ -2,7 +2,8 @@
 WITH split AS (
     SELECT line_id, feed, file_name,
            [nullif(if(cell LIKE '"%"', replace(cell[2:-2], '\"', '"'), cell), '')
-            FOR cell IN regexp_extract_all(line_text || ',', '("(?:\\"|[^"])*"|[^,]*),', 1)] AS cells
+            FOR cell IN regexp_extract_all(line_text || ',', '("(?:\\"|[^"])*"|[^,]*),', 1)]
+                AS cells
     FROM csv_lines
     WHERE line_no <> 1 AND trim(line_text, ' ') <> ''
 ), typed AS (
@@ -13,7 +14,8 @@ WITH split AS (
                TRY_CAST(cell AS TIMESTAMP), NULL) FOR cell IN cells] AS times,
            [if(regexp_full_match(cell, '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?'),
                TRY_CAST(cell AS DOUBLE), NULL) FOR cell IN cells] AS numbers,
-           CASE feed WHEN 'roster' THEN 'sssssssd' WHEN 'sales' THEN 'sdnns' WHEN 'email' THEN 'sstss'
+           CASE feed WHEN 'roster' THEN 'sssssssd' WHEN 'sales' THEN 'sdnns' WHEN 'email'
+               THEN 'sstss'
                      WHEN 'calls' THEN 'sdsnnss' WHEN 'kol' THEN 'sssdss' END AS layout
     FROM split
 )

@@ -1,9 +1,9 @@
 """Parquet tables that take deliveries exactly once.
 
-Every delivery is written by Spark to a folder of its own and counts only when a marker file has
-been put there afterwards. So a stop leaves the table as it was before the delivery, a delivery
-that is offered again is recognised by its name, and files being read are never overwritten.
-A table has one writer at a time.
+Every delivery is written by Spark to a folder of its own and counts only once a marker file for it
+lies in ``_commits``. So a stop leaves the table as it was before the delivery, a delivery that is
+offered again is recognised by its name, and files being read are never overwritten. A table has
+one writer at a time. Superseded folders stay until their owner expires them.
 """
 
 from __future__ import annotations
@@ -24,9 +24,12 @@ from hcplens.sources.files import Files
 # A table that has this column is partitioned by it.
 MONTH = "month_start"
 
-_PART, _WHOLE = "_COMMITTED_PART", "_COMMITTED_WHOLE"
+_PART, _WHOLE = "part", "whole"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+# Days or months. None among them stands for the rows without a date.
+_Days = Collection[date | None]
+
 
 def with_month(rows: DataFrame, day: str) -> DataFrame:
     """Add `MONTH`, the first day of the month of a date or time."""
@@ -38,12 +41,12 @@ def dates_in(rows: DataFrame, day: str) -> set[date | None]:
     return {row[0] for row in rows.select(F.to_date(day)).distinct().collect()}
 
 
-def months_of(days: Collection[date | None]) -> set[date | None]:
+def months_of(days: _Days) -> set[date | None]:
     """The `MONTH` values of some days."""
     return {day.replace(day=1) if day else None for day in days}
 
 
-def on_days(rows: DataFrame, day: str, days: Collection[date | None]) -> DataFrame:
+def on_days(rows: DataFrame, day: str, days: _Days) -> DataFrame:
     """The stored rows whose ``day`` column falls on one of ``days``. Other months stay unread."""
     return rows.where(is_among(MONTH, months_of(days)) & is_among(F.to_date(day), days))
 
@@ -79,10 +82,11 @@ class StoredTable:
 
     def _commits(self) -> list[_Commit]:
         commits = []
-        for marker in self._files.find(self.path, "commit=*/_COMMITTED_*"):
-            folder, kind = marker.rsplit("/", 1)
-            delivery = folder.rsplit("/commit=", 1)[1].split("-", 1)[1]
-            commits.append(_Commit(folder, delivery, kind == _WHOLE))
+        for marker in self._files.find(self.path, "_commits/*"):
+            table, name = marker.rsplit("/_commits/", 1)
+            commit, kind = name.rsplit(".", 1)
+            _, delivery = commit.split("-", 1)
+            commits.append(_Commit(f"{table}/commit={commit}", delivery, kind == _WHOLE))
         return commits
 
     def _next_commit(self, delivery: str) -> str | None:
@@ -99,16 +103,17 @@ class StoredTable:
         rows = self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
         return rows.select(*schema.names)
 
-    def _write(self, delivery: str, rows: DataFrame, *markers: str) -> bool:
-        """Store ``rows`` and then the markers, of which the last commits. False if done before."""
+    def _write(self, delivery: str, rows: DataFrame, kind: str, months: _Days = ()) -> bool:
+        """Store ``rows``, with a folder for each of ``months`` at least. False if done before."""
         commit = self._next_commit(delivery)
         if commit is None:
             return False
         folder = f"{self.path}/commit={commit}"
         partition = MONTH if MONTH in self.schema.names else None
         rows.select(*self.schema.names).write.parquet(folder, "overwrite", partition)
-        for marker in markers:
-            self._files.touch(f"{folder}/{marker}")
+        for month in months:
+            self._files.touch(f"{folder}/{_partition(month)}/_PRESENT")
+        self._files.touch(f"{self.path}/_commits/{commit}.{kind}")
         return True
 
 
@@ -180,19 +185,16 @@ class MonthlyTable(StoredTable):
                 newest[partition] = folder
         return list(newest.values())
 
-    def read_months(self, months: Collection[date | None]) -> DataFrame:
-        """The rows of some months, each given by its first day; None stands for undated rows."""
+    def read_months(self, months: _Days) -> DataFrame:
+        """The rows of some months, each given by its first day."""
         wanted = tuple(map(_partition, months))
         folders = [folder for folder in self.current_folders() if folder.endswith(wanted)]
         return self._scan(folders).drop("commit")
 
-    def replace_months(
-        self, delivery: str, rows: DataFrame, even_if_empty: Collection[date | None] = ()
-    ) -> bool:
+    def replace_months(self, delivery: str, rows: DataFrame, even_if_empty: _Days = ()) -> bool:
         """Make ``rows`` the whole content of their months. Returns whether ``delivery`` was new."""
-        placeholders = (f"{_partition(month)}/_REPLACED" for month in even_if_empty)
         # Rebalancing gives a small month one file and spreads a large one over many tasks.
-        return self._write(delivery, rows.hint("rebalance", MONTH), *placeholders, _PART)
+        return self._write(delivery, rows.hint("rebalance", MONTH), _PART, even_if_empty)
 
 
 def _partition(month: date | None) -> str:

@@ -16,6 +16,10 @@ NAMES = [
     *("Ann Lee", "ann lee", "Ann-Lee.", "Anne Lee", "An Lee", "Ann Lea", "Nan Lee", "Änn Lee"),
     *("Änn Lee", "😀nn Lee", 'Bo "Doc" Ray, MD', "Bo Ray", "B", "C", ". ,-", "", " Cy Orr "),
 ]
+STATUSES = ["Active", "aCTIVE", "Active", " active", "ACTİVE", "On Leave", "Terminated"]
+ODD_CELLS = ["2023-02-30", "2023-2-3", "3,0", "n/a", "NaN", "1d", "+.5e1", "5."]
+SENDING_TIMES = [time(0), time(2, 30), time(23, 59, 59)]
+LONG_AGO = [date(1970, 1, 1), date(2015, 5, 5)]
 FIRST_MONDAY = date(2021, 11, 1)
 LAST_EVENT = date(2024, 2, 29)
 BORDER_DAYS = [
@@ -78,8 +82,8 @@ class _Maker:
             self.pick(["N", "S", " S"]),
             self.pick(["GP", "GP", "GP", "ENT", "gp"]),
             self.pick(["Permanent", "PERMANENT", "permanent ", "Locum"]),
-            self.pick(["Active", "aCTIVE", "Active", " active", "ACTİVE", "On Leave", "Terminated"]),
-            self.pick([date(1970, 1, 1), date(2015, 5, 5), self.day(), self.day(), *tenure_borders]),
+            self.pick(STATUSES),
+            self.pick([*LONG_AGO, self.day(), self.day(), *tenure_borders]),
         )
 
     def sales(self):
@@ -90,10 +94,12 @@ class _Maker:
     def email(self):
         mail = self.rng.randrange(260)
         same_mail = _Maker(random.Random(mail))
-        sent = datetime.combine(same_mail.day(880), same_mail.pick([time(0), time(2, 30), time(23, 59, 59)]))
-        offset = timedelta(hours=self.pick([0, 0, 0, 1, -1, 24, 25, 48]), microseconds=self.pick([0, 0, 1]))
+        sent = datetime.combine(same_mail.day(880), same_mail.pick(SENDING_TIMES))
+        hours = self.pick([0, 0, 0, 1, -1, 24, 25, 48])
+        offset = timedelta(hours=hours, microseconds=self.pick([0, 0, 1]))
         statuses = ["Sent", "Sent", "Delivered", "Delivered", "Opened", "opened", "Bounced", "Été"]
-        campaign = same_mail.pick(["C1", "C2", "c2", "", "😀"]) if mail % 5 else self.pick(["C1", "C3"])
+        campaigns = ["C1", "C2", "c2", "", "😀"]
+        campaign = same_mail.pick(campaigns) if mail % 5 else self.pick(["C1", "C3"])
         return same_mail.hcp(), f"T{mail % 200}", sent + offset, self.pick(statuses), campaign
 
     def calls(self):
@@ -117,10 +123,13 @@ class _Maker:
     def restated(self, row):
         return row[0], row[1], self.money(), self.pick([None, self.money()]), row[4]
 
+    def change_time(self):
+        return datetime(2024, 3, 10, self.rng.randrange(4), 30)
+
     def changes(self, records):
         numbers = self.rng.sample(range(10_000), len(records))
         rows = [
-            (number, datetime(2024, 3, 10, self.rng.randrange(4), 30), self.pick([True, False, None]), *record)
+            (number, self.change_time(), self.pick([True, False, None]), *record)
             for number, record in zip(numbers, records)
         ]
         rows += self.rng.choices(rows, k=10)
@@ -149,9 +158,7 @@ class _Maker:
     def csv_cell(self, value):
         text = "" if value is None else str(value).replace("\n", "")
         if value is not None and not isinstance(value, str) and self.rng.random() < 0.15:
-            text = self.pick(
-                [f" {text}", f"{text} ", "2023-02-30", "2023-2-3", "3,0", "n/a", "NaN", "1d", "+.5e1", "5."]
-            )
+            text = self.pick([f" {text}", f"{text} ", *ODD_CELLS])
         if "," in text or '"' in text or self.rng.random() < 0.1:
             return '"' + text.replace('"', '\\"') + '"'
         return text

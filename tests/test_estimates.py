@@ -164,7 +164,8 @@ def test_response_fit_equals_least_squares(spark, data_dir):
                     WHERE {day} IS NOT NULL AND {condition} GROUP BY 1, 2)"""
 
     sold = quarterly("sum(our_brand_sales) AS s", "weekly_sales", "week_start")
-    called = quarterly("sum(actual_calls) AS c", "field_calls", "call_date", "record_type = 'Actual'")
+    is_visit = "record_type = 'Actual'"
+    called = quarterly("sum(actual_calls) AS c", "field_calls", "call_date", is_visit)
     read = quarterly("count(*) AS o", "email_activity", "event_date", "activity_status = 'Opened'")
     met = quarterly("count(*) AS k", "kol_events", "event_date")
     sql = f"""SELECT specialty, list([coalesce(x, 0) FOR x IN [s, c, o, k]])

@@ -1,6 +1,7 @@
 """Stored tables and streams under stops, replays, late rows and deliveries in any order."""
 
 import shutil
+from contextlib import suppress
 from pathlib import Path
 
 import pytest
@@ -12,7 +13,9 @@ from hcplens.jobs.backfill import backfill_history, persona_quarterly_history
 from hcplens.jobs.refresh import PublishedPersonas, apply_changes, persona_refresh_changes
 from hcplens.jobs.roster_changes import RosterStore
 from hcplens.jobs.sales_changes import SalesStore
-from hcplens.plans.promotion.activity import activity_rows
+from hcplens.operators.joins import stack
+from hcplens.plans.promotion.activity import ACTIVITY_FEEDS, activity_rows, feed_activity
+from hcplens.plans.roster.canonical import canonical_roster
 from hcplens.sources.files import Files
 from hcplens.sources.schemas import (
     CALLS,
@@ -28,9 +31,9 @@ from hcplens.sources.schemas import (
 from hcplens.sources.stored import AppendTable, KeyedTable
 from hcplens.sources.tables import read_market, small_frame
 from hcplens.specs import spec_sql
-from hcplens.streaming.email import stream_email_dedup, stream_undelivered_alerts
+from hcplens.streaming.email import DeliveryAlerts, stream_email_dedup, stream_undelivered_alerts
 from hcplens.streaming.intake import CsvIntake, stream_csv_intake
-from hcplens.streaming.personas import stream_personas
+from hcplens.streaming.personas import LivePersonas, stream_personas
 from tests.odd_market import odd_tables
 from tests.support import (
     assert_matches_spec,
@@ -85,15 +88,16 @@ def test_a_job_survives_stops_on_either_side_of_a_commit(spark, tmp_path, monkey
     for part, marker_gets_written in [(1, False), (2, True)]:
 
         def stop_at_marker(files, location, part=part, written=marker_gets_written):
-            stops = f"-batch-{part}/" in location
+            stops = f"-batch-{part}." in location
             if written or not stops:
                 touch(files, location)
             if stops:
                 raise OSError("stopped for the test")
 
-        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped"):
+        with monkeypatch.context() as patch:
             patch.setattr(Files, "touch", stop_at_marker)
-            run_after_delivering(part)
+            with pytest.raises(StreamingQueryException, match="stopped"):
+                run_after_delivering(part)
 
     assert_matches_spec(run_after_delivering(3), name, data_dir)
     written = data_files(f"{tmp_path}/out")
@@ -101,13 +105,51 @@ def test_a_job_survives_stops_on_either_side_of_a_commit(spark, tmp_path, monkey
     assert data_files(f"{tmp_path}/out") == written
 
 
+def stopping_after_every_commit(monkeypatch, step):
+    """Repeat ``step`` until it finishes, stopping it whenever it has committed one more table."""
+    touch = Files.touch
+
+    def touch_and_stop(files, location):
+        touch(files, location)
+        if "/_commits/" in location:
+            raise InterruptedError
+
+    with monkeypatch.context() as patch:
+        patch.setattr(Files, "touch", touch_and_stop)
+        while True:
+            with suppress(InterruptedError):
+                return step()
+
+
+def test_alerts_survive_stops_between_their_tables(spark, odd_dir, tmp_path, monkeypatch):
+    events, alerts = odd_tables(seed=1)[EMAIL.name], DeliveryAlerts(spark, str(tmp_path))
+    alerts.update("first", frame(spark, EMAIL, events[::2]))
+    rest = frame(spark, EMAIL, events[1::2])
+    stopping_after_every_commit(monkeypatch, lambda: alerts.update("second", rest))
+    assert_matches_spec(alerts.read(), "stream_undelivered_alerts", odd_dir)
+
+
+def test_live_totals_take_a_batch_once_while_the_date_stands(spark, odd_dir, tmp_path, monkeypatch):
+    market = read_market(spark, odd_dir)
+    activity = stack(feed_activity(market.by_feed()[feed], feed) for feed in ACTIVITY_FEEDS)
+    personas = LivePersonas(spark, str(tmp_path), canonical_roster(market.roster))
+    personas.add("recent", activity.where("day >= '2023-06-01'"))
+    # Adding to the totals must not need the earlier days any more.
+    for file in data_files(tmp_path / "daily_activity"):
+        file.unlink()
+    late = activity.where("day < '2023-06-01'")
+    stopping_after_every_commit(monkeypatch, lambda: personas.add("late", late))
+    assert_matches_spec(personas.read(), "stream_personas", odd_dir)
+
+
 def test_a_single_file_streams_in_several_batches_and_must_not_change(spark, tmp_path):
     events = odd_tables(seed=2)[EMAIL.name]
     stream_email_dedup(spark, write_tables(tmp_path, email_activity=events), f"{tmp_path}/out")
     table = AppendTable(spark, f"{tmp_path}/out/events", EMAIL.ddl)
     assert table.deliveries() == ["batch-0", "batch-1", "batch-2"]
+    changed = write_tables(tmp_path, email_activity=events[:9])
     with pytest.raises(RuntimeError, match="has changed"):
-        stream_email_dedup(spark, write_tables(tmp_path, email_activity=events[:9]), f"{tmp_path}/out")
+        stream_email_dedup(spark, changed, f"{tmp_path}/out")
 
 
 def test_intake_fills_the_typed_and_reject_tables(spark, odd_dir, tmp_path):
@@ -130,6 +172,14 @@ def test_an_alert_waits_for_its_deadline_and_a_late_confirmation_withdraws_it(sp
     assert alerts_after("just-in-time", "a", "T", at("2024-01-02 12:00:00"), "Delivered") == 0
 
 
+def test_a_pending_sending_becomes_an_alert_when_the_clock_jumps_months_ahead(spark, tmp_path):
+    alerts = DeliveryAlerts(spark, str(tmp_path))
+    alerts.update("sent", frame(spark, EMAIL, [("a", "T", at("2024-01-31 23:00"), "Sent", None)]))
+    for time, expected in [("2024-02-01", 0), ("2024-09-09", 1)]:
+        alerts.update(time, frame(spark, EMAIL, [(None, None, at(time), None, None)]))
+        assert alerts.read().count() == expected
+
+
 def test_old_activity_leaves_the_live_windows_without_a_row_of_its_own(spark, tmp_path):
     write_file(f"{tmp_path}/{ROSTER.name}.parquet", ROSTER, [("a", *[None] * 6, day("2022-01-01"))])
     for table in (EMAIL, CALLS, KOL):
@@ -149,7 +199,8 @@ def test_a_keyed_table_keeps_its_rows_when_it_compacts(spark, tmp_path):
     table = KeyedTable(spark, f"{tmp_path}/with space", "k string, v int", ["k"], max_parts=2)
     assert rows_of(table.read()) == []
     for number, key in enumerate(["a", None, "a", None, "b"]):
-        assert table.upsert(f"d{9 - number}", small_frame(spark, [(key, number)], "k string, v int"))
+        row = small_frame(spark, [(key, number)], "k string, v int")
+        assert table.upsert(f"d{9 - number}", row)
         assert len(table.current_folders()) <= 2
     assert not table.upsert("d9", small_frame(spark, [("a", -1)], "k string, v int"))
     assert_same_rows(rows_of(table.read()), [("a", 2), (None, 3), ("b", 4)])
@@ -159,7 +210,8 @@ def test_a_keyed_table_keeps_its_rows_when_it_compacts(spark, tmp_path):
 
 def test_a_late_update_does_not_bring_a_removed_hcp_back(spark, tmp_path):
     def update(update_id, changed_at, is_removed, hcp_id):
-        return frame(spark, ROSTER_UPDATES, [(update_id, at(changed_at), is_removed, hcp_id, *[None] * 7)])
+        row = (update_id, at(changed_at), is_removed, hcp_id, *[None] * 7)
+        return frame(spark, ROSTER_UPDATES, [row])
 
     store = RosterStore(spark, str(tmp_path))
     store.load(frame(spark, ROSTER, [("a", *[None] * 7), ("b", *[None] * 7)]))
@@ -172,14 +224,21 @@ def test_a_late_update_does_not_bring_a_removed_hcp_back(spark, tmp_path):
 
 
 def test_a_late_restatement_does_not_undo_a_withdrawal_or_touch_other_months(spark, tmp_path):
-    january, february = ("a", day("2024-01-01"), 1.0, 1.0, None), ("a", day("2024-02-05"), 2.0, 2.0, None)
+    january = ("a", day("2024-01-01"), 1.0, 1.0, None)
+    february = ("a", day("2024-02-05"), 2.0, 2.0, None)
     store = SalesStore(spark, str(tmp_path))
     store.load(frame(spark, SALES, [january, january, february]))
-    store.apply("withdrawal", frame(spark, SALES_RESTATEMENTS, [(1, at("2025-07-09"), True, *january)]))
+    withdrawal = [(1, at("2025-07-09"), True, *january)]
+    store.apply("withdrawal", frame(spark, SALES_RESTATEMENTS, withdrawal))
+    assert rows_of(store.read()) == [(*february, None)]
+    store.compact()
     late = [(2, at("2025-07-08"), None, *january), (3, at("2025-07-08"), None, "a", *[None] * 4)]
     store.apply("late", frame(spark, SALES_RESTATEMENTS, late))
     assert rows_of(store.read()) == [(*february, None)]
+    store.compact()
+    assert rows_of(store.read()) == [(*february, None)]
     assert rows_of(store.rejects.read().select("restatement_id")) == [(3,)]
+    assert len(list(tmp_path.glob("sales/*/month_start=2024-01-01"))) == 3
     assert len(list(tmp_path.glob("sales/*/month_start=2024-02-01"))) == 1
 
 
@@ -215,7 +274,8 @@ def test_history_resumes_and_redoes_single_snapshots(spark, odd_dir, tmp_path):
 
 def test_a_refresh_updates_the_published_table_once(spark, odd_dir, tmp_path):
     changes = persona_refresh_changes(spark, odd_dir, str(tmp_path))
-    expected = {row[0]: (row[2], row[-1]) for row in sql_rows(odd_dir, spec_sql("persona_scorecard"))}
+    uncorrected = sql_rows(odd_dir, spec_sql("persona_scorecard"))
+    expected = {row[0]: (row[2], row[-1]) for row in uncorrected}
     expected |= {row.hcp_id: (row.new_sales_score, row.new_persona) for row in changes.collect()}
     expected = [(hcp_id, *values) for hcp_id, values in expected.items() if values[1]]
 
@@ -226,3 +286,15 @@ def test_a_refresh_updates_the_published_table_once(spark, odd_dir, tmp_path):
     assert_matches_spec(repeated, "persona_refresh_changes", odd_dir)
     assert persona_refresh_changes(spark, odd_dir, str(tmp_path), refresh="next").isEmpty()
     assert_same_rows(rows_of(published.read()), expected)
+
+
+def test_withdrawing_the_latest_week_moves_the_as_of_date_back(spark, tmp_path):
+    sales = [("a", day(week), 5.0, None, None) for week in ("2024-01-01", "2024-12-30")]
+    data_dir = write_tables(
+        tmp_path,
+        hcp_roster=[("a", *[None] * 6, day("2023-12-01"))],
+        weekly_sales=sales,
+        sales_restatements=[(1, at("2025-01-09"), True, *sales[1])],
+    )
+    changes = persona_refresh_changes(spark, data_dir).select("old_persona", "new_persona")
+    assert rows_of(changes) == [("At Risk", "Unknown")]

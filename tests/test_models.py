@@ -20,7 +20,8 @@ from hcplens.models.early_persona import (
 from hcplens.models.forecast import sales_forecast
 from hcplens.models.lapse import lapse_risk_model
 from hcplens.models.open_propensity import email_open_propensity
-from hcplens.models.recommendations import campaign_recommendations
+from hcplens.models.recommendations import campaign_recommendations, recommend
+from hcplens.plans.roster.canonical import canonical_roster
 from hcplens.sources.tables import read_market
 from hcplens.specs import spec_sql
 from tests.support import assert_same_rows, at, day, rewritten, rows_of, sql_rows, write_tables
@@ -173,14 +174,17 @@ def test_fewer_profiles_than_segments(spark, tmp_path):
     sales = [("h0", day("2024-01-01"), 5.0, None, None)]
     data_dir = write_tables(tmp_path, hcp_roster=roster, weekly_sales=sales)
     found = behaviour_clusters(spark, data_dir).select("hcp_id", "cluster_no", "distance")
-    assert_same_rows(rows_of(found), [("h0", 1, 0.0), ("h1", 0, 0.0), ("h2", 0, 0.0), ("h3", 0, 0.0)])
+    expected = [("h0", 1, 0.0), ("h1", 0, 0.0), ("h2", 0, 0.0), ("h3", 0, 0.0)]
+    assert_same_rows(rows_of(found), expected)
 
 
 @pytest.mark.parametrize("data", ["large_dir", "odd_dir"])
 def test_lookalikes_are_the_true_nearest(spark, request, data):
     data_dir = request.getfixturevalue(data)
     hcps, profiles = standardised_profiles(data_dir)
-    candidates = [n for n, row in enumerate(hcps) if row[1] != "High Performer" and row[2] == "Active"]
+    candidates = [
+        n for n, row in enumerate(hcps) if row[1] != "High Performer" and row[2] == "Active"
+    ]
     expected = []
     for (hcp_id, persona, _), profile in zip(hcps, profiles):
         if persona == "High Performer":
@@ -249,6 +253,13 @@ def test_every_active_hcp_gets_all_the_new_campaigns_it_can(spark, request, data
         assert [row.recommendation_rank for row in lists[hcp_id]] == list(range(1, len(chosen) + 1))
 
 
+def test_short_recommendation_lists_are_the_heads_of_complete_ones(spark, odd_dir):
+    market = read_market(spark, odd_dir)
+    hcps = canonical_roster(market.roster)
+    complete = recommend(hcps, market.email, count=10).where("recommendation_rank <= 2")
+    assert_same_rows(rows_of(recommend(hcps, market.email, count=2)), rows_of(complete))
+
+
 def test_recommended_campaigns_are_opened_more_often_when_held_out(spark, large_dir, tmp_path):
     hidden = "hash(hcp_id, campaign_id) % 3 = 0"
     known = rewritten(large_dir, tmp_path, email_activity=f"FROM email_activity WHERE NOT {hidden}")

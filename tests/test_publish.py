@@ -7,12 +7,14 @@ from collections import defaultdict
 from pathlib import Path
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from hcplens.catalog import entry_points
 from hcplens.cli import main
 from hcplens.jobs.ingest import ingest, ingest_sales_csv
 from hcplens.jobs.publish import OUTPUT_COLUMNS, persona_from_csv, persona_output, preview
 from hcplens.plans.email.events import email_txn_rollup
+from hcplens.plans.persona.rules import STANDARD_RULES, Rulebook
 from hcplens.plans.quality.audits import csv_file_audit
 from hcplens.plans.roster.canonical import roster_canonical
 from hcplens.sources.csv_feeds import feed_files, read_feed_lines
@@ -70,7 +72,7 @@ def test_side_outputs_of_the_roster_and_email_jobs(spark, odd_dir, tmp_path):
         ("REPLACE (CAST(call_date AS VARCHAR) AS call_date)", "call_date is string, expected date"),
     ],
 )
-def test_a_faulty_schema_stops_the_job_before_it_writes(spark, odd_dir, tmp_path, change, complaint):
+def test_a_faulty_schema_stops_the_job_before_writing(spark, odd_dir, tmp_path, change, complaint):
     faulty = rewritten(odd_dir, tmp_path / "in", field_calls=f"SELECT * {change} FROM field_calls")
     with pytest.raises(SchemaError, match=complaint):
         persona_output(spark, faulty, f"{tmp_path}/out")
@@ -78,10 +80,12 @@ def test_a_faulty_schema_stops_the_job_before_it_writes(spark, odd_dir, tmp_path
 
 
 def test_harmless_schema_differences_are_evened_out(spark, odd_dir, tmp_path):
-    reshaped = """SELECT 1 AS surplus, campaign_id, activity_status, transaction_id, hcp_id AS HCP_ID,
-                         event_date AT TIME ZONE 'UTC' AS event_date FROM email_activity"""
+    reshaped = """SELECT 1 AS surplus, campaign_id, activity_status, transaction_id,
+                         hcp_id AS HCP_ID, event_date AT TIME ZONE 'UTC' AS event_date
+                  FROM email_activity"""
     folder = rewritten(odd_dir, tmp_path, email_activity=reshaped)
-    assert_same_rows(rows_of(read_table(spark, folder, EMAIL)), sql_rows(odd_dir, "FROM email_activity"))
+    email = read_table(spark, folder, EMAIL)
+    assert_same_rows(rows_of(email), sql_rows(odd_dir, "FROM email_activity"))
 
 
 @pytest.mark.parametrize("feed", FEEDS, ids=lambda feed: feed.label)
@@ -96,7 +100,8 @@ def csv_dir(odd_dir, tmp_path_factory):
     """The odd market's CSV lines as real files, one of them compressed."""
     folder = tmp_path_factory.mktemp("csv")
     files = defaultdict(str)
-    for name, text in sql_rows(odd_dir, "SELECT file_name, line_text FROM csv_lines ORDER BY line_no"):
+    lines = sql_rows(odd_dir, "SELECT file_name, line_text FROM csv_lines ORDER BY line_no")
+    for name, text in lines:
         files[name] += text + ("\r\n" if name.endswith("1.csv") else "\n")
     (folder / "email_0.csv.gz").write_bytes(gzip.compress(files.pop("email_0.csv").encode()))
     for name, text in files.items():
@@ -105,22 +110,24 @@ def csv_dir(odd_dir, tmp_path_factory):
 
 
 def test_csv_files_give_the_same_personas_as_their_lines(spark, odd_dir, csv_dir, tmp_path):
-    assert_matches_spec(persona_from_csv(spark, csv_dir, str(tmp_path)), "persona_from_csv", odd_dir)
+    personas = persona_from_csv(spark, csv_dir, str(tmp_path))
+    assert_matches_spec(personas, "persona_from_csv", odd_dir)
     sql = f"""SELECT feed, line_no, line_text FROM csv_lines
-              WHERE line_id IN (SELECT line_id FROM ({spec_sql("csv_records")}) WHERE cells[1] IS NULL)"""
+              JOIN ({spec_sql("csv_records")}) USING (line_id, feed) WHERE cells[1] IS NULL"""
     rejects = spark.read.parquet(f"{tmp_path}/rejects").select("feed", "line_no", "line_text")
     assert_same_rows(rows_of(rejects), sql_rows(odd_dir, sql))
 
 
 def test_csv_files_give_the_same_audit_as_their_lines(spark, odd_dir, csv_dir):
-    audits = (rows_of(csv_file_audit(spark, folder).drop("file_name")) for folder in (csv_dir, odd_dir))
-    assert_same_rows(*audits)
+    audits = (csv_file_audit(spark, folder).drop("file_name") for folder in (csv_dir, odd_dir))
+    assert_same_rows(*map(rows_of, audits))
 
 
 def test_lines_keep_their_numbers_when_many_tasks_share_a_file(spark, odd_dir, csv_dir):
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "1500"}):
         lines = read_feed_lines(spark, csv_dir, [SALES])[SALES].collect()
-    expected = "SELECT file_name, line_no, ltrim(line_text, chr(65279)) FROM csv_lines WHERE feed = 'sales'"
+    expected = """SELECT file_name, line_no, ltrim(line_text, chr(65279))
+                  FROM csv_lines WHERE feed = 'sales' """
     found = [(Path(line.file_name).name, line.line_no, line.line_text) for line in lines]
     assert_same_rows(found, sql_rows(odd_dir, expected))
     assert len({line.line_id for line in lines}) == len(lines)
@@ -130,7 +137,8 @@ def test_feed_files_are_found_by_prefix_or_folder(spark, tmp_path):
     (tmp_path / "roster").mkdir()
     for name in ("hcp_roster.csv", "roster/a.csv", "roster_updates.csv", "roster.txt"):
         (tmp_path / name).touch()
-    assert [Path(path).name for path in feed_files(spark, str(tmp_path), ROSTER)] == ["hcp_roster.csv", "a.csv"]
+    found = feed_files(spark, str(tmp_path), ROSTER)
+    assert [Path(path).name for path in found] == ["hcp_roster.csv", "a.csv"]
     with pytest.raises(FileNotFoundError, match="sales"):
         feed_files(spark, str(tmp_path), SALES)
 
@@ -165,7 +173,11 @@ def test_ingested_feeds_serve_as_a_data_folder(spark, small_dir, tmp_path):
 
 def test_command_line(spark, small_dir, tmp_path, capsys):
     main(["list"])
-    assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(entry_points())
+    listed = capsys.readouterr().out.splitlines()
+    assert [line.split()[0] for line in listed] == list(entry_points())
+
+    main(["rules"])
+    assert Rulebook.from_json(capsys.readouterr().out) == STANDARD_RULES
 
     rules = tmp_path / "rules.json"
     rules.write_text(json.dumps({"low_up_to": {}, "rules": [{"persona": "Anybody"}]}))
@@ -173,5 +185,14 @@ def test_command_line(spark, small_dir, tmp_path, capsys):
     main(["run", "persona_output", small_dir, *options], spark)
     assert capsys.readouterr().out.count("Anybody") == 2
 
-    main(["run", "persona_as_of", small_dir, "--as-of", "2024-12-31", "--parquet", f"{tmp_path}/past"], spark)
+    export = ["--parquet", f"{tmp_path}/past"]
+    main(["run", "persona_as_of", small_dir, "--as-of", "2024-12-31", *export], spark)
+    with pytest.raises(AnalysisException, match="already exists"):
+        main(["run", "scan_kol", small_dir, *export], spark)
     assert_matches_spec(spark.read.parquet(f"{tmp_path}/past"), "persona_as_of", small_dir)
+
+
+def test_lists_are_exported_to_csv_as_json(spark, odd_dir, tmp_path):
+    main(["run", "email_sequence_anomaly", odd_dir, "--csv", f"{tmp_path}/mails"], spark)
+    exported = spark.read.csv(f"{tmp_path}/mails", header=True).collect()
+    assert exported and all("Opened" in json.loads(row.statuses) for row in exported)

@@ -24,7 +24,7 @@ EXAMPLE = {
     "hcp_roster": [
         ("1001", "Ada One", "Ulm", "N", "Cardiology", "Permanent", "Active", day("2019-06-15")),
         ("1002", "Bo Two", "Åby", "S", "Oncology", "Temporary", "Active", day("2020-01-10")),
-        ("1003", "Cy Three", "Ulm", "N", "Geriatrics", "Permanent", "Terminated", day("2018-03-20")),
+        ("1003", "Cy Three", "Ulm", "N", "Urology", "Permanent", "Terminated", day("2018-03-20")),
     ],
     "weekly_sales": [
         ("1001", day("2023-01-02"), 120.0, 80.0, "Retail"),
@@ -73,8 +73,8 @@ def test_scores_and_personas(spark, example):
 
 
 def test_features(spark, example):
-    features = feature_table(spark, example)
-    assert sorted(rows_of(features.select("hcp_id", "sales_volatility_24m", "call_coverage_12m"))) == [
+    columns = ["hcp_id", "sales_volatility_24m", "call_coverage_12m"]
+    assert sorted(rows_of(feature_table(spark, example).select(*columns))) == [
         ("1001", approx(14.1421356), approx(1 / 12)),
         ("1002", approx(7.0710678), 0.25),
         ("1003", 0.0, 0.0),
@@ -83,7 +83,10 @@ def test_features(spark, example):
 
 def test_side_tables(spark, example):
     mails = email_txn_rollup(spark, example).select("statuses", "events_count")
-    assert sorted(rows_of(mails)) == [(["Delivered", "Opened", "Sent"], 3), (["Delivered", "Sent"], 2)]
+    assert sorted(rows_of(mails)) == [
+        (["Delivered", "Opened", "Sent"], 3),
+        (["Delivered", "Sent"], 2),
+    ]
     assert [row.in_tenure for row in sales_skeleton_filled(spark, example).collect()] == [True] * 4
     assert sorted(rows_of(calls_quarter_attainment(spark, example))) == [
         ("1001", "2023-Q1", 12.0, 1.0, approx(100 / 12), True),
@@ -93,7 +96,8 @@ def test_side_tables(spark, example):
 
 def test_repeated_email_events_count_unless_dropped(spark, tmp_path):
     opened_twice = EXAMPLE["email_activity"] + EXAMPLE["email_activity"][2:3]
-    market = read_market(spark, write_tables(tmp_path, **EXAMPLE | {"email_activity": opened_twice}))
+    tables = EXAMPLE | {"email_activity": opened_twice}
+    market = read_market(spark, write_tables(tmp_path, **tables))
     for drop, score in [(False, 200.0), (True, 100.0)]:
         personas = published_rows(market, drop_repeated_emails=drop)
         assert personas.where("hcp_id = '1001'").first().email_engagement_score == score
@@ -219,5 +223,7 @@ def test_rules_can_be_replaced(spark):
 def test_faulty_rules_are_refused():
     with pytest.raises(ValueError, match="sale_score"):
         Rule("Typo", at_least={"sale_score": 1})
+    with pytest.raises(ValueError, match="must be numbers"):
+        Rule("Quoted", at_most={"sales_score": "40"})
     with pytest.raises(ValueError, match="last rule"):
         Rulebook(STANDARD_RULES.rules[:-1], STANDARD_RULES.low_up_to)
