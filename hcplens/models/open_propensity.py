@@ -65,7 +65,7 @@ def mail_examples(hcps: DataFrame, email: DataFrame) -> DataFrame:
     angle = F.hour("sent_at") * (math.tau / 24)
     examples = mails.withColumns({"hour_sine": F.sin(angle), "hour_cosine": F.cos(angle)})
     for record, (keys, _) in zip(records, TRACK_RECORDS.values()):
-        examples = lookup(examples, record, [*keys, "day"])
+        examples = lookup(examples, record, [*keys, "day"], hot=hot_keys(mails, [*keys, "day"]))
     return materialise(examples.select(*MAIL_KEY, "sent_at", "opened", "opened_at", *FEATURES))
 
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hcplens.operators.joins import lookup
+from hcplens.operators.joins import hot_keys, lookup
 from hcplens.workspace import materialise_as_table
 
 
@@ -37,7 +37,7 @@ def _stored(links: DataFrame) -> DataFrame:
 def _large_star(links: DataFrame) -> DataFrame:
     """Move the lower end of each link to the smallest node next to that end."""
     lowest = links.groupBy(F.col("node").alias("other")).agg(F.min("other").alias("lowest"))
-    return lookup(links, lowest, ["other"], "left").select(
+    return lookup(links, lowest, ["other"], "left", hot_keys(links, ["other"])).select(
         "node", F.coalesce("lowest", "other").alias("other")
     )
 

@@ -41,13 +41,15 @@ def lookup(
     ``how`` is ``inner`` or one of the left joins. Null keys match each other.
 
     Rows of the ``hot`` keys (see `hot_keys`) are not shuffled at all: the few table rows that they
-    need are broadcast to them. That reads both inputs twice, which pays for a raw feed.
+    need are broadcast to them. Both inputs are then read twice, once for each kind of key.
 
     Any other hot key is left to adaptive execution, which can split it over many tasks only if
     both sides come straight from a shuffle. A table that was just aggregated by ``keys`` would not
     be shuffled again for a plain equality, but it is for the null-safe one used here.
     """
     if hot:
+        if rows.select(*keys).dtypes != table.select(*keys).dtypes:
+            raise TypeError(f"{list(keys)} must have the same types on both sides to hash alike")
         is_hot = F.xxhash64(*keys).isin(list(hot))
         cold_rows = lookup(rows.where(~is_hot), table, keys, how)
         hot_rows = lookup(rows.where(is_hot), F.broadcast(table.where(is_hot)), keys, how)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from hcplens.functions.columns import sums
 from hcplens.functions.labels import CALL_TYPES, EMAIL_STATUSES
 from hcplens.functions.text import respelled
-from hcplens.operators.joins import attach, lookup, stack
+from hcplens.operators.joins import attach, hot_keys, lookup, stack
 from hcplens.plans.persona.rules import SALES_SCORE, SCORES
 from hcplens.plans.persona.scorecard import MEASURES, feed_measures, join_measures, score_measures
 from hcplens.plans.quality.audits import match_to_roster
@@ -44,6 +44,7 @@ def personas_by_person(market: Market) -> DataFrame:
         by_id.select("hcp_id", *cluster, *merged),
         by_person.withColumnsRenamed(merged),
         ["master_hcp_id"],
+        hot=hot_keys(by_id, ["master_hcp_id"]),
     )
 
 

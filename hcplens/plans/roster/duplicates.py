@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from hcplens.functions.columns import known
 from hcplens.functions.text import match_name
 from hcplens.operators.components import connected_components
-from hcplens.operators.joins import lookup
+from hcplens.operators.joins import hot_keys, lookup
 from hcplens.operators.typos import pairs_within_one_edit
 from hcplens.plans.roster.canonical import canonical_roster
 from hcplens.sources.schemas import ROSTER
@@ -45,7 +45,8 @@ def identity_clusters(roster: DataFrame) -> DataFrame:
         .agg(F.min("hcp_id").alias("anchor"), F.max("hcp_id").alias("last_id"))
         .where("anchor != last_id")
     )
-    roots = connected_components(lookup(evidence, anchors, shared), "hcp_id", "anchor")
+    links = lookup(evidence, anchors, shared, hot=hot_keys(evidence, shared))
+    roots = connected_components(links, "hcp_id", "anchor")
 
     masters = (
         registered.select("hcp_id")
@@ -54,7 +55,7 @@ def identity_clusters(roster: DataFrame) -> DataFrame:
         .select("hcp_id", F.coalesce("root", "hcp_id").alias("master_hcp_id"))
     )
     followers = roots.groupBy(F.col("root").alias("master_hcp_id")).count()
-    return lookup(masters, followers, ["master_hcp_id"], "left").select(
+    return lookup(masters, followers, ["master_hcp_id"], "left", hot_keys(roots, ["root"])).select(
         "hcp_id", "master_hcp_id", (F.zeroifnull("count") + 1).alias("cluster_size")
     )
 

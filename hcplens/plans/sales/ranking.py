@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from hcplens.functions.measures import cents, exact_money, whole_times
 from hcplens.functions.scores import SALES_BUCKETS, SALES_SCORE_STEP, score_by_cuts
-from hcplens.operators.joins import attach, lookup
+from hcplens.operators.joins import attach, hot_keys, lookup
 from hcplens.operators.ordering import running_totals
 from hcplens.operators.quantiles import exact_cuts
 from hcplens.plans.roster.canonical import canonical_roster
@@ -58,7 +58,7 @@ def peer_scores(totals: DataFrame) -> DataFrame:
     )
     at_or_below, peers = F.col("peers"), F.col("peers_overall")
     bucket = F.least(whole_times(at_or_below * SALES_BUCKETS, peers) + 1, F.lit(SALES_BUCKETS))
-    return lookup(totals, standing, tie).select(
+    return lookup(totals, standing, tie, hot=hot_keys(totals, tie)).select(
         *totals.columns,
         (bucket * SALES_SCORE_STEP).cast("int").alias("peer_sales_score"),
         (at_or_below / peers).alias("peer_percentile"),

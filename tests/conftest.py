@@ -13,8 +13,10 @@ from tests.support import write_tables
 def spark():
     settings = {
         "spark.driver.memory": "6g",
-        # Thousands of tiny plans never run long enough to repay the JVM's optimising compiler.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
+        # The tests run the same plans on many tiny inputs, so compiled code is kept and shared.
+        "spark.sql.codegen.cache.maxEntries": "10000",
+        "spark.sql.artifact.isolation.enabled": "false",
+        "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=1g",
         "spark.sql.shuffle.partitions": "4",
         # Tiny inputs would otherwise collapse into one partition and hide mistakes at the borders.
         "spark.sql.adaptive.coalescePartitions.enabled": "false",

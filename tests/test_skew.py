@@ -38,6 +38,11 @@ def test_splitting_off_hot_keys_keeps_the_meaning_of_a_join(spark, monkeypatch,
     assert_same_rows(rows_of(split), rows_of(plain))
 
 
+def test_hot_keys_of_different_types_are_refused(spark):
+    with pytest.raises(TypeError, match="same types"):
+        lookup(spark.range(1), spark.range(1).selectExpr("int(id)"), ["id"], hot=[0])
+
+
 def test_evenly_spread_keys_are_not_hot(spark):
     assert hot_keys(spark.range(1_000_000).selectExpr("id % 1000 AS k"), ["k"]) == []
 
@@ -58,7 +63,14 @@ def test_no_task_gets_the_series_of_an_account_with_a_third_of_all_sales(spark):
 
 
 @pytest.mark.parametrize(
-    "name", ["sales_skeleton_filled", "sales_restatement_merge", "email_after_unsubscribe"]
+    "name",
+    [
+        "sales_skeleton_filled",
+        "sales_restatement_merge",
+        "sales_score_by_specialty",
+        "email_after_unsubscribe",
+        "persona_merged_identities",
+    ],
 )
 def test_exact_results_hold_when_keys_are_hot(spark, odd_dir, monkeypatch, name):
     treat_small_keys_as_hot(monkeypatch)

@@ -1,5 +1,7 @@
 """Every entry point that has a SQL statement returns what the statement does."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from hcplens.catalog import entry_points
@@ -9,8 +11,24 @@ from tests.support import assert_matches_spec
 SPECIFIED = sorted(set(entry_points()) & set(spec_files()))
 
 
+@pytest.fixture(scope="module")
+def comparisons(spark, request):
+    """Start the selected comparisons several at a time, since one alone leaves most cores idle."""
+
+    def compare(name, data_dir):
+        assert_matches_spec(entry_points()[name](spark, data_dir), name, data_dir)
+
+    selected = [test for test in request.session.items if test.module is request.module]
+    cases = [(test.callspec.params["name"], test.callspec.params["data"]) for test in selected]
+    pool = ThreadPoolExecutor(max_workers=6)
+    yield {
+        (name, data): pool.submit(compare, name, request.getfixturevalue(data))
+        for name, data in cases
+    }
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("data", ["medium_dir", "odd_dir", "empty_dir"])
 @pytest.mark.parametrize("name", SPECIFIED)
-def test_result_matches_its_sql(spark, request, name, data):
-    data_dir = request.getfixturevalue(data)
-    assert_matches_spec(entry_points()[name](spark, data_dir), name, data_dir)
+def test_result_matches_its_sql(comparisons, name, data):
+    comparisons[name, data].result()
