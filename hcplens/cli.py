@@ -14,7 +14,7 @@ from pyspark.sql import SparkSession
 from hcplens.catalog import entry_points
 from hcplens.jobs.publish import PREVIEW_ROWS
 from hcplens.plans.persona.rules import STANDARD_RULES, Rulebook
-from hcplens.session import build_session
+from hcplens.session import build_session, size_shuffles
 from hcplens.sources.sinks import write_csv, write_parquet
 
 
@@ -69,8 +69,7 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     """Run the command line, in ``spark`` if given and else in a session of its own."""
     chosen = _parser().parse_args(arguments)
     if chosen.command == "list":
-        for name, function in entry_points().items():
-            print(f"{name:32}{_summary(function)}")
+        print("\n".join(f"{name:32}{_summary(job)}" for name, job in entry_points().items()))
         return
     if chosen.command == "rules":
         print(STANDARD_RULES.to_json())
@@ -79,7 +78,9 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("hcplens").setLevel(logging.INFO)
     options = {name: value for name, value in vars(chosen).items() if name in OPTIONS}
-    result = entry_points()[chosen.name](spark or build_session(), chosen.data_dir, **options)
+    spark = spark or build_session()
+    size_shuffles(spark, chosen.data_dir)
+    result = entry_points()[chosen.name](spark, chosen.data_dir, **options)
     if chosen.parquet:
         write_parquet(result, chosen.parquet, mode="errorifexists")
     elif chosen.csv:

@@ -1,4 +1,4 @@
-"""Calendar quarters as consecutive integers, and date literals."""
+"""Calendar quarters as consecutive integers, and dates as constants of a plan."""
 
 from __future__ import annotations
 
@@ -25,6 +25,12 @@ def quarter_ends(first: date, last: date) -> list[date]:
     return [date(number // 4, number % 4 * 3 + 1, 1) - timedelta(1) for number in following]
 
 
+def with_days_apart(days: Collection[date], offset: int) -> set[date]:
+    """``days`` and the days ``offset`` from them, as far as the calendar goes."""
+    others = (day.toordinal() + offset for day in days)
+    return {*days, *(date.fromordinal(day) for day in others if 1 <= day <= date.max.toordinal())}
+
+
 def date_literal(day: date | None) -> Column:
     """A constant date. An unknown one is a typed null, which no comparison passes."""
     return F.lit(day.isoformat() if day else None).cast("date")

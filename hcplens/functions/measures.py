@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from hcplens.functions.columns import total
 
+# One amount of this size could overflow the sums of products that a model is fitted on.
+_ABSURD_AMOUNT = 1e50
+
 
 def cents(amount: str | Column) -> Column:
     """An amount rounded to cents, which also removes the noise of summing doubles."""
@@ -28,9 +31,14 @@ def whole_times(amount: Column, unit: Column) -> Column:
     return F.call_function("div", amount, unit)
 
 
+def learnable(amount: Column) -> Column:
+    """An amount as a model may see it: 0 in place of null, NaN, infinity and absurd sizes."""
+    return F.when(F.abs(amount) < _ABSURD_AMOUNT, amount).otherwise(0)
+
+
 def log_scaled(amount: str | Column) -> Column:
-    """The logarithm of one plus an amount; a negative or unknown amount counts as 0."""
-    return F.log1p(F.greatest(amount, F.lit(0)))
+    """The logarithm of one plus a `learnable` amount; a negative one counts as 0."""
+    return F.log1p(learnable(F.greatest(amount, F.lit(0))))
 
 
 def attainment(achieved: str, expected: str, full: float = 100.0) -> Column:

@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hcplens.functions.measures import log_scaled
+from hcplens.functions.measures import learnable, log_scaled
 from hcplens.models.linear import Models, fit_classifier, likeliest_class, load_or_train
 from hcplens.operators.joins import hot_keys, lookup
 from hcplens.operators.ordering import running_totals
@@ -67,7 +67,7 @@ def early_examples(market: Market) -> DataFrame:
 
 
 def _rate(achieved: str, expected: str) -> Column:
-    done, due = (F.greatest(amount, F.lit(0)) for amount in (achieved, expected))
+    done, due = (learnable(F.greatest(amount, F.lit(0))) for amount in (achieved, expected))
     return F.least((done + 0.5) / (due + 1), F.lit(MAX_RATE))
 
 

@@ -40,7 +40,6 @@ def forecast_examples(sales: DataFrame, cutoff: date | None) -> DataFrame:
             (F.max("period") >= 0).alias("is_known"),
         )
         .where("is_known")
-        .fillna(0.0)
     )
 
 

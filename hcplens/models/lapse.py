@@ -53,7 +53,6 @@ def lapse_examples(market: Market, cutoff: date | None) -> DataFrame:
             (total_over("purchases", -1) == 0).alias("lapsed"),
         )
         .where("is_buyer")
-        .fillna(0.0)
     )
 
 

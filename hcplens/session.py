@@ -2,10 +2,18 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+from hcplens.sources.files import Files
+
+# Stored bytes per shuffle partition. Rows are several times larger in memory than in Parquet, and
+# adaptive execution merges the partitions of a shuffle that turns out small.
+BYTES_PER_PARTITION = 128 * 2**20
+MAX_PARTITIONS = 100_000
+
 DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -30,3 +38,12 @@ def build_session(
     if master:
         builder = builder.master(master)
     return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
+
+
+def size_shuffles(spark: SparkSession, data_dir: str) -> None:
+    """Fit the number of shuffle partitions to the size of the data, unless the session sets it."""
+    setting = "spark.sql.shuffle.partitions"
+    if spark.conf.get(setting, None) is None:
+        needed = math.ceil(Files(spark).extent(data_dir).size / BYTES_PER_PARTITION)
+        cores = spark.sparkContext.defaultParallelism
+        spark.conf.set(setting, min(max(needed, cores), MAX_PARTITIONS))

@@ -3,10 +3,18 @@
 from __future__ import annotations
 
 import re
+from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
 
+class Extent(NamedTuple):
+    """A number of files and their total size in bytes."""
+
+    files: int
+    size: int
+
+
 class Files:
     """Listing and marker files through Hadoop's file system interface. Nothing here deletes."""
 
@@ -19,16 +27,20 @@ class Files:
         return path.getFileSystem(self._settings), path
 
     def exists(self, location: str) -> bool:
+        """Whether there is a file or folder at ``location``."""
         system, path = self._open(location)
         return system.exists(path)
 
     def is_folder(self, location: str) -> bool:
+        """Whether an existing ``location`` is a folder."""
         system, path = self._open(location)
         return system.getFileStatus(path).isDirectory()
 
-    def size(self, location: str) -> int:
+    def extent(self, location: str) -> Extent:
+        """How much lies at or anywhere under ``location``."""
         system, path = self._open(location)
-        return system.getFileStatus(path).getLen()
+        summary = system.getContentSummary(path)
+        return Extent(summary.getFileCount(), summary.getLength())
 
     def find(self, folder: str, pattern: str) -> list[str]:
         """The sorted locations under ``folder`` that match a glob ``pattern``."""

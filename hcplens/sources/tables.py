@@ -26,6 +26,7 @@ class Market:
     kol: DataFrame
 
     def by_feed(self) -> dict[Feed, DataFrame]:
+        """The rows of each feed, by its schema."""
         return {feed: getattr(self, feed.label) for feed in FEEDS}
 
 

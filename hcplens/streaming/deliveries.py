@@ -9,6 +9,7 @@ from contextlib import contextmanager
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from hcplens.sources.files import Files
 from hcplens.sources.schemas import Table
@@ -42,14 +43,19 @@ def read_deliveries(spark: SparkSession, data_dir: str, table: Table, output_dir
     source = table_path(data_dir, table)
     stored = spark.read.parquet(source)
     table.conform(stored)
-    if Files(spark).is_folder(source):
-        file_count = len(stored.inputFiles())
-    else:
-        source, file_count = _cut_into_files(stored, source, f"{output_dir}/landing/{table.name}")
-    files_per_batch = min(max(file_count // BACKLOG_BATCHES, 1), MAX_FILES_PER_BATCH)
-    reader = spark.readStream.schema(stored.schema).option("maxFilesPerTrigger", files_per_batch)
-    # Spark would silently skip a file that is over a week older than the newest one it has seen.
-    return table.conform(reader.option("maxFileAge", "36500d").parquet(source))
+    if not Files(spark).is_folder(source):
+        source = _cut_into_files(stored, source, f"{output_dir}/landing/{table.name}")
+    return table.conform(batched_reader(spark, source).schema(stored.schema).parquet(source))
+
+
+def batched_reader(spark: SparkSession, folder: str) -> DataStreamReader:
+    """A reader that works off the files now in ``folder`` in several batches."""
+    files_per_batch = max(Files(spark).extent(folder).files // BACKLOG_BATCHES, 1)
+    return spark.readStream.options(
+        maxFilesPerTrigger=min(files_per_batch, MAX_FILES_PER_BATCH),
+        # Spark would silently skip a file that is over a week older than the newest it has seen.
+        maxFileAge="36500d",
+    )
 
 
 def read_all_deliveries(
@@ -60,10 +66,10 @@ def read_all_deliveries(
     return run_together(spark, *readers)
 
 
-def _cut_into_files(rows: DataFrame, source: str, folder: str) -> tuple[str, int]:
-    """Copy a single file into ``folder`` in pieces, once; return the folder and their number."""
+def _cut_into_files(rows: DataFrame, source: str, folder: str) -> str:
+    """Copy a single file into ``folder`` in pieces, once, and return the folder."""
     files = Files(rows.sparkSession)
-    marker = f"{folder}/_CUT_FROM_{files.size(source)}_BYTES"
+    marker = f"{folder}/_CUT_FROM_{files.extent(source).size}_BYTES"
     if not files.exists(marker):
         if files.find(folder, "_CUT_FROM_*"):
             raise RuntimeError(
@@ -72,7 +78,7 @@ def _cut_into_files(rows: DataFrame, source: str, folder: str) -> tuple[str, int
         rows_per_file = max(math.ceil(rows.count() / BACKLOG_BATCHES), 1)
         rows.write.option("maxRecordsPerFile", rows_per_file).parquet(folder, mode="overwrite")
         files.touch(marker)
-    return folder, len(files.find(folder, "*.parquet"))
+    return folder
 
 
 def drain(

@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hcplens.functions.columns import any_of, known
+from hcplens.functions.dates import with_days_apart
 from hcplens.functions.labels import is_delivered, is_sent
 from hcplens.operators.joins import stack
 from hcplens.plans.email.events import MAIL_KEY
@@ -29,8 +28,6 @@ from hcplens.workspace import run_folder
 
 ALERT_COLUMNS = (*MAIL_KEY, "sent_at", "deadline")
 
-_ONE_DAY = timedelta(days=1)
-
 
 class DistinctEvents:
     """A table that holds every email event once, however late its copies come.
@@ -124,8 +121,8 @@ class DeliveryAlerts:
         times = events.select("event_date").union(self._clock.read()).dropna()
         latest = dict(times.groupBy(F.to_date("event_date")).agg(F.max("event_date")).collect())
         now = small_frame(events.sparkSession, [(max(latest.values(), default=None),)], self._CLOCK)
-        months = months_of({*latest, *(day - _ONE_DAY for day in latest)})
-        days_to_confirm = {*latest, *(day + _ONE_DAY for day in latest)}
+        months = months_of(with_days_apart(latest, -1))
+        days_to_confirm = with_days_apart(latest, 1)
 
         sent = mail_events.where(is_sent()).withColumnRenamed("event_date", "sent_at")
         unconfirmed = unconfirmed_sendings(

@@ -9,10 +9,21 @@ from pyspark.sql import functions as F
 
 from hcplens.functions.columns import total
 from hcplens.operators.joins import stack
-from hcplens.sources.csv_feeds import accepted_records, may_lack_id, parse_records, rejected_records
+from hcplens.sources.csv_feeds import (
+    CSV_FILES,
+    accepted_records,
+    feed_of_file,
+    has_lines_table,
+    may_lack_id,
+    number_lines,
+    parse_records,
+    rejected_records,
+    with_origin,
+)
 from hcplens.sources.schemas import CSV_LINES, FEEDS, Feed
 from hcplens.sources.stored import AppendTable
-from hcplens.streaming.deliveries import drain, read_deliveries
+from hcplens.sources.tables import Market
+from hcplens.streaming.deliveries import batched_reader, drain, read_deliveries
 from hcplens.workspace import run_folder, run_together
 
 TOTALS_SCHEMA = (
@@ -43,6 +54,15 @@ class CsvIntake:
         )
         self._totals.append(delivery, _sum_totals(stack(stored)))
 
+    def take_files(self, delivery: str, text: DataFrame) -> None:
+        """`take` for whole files. A line's id is a hash of its place, the same on a replay."""
+        lines = number_lines(text.withColumn("feed", feed_of_file()))
+        self.take(delivery, lines.withColumn("line_id", F.xxhash64("file_name", "line_no")))
+
+    def market(self) -> Market:
+        """The five feeds as taken in so far, ready to be scored."""
+        return Market(*(table.read().select(*feed.columns) for feed, table in self.typed.items()))
+
     def control_totals(self) -> DataFrame:
         """The running totals of each feed over all deliveries."""
         return _sum_totals(self._totals.read())
@@ -77,8 +97,16 @@ def _sum_totals(counts: DataFrame) -> DataFrame:
 def stream_csv_intake(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Route arriving CSV lines to the typed tables, and return each feed's running totals."""
+    """Route arriving CSV lines to the typed tables, and return each feed's running totals.
+
+    The lines come from the folder's ``csv_lines`` table or, without one, from the CSV files that
+    land directly in the folder, each named for its feed.
+    """
     output_dir = output_dir or run_folder(spark, "stream_csv_intake")
     intake = CsvIntake(spark, output_dir)
-    drain(read_deliveries(spark, data_dir, CSV_LINES, output_dir), output_dir, intake.take)
+    if has_lines_table(spark, data_dir):
+        drain(read_deliveries(spark, data_dir, CSV_LINES, output_dir), output_dir, intake.take)
+    else:
+        text = batched_reader(spark, data_dir).text(data_dir, pathGlobFilter=CSV_FILES)
+        drain(with_origin(text), output_dir, intake.take_files)
     return intake.control_totals()

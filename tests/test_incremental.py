@@ -180,6 +180,13 @@ def test_a_pending_sending_becomes_an_alert_when_the_clock_jumps_months_ahead(sp
         assert alerts.read().count() == expected
 
 
+def test_placeholder_times_at_the_ends_of_the_calendar_are_ordinary_events(spark, tmp_path):
+    events = [("a", "T", at(time), "Sent", None) for time in ("0001-01-01", "9999-12-31")]
+    alerts = DeliveryAlerts(spark, str(tmp_path))
+    alerts.update("both", frame(spark, EMAIL, events))
+    assert rows_of(alerts.read().select("sent_at")) == [(at("0001-01-01"),)]
+
+
 def test_old_activity_leaves_the_live_windows_without_a_row_of_its_own(spark, tmp_path):
     write_file(f"{tmp_path}/{ROSTER.name}.parquet", ROSTER, [("a", *[None] * 6, day("2022-01-01"))])
     for table in (EMAIL, CALLS, KOL):

@@ -201,6 +201,29 @@ def test_no_hcps_give_no_rows(spark, empty_dir, model):
     assert model(spark, empty_dir).collect() == []
 
 
+@pytest.mark.parametrize(
+    "model",
+    [
+        lapse_risk_model,
+        sales_forecast,
+        early_persona_model,
+        behaviour_clusters,
+        lookalike_hcps,
+        call_uplift_model,
+    ],
+)
+def test_a_few_amounts_that_are_no_numbers_spoil_no_prediction(spark, small_dir, tmp_path, model):
+    def spoiled(table, amount, kind):
+        junk = "['nan', 'inf', '-inf', '1e300'][CAST(hash(t) % 500 AS INTEGER)]"
+        value = f"coalesce(TRY_CAST({junk} AS {kind}), {amount})"
+        return {table: f"SELECT * REPLACE ({value} AS {amount}) FROM {table} AS t"}
+
+    sales = spoiled("weekly_sales", "our_brand_sales", "DOUBLE")
+    calls = spoiled("field_calls", "actual_calls", "FLOAT")
+    found = rows_of(model(spark, rewritten(small_dir, tmp_path, **sales, **calls)))
+    assert found and all(math.isfinite(x) for row in found for x in row if isinstance(x, float))
+
+
 def test_call_uplift_recovers_a_planted_effect_under_confounding(spark, tmp_path):
     """Large buyers get more calls and everybody grows, but only readers respond to a call."""
     rng = random.Random(6)

@@ -5,6 +5,7 @@ from types import SimpleNamespace
 
 import pytest
 
+from hcplens import session
 from hcplens.catalog import entry_points
 from hcplens.workspace import CHECKPOINT_SETTING, run_folder, shared_folder
 from tests.support import final_plan, settings
@@ -79,6 +80,18 @@ def test_pairings_use_equality_joins_and_no_python(plan_of, name):
     assert not re.search("CartesianProduct|NestedLoopJoin|Python", plan_of(name))
 
 
+def test_shuffles_grow_with_the_data_unless_the_session_sizes_them(spark, tmp_path, monkeypatch):
+    partitions = "spark.sql.shuffle.partitions"
+    (tmp_path / "feed").write_bytes(bytes(5000))
+    monkeypatch.setattr(session, "BYTES_PER_PARTITION", 10)
+    with settings(spark, {partitions: "7"}):
+        session.size_shuffles(spark, str(tmp_path))
+        assert spark.conf.get(partitions) == "7"
+        spark.conf.unset(partitions)
+        session.size_shuffles(spark, str(tmp_path))
+        assert spark.conf.get(partitions) == "500"
+
+
 def test_runs_write_under_the_folder_that_the_session_names(spark):
     first, second = run_folder(spark, "job"), run_folder(spark, "job")
     assert first != second and first.startswith(shared_folder(spark))

@@ -3,6 +3,7 @@
 import csv
 import gzip
 import json
+import shutil
 from collections import defaultdict
 from pathlib import Path
 
@@ -12,7 +13,13 @@ from pyspark.errors import AnalysisException
 from hcplens.catalog import entry_points
 from hcplens.cli import main
 from hcplens.jobs.ingest import ingest, ingest_sales_csv
-from hcplens.jobs.publish import OUTPUT_COLUMNS, persona_from_csv, persona_output, preview
+from hcplens.jobs.publish import (
+    OUTPUT_COLUMNS,
+    persona_from_csv,
+    persona_output,
+    preview,
+    published_rows,
+)
 from hcplens.plans.email.events import email_txn_rollup
 from hcplens.plans.persona.rules import STANDARD_RULES, Rulebook
 from hcplens.plans.quality.audits import csv_file_audit
@@ -21,6 +28,7 @@ from hcplens.sources.csv_feeds import feed_files, read_feed_lines
 from hcplens.sources.schemas import EMAIL, FEEDS, ROSTER, SALES, SchemaError
 from hcplens.sources.tables import read_table
 from hcplens.specs import spec_sql
+from hcplens.streaming.intake import CsvIntake, stream_csv_intake
 from tests.support import (
     assert_matches_spec,
     assert_same_rows,
@@ -123,6 +131,21 @@ def test_csv_files_give_the_same_audit_as_their_lines(spark, odd_dir, csv_dir):
     assert_same_rows(*map(rows_of, audits))
 
 
+def test_csv_files_that_land_over_time_stream_into_the_same_market(
+    spark, odd_dir, csv_dir, tmp_path
+):
+    landing, output_dir = tmp_path / "landing", f"{tmp_path}/out"
+    landing.mkdir()
+    (landing / "roster_updates.csv").write_text("update_id\n1\n")
+    for names in ("*0.csv*", "*[!0].csv"):
+        for file in Path(csv_dir).glob(names):
+            shutil.copy(file, landing)
+        totals = stream_csv_intake(spark, str(landing), output_dir)
+    assert_matches_spec(totals, "stream_csv_intake", odd_dir)
+    personas = published_rows(CsvIntake(spark, output_dir).market())
+    assert_matches_spec(personas, "persona_from_csv", odd_dir)
+
+
 def test_lines_keep_their_numbers_when_many_tasks_share_a_file(spark, odd_dir, csv_dir):
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "1500"}):
         lines = read_feed_lines(spark, csv_dir, [SALES])[SALES].collect()
