@@ -75,7 +75,7 @@ def train_early_model(examples: DataFrame, held_out_fold: int | None = None) ->
     """A classifier trained on the established HCPs, less one fold if given."""
     training = examples.where("established")
     if held_out_fold is not None:
-        training = training.where(f"fold != {held_out_fold}")
+        training = training.where(F.col("fold") != held_out_fold)
     return fit_classifier(training, FEATURES, "persona")
 
 

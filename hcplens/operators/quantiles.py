@@ -35,6 +35,7 @@ class _Search(NamedTuple):
 
     @property
     def answer(self) -> float | None:
+        """The value, if the ends of the bin already tell it."""
         if self.position == 1 or self.bin.low == self.bin.high:
             return self.bin.low
         return self.bin.high if self.position == self.bin.size else None

@@ -48,11 +48,13 @@ class _Network:
 
     @classmethod
     def of(cls, kol: DataFrame) -> _Network:
+        """The network of a feed's distinct attendances."""
         links = attendances(kol).select("hcp_id", "event_id")
         hot = (partial(hot_keys, kol, [key]) for key in ("hcp_id", "event_id"))
         return cls(*run_together(kol.sparkSession, partial(materialise, links), *hot))
 
     def events_per_hcp(self) -> DataFrame:
+        """Each HCP's number of ``events``."""
         return self.links.groupBy("hcp_id").agg(F.count("*").alias("events"))
 
     def from_hcps(self, per_hcp: DataFrame, how: str = "inner") -> DataFrame:
@@ -62,6 +64,7 @@ class _Network:
     def from_events(self, per_event: DataFrame, how: str = "inner") -> DataFrame:
         """The links, each with its event's values."""
         if self.hot_events:
+            # The join then reads them twice, and they are the result of a whole pass.
             per_event = materialise(per_event)
         return lookup(self.links, per_event, ["event_id"], how, self.hot_events)
 
@@ -142,18 +145,19 @@ def hops_to_leaders(kol: DataFrame, leaders: int = LEADERS) -> DataFrame:
         met = marked.where(known("nearest_leader_id"))
         if met.isEmpty():
             break
-        # Earlier rings have no events left, so only the last one can be met again.
-        ring = materialise_as_table(
-            met.groupBy("hcp_id")
-            .agg(F.lit(hops).alias("hops"), nearest)
-            .join(ring, "hcp_id", "left_anti")
-        )
+        # HCPs of the last ring are met again, but have no events left to lead anywhere.
+        ring = met.groupBy("hcp_id").agg(F.lit(hops).alias("hops"), nearest)
         links = marked.where(F.isnull("nearest_leader_id")).drop("nearest_leader_id")
         unvisited = replace(unvisited, links=links)
         rings.append(ring)
         if len(rings) == MAX_SEPARATE_RINGS:
-            rings = [materialise_as_table(stack(rings))]
-    return hcps.select("hcp_id").join(stack(rings), "hcp_id", "left")
+            rings = [materialise_as_table(_innermost(rings))]
+    return hcps.select("hcp_id").join(_innermost(rings), "hcp_id", "left")
+
+
+def _innermost(rings: list[DataFrame]) -> DataFrame:
+    first = F.min(F.struct("hops", "nearest_leader_id")).alias("first")
+    return stack(rings).groupBy("hcp_id").agg(first).select("hcp_id", "first.*")
 
 
 def meeting_circles(kol: DataFrame) -> DataFrame:
@@ -205,10 +209,10 @@ def _vote(network: _Network, circles: DataFrame) -> DataFrame:
 
 
 def _members(network: _Network, circles: DataFrame) -> DataFrame:
-    seats = network.from_hcps(circles)
-    company = seats.groupBy("event_id", "circle").agg((F.count("*") > 1).alias("in_company"))
+    seats, meeting = materialise(network.from_hcps(circles)), ["event_id", "circle"]
+    company = seats.groupBy(*meeting).agg((F.count("*") > 1).alias("in_company"))
     members = materialise(
-        lookup(seats, company, ["event_id", "circle"])
+        lookup(seats, company, meeting, hot=hot_keys(seats, meeting))
         .groupBy("hcp_id", "circle")
         .agg(F.count("*").alias("events"), F.count_if("in_company").alias("events_with_community"))
         .where(F.col("events_with_community") >= MIN_MEETINGS)
@@ -219,7 +223,7 @@ def _members(network: _Network, circles: DataFrame) -> DataFrame:
         .agg(host.alias("community_id"), F.count("*").alias("community_size"))
         .where("community_size > 1")
     )
-    return lookup(members, communities, ["circle"]).select(
+    return lookup(members, communities, ["circle"], hot=hot_keys(members, ["circle"])).select(
         "hcp_id", "community_id", "community_size", "events", "events_with_community"
     )
 

@@ -45,6 +45,6 @@ def adoption_curves(hcps: DataFrame, sales: DataFrame, calendar: SalesCalendar)
 
 
 def time_to_first_purchase(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How long newcomers of each specialty take to buy, to judge how long to leave them Unknown."""
+    """How long newcomers of each specialty take to buy, and so how long to leave them Unknown."""
     roster, sales = read_tables(spark, data_dir, ROSTER, SALES)
     return adoption_curves(canonical_roster(roster), sales, SalesCalendar.of(sales))

@@ -68,14 +68,17 @@ class SalesCalendar:
 
     @property
     def weeks(self) -> int:
+        """The number of weeks."""
         return (self.max_week - self.min_week).days // 7 + 1 if self.min_week else 0
 
     @property
     def first(self) -> Column:
+        """The first sales date, as a constant of a plan."""
         return date_literal(self.min_week)
 
     @property
     def last(self) -> Column:
+        """The last sales date, which need not lie on the grid."""
         return date_literal(self.max_week)
 
     def has(self, day: str) -> Column:

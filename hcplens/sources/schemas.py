@@ -22,6 +22,7 @@ class Table:
 
     @property
     def ddl(self) -> str:
+        """The schema as Spark's readers take it."""
         return ", ".join(f"{column} {kind}" for column, kind in self.columns.items())
 
     def conform(self, rows: DataFrame) -> DataFrame:

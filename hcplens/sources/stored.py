@@ -152,6 +152,7 @@ class KeyedTable(StoredTable):
         self.max_parts = max_parts
 
     def read(self) -> DataFrame:
+        """Each key's newest row as of the last finished delivery."""
         folders = self.current_folders()
         rows = self._scan(folders)
         return (self._newest(rows) if len(folders) > 1 else rows).drop("commit")
@@ -177,6 +178,7 @@ class MonthlyTable(StoredTable):
     """A table partitioned by `MONTH`, in which a delivery rewrites only the months it touches."""
 
     def current_folders(self) -> list[str]:
+        """Each month's folder from the last finished delivery that touched it."""
         finished = {commit.folder for commit in self._commits()}
         newest = {}
         for folder in self._files.find(self.path, f"commit=*/{MONTH}=*"):

@@ -8,7 +8,7 @@ import pytest
 from hcplens import session
 from hcplens.catalog import entry_points
 from hcplens.workspace import CHECKPOINT_SETTING, run_folder, shared_folder
-from tests.support import final_plan, settings
+from tests.support import assert_same_rows, final_plan, settings
 
 # Nothing is small enough to broadcast, and scan details are printed in full.
 AS_IF_LARGE = {
@@ -80,6 +80,18 @@ def test_pairings_use_equality_joins_and_no_python(plan_of, name):
     assert not re.search("CartesianProduct|NestedLoopJoin|Python", plan_of(name))
 
 
+@pytest.mark.parametrize("name", ["persona_scorecard", "email_fatigue", "kol_reach_hops"])
+def test_a_result_survives_losing_everything_that_executors_hold(spark, odd_dir, name):
+    result = entry_points()[name](spark, odd_dir)
+    before = result.collect()
+    context = spark.sparkContext._jsc
+    for cached in context.getPersistentRDDs().values():
+        cached.unpersist(True)
+    executor = context.sc().env()
+    executor.mapOutputTracker().removeOutputsOnExecutor(executor.executorId())
+    assert_same_rows(result.collect(), before)
+
+
 def test_shuffles_grow_with_the_data_unless_the_session_sizes_them(spark, tmp_path, monkeypatch):
     partitions = "spark.sql.shuffle.partitions"
     (tmp_path / "feed").write_bytes(bytes(5000))
