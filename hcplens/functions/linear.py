@@ -16,10 +16,14 @@ def dot(one: Vector, other: Vector) -> Column:
     return sum((x * y for x, y in zip(one, other, strict=True)), F.lit(0.0))
 
 
+def length(vector: Sequence[Column]) -> Column:
+    """The Euclidean length of a vector."""
+    return F.sqrt(dot(vector, vector))
+
+
 def distance(one: Vector, other: Vector) -> Column:
     """The Euclidean distance between two points."""
-    gaps = [x - y for x, y in zip(one, other, strict=True)]
-    return F.sqrt(dot(gaps, gaps))
+    return length([x - y for x, y in zip(one, other, strict=True)])
 
 
 def determinant(matrix: Matrix) -> Column:

@@ -1,27 +1,33 @@
 """Exact k nearest neighbours in a few dimensions, by equality joins only.
 
-A first step sorts queries and points along a space-filling curve. The k-th nearest of a query's
-neighbours on the curve gives a radius that certainly holds its true neighbours. A second step looks
-up every point within that radius, on a grid whose cells are about as wide as the radius. Dense
-regions so get fine grids and sparse ones coarse grids, and the work per query stays level.
+The points are sorted along a space-filling curve, so that a run of consecutive points fits in a
+small box. Every k points make a leaf, and every eight boxes a larger box. All queries go down from
+the largest boxes to the leaves together, with one join per level.
+
+A box names one of its leaves as a witness: k points lie no farther from a query than the witness's
+far corner. The least such distance is the query's radius, and boxes beyond it are dropped. The
+radius shrinks with the boxes, so a query meets few of them even if all points are far away.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hcplens.functions.linear import distance
+from hcplens.functions.linear import distance, length
+from hcplens.functions.measures import whole_times
 from hcplens.operators.ordering import running_totals, top_per_group
-from hcplens.workspace import materialise
+from hcplens.workspace import materialise_as_table
 
-_CURVE_BITS = 62
-_CURVE_NEIGHBOURS_PER_RESULT = 4
+FAN_OUT = 8
 
-# Widens a radius beyond rounding error, and gives a radius of 0 a grid.
-_SLACK = 1e-9
+# A level with at most this many boxes is broadcast; a larger one has enough keys to shuffle evenly.
+MAX_BROADCAST_BOXES = 100_000
+
+_CURVE_BITS = 62
 
 
 def nearest_neighbours(
@@ -32,99 +38,114 @@ def nearest_neighbours(
     Both inputs hold a unique ``key`` and finite ``coordinates``. Distance is Euclidean, and ties go
     to the smaller key.
     """
-    axes = [f"x{number}" for number in range(len(coordinates))]
+    axes = range(len(coordinates))
 
-    def placed(rows: DataFrame, is_query: bool) -> DataFrame:
+    def placed(rows: DataFrame, role: str) -> DataFrame:
         place = (F.col(name).cast("double") for name in coordinates)
-        return rows.select(key, F.lit(is_query), *place).toDF("key", "is_query", *axes)
-
-    # Of many points in one place, only the k smallest keys can ever be chosen.
-    eligible = top_per_group(points, coordinates, [key], k, "_copy")
-    everything = materialise(placed(queries, True).union(placed(eligible, False)))
-    balls = materialise(_bounding_balls(everything, axes, k))
-
-    # Grid widths are powers of two, so there are only a few dozen at most.
-    widths = [row.width for row in balls.select("width").distinct().collect()]
-    cells = {f"cell_{axis}": F.floor(F.col(f"point_{axis}") / F.col("width")) for axis in axes}
-    gridded = (
-        _points(everything, axes)
-        .withColumn("width", F.explode(F.lit(widths).cast("array<double>")))
-        .withColumns(cells)
+        return rows.select(key, *place).toDF(role, *_names(role, axes))
+
+    in_leaves = materialise_as_table(_with_leaf(placed(points, "point"), axes, k))
+    boxes_per_level = [math.ceil(in_leaves.count() / k)]
+    while boxes_per_level[-1] > FAN_OUT:
+        boxes_per_level.append(math.ceil(boxes_per_level[-1] / FAN_OUT))
+    boxes = materialise_as_table(_boxes(in_leaves, axes, k, len(boxes_per_level)))
+
+    # A query is small but its work is not, so Spark must not merge these partitions by their size.
+    tasks = int(queries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    open_boxes = (
+        placed(queries, "query")
+        .repartition(tasks, "query")
+        .withColumns({"box": F.lit(0).cast("bigint"), "radius": F.lit(math.inf)})
     )
-    # Spark's size estimates miss that both sides were multiplied, so neither may be broadcast.
+    near, far = _distances_to_box(axes)
+    for level, size in reversed(list(enumerate(boxes_per_level))):
+        children = boxes.where(F.col("level") == level)
+        if size <= MAX_BROADCAST_BOXES:
+            children = F.broadcast(children)
+        open_boxes = _descend(open_boxes, children, near, far)
+
     within = (
-        _cells_in_reach(balls, axes)
-        .join(gridded.hint("merge"), ["width", *cells])
-        .withColumn("distance", _distance_to_point(axes))
+        open_boxes.join(in_leaves.withColumnRenamed("leaf", "box"), "box")
+        .withColumn("distance", distance(_columns("query", axes), _columns("point", axes)))
         .where("distance <= radius")
     )
-    return top_per_group(within, ["query"], ["distance", "point"], k, "rank").select(
-        "query", "rank", "point", "distance"
-    )
+    nearest = top_per_group(within, ["query"], ["distance", "point"], k, "rank")
+    return nearest.select("query", "rank", "point", "distance")
 
 
-def _points(rows: DataFrame, axes: Sequence[str], *more: Column) -> DataFrame:
-    place = (F.col(axis).alias(f"point_{axis}") for axis in axes)
-    return rows.where("NOT is_query").select(F.col("key").alias("point"), *place, *more)
+def _with_leaf(points: DataFrame, axes: range, k: int) -> DataFrame:
+    """Number the points' leaves along a Z-order curve, which interleaves the coordinates' bits."""
+    place = _names("point", axes)
+    extent = points.agg(F.min(F.array_min(F.array(place))), F.max(F.array_max(F.array(place))))
+    low, high = (value or 0.0 for value in extent.first())
+    bits = min(_CURVE_BITS // len(axes), 31)
+    scale = (2**bits - 1) / (high - low or 1.0)
+    steps = {f"{name}_step": F.floor((F.col(name) - low) * scale) for name in place}
 
+    def append_bits(z: Column, position: Column) -> Column:
+        for step in steps:
+            z = z * 2 + F.getbit(step, position)
+        return z
 
-def _distance_to_point(axes: Sequence[str]) -> Column:
-    return distance(map(F.col, axes), (F.col(f"point_{axis}") for axis in axes))
+    z = F.aggregate(F.sequence(F.lit(bits - 1), F.lit(0)), F.lit(0).cast("bigint"), append_bits)
+    # Of many points in one place, only the k smallest keys can ever be chosen.
+    eligible = top_per_group(points, place, ["point"], k, "copy")
+    on_curve = eligible.withColumns(steps).select(*points.columns, z.alias("z"))
+    numbered = running_totals(on_curve, {"number": F.lit(1)}, order_by=["z", *place, "point"])
+    leaf = whole_times(F.col("number") - 1, F.lit(k))
+    return numbered.select(*points.columns, leaf.alias("leaf"))
+
+
+def _boxes(points: DataFrame, axes: range, k: int, levels: int) -> DataFrame:
+    """Every ``box`` of every ``level``, with its corners and those of its middle leaf, if full."""
+    lows, highs, place = _names("low", axes), _names("high", axes), _names("point", axes)
+    leaves = points.groupBy("leaf").agg(
+        (F.count("*") == k).alias("is_full"),
+        *(F.min(x).alias(corner) for x, corner in zip(place, lows)),
+        *(F.max(x).alias(corner) for x, corner in zip(place, highs)),
+    )
+    leaf, span = F.col("leaf"), F.col("span")
+    spans = F.lit([FAN_OUT**level for level in range(levels)])
+    is_witness = F.col("is_full") & (leaf % span == F.floor(span / 2))
+    return (
+        leaves.select("*", F.posexplode(spans).alias("level", "span"))
+        .groupBy("level", whole_times(leaf, span).alias("box"))
+        .agg(
+            *(F.min(corner).alias(corner) for corner in lows),
+            *(F.max(corner).alias(corner) for corner in highs),
+            *(F.max(F.when(is_witness, F.col(x))).alias(f"witness_{x}") for x in lows + highs),
+        )
+    )
 
 
-def _bounding_balls(everything: DataFrame, axes: Sequence[str], k: int) -> DataFrame:
-    """Each query with a ``radius`` that holds k points, or all, and the grid ``width`` for it."""
-    ordered = running_totals(
-        _on_curve(everything, axes),
-        {"points_passed": (~F.col("is_query")).cast("int")},
-        order_by=["z", "is_query", "key"],
-    )
-    block = F.floor(F.col("points_passed") / (k * _CURVE_NEIGHBOURS_PER_RESULT))
-    adjacent_blocks = F.explode(F.sequence(block - 1, block + 1))
-    nearby = (
-        ordered.where("is_query")
-        .select(F.col("key").alias("query"), *axes, adjacent_blocks.alias("block"))
-        .join(_points(ordered, axes, block.alias("block")), "block")
-        .select("query", *axes, _distance_to_point(axes).alias("distance"))
+def _distances_to_box(axes: range) -> tuple[Column, Column]:
+    """From a query to the nearest spot of a box, and to the far corner of the box's witness."""
+    query = _columns("query", axes)
+    box = zip(query, _columns("low", axes), _columns("high", axes))
+    witness = zip(query, _columns("witness_low", axes), _columns("witness_high", axes))
+    return (
+        length([F.greatest(low - x, x - high, F.lit(0.0)) for x, low, high in box]),
+        length([F.greatest(x - low, high - x) for x, low, high in witness]),
     )
+
+
+def _descend(open_boxes: DataFrame, children: DataFrame, near: Column, far: Column) -> DataFrame:
+    """Replace each query's boxes by those of their children that may hold a nearest point."""
     return (
-        top_per_group(nearby, ["query"], ["distance"], k, "rank")
-        .groupBy("query", *axes)
-        .agg((F.max("distance") * (1 + _SLACK) + _SLACK).alias("radius"))
-        .withColumn("width", F.pow(2.0, F.ceil(F.log2("radius"))))
+        open_boxes.withColumn("child", F.explode(F.lit(list(range(FAN_OUT)))))
+        .withColumn("box", F.col("box") * FAN_OUT + F.col("child"))
+        .join(children, "box")
+        .where(near <= F.col("radius"))
+        .select(*open_boxes.columns, near.alias("near"), far.alias("far"))
+        .withColumn("radius", F.least("radius", F.min("far").over(Window.partitionBy("query"))))
+        .where("near <= radius")
+        .drop("near", "far")
     )
 
 
-def _on_curve(rows: DataFrame, axes: Sequence[str]) -> DataFrame:
-    """Add ``z``, the position on a Z-order curve: the coordinates' bits, interleaved."""
-    place = F.array(*axes)
-    extent = rows.select(F.min(F.array_min(place)), F.max(F.array_max(place)))
-    low, high = (value or 0.0 for value in extent.first())
-    bits = min(_CURVE_BITS // len(axes), 31)
-    scale = (2**bits - 1) / (high - low or 1.0)
-    steps = {f"step_{axis}": F.floor((F.col(axis) - low) * scale) for axis in axes}
+def _names(prefix: str, axes: range) -> list[str]:
+    return [f"{prefix}{axis}" for axis in axes]
 
-    def append_bits(z: Column, position: Column) -> Column:
-        for step in steps:
-            z = z * 2 + F.getbit(step, position)
-        return z
 
-    highest_first = F.sequence(F.lit(bits - 1), F.lit(0))
-    z = F.aggregate(highest_first, F.lit(0).cast("bigint"), append_bits)
-    return rows.withColumns(steps).withColumn("z", z).drop(*steps)
-
-
-def _cells_in_reach(balls: DataFrame, axes: Sequence[str]) -> DataFrame:
-    """One row per query and grid cell that its ball touches."""
-    radius, width = F.col("radius"), F.col("width")
-    reached = balls.withColumn("squared_gap", F.lit(0.0))
-    for axis in axes:
-        x, cell = F.col(axis), F.col(f"cell_{axis}")
-        spanned = F.sequence(F.floor((x - radius) / width), F.floor((x + radius) / width))
-        gap = F.greatest(cell * width - x, x - (cell + 1) * width, F.lit(0.0))
-        reached = (
-            reached.withColumn(f"cell_{axis}", F.explode(spanned))
-            .withColumn("squared_gap", F.col("squared_gap") + gap * gap)
-            .where("squared_gap <= radius * radius")
-        )
-    return reached.drop("squared_gap")
+def _columns(prefix: str, axes: range) -> list[Column]:
+    return [F.col(name) for name in _names(prefix, axes)]

@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from hcplens.operators import neighbours
 from hcplens.operators.components import connected_components
 from hcplens.operators.joins import lookup
 from hcplens.operators.neighbours import nearest_neighbours
@@ -137,7 +138,9 @@ def test_typo_pairs_are_exactly_those_within_one_edit(spark):
 
 
 @pytest.mark.parametrize("point_count", [0, 2, 900])
-def test_nearest_neighbours_are_exact(spark, point_count):
+def test_nearest_neighbours_are_exact(spark, monkeypatch, point_count):
+    # With this limit the upper levels are broadcast and the leaves are not.
+    monkeypatch.setattr(neighbours, "MAX_BROADCAST_BOXES", 50)
     rng = random.Random(13)
 
     def place():
