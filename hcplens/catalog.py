@@ -5,26 +5,33 @@ from __future__ import annotations
 import importlib
 import inspect
 import pkgutil
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from functools import cache
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
-import hcplens
+JOB_PACKAGES = ("jobs", "models", "plans", "sources", "streaming")
 
 
 @cache
 def entry_points() -> dict[str, Callable[..., DataFrame]]:
     """Every public function that needs just ``(spark, data_dir)`` and returns a DataFrame."""
     found = {}
-    for module_info in pkgutil.walk_packages(hcplens.__path__, f"{hcplens.__name__}."):
-        module = importlib.import_module(module_info.name)
+    for module in _job_modules():
         for name, function in inspect.getmembers(module, inspect.isfunction):
             if not name.startswith("_") and _is_entry_point(function):
                 found[name] = function
     return dict(sorted(found.items()))
 
 
+def _job_modules() -> Iterator[ModuleType]:
+    for name in JOB_PACKAGES:
+        package = importlib.import_module(f"{__package__}.{name}")
+        for module_info in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
+            yield importlib.import_module(module_info.name)
+
+
 def _is_entry_point(function: Callable) -> bool:
     signature = inspect.signature(function)
     required = [

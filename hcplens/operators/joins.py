@@ -15,6 +15,9 @@ from hcplens.functions.columns import all_of
 HOT_KEY_ROWS = 100_000
 COUNTED_SHARE = 0.001
 MAX_HOT_KEYS = 1000
+MAX_BROADCAST_BYTES = 16 * 2**20
+# The 64-bit words of a sieve, and so the most rows that one can ever broadcast.
+SIEVE_WORDS = 2**20
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[int]:
@@ -48,8 +51,7 @@ def lookup(
     be shuffled again for a plain equality, but it is for the null-safe one used here.
     """
     if hot:
-        if rows.select(*keys).dtypes != table.select(*keys).dtypes:
-            raise TypeError(f"{list(keys)} must have the same types on both sides to hash alike")
+        _require_same_types(rows, table, keys)
         is_hot = F.xxhash64(*keys).isin(list(hot))
         cold_rows = lookup(rows.where(~is_hot), table, keys, how)
         hot_rows = lookup(rows.where(is_hot), F.broadcast(table.where(is_hot)), keys, how)
@@ -59,6 +61,61 @@ def lookup(
     return rows.join(table.withColumnsRenamed(aliases), same_key, how).drop(*aliases.values())
 
 
+def split_lookup(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """`lookup` that finds the hot keys itself, for which it reads ``rows`` once more."""
+    return lookup(rows, table, keys, how, hot_keys(rows, keys))
+
+
+def is_small(table: DataFrame) -> bool:
+    """Whether ``table`` is safe to broadcast. It is computed and measured to find out."""
+    size = table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
+    return (size or 0) <= MAX_BROADCAST_BYTES
+
+
+def sized_lookup(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """`lookup` in a table that is usually small: broadcast if it is, else with hot keys split."""
+    if is_small(table):
+        return lookup(rows, F.broadcast(table), keys, how)
+    return split_lookup(rows, table, keys, how)
+
+
+def sift(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Split ``rows`` into those whose key may be in ``table`` and those whose key is surely not.
+
+    ``rows`` are not shuffled. They are held against a bitmap of the table's key hashes, which has
+    a fixed maximum size; the more keys there are, the more rows land in the first part needlessly.
+    """
+    _require_same_types(rows, table, keys)
+    key_hash = F.xxhash64(*keys)
+    word = F.pmod(F.shiftright(key_hash, 6), F.lit(SIEVE_WORDS))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), key_hash.bitwiseAND(63).cast("int"))
+    sieve = F.broadcast(
+        table.groupBy(word.alias("_sieve_word")).agg(F.bit_or(bit).alias("_sieve_bits"))
+    )
+    is_set = (word == F.col("_sieve_word")) & (bit.bitwiseAND(F.col("_sieve_bits")) != 0)
+    return rows.join(sieve, is_set, "left_semi"), rows.join(sieve, is_set, "left_anti")
+
+
+def pick(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Inner `lookup` for wide ``rows`` of which few match; the others are not shuffled."""
+    return lookup(sift(rows, table, keys)[0], table, keys)
+
+
+def omit(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The ``rows`` whose key is not in ``table``, shuffling little more than those that go."""
+    doubtful, clear = sift(rows, table, keys)
+    return clear.union(lookup(doubtful, table.select(*keys), keys, "left_anti"))
+
+
+def _require_same_types(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> None:
+    if rows.select(*keys).dtypes != table.select(*keys).dtypes:
+        raise TypeError(f"{list(keys)} must have the same types on both sides to hash alike")
+
+
 def attach(spine: DataFrame, keys: str | list[str], *tables: DataFrame) -> DataFrame:
     """Left-join tables that have one row per key. Their aggregation shuffles serve the joins."""
     return reduce(lambda joined, table: joined.join(table, keys, "left"), tables, spine)
