@@ -83,7 +83,8 @@ def _votes(docs: DataFrame, wordings: DataFrame) -> DataFrame:
         .withColumn("voters", F.count("*").over(Window.partitionBy("template_id")))
     )
     return (
-        keyed(docs, F.explode(let(_words(), windows)).alias("hashes"))
+        keyed_texts(docs)
+        .select(*KEY, F.explode(let(_words(), windows)).alias("hashes"))
         .select(*KEY, F.posexplode("hashes").alias("place", "hash"))
         .join(F.broadcast(index) if is_small(index) else index, "hash")
     )

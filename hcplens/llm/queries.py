@@ -5,12 +5,22 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hcplens.llm.decontamination import find_contamination
+from hcplens.llm.language_model import score_documents, train_language_model
 from hcplens.llm.license_scan import scan_licenses
+from hcplens.llm.minhash import Similarity
+from hcplens.llm.mixing import Mixture, plan_mixture
+from hcplens.llm.near_duplicates import near_duplicate_groups
+from hcplens.llm.quality_classifier import describe, fit_quality_model, score_quality
 from hcplens.llm.quality_rules import judge_quality
 from hcplens.llm.secret_scan import KNOWN_PATTERNS, SUSPECT, scan_secrets
 from hcplens.llm.sharding import assign_shards
 
 SHARDS = 8
+LANGUAGE_WEIGHTS = {"en": 0.45, "de": 0.2, "fr": 0.2, "es": 0.15}
+HOLDOUT_FOLDS = 5
+# Losing a good document costs more than keeping a bad one, so the bar is below one half.
+MIN_QUALITY_SCORE = 0.3
 # The license names whose places the license report counts.
 BASE_TEMPLATES = ("MIT License", "Apache License", "General Public License")
 
@@ -20,6 +30,29 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str = "documents
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def language_examples(docs: DataFrame) -> DataFrame:
+    """The documents as a labelled table whose domains are their declared languages."""
+    return docs.select("text", F.col("lang").alias("domain"))
+
+
+def duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of texts that share 80% of their four-word shingles."""
+    return near_duplicate_groups(read_corpus_table(spark, data_dir), Similarity(shingle_words=4))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability of being good. The labels of ``held_out`` ones are not used."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % HOLDOUT_FOLDS == 0
+    described = describe(read_corpus_table(spark, data_dir))
+    labels = read_corpus_table(spark, data_dir, "labels").where(~held_out)
+    return score_quality(described, fit_quality_model(described, labels)).select(
+        "doc_id",
+        F.coalesce(held_out, F.lit(False)).alias("held_out"),
+        "score",
+        (F.col("score") >= MIN_QUALITY_SCORE).cast("int").alias("predicted"),
+    )
+
+
 def license_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The licenses that each document names or quotes.
 
@@ -45,6 +78,16 @@ def license_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def mixture_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often to draw each document so that the languages get their `LANGUAGE_WEIGHTS`."""
+    docs = read_corpus_table(spark, data_dir)
+    plan = plan_mixture(docs, language_examples(docs), Mixture(LANGUAGE_WEIGHTS))
+    posteriors = (
+        F.zeroifnull(F.col("posteriors")[name]).alias(f"p_{name}") for name in LANGUAGE_WEIGHTS
+    )
+    return plan.select("doc_id", "n_rows", "n_tokens", *posteriors, "rate", "copies")
+
+
 def shard_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's place in `SHARDS` shards of nearly equal bytes.
 
@@ -62,6 +105,17 @@ def shard_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def contamination_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document holds benchmark items, listed as ``item:distance:start:end``."""
+    benchmark = read_corpus_table(spark, data_dir, "benchmark")
+    return find_contamination(read_corpus_table(spark, data_dir), benchmark).select(
+        "doc_id",
+        (F.size("matches") > 0).alias("contaminated"),
+        F.size("matches").cast("long").alias("n_items"),
+        _listed(F.col("matches"), "item_id", "distance", "start", "end").alias("matches"),
+    )
+
+
 def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each document holds secrets, with counts and a digest of those of known patterns."""
 
@@ -79,6 +133,12 @@ def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def pseudo_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How typical each document is under a masked language model of the whole corpus."""
+    docs = read_corpus_table(spark, data_dir)
+    return score_documents(docs, train_language_model(docs))
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's measures and whether the quality rules, calibrated per language, keep it."""
     labels = read_corpus_table(spark, data_dir, "labels")
