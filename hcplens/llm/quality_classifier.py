@@ -102,7 +102,8 @@ def fit_quality_model(
     gram, moment = _normal_equations(examples, model)
     if not gram.any():
         return model
-    inverse = np.linalg.inv(gram + np.diag([ridge] * features + [0.0]))
+    # Not `inv`: OpenBLAS's threaded LU can deadlock in a process that has forked to start a JVM.
+    inverse = np.linalg.pinv(gram + np.diag([ridge] * features + [0.0]), hermitian=True)
     model = replace(model, weights=inverse @ moment)
     knots, probabilities = isotonic_fit(SCORE_GRID, *_left_out_tallies(examples, model, inverse))
     return replace(model, knots=knots, probabilities=probabilities)
