@@ -4,12 +4,17 @@ import pytest
 from pyspark.sql import functions as F
 
 from hcplens.catalog import entry_points
-from hcplens.operators import joins
 from hcplens.operators.joins import hot_keys, lookup
 from hcplens.plans.sales.skeleton import filled_series
 from hcplens.plans.timeline.bounds import SalesCalendar
 from hcplens.sources.tables import small_frame
-from tests.support import assert_matches_spec, assert_same_rows, rows_of, settings
+from tests.support import (
+    assert_matches_spec,
+    assert_same_rows,
+    rows_of,
+    settings,
+    treat_small_keys_as_hot,
+)
 
 # Spark neither broadcasts a side nor splits a key of its own accord.
 UNAIDED = {
@@ -19,13 +24,6 @@ UNAIDED = {
 }
 
 
-def treat_small_keys_as_hot(monkeypatch):
-    """Make more keys hot than may be listed, so that listed and unlisted ones both occur."""
-    monkeypatch.setattr(joins, "HOT_KEY_ROWS", 2)
-    monkeypatch.setattr(joins, "COUNTED_SHARE", 1.0)
-    monkeypatch.setattr(joins, "MAX_HOT_KEYS", 3)
-
-
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_splitting_off_hot_keys_keeps_the_meaning_of_a_join(spark, monkeypatch, how):
     treat_small_keys_as_hot(monkeypatch)
