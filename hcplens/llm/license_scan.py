@@ -91,7 +91,7 @@ def _votes(docs: DataFrame, wordings: DataFrame) -> DataFrame:
 
 
 def _merged_diagonals(votes: DataFrame) -> DataFrame:
-    """Per document, the ``proposals``: spans on whose diagonals enough of a template's votes lie."""
+    """Per document, the ``proposals``: spans whose diagonals got enough of a template's votes."""
     template = [*KEY, "template_id", "length", "voters"]
     is_notice = F.col("length") >= NOTICE_WORDS
     by_diagonal = Window.partitionBy(*template).orderBy("diagonal")

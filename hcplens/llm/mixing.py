@@ -157,7 +157,7 @@ def _replayed(steps: Sequence[Step], max_rate: float) -> Column:
 
 def _domain_totals(members: DataFrame, rate: Column, domains: int) -> list[float]:
     """The expected tokens of each domain if every document is drawn at ``rate``."""
-    drawn = members.select("posteriors", (rate * F.col("n_rows") * F.col("n_tokens")).alias("drawn"))
+    drawn = members.withColumn("drawn", rate * F.col("n_rows") * F.col("n_tokens"))
     totals = (F.zeroifnull(F.sum(F.col("drawn") * F.col("posteriors")[d])) for d in range(domains))
     return list(drawn.agg(*totals).first())
 

@@ -123,7 +123,7 @@ def score_quality(described: DataFrame, model: QualityModel) -> DataFrame:
 def isotonic_fit(
     scores: np.ndarray, trials: np.ndarray, successes: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Pool adjacent violators: the sorted ``scores`` that have trials, with rising success rates."""
+    """Pool adjacent violators: the sorted ``scores`` that have trials, and their rising rates."""
     seen = trials > 0
     pools = []
     for count, good in zip(trials[seen], successes[seen]):

@@ -146,7 +146,7 @@ class WindowNetwork:
         return np.count_nonzero(runs.ranks >= 0)
 
     def gradient(self, runs: Runs) -> np.ndarray:
-        """The gradient of the runs' summed negative log-probabilities, laid out like the weights."""
+        """The gradient of the runs' negative log-likelihood, laid out like the weights."""
         flat = np.zeros(N_WEIGHTS, np.float32)
         by_layer = _layers(flat)
         context, choices = self._forward(runs)
