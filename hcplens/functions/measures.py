@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -37,8 +39,9 @@ def learnable(amount: Column) -> Column:
 
 
 def log_scaled(amount: str | Column) -> Column:
-    """The logarithm of one plus a `learnable` amount; a negative one counts as 0."""
-    return F.log1p(learnable(F.greatest(amount, F.lit(0))))
+    """The logarithm of one plus an amount. Null, negative amounts, NaN and infinity count as 0."""
+    positive = F.greatest(amount, F.lit(0))
+    return F.when(positive < math.inf, F.log1p(positive)).otherwise(0.0)
 
 
 def attainment(achieved: str, expected: str, full: float = 100.0) -> Column:

@@ -1,9 +1,10 @@
 """The extra sales that one more call brings, per HCP.
 
 Large buyers get more calls, so comparing HCPs with each other would credit calls with sales that
-were coming anyway. Instead each HCP is compared with itself over up to eight 13-week periods, after
-removing what all HCPs share in a period and holding the call plan, opens and expert events fixed.
-The effect of a call may differ with what the HCP was like before those periods.
+were coming anyway. Instead each HCP is compared with itself over the 13-week periods of the later
+two thirds of history, after removing what all HCPs share in a period and holding the call plan,
+opens and expert events fixed. The effect of a call may differ with what the HCP was like in all the
+time before those periods.
 
 This is an estimate from observation. It is causal if deviations from the call plan do not follow
 unrecorded news about the HCP's demand; confirm it on a control group before a large change.
@@ -11,7 +12,7 @@ unrecorded news about the HCP's demand; confirm it on a control group before a l
 
 from __future__ import annotations
 
-from datetime import timedelta
+import math
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 from hcplens.functions.dates import date_literal
 from hcplens.functions.labels import is_active, is_opened
 from hcplens.functions.linear import dot
+from hcplens.functions.measures import learnable
 from hcplens.models.periods import PERIOD_DAYS, period_totals
 from hcplens.operators.panel import PanelFit, fit_panel
 from hcplens.plans.promotion.activity import activity_rows
@@ -27,9 +29,9 @@ from hcplens.plans.timeline.bounds import SalesCalendar
 from hcplens.sources.tables import Market, read_market
 from hcplens.workspace import materialise
 
-MAX_PERIODS = 12
-
-# What an HCP was like beforehand, as amounts per period. The effect of a call is linear in these.
+# What an HCP was like beforehand, and the amount behind each. The effect of a call is linear in
+# these. They run from 0 through one half for an average HCP to 1, so that one giant account can
+# neither steer the fit nor be given an effect far beyond anything seen.
 BASELINES = {"usual_sales": "our_sales", "usual_calls": "actual_calls", "usual_opens": "opened"}
 CONTROLS = ("planned_calls", "opened", "kol_rows")
 
@@ -40,24 +42,24 @@ def call_uplift(market: Market) -> DataFrame:
     Both are null if the history is too short, or calls too regular, to tell.
     """
     calendar = SalesCalendar.of(market.sales)
-    history = min(calendar.weeks * 7 // PERIOD_DAYS, MAX_PERIODS)
+    history = math.ceil(calendar.weeks * 7 / PERIOD_DAYS)
     baseline_periods = max(history // 3, 1)
     panel_periods = max(history - baseline_periods, 1)
-    last_day = calendar.min_week + timedelta(7 * calendar.weeks - 1) if calendar.weeks else None
-
-    def start_of(periods_back: int) -> Column:
-        return F.date_sub(date_literal(last_day), periods_back * PERIOD_DAYS - 1)
+    panel_start = F.date_sub(date_literal(calendar.last_day), panel_periods * PERIOD_DAYS - 1)
 
     opens = market.email.where(is_opened())
     activity = activity_rows(market.sales, opens, market.calls, market.kol)
-    totals = period_totals(activity.where(F.col("day") >= start_of(history)), last_day)
-    periods = materialise(totals.select("hcp_id", "period", "our_sales", "actual_calls", *CONTROLS))
+    amounts = (learnable(F.col(x)).alias(x) for x in ("our_sales", "actual_calls", *CONTROLS))
+    periods = materialise(
+        period_totals(activity, calendar.last_day).select("hcp_id", "period", *amounts)
+    )
 
     hcps = canonical_roster(market.roster)
     # Joining or leaving starts or stops calls and sales together, which is no effect of calls.
-    steady = hcps.where(is_active() & had_joined(start_of(panel_periods))).select("hcp_id")
-    as_they_were = _with_baseline(steady, periods, panel_periods, baseline_periods)
-    as_they_are = _with_baseline(hcps.select("hcp_id", "status"), periods, 0, baseline_periods)
+    steady = hcps.where(is_active() & had_joined(panel_start)).select("hcp_id")
+    as_they_were = _with_baseline(steady, periods.where(F.col("period") >= panel_periods))
+    recent = periods.where(F.col("period").between(0, baseline_periods - 1))
+    as_they_are = _with_baseline(hcps.select("hcp_id", "status"), recent)
     return _with_effect(as_they_are, _fit_effect(as_they_were, periods, panel_periods))
 
 
@@ -65,14 +67,17 @@ def _moderators() -> list[Column]:
     return [F.lit(1.0), *map(F.col, BASELINES)]
 
 
-def _with_baseline(hcps: DataFrame, periods: DataFrame, first: int, count: int) -> DataFrame:
-    """Add `BASELINES`, averaged over ``count`` periods from ``first`` backwards."""
-    usual = (
-        periods.where(F.col("period").between(first, first + count - 1))
-        .groupBy("hcp_id")
-        .agg(*((F.sum(amount) / count).alias(name) for name, amount in BASELINES.items()))
+def _with_baseline(hcps: DataFrame, periods: DataFrame) -> DataFrame:
+    """Add the `BASELINES` that ``periods`` show."""
+    usual = periods.groupBy("hcp_id").agg(
+        *(F.greatest(F.sum(amount), F.lit(0.0)).alias(name) for name, amount in BASELINES.items())
     )
-    return hcps.join(usual, "hcp_id", "left").fillna(0.0)
+    averages = usual.agg(*map(F.avg, BASELINES)).first()
+    scaled = {
+        name: F.try_divide(name, F.col(name) + (average or 0.0))
+        for name, average in zip(BASELINES, averages)
+    }
+    return hcps.join(usual.withColumns(scaled), "hcp_id", "left").fillna(0.0)
 
 
 def _fit_effect(hcps: DataFrame, periods: DataFrame, panel_periods: int) -> PanelFit:
@@ -81,12 +86,14 @@ def _fit_effect(hcps: DataFrame, periods: DataFrame, panel_periods: int) -> Pane
         for number, moderator in enumerate(_moderators())
     }
     panel = (
-        hcps.withColumn("period", F.explode(F.lit(list(range(panel_periods)))))
+        hcps.withColumn("period", F.explode(F.sequence(F.lit(0), F.lit(panel_periods - 1))))
         .join(periods, ["hcp_id", "period"], "left")
         .fillna(0)
         .withColumns(treatments)
     )
-    return fit_panel(panel, "hcp_id", "period", "our_sales", [*treatments, *CONTROLS])
+    # Larger buyers vary more, so each of their periods says less.
+    weight = 1 - F.col("usual_sales")
+    return fit_panel(panel, "hcp_id", "period", "our_sales", [*treatments, *CONTROLS], weight)
 
 
 def _with_effect(hcps: DataFrame, fit: PanelFit) -> DataFrame:

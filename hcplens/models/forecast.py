@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hcplens.functions.measures import cents
+from hcplens.functions.measures import cents, learnable
 from hcplens.models.linear import LinearModel, Models, fit_least_squares, load_or_train
 from hcplens.models.periods import holdout_cutoff, period_totals, total_over, with_training_copy
 from hcplens.plans.promotion.activity import activity_rows
@@ -25,18 +25,26 @@ _REPEAT_LAST_PERIOD = LinearModel(weights={"previous_sales": 1.0})
 
 
 def forecast_examples(sales: DataFrame, cutoff: date | None) -> DataFrame:
-    """The features and outcome of each known HCP at ``cutoff`` and a period earlier."""
+    """The features and ``outcome`` of each known HCP at ``cutoff`` and a period earlier.
+
+    These are made `learnable`, while ``sold_before`` and ``sold_after`` are the plain sums.
+    """
     # Older sales say much less about an HCP that has stopped buying, so they get their own weight.
-    buying = (total_over("purchases", 0) > 0).cast("int")
+    is_buying = total_over("purchases", 0) > 0
+    inputs = {
+        "previous_sales": total_over("our_sales", 0),
+        "earlier_sales": F.when(is_buying, total_over("our_sales", 1)),
+        "old_sales": F.when(is_buying, total_over("our_sales", 2, 3)),
+        "sales_before_pause": F.when(~is_buying, total_over("our_sales", 1, 3)),
+        "outcome": total_over("our_sales", -1),
+    }
     return materialise(
         with_training_copy(period_totals(activity_rows(sales), cutoff))
         .groupBy("hcp_id", "is_training")
         .agg(
-            total_over("our_sales", 0).alias("previous_sales"),
-            (total_over("our_sales", 1) * buying).alias("earlier_sales"),
-            (total_over("our_sales", 2, 3) * buying).alias("old_sales"),
-            (total_over("our_sales", 1, 3) * (1 - buying)).alias("sales_before_pause"),
-            total_over("our_sales", -1).alias("actual_sales"),
+            *(learnable(amount).alias(name) for name, amount in inputs.items()),
+            total_over("our_sales", 0).alias("sold_before"),
+            total_over("our_sales", -1).alias("sold_after"),
             (F.max("period") >= 0).alias("is_known"),
         )
         .where("is_known")
@@ -51,11 +59,11 @@ def train_forecast(examples: DataFrame) -> Models:
     """
     training = examples.where("is_training")
     model = _REPEAT_LAST_PERIOD
-    mean_amount = training.agg(F.avg(F.abs("actual_sales"))).first()[0]
+    mean_amount = training.agg(F.avg(F.abs("outcome"))).first()[0]
     for _ in range(REWEIGHTING_PASSES if mean_amount else 0):
-        error = F.abs(F.col("actual_sales") - model.score())
+        error = F.abs(F.col("outcome") - model.score())
         weight = 1 / F.greatest(error, F.lit(ERROR_FLOOR * mean_amount))
-        model = fit_least_squares(training, FEATURES, "actual_sales", weight)
+        model = fit_least_squares(training, FEATURES, "outcome", weight)
     return {"sales": model}
 
 
@@ -64,8 +72,8 @@ def predict_sales(examples: DataFrame, models: Models) -> DataFrame:
     return examples.where("NOT is_training").select(
         "hcp_id",
         cents(F.greatest(models["sales"].score(), F.lit(0.0))).alias("forecast_sales"),
-        cents("actual_sales").alias("actual_sales"),
-        cents("previous_sales").alias("previous_sales"),
+        cents("sold_after").alias("actual_sales"),
+        cents("sold_before").alias("previous_sales"),
     )
 
 

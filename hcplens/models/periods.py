@@ -7,9 +7,8 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hcplens.functions.columns import known, total
+from hcplens.functions.columns import known, sums, total
 from hcplens.functions.dates import date_literal
-from hcplens.functions.measures import learnable
 from hcplens.plans.promotion.activity import AMOUNTS
 from hcplens.plans.timeline.bounds import SalesCalendar
 from hcplens.sources.schemas import SALES
@@ -35,7 +34,7 @@ def period_totals(activity: DataFrame, cutoff: date | None) -> DataFrame:
         .where(known("age"))
         .groupBy("hcp_id", F.floor(F.col("age") / PERIOD_DAYS).cast("int").alias("period"))
         .agg(
-            *(learnable(F.sum(amount)).alias(amount) for amount in AMOUNTS),
+            *sums(AMOUNTS),
             F.count_if(F.col("feed") == SALES.label).alias("sales_rows"),
             F.count_if(is_purchase).alias("purchases"),
             F.min(F.when(is_purchase, F.col("age"))).alias("purchase_age"),

@@ -7,7 +7,7 @@ from itertools import combinations_with_replacement
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hcplens.functions.columns import total
@@ -24,15 +24,22 @@ class PanelFit(NamedTuple):
 
 
 def fit_panel(
-    panel: DataFrame, unit: str, period: str, outcome: str, predictors: Sequence[str]
+    panel: DataFrame,
+    unit: str,
+    period: str,
+    outcome: str,
+    predictors: Sequence[str],
+    weight: Column | None = None,
 ) -> PanelFit:
     """Regress ``outcome`` on ``predictors`` after removing each unit's and each period's mean.
 
-    ``panel`` holds every unit once in each of a few periods. The covariance allows for errors that
-    are correlated within a unit. Only sums of products leave the cluster.
+    ``panel`` holds every unit once in each period, and a unit's positive ``weight`` is the same in
+    all. The covariance allows for errors that are correlated within a unit. Only sums of products
+    and one row of means per period leave the cluster.
     """
     variables = [*predictors, outcome]
-    centred = _without_fixed_effects(panel, unit, period, variables)
+    weighted = panel.withColumn("_weight", F.lit(1.0) if weight is None else weight)
+    centred = _without_fixed_effects(weighted, unit, period, variables)
 
     products = _sums_of_products(centred, variables)
     spread = np.sqrt(np.diag(products)[:-1])
@@ -55,15 +62,18 @@ def fit_panel(
 def _without_fixed_effects(
     panel: DataFrame, unit: str, period: str, variables: Sequence[str]
 ) -> DataFrame:
-    own_rows = Window.partitionBy(unit)
+    """The deviations from both means, scaled so that plain least squares weighs them rightly."""
+    own_rows, weight = Window.partitionBy(unit), F.col("_weight")
     within = materialise(
-        panel.select(unit, period, *variables).withColumns(
+        panel.select(unit, period, weight, *variables).withColumns(
             {name: F.col(name) - F.avg(name).over(own_rows) for name in variables}
         )
     )
-    means = within.groupBy(period).agg(*(F.avg(name).alias(f"_mean_{name}") for name in variables))
+    means = within.groupBy(period).agg(
+        *((F.sum(weight * F.col(x)) / F.sum(weight)).alias(f"_mean_{x}") for x in variables)
+    )
     return within.join(F.broadcast(means), period).select(
-        unit, *((F.col(name) - F.col(f"_mean_{name}")).alias(name) for name in variables)
+        unit, *(((F.col(x) - F.col(f"_mean_{x}")) * F.sqrt(weight)).alias(x) for x in variables)
     )
 
 

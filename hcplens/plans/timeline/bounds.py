@@ -71,6 +71,14 @@ class SalesCalendar:
         """The number of weeks."""
         return (self.max_week - self.min_week).days // 7 + 1 if self.min_week else 0
 
+    @property
+    def last_day(self) -> date | None:
+        """The end of the last week, as far as the calendar goes."""
+        if not self.min_week:
+            return None
+        end = self.min_week.toordinal() + 7 * self.weeks - 1
+        return date.fromordinal(min(end, date.max.toordinal()))
+
     @property
     def first(self) -> Column:
         """The first sales date, as a constant of a plan."""
