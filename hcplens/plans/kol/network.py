@@ -7,6 +7,7 @@ the number of attendances. Every pass ends on shared storage.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from functools import partial
@@ -16,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hcplens.functions.columns import known, total
+from hcplens.functions.measures import whole_times
 from hcplens.operators.joins import hot_keys, lookup, stack
 from hcplens.plans.kol.features import attendances
 from hcplens.sources.schemas import KOL
@@ -31,11 +33,11 @@ LEADERS = 10
 MAX_SEPARATE_RINGS = 8
 
 MIN_MEETINGS = 2
-MAX_VOTING_PASSES = 30
-SETTLED_SHARE = 0.99
 
-# An event's first vote for a circle may be the attendee's own, so it counts only this much.
-FIRST_VOTE_WEIGHT = 0.1
+# Votes are whole numbers, so that ties are exact. An event shares this much among its attendees.
+EVENT_WEIGHT = math.lcm(*range(1, 23))
+# An event's first vote for a circle may be the attendee's own, so it counts less than the others.
+FIRST_VOTE, FURTHER_VOTE = 1, 10
 
 
 @dataclass(frozen=True)
@@ -168,27 +170,39 @@ def meeting_circles(kol: DataFrame) -> DataFrame:
     congress counts for little; and each HCP joins the circle that its events back most. Ties go to
     the circle of the busier founder, so the outcome is repeatable.
 
+    Passes go on until nobody moves, and they cannot go round in a cycle. An event's backing is the
+    slope of a convex function of its largest circle, so a move to more backing raises the sum of
+    these functions, whoever else moves. A move on a tie cannot lower it, and leads only one way.
+
     One row per member, that is, per HCP who met others of its circle at two or more events.
     ``community_id`` is the id of the member with the most such meetings, the natural host.
     """
+    network, circles = _founded_circles(kol)
+    return _members(network, _settled(network, circles))
+
+
+def _founded_circles(kol: DataFrame) -> tuple[_Network, DataFrame]:
+    """The network of regular attendees, and each of them in a circle of its own."""
     everybody = _Network.of(kol)
     regulars = everybody.events_per_hcp().where(F.col("events") >= MIN_MEETINGS)
     sizes = everybody.links.groupBy("event_id").agg(F.count("*").alias("attendees"))
     network = replace(everybody, links=everybody.from_hcps(regulars, "left_semi"))
     network = replace(network, links=materialise_as_table(network.from_events(sizes)))
     founder = F.struct(F.negative("events").alias("rank"), "hcp_id")
-    circles = materialise(regulars.select("hcp_id", founder.alias("circle")))
-    may_still_move = (1 - SETTLED_SHARE) * circles.count()
-    for _ in range(MAX_VOTING_PASSES):
+    return network, materialise(regulars.select("hcp_id", founder.alias("circle")))
+
+
+def _settled(network: _Network, circles: DataFrame) -> DataFrame:
+    while True:
         voted = materialise(_vote(network, circles))
         circles = voted.drop("moved")
-        if voted.where("moved").count() <= may_still_move:
-            break
-    return _members(network, circles)
+        if voted.where("moved").isEmpty():
+            return circles
 
 
 def _vote(network: _Network, circles: DataFrame) -> DataFrame:
-    share_of_event = (F.count("*") - 1 + FIRST_VOTE_WEIGHT) / F.max("attendees")
+    votes = FIRST_VOTE + (F.count("*") - 1) * FURTHER_VOTE
+    share_of_event = votes * whole_times(F.lit(EVENT_WEIGHT), F.max("attendees"))
     heaviest = F.min(F.struct(F.negative("weight"), "circle"))["circle"]
     backing = (
         network.from_hcps(circles)
@@ -197,11 +211,10 @@ def _vote(network: _Network, circles: DataFrame) -> DataFrame:
         .groupBy("event_id")
         .agg(heaviest.alias("circle"), F.max("weight").alias("weight"))
     )
-    # Rounding keeps the order of summing from breaking a tie.
     return (
         stack([network.from_events(backing), circles.withColumn("present", F.lit(True))])
         .groupBy("hcp_id", "circle")
-        .agg(F.round(total("weight"), 12).alias("weight"), (F.count("present") == 0).alias("moved"))
+        .agg(total("weight").alias("weight"), (F.count("present") == 0).alias("moved"))
         .groupBy("hcp_id")
         .agg(F.min(F.struct(F.negative("weight"), "circle", "moved")).alias("best"))
         .select("hcp_id", "best.circle", "best.moved")

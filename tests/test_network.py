@@ -7,6 +7,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+from hcplens.plans.kol import network
 from hcplens.plans.kol.network import (
     hops_to_leaders,
     influence_rank,
@@ -127,5 +128,16 @@ def test_circles_hold_most_pairs_that_met_repeatedly(spark, medium_dir):
     assert max(row.community_size for row in found) <= 0.25 * len(found)
 
 
+def test_voting_goes_on_until_the_last_hcp_has_stopped_moving(spark, monkeypatch):
+    """Hundreds of pairs settle at once, while a circle spreads along a chain, one HCP per pass."""
+    links = [(f"pair{n}{side}", f"p{n}-{k}") for n in range(400) for side in "ab" for k in (0, 1)]
+    links += [(f"chain{n + k:02d}", f"c{n}") for n in range(8) for k in range(3)]
+    passes, vote = [], network._vote
+    monkeypatch.setattr(network, "_vote", lambda *given: passes.append(given) or vote(*given))
+    meeting_circles(kol_rows(spark, links))
+    moves = [vote(*given).where("moved").count() for given in passes[-2:]]
+    assert 0 < moves[0] < 8 and moves[1] == 0
+
+
 def test_no_events_give_no_circles(spark, empty_dir):
     assert kol_communities(spark, empty_dir).isEmpty()
