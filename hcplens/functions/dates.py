@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+from calendar import monthrange
 from collections.abc import Collection
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -19,10 +20,17 @@ def quarter_number_of(day: date) -> int:
     return day.year * 4 + (day.month - 1) // 3
 
 
+def quarter_start(number: Column) -> Column:
+    """The first day of the quarter with that `quarter_number`."""
+    return F.make_date(F.floor(number / 4).cast("int"), F.pmod(number, 4) * 3 + 1, F.lit(1))
+
+
 def quarter_ends(first: date, last: date) -> list[date]:
     """The last days of calendar quarters from ``first`` through ``last``."""
-    following = range(quarter_number_of(first) + 1, quarter_number_of(last + timedelta(1)) + 1)
-    return [date(number // 4, number % 4 * 3 + 1, 1) - timedelta(1) for number in following]
+    numbers = range(quarter_number_of(first), quarter_number_of(last) + 1)
+    months = ((number // 4, number % 4 * 3 + 3) for number in numbers)
+    ends = (date(year, month, monthrange(year, month)[1]) for year, month in months)
+    return [end for end in ends if end <= last]
 
 
 def with_days_apart(days: Collection[date], offset: int) -> set[date]:
@@ -36,8 +44,11 @@ def date_literal(day: date | None) -> Column:
     return F.lit(day.isoformat() if day else None).cast("date")
 
 
-def is_among(day: str | Column, days: Collection[date | None]) -> Column:
-    """Whether ``day`` is one of ``days``; None among them stands for an unknown day."""
-    epoch = date(1970, 1, 1)
-    listed = F.unix_date(day).isin([(other - epoch).days for other in days if other])
+def is_among(day: str, days: Collection[date | None]) -> Column:
+    """Whether ``day`` is one of ``days``; None among them stands for an unknown day.
+
+    The test is one that Spark hands down to a Parquet scan.
+    """
+    literals = ", ".join(f"DATE'{other}'" for other in sorted(filter(None, days)))
+    listed = F.expr(f"{day} IN ({literals})") if literals else F.lit(False)
     return listed | F.isnull(day) if None in days else listed

@@ -25,11 +25,9 @@ def backfill_history(market: Market, path: str, redo: Sequence[date] = ()) -> li
     which replacing the folder removes, so a run that stops halfway is made up for by the next.
     """
     files = Files(market.roster.sparkSession)
-
-    def marker(day: date) -> str:
-        return f"{path}/as_of_date={day}/_COMPLETE"
-
-    missing = [day for day in snapshot_dates(market) if not files.exists(marker(day))]
+    markers = files.find(path, "as_of_date=*/_COMPLETE")
+    complete = {marker.split("/")[-2] for marker in markers}
+    missing = [day for day in snapshot_dates(market) if f"as_of_date={day}" not in complete]
     wanted = sorted({*missing, *redo})
     if wanted or not files.exists(path):
         (
@@ -39,7 +37,7 @@ def backfill_history(market: Market, path: str, redo: Sequence[date] = ()) -> li
             .parquet(path, mode="overwrite", partitionBy="as_of_date")
         )
     for day in wanted:
-        files.touch(marker(day))
+        files.touch(f"{path}/as_of_date={day}/_COMPLETE")
     return wanted
 
 

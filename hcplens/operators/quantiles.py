@@ -1,9 +1,10 @@
-"""Exact quantiles without sorting the values or gathering them in one place.
+"""Exact quantiles without gathering the values in one place.
 
 Spark's exact percentile functions hold every distinct value in a single task. Here a histogram
 tells which narrow range holds each wanted position, and the next pass makes a finer histogram of
 those ranges only. Each pass narrows a range about a thousandfold, so billions of values take three
-or four passes, and nothing but bin counts is ever shuffled or collected.
+or four passes, and nothing but bin counts is ever shuffled or collected. Cuts for many groups at
+once come from running counts instead, and stay a table.
 """
 
 from __future__ import annotations
@@ -14,6 +15,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hcplens.operators.ordering import running_totals
+
 BINS_PER_RANGE = 1024
 
 # The first pass bins on a logarithmic scale, which needs no knowledge of the extent: at this
@@ -47,46 +50,41 @@ def exact_cuts(rows: DataFrame, column: str, parts: int) -> list[float]:
     Among N values, cut k is the one at ascending position k * N / parts, rounded up. Nulls and NaN
     are skipped. ``rows`` is read several times, so it should be materialised.
     """
-    return exact_cuts_by_group(rows, F.lit(0), column, parts).get(0, [])
-
-
-def exact_cuts_by_group(
-    rows: DataFrame, group: Column, column: str, parts: int
-) -> dict[int, list[float]]:
-    """`exact_cuts` for each value of the integer ``group``, of which there must be few."""
-    values = rows.select(group.alias("key"), F.col(column).cast("double").alias("value")).dropna()
+    values = rows.select(F.col(column).cast("double").alias("value")).dropna()
     log_bin = F.floor(F.signum("value") * F.log1p(F.abs("value")) * _BINS_PER_LOG_UNIT)
-    searches = {}
-    for (key,), bins in _histograms(values, ["key"], log_bin).items():
-        size = sum(found.size for found in bins)
-        positions = [(cut * size + parts - 1) // parts for cut in range(1, parts)]
-        searches[key] = [_locate(bins, position) for position in positions]
-    while any(cut.answer is None for cuts in searches.values() for cut in cuts):
+    bins = _histograms(values, [], log_bin).get(())
+    if not bins:
+        return []
+    size = sum(found.size for found in bins)
+    searches = [_locate(bins, (cut * size + parts - 1) // parts) for cut in range(1, parts)]
+    while any(cut.answer is None for cut in searches):
         searches = _narrow(values, searches)
-    return {key: [cut.answer for cut in cuts] for key, cuts in searches.items()}
+    return [cut.answer for cut in searches]
+
+
+def exact_cuts_by_group(rows: DataFrame, group: str, column: str, parts: int) -> DataFrame:
+    """Each ``group`` that has values, with the array of its `exact_cuts` as ``cuts``."""
+    ties = rows.dropna(subset=[column]).groupBy(group, column).count()
+    ranked = running_totals(ties, {"reached": F.col("count")}, [column], within=[group])
+    cuts = (
+        F.min(F.when(F.col("reached") * parts >= F.col("reached_overall") * cut, F.col(column)))
+        for cut in range(1, parts)
+    )
+    return ranked.groupBy(group).agg(F.array(*cuts).alias("cuts"))
 
 
-def _narrow(values: DataFrame, searches: dict[int, list[_Search]]) -> dict[int, list[_Search]]:
+def _narrow(values: DataFrame, searches: list[_Search]) -> list[_Search]:
     """One more pass over the ranges that still hold several candidates."""
-    ranges_by_key = []
-    for key, cuts in searches.items():
-        ranges = [
-            F.struct(F.lit(low).alias("low"), F.lit(high).alias("high"))
-            for low, high, _ in {cut.bin for cut in cuts if cut.answer is None}
-        ]
-        if ranges:
-            ranges_by_key += [F.lit(key), F.array(*ranges)]
-    own_ranges = F.try_element_at(F.create_map(*ranges_by_key), "key")
-    in_range = values.select("*", F.inline(own_ranges)).where("value BETWEEN low AND high")
-    fine_bin = F.width_bucket("value", "low", "high", BINS_PER_RANGE)
-    finer = _histograms(in_range, ["key", "low"], fine_bin)
-    return {
-        key: [
-            _locate(finer[key, cut.bin.low], cut.position) if cut.answer is None else cut
-            for cut in cuts
-        ]
-        for key, cuts in searches.items()
-    }
+    ranges = [
+        F.struct(F.lit(low).alias("low"), F.lit(high).alias("high"))
+        for low, high, _ in {cut.bin for cut in searches if cut.answer is None}
+    ]
+    in_range = values.select("*", F.inline(F.array(*ranges))).where("value BETWEEN low AND high")
+    finer = _histograms(in_range, ["low"], F.width_bucket("value", "low", "high", BINS_PER_RANGE))
+    return [
+        _locate(finer[(cut.bin.low,)], cut.position) if cut.answer is None else cut
+        for cut in searches
+    ]
 
 
 def _histograms(values: DataFrame, keys: list[str], bin_no: Column) -> dict[tuple, list[_Bin]]:

@@ -19,7 +19,7 @@ from hcplens.plans.promotion.activity import counted_activity, sum_activity
 from hcplens.plans.roster.canonical import canonical_roster, had_joined
 from hcplens.plans.sales.features import SALES_TOTAL
 from hcplens.plans.timeline.bounds import ACTIVITY_MONTHS, date_bounds
-from hcplens.sources.tables import Market, read_market
+from hcplens.sources.tables import Market, read_market, small_frame
 
 HISTORY_COLUMNS = ("as_of_date", "hcp_id", *SCORES, "tenure_days", "persona")
 
@@ -38,13 +38,10 @@ def score_snapshots(
     if misplaced:
         raise ValueError(f"snapshots are taken at quarter ends, not on {', '.join(misplaced)}")
     measures = settle_measures(_snapshot_measures(market, snapshots))
-    snapshot = F.unix_date("as_of_date")
-    cuts = exact_cuts_by_group(measures, snapshot, SALES_TOTAL, SALES_BUCKETS)
-    own_cuts = [
-        F.map_from_arrays(F.lit(list(cuts)), F.lit(list(nth_cuts)))[snapshot]
-        for nth_cuts in zip(*cuts.values())
-    ]
-    scored = with_scores(measures, F.col("as_of_date"), own_cuts)
+    # One row per quarter end, of which the whole calendar has 40,000.
+    cuts = F.broadcast(exact_cuts_by_group(measures, "as_of_date", SALES_TOTAL, SALES_BUCKETS))
+    own_cuts = [F.col("cuts")[nth] for nth in range(SALES_BUCKETS - 1)]
+    scored = with_scores(measures.join(cuts, "as_of_date"), F.col("as_of_date"), own_cuts)
     return rulebook.apply(scored).select(*HISTORY_COLUMNS)
 
 
@@ -56,16 +53,16 @@ def _piece(day: str) -> Column:
     return quarter_number(day) + quarter_number(F.date_add(day, 1))
 
 
-def _in_window(months: int) -> Column:
-    pieces = 2 * months // 3
-    return (F.col("last_piece") - F.col("piece")).between(0, pieces)
+def _last_quarter_to_count(months: int) -> Column:
+    """The last quarter at whose end a window of that many months still holds a ``piece``."""
+    return F.shiftright(F.col("piece") - 1, 1) + months // 3
 
 
 def _snapshot_measures(market: Market, snapshots: Sequence[date]) -> DataFrame:
     """The window totals of every HCP at every snapshot that it had joined by.
 
-    Activity is first reduced to two rows per HCP and quarter. Those are repeated for their
-    snapshots only after the last shuffle.
+    Activity is first reduced to two rows per HCP and quarter. After the last shuffle, each is
+    repeated for just the quarter ends whose windows hold it.
     """
     earliest, latest = (date_literal(pick(snapshots, default=None)) for pick in (min, max))
     activity = counted_activity(market).where(
@@ -73,22 +70,30 @@ def _snapshot_measures(market: Market, snapshots: Sequence[date]) -> DataFrame:
     )
     pieces = sum_activity(activity, "hcp_id", _piece("day").alias("piece"))
     members = canonical_roster(market.roster).select("hcp_id", "join_date")
-    is_member = F.isnull("piece")
 
-    days = F.array(*map(date_literal, snapshots)).cast("array<date>")
-    last_pieces = F.lit([2 * quarter_number_of(day) + 1 for day in snapshots]).cast("array<int>")
+    # A member's row has no piece, and a piece no join date. Both functions skip those nulls.
+    first_quarter = F.greatest(
+        quarter_number(earliest), quarter_number("join_date"), F.shiftright("piece", 1)
+    )
+    last_quarter = F.least(quarter_number(latest), _last_quarter_to_count(ACTIVITY_MONTHS))
+    wanted = small_frame(
+        members.sparkSession,
+        [(quarter_number_of(day), day) for day in set(snapshots)],
+        "quarter int, as_of_date date",
+    )
     totals = (
-        total(amount, where=_in_window(months)).alias(measure)
+        total(amount, where=F.col("quarter") <= _last_quarter_to_count(months)).alias(measure)
         for measure, (amount, months) in MEASURES.items()
     )
+    on_roster = F.max(F.isnull("piece")).alias("on_roster")
     return (
-        stack([members, pieces])
+        stack([members.where(had_joined(latest)), pieces])
         .repartition("hcp_id")
-        .select("*", F.inline(F.arrays_zip(days, last_pieces)).alias("as_of_date", "last_piece"))
-        .where(is_member | _in_window(ACTIVITY_MONTHS))
+        .withColumn("quarter", F.explode(F.sequence(first_quarter, last_quarter)))
+        .join(F.broadcast(wanted), "quarter")
         .groupBy("hcp_id", "as_of_date")
-        .agg(F.max(is_member).alias("on_roster"), F.max("join_date").alias("join_date"), *totals)
-        .where(F.col("on_roster") & had_joined(F.col("as_of_date")))
+        .agg(on_roster, F.max("join_date").alias("join_date"), *totals)
+        .where("on_roster")
         .drop("on_roster")
     )
 

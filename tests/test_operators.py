@@ -40,13 +40,15 @@ def quintiles(values):
 def test_exact_cuts_are_order_statistics(spark, values):
     rows = small_frame(spark, [(value,) for value in [*values, None, math.nan]], "x double")
     assert exact_cuts(rows, "x", 5) == quintiles(values)
+    by_group = exact_cuts_by_group(rows.withColumn("g", F.lit(1)), "g", "x", 5)
+    assert rows_of(by_group) == [(1, quintiles(values))]
 
 
 def test_exact_cuts_by_group_and_without_rows(spark):
     rng = random.Random(3)
     groups = {size: [rng.lognormvariate(5, 0.1) for _ in range(size)] for size in (1, 2, 999)}
     rows = small_frame(spark, [(g, x) for g, xs in groups.items() for x in xs], "g int, x double")
-    found = exact_cuts_by_group(rows, F.col("g"), "x", 5)
+    found = dict(rows_of(exact_cuts_by_group(rows, "g", "x", 5)))
     assert found == {group: quintiles(values) for group, values in groups.items()}
     assert exact_cuts(rows.where("false"), "x", 5) == []
 
