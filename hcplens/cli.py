@@ -32,6 +32,7 @@ OPTIONS = {
     "rulebook": {"type": _read_rulebook, "help": "a JSON file with other persona rules"},
     "drop_repeated_emails": {"action": "store_true", "help": "count each email event once"},
     "refresh": {"help": "the name of this refresh; repeating a name repeats its changes"},
+    "compact": {"action": "store_true", "help": "write pending changes into the months now"},
     "retention": {"type": float, "help": "the share of the stock that lasts another week"},
     "grace_days": {"type": int, "help": "the days allowed for acting on an unsubscribe"},
     "seed": {"type": int, "help": "decides the random draw"},

@@ -103,9 +103,12 @@ class SalesStore:
 
 
 def sales_restatement_merge(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, compact: bool = False
 ) -> DataFrame:
-    """Bring the stored sales up to date with the deliveries of restatements not yet applied."""
+    """Bring the stored sales up to date with the deliveries of restatements not yet applied.
+
+    Months are rewritten only once enough deliveries are pending, or now if ``compact`` is set.
+    """
     output_dir = output_dir or run_folder(spark, "sales_restatement_merge")
     store = SalesStore(spark, output_dir)
     restatements, _ = run_together(
@@ -114,5 +117,6 @@ def sales_restatement_merge(
         lambda: store.load(read_table(spark, data_dir, SALES)),
     )
     drain(restatements, output_dir, store.apply)
-    store.compact()
+    if compact:
+        store.compact()
     return store.read()

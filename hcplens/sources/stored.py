@@ -23,8 +23,11 @@ from hcplens.sources.files import Files
 
 # A table that has this column is partitioned by it.
 MONTH = "month_start"
+# An `AppendTable` that also has this column keeps its files sorted by it.
+DAY = "day"
 
-_PART, _WHOLE = "part", "whole"
+# What a commit's folder holds: its own delivery, the whole table, or all since an earlier commit.
+_PART, _WHOLE, _SINCE = "part", "whole", "since"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 # Days or months. None among them stands for the rows without a date.
@@ -36,6 +39,11 @@ def with_month(rows: DataFrame, day: str) -> DataFrame:
     return rows.withColumn(MONTH, F.trunc(F.to_date(day), "month"))
 
 
+def with_day(rows: DataFrame, time: str) -> DataFrame:
+    """Add the `DAY` and the `MONTH` of a date or time."""
+    return with_month(rows.withColumn(DAY, F.to_date(time)), DAY)
+
+
 def dates_in(rows: DataFrame, day: str) -> set[date | None]:
     """The calendar days that occur in a date or time column; as few as the calendar has."""
     return {row[0] for row in rows.select(F.to_date(day)).distinct().collect()}
@@ -46,15 +54,20 @@ def months_of(days: _Days) -> set[date | None]:
     return {day.replace(day=1) if day else None for day in days}
 
 
-def on_days(rows: DataFrame, day: str, days: _Days) -> DataFrame:
-    """The stored rows whose ``day`` column falls on one of ``days``. Other months stay unread."""
-    return rows.where(is_among(MONTH, months_of(days)) & is_among(F.to_date(day), days))
+def on_days(rows: DataFrame, days: _Days) -> DataFrame:
+    """The stored rows of ``days``. Other months, and other days' row groups, stay unread.
+
+    Rows that were stored without a `DAY` count as being of every day of their month.
+    """
+    return rows.where(is_among(MONTH, months_of(days)) & is_among(DAY, {*days, None}))
 
 
 class _Commit(NamedTuple):
+    """A finished delivery. Its folder supersedes those of the commits from ``first`` on."""
+
     folder: str
     delivery: str
-    is_whole_table: bool
+    first: int
 
 
 class StoredTable:
@@ -65,6 +78,7 @@ class StoredTable:
         self.path = path
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self._files = Files(spark)
+        self._known: list[_Commit] | None = None
 
     def deliveries(self) -> list[str]:
         """The names of the finished deliveries, oldest first."""
@@ -72,22 +86,27 @@ class StoredTable:
 
     def current_folders(self) -> list[str]:
         """The folders that make up the table now. Data files elsewhere are superseded."""
-        commits = self._commits()
-        wholes = [place for place, commit in enumerate(commits) if commit.is_whole_table]
-        return [commit.folder for commit in commits[max(wholes, default=0) :]]
+        return _folders_since(self._commits(), 0)
 
     def read(self) -> DataFrame:
         """The table as of its last finished delivery."""
         return self._scan(self.current_folders()).drop("commit")
 
     def _commits(self) -> list[_Commit]:
-        commits = []
-        for marker in self._files.find(self.path, "_commits/*"):
-            table, name = marker.rsplit("/_commits/", 1)
-            commit, kind = name.rsplit(".", 1)
-            _, delivery = commit.split("-", 1)
-            commits.append(_Commit(f"{table}/commit={commit}", delivery, kind == _WHOLE))
-        return commits
+        """All finished deliveries. They are listed again only if another writer has begun one."""
+        if self._known is None or self._files.exists(self._begun_marker(len(self._known))):
+            markers = self._files.find(self.path, "_commits/*")
+            self._known = [self._commit_of(marker.rsplit("/", 1)[1]) for marker in markers]
+        return self._known
+
+    def _commit_of(self, marker: str) -> _Commit:
+        commit, kind = marker.rsplit(".", 1)
+        number, delivery = commit.split("-", 1)
+        first = {_PART: number, _WHOLE: 0}.get(kind, kind.removeprefix(_SINCE))
+        return _Commit(f"{self.path}/commit={commit}", delivery, int(first))
+
+    def _begun_marker(self, number: int) -> str:
+        return f"{self.path}/_begun/{number:09d}"
 
     def _next_commit(self, delivery: str) -> str | None:
         """The name under which to store ``delivery``, or None if it is already stored."""
@@ -108,26 +127,63 @@ class StoredTable:
         commit = self._next_commit(delivery)
         if commit is None:
             return False
+        self._files.touch(self._begun_marker(len(self._known)))
         folder = f"{self.path}/commit={commit}"
         partition = MONTH if MONTH in self.schema.names else None
         rows.select(*self.schema.names).write.parquet(folder, "overwrite", partition)
         for month in months:
             self._files.touch(f"{folder}/{_partition(month)}/_PRESENT")
         self._files.touch(f"{self.path}/_commits/{commit}.{kind}")
+        self._known.append(self._commit_of(f"{commit}.{kind}"))
         return True
 
 
 class AppendTable(StoredTable):
-    """A table that only gains rows."""
+    """A table that only gains rows.
+
+    Every ``fan_in``-th delivery is written together with the ones before it, and so on for each
+    power of ``fan_in``. The folders to read, and the times that a row is written, then both grow
+    with the logarithm of the number of deliveries. Rows remember their delivery through this.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, schema: StructType | str, fan_in: int = 8
+    ) -> None:
+        super().__init__(spark, path, schema)
+        self.columns = self.schema.names
+        self.schema = StructType([*self.schema, StructField("origin", StringType())])
+        self.fan_in = fan_in
 
     def append(self, delivery: str, rows: DataFrame) -> bool:
         """Add ``rows``, unless ``delivery`` was added before. Returns whether it was new."""
-        return self._write(delivery, rows, _PART)
+        commits, span = self._commits(), 1
+        while (len(commits) + 1) % (span * self.fan_in) == 0:
+            span *= self.fan_in
+        first = len(commits) + 1 - span
+        rows = rows.select(*self.columns, F.lit(None).cast("string").alias("origin"))
+        if span > 1:
+            rows = rows.union(self._with_origin(_folders_since(commits, first)))
+        if {MONTH, DAY} <= set(self.columns):
+            # The hash lets many tasks share a large day.
+            by_day = rows.repartitionByRange(DAY, F.xxhash64(*self.columns))
+            rows = by_day.sortWithinPartitions(MONTH, DAY)
+        return self._write(delivery, rows, f"{_SINCE}{first}" if span > 1 else _PART)
+
+    def read(self) -> DataFrame:
+        """The table as of its last finished delivery."""
+        return super().read().drop("origin")
 
     def read_deliveries(self, *names: str) -> DataFrame:
         """The rows that the named deliveries added."""
-        folders = [commit.folder for commit in self._commits() if commit.delivery in names]
-        return self._scan(folders).drop("commit")
+        commits = self._commits()
+        numbers = [number for number, commit in enumerate(commits) if commit.delivery in names]
+        origins = [commits[number].folder.rsplit("=", 1)[1] for number in numbers]
+        rows = self._with_origin(_folders_since(commits, min(numbers, default=len(commits))))
+        return rows.where(F.col("origin").isin(origins)).drop("origin")
+
+    def _with_origin(self, folders: Sequence[str]) -> DataFrame:
+        """The rows of ``folders``, each with the commit that first stored it."""
+        return self._scan(folders).select(*self.columns, F.nvl("origin", "commit").alias("origin"))
 
 
 class KeyedTable(StoredTable):
@@ -177,15 +233,18 @@ class KeyedTable(StoredTable):
 class MonthlyTable(StoredTable):
     """A table partitioned by `MONTH`, in which a delivery rewrites only the months it touches."""
 
+    def __init__(self, spark: SparkSession, path: str, schema: StructType | str) -> None:
+        super().__init__(spark, path, schema)
+        self._newest: dict[str, str] = {}
+        self._commits_seen = 0
+
     def current_folders(self) -> list[str]:
         """Each month's folder from the last finished delivery that touched it."""
-        finished = {commit.folder for commit in self._commits()}
-        newest = {}
-        for folder in self._files.find(self.path, f"commit=*/{MONTH}=*"):
-            commit, partition = folder.rsplit("/", 1)
-            if commit in finished:
-                newest[partition] = folder
-        return list(newest.values())
+        for commit in self._commits()[self._commits_seen :]:
+            for folder in self._files.find(commit.folder, f"{MONTH}=*"):
+                self._newest[folder.rsplit("/", 1)[1]] = folder
+            self._commits_seen += 1
+        return list(self._newest.values())
 
     def read_months(self, months: _Days) -> DataFrame:
         """The rows of some months, each given by its first day."""
@@ -199,5 +258,14 @@ class MonthlyTable(StoredTable):
         return self._write(delivery, rows.hint("rebalance", MONTH), _PART, even_if_empty)
 
 
+def _folders_since(commits: Sequence[_Commit], first: int) -> list[str]:
+    """The current folders that hold the commits from number ``first`` on, oldest first."""
+    folders, number = [], len(commits) - 1
+    while number >= first:
+        folders.append(commits[number].folder)
+        number = commits[number].first - 1
+    return folders[::-1]
+
+
 def _partition(month: date | None) -> str:
     return f"{MONTH}={month or _NULL_PARTITION}"

@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from hcplens.functions.columns import any_of, known
 from hcplens.functions.dates import with_days_apart
 from hcplens.functions.labels import is_delivered, is_sent
-from hcplens.operators.joins import stack
+from hcplens.operators.joins import sift, stack
 from hcplens.plans.email.events import MAIL_KEY
 from hcplens.plans.email.mails import mail_summaries
 from hcplens.sources.schemas import EMAIL
 from hcplens.sources.stored import (
+    DAY,
     MONTH,
     AppendTable,
     KeyedTable,
@@ -20,6 +21,7 @@ from hcplens.sources.stored import (
     dates_in,
     months_of,
     on_days,
+    with_day,
     with_month,
 )
 from hcplens.sources.tables import small_frame
@@ -33,27 +35,30 @@ class DistinctEvents:
     """A table that holds every email event once, however late its copies come.
 
     A copy bears the time of its original, so a delivery is compared only with the stored events of
-    its own days. The table is thus its own memory, where ``dropDuplicates`` would keep the whole
-    log a second time as state, and would send all copies of an event to one task.
+    its own days, and of these only the few that may equal one of its own are shuffled. The table is
+    thus its own memory, where ``dropDuplicates`` would keep the whole log a second time as state,
+    and would send all copies of an event to one task.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self._table = AppendTable(spark, f"{folder}/events", f"{EMAIL.ddl}, {MONTH} date")
+        schema = f"{EMAIL.ddl}, {DAY} date, {MONTH} date"
+        self._table = AppendTable(spark, f"{folder}/events", schema)
 
     def add(self, delivery: str, events: DataFrame) -> None:
         """Append the events of one delivery that are not stored yet."""
-        stored = on_days(self._table.read(), "event_date", dates_in(events, "event_date"))
+        same_days = on_days(self._table.read(), dates_in(events, "event_date"))
+        stored, _ = sift(same_days, events, list(EMAIL.columns))
         unseen = (
             stack([events, stored.withColumn("stored", F.lit(True))])
             .groupBy(*EMAIL.columns)
             .agg(F.count("stored").alias("stored_copies"))
             .where("stored_copies = 0")
         )
-        self._table.append(delivery, with_month(unseen, "event_date").hint("rebalance", MONTH))
+        self._table.append(delivery, with_day(unseen, "event_date"))
 
     def read(self) -> DataFrame:
         """All events so far."""
-        return self._table.read().drop(MONTH)
+        return self._table.read().drop(DAY, MONTH)
 
 
 def mail_states(events: DataFrame) -> DataFrame:
@@ -108,13 +113,14 @@ class DeliveryAlerts:
         mail = f"hcp_id string, transaction_id string, {MONTH} date"
         sending = "sent_at timestamp_ntz, deadline timestamp_ntz, is_alert boolean"
         self._unconfirmed = MonthlyTable(spark, f"{folder}/alerts", f"{mail}, {sending}")
-        self._confirmations = AppendTable(spark, f"{folder}/delivered", f"{mail}, {self._CLOCK}")
+        confirmation = f"{mail}, {DAY} date, {self._CLOCK}"
+        self._confirmations = AppendTable(spark, f"{folder}/delivered", confirmation)
         self._clock = KeyedTable(spark, f"{folder}/clock", self._CLOCK, keys=[])
 
     def update(self, delivery: str, events: DataFrame) -> None:
         """Take one delivery of events, rewriting the months whose sendings it can affect."""
         mail_events = events.where(known(*MAIL_KEY, "event_date"))
-        confirmed = with_month(mail_events.where(is_delivered()), "event_date")
+        confirmed = with_day(mail_events.where(is_delivered()), "event_date")
         self._confirmations.append(delivery, confirmed)
 
         # The clock's last reading counts as an event, so that sendings pending then are revisited.
@@ -125,9 +131,12 @@ class DeliveryAlerts:
         days_to_confirm = with_days_apart(latest, 1)
 
         sent = mail_events.where(is_sent()).withColumnRenamed("event_date", "sent_at")
+        # The sendings of other mails have met all their confirmations before.
+        confirmations, _ = sift(
+            on_days(self._confirmations.read(), days_to_confirm), mail_events, MAIL_KEY
+        )
         unconfirmed = unconfirmed_sendings(
-            stack([sent, self._unconfirmed.read_months(months)]),
-            on_days(self._confirmations.read(), "event_date", days_to_confirm),
+            stack([sent, self._unconfirmed.read_months(months)]), confirmations
         ).withColumn("is_alert", F.col("deadline") < now.scalar())
         self._unconfirmed.replace_months(delivery, with_month(unconfirmed, "sent_at"), months)
         self._clock.replace(delivery, now)

@@ -2,20 +2,21 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hcplens.functions.columns import any_of, sums
+from hcplens.functions.columns import aliased, any_of, sums
 from hcplens.functions.dates import date_literal
 from hcplens.operators.joins import attach, stack
 from hcplens.plans.persona.scorecard import MEASURES, PERSONA_COLUMNS, score_measures
 from hcplens.plans.promotion.activity import ACTIVITY_FEEDS, AMOUNTS, feed_activity, sum_activity
 from hcplens.plans.roster.canonical import canonical_roster
-from hcplens.plans.timeline.bounds import ACTIVITY_MONTHS, Lookback, date_bounds
+from hcplens.plans.timeline.bounds import ACTIVITY_MONTHS, CALL_MONTHS, Lookback, date_bounds
 from hcplens.sources.schemas import KOL, ROSTER, SALES
-from hcplens.sources.stored import AppendTable, KeyedTable
+from hcplens.sources.stored import DAY, MONTH, AppendTable, KeyedTable, with_month
 from hcplens.sources.tables import read_table
 from hcplens.streaming.deliveries import drain, read_all_deliveries
 from hcplens.workspace import materialise, run_folder, run_together
@@ -24,21 +25,33 @@ PERSONA_SCHEMA = (
     "hcp_id string, total_our_sales_24m double, sales_score int, email_engagement_score double,"
     " call_attainment_score double, kol_score int, tenure_days int, persona string"
 )
-_DAILY_SCHEMA = "hcp_id string, day date, feed string, " + ", ".join(
+_DAILY_SCHEMA = f"hcp_id string, {DAY} date, {MONTH} date, feed string, " + ", ".join(
     f"{amount} {AMOUNTS[amount]}" for amount, _ in MEASURES.values()
 )
+
+# Fractional totals are decimals, so that taking a day out again leaves no trace. A day's amount
+# that is too large for them, or no number, is summed apart as a double: its measure's overflow.
+_EXACT, _EXACT_LIMIT = "decimal(38, 18)", 1e13
+_OVERFLOWS = {
+    measure: f"{measure}_overflow"
+    for measure, (amount, _) in MEASURES.items()
+    if AMOUNTS[amount] == "double"
+}
+_SUMS = {
+    **{measure: _EXACT if measure in _OVERFLOWS else "bigint" for measure in MEASURES},
+    **dict.fromkeys(_OVERFLOWS.values(), "double"),
+}
 _TOTALS_SCHEMA = "hcp_id string, week_start date, event_date date, ref_date date, " + ", ".join(
-    f"{measure} {AMOUNTS[amount]}" for measure, (amount, _) in MEASURES.items()
+    f"{name} {kind}" for name, kind in _SUMS.items()
 )
 
 
 class LivePersonas:
     """Daily totals per HCP, their sums over the current windows, and the personas that follow.
 
-    A batch that leaves the as-of date alone is simply added to the window totals. One that moves it
-    also pushes old days out of everybody's windows, which are then summed again from the daily
-    totals. Raw rows are never read twice. The sales cuts can move with any batch, so all HCPs are
-    scored again from their one row of totals.
+    A batch is added to the window totals. If it moves the as-of date, the days that thereby leave
+    the windows are subtracted, for which only their months are read. Raw rows are never read twice.
+    The sales cuts can move with any batch, so all HCPs are scored again from their row of totals.
     """
 
     def __init__(self, spark: SparkSession, folder: str, hcps: DataFrame) -> None:
@@ -52,9 +65,12 @@ class LivePersonas:
         # A sales row without an HCP or an amount can still move the as-of date.
         adds_something = any_of(F.col(amount) != 0 for amount, _ in MEASURES.values())
         relevant = activity.where((F.col("feed") == SALES.label) | adds_something)
-        self._daily.append(delivery, sum_activity(relevant, "hcp_id", "day", "feed"))
+        self._daily.append(delivery, with_month(sum_activity(relevant, "hcp_id", DAY, "feed"), DAY))
         lookback = self._update_totals(delivery)
-        measures = attach(self._hcps, "hcp_id", self._totals.read().select("hcp_id", *MEASURES))
+        totals = self._totals.read().withColumns(
+            {name: F.col(name).cast("double") + F.col(rest) for name, rest in _OVERFLOWS.items()}
+        )
+        measures = attach(self._hcps, "hcp_id", totals.select("hcp_id", *MEASURES))
         scored = score_measures(measures, lookback.ref_date)
         self._personas.replace(delivery, scored.select(*PERSONA_COLUMNS))
 
@@ -71,12 +87,17 @@ class LivePersonas:
         bounds = date_bounds(dates, dates).first()
         lookback = Lookback(bounds.ref_date)
 
+        overflowed = totals.where(any_of(F.col(rest) != 0 for rest in _OVERFLOWS.values()))
         if before and before.ref_date == bounds.ref_date:
-            amounts = stack([totals, _as_measures(unseen, lookback)])
+            amounts = stack([totals, _added(unseen, lookback)])
+        elif before and before.ref_date < bounds.ref_date and overflowed.isEmpty():
+            former = Lookback(before.ref_date)
+            leaving = _taken_out(self._daily.read(), former, lookback)
+            amounts = stack([totals, _added(unseen, former), leaving])
         else:
-            amounts = _as_measures(self._daily.read(), lookback)
+            amounts = _added(self._daily.read(), lookback)
         updated = amounts.groupBy("hcp_id").agg(
-            *sums(MEASURES),
+            *sums(_SUMS),
             date_literal(bounds.max_week).alias(SALES.date_column),
             date_literal(bounds.max_kol_date).alias(KOL.date_column),
             date_literal(bounds.ref_date).alias("ref_date"),
@@ -89,19 +110,42 @@ def _as_feed_dates(daily: DataFrame) -> DataFrame:
     """The days of the two feeds that set the as-of date, each under its feed's own column name."""
     return daily.select(
         *(
-            F.when(F.col("feed") == feed.label, F.col("day")).alias(feed.date_column)
+            F.when(F.col("feed") == feed.label, F.col(DAY)).alias(feed.date_column)
             for feed in (SALES, KOL)
         )
     )
 
 
-def _as_measures(daily: DataFrame, lookback: Lookback) -> DataFrame:
-    """What each row of daily totals adds to the `MEASURES`."""
-    amounts = (
-        F.when(lookback.covers("day", months), F.col(amount)).alias(measure)
-        for measure, (amount, months) in MEASURES.items()
-    )
-    return daily.where(lookback.covers("day", ACTIVITY_MONTHS)).select("hcp_id", *amounts)
+def _added(daily: DataFrame, lookback: Lookback) -> DataFrame:
+    """What rows of daily totals add to the windows."""
+    return _as_sums(daily, lambda months: _from_day(lookback.start(months)), sign=1)
+
+
+def _taken_out(daily: DataFrame, former: Lookback, current: Lookback) -> DataFrame:
+    """What the windows lose when they move on from ``former`` to ``current``."""
+
+    def leaves(months: int) -> Column:
+        start = current.start(months)
+        return _from_day(former.start(months)) & (F.col(MONTH) < start) & (F.col(DAY) < start)
+
+    return _as_sums(daily, leaves, sign=-1)
+
+
+def _from_day(start: Column) -> Column:
+    return (F.col(MONTH) >= F.trunc(start, "month")) & (F.col(DAY) >= start)
+
+
+def _as_sums(daily: DataFrame, counts: Callable[[int], Column], sign: int) -> DataFrame:
+    """The signed share of each row in `_SUMS`, if it ``counts`` in a window of so many months."""
+    shares = {}
+    for measure, (amount, months) in MEASURES.items():
+        shares[measure] = share = F.when(counts(months), sign * F.col(amount)).otherwise(0)
+        if measure in _OVERFLOWS:
+            fits = F.abs(share) < _EXACT_LIMIT
+            shares[measure] = F.when(fits, share).otherwise(0.0).cast(_EXACT)
+            shares[_OVERFLOWS[measure]] = F.when(fits, 0.0).otherwise(share)
+    counted = daily.where(counts(ACTIVITY_MONTHS) | counts(CALL_MONTHS))
+    return counted.select("hcp_id", *aliased(shares))
 
 
 def stream_personas(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
