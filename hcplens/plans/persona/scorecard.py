@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hcplens.functions.dates import date_literal
-from hcplens.functions.measures import attainment, cents
+from hcplens.functions.measures import attainment
 from hcplens.functions.scores import SALES_BUCKETS, score_by_attendance, score_by_cuts
 from hcplens.operators.joins import attach
 from hcplens.operators.quantiles import exact_cuts
@@ -45,6 +45,7 @@ MEASURES = {
 PERSONA_COLUMNS = ("hcp_id", SALES_TOTAL, *SCORES, "tenure_days", "persona")
 
 DEFAULT_AS_OF = date(2024, 12, 31)
+CENT_DECIMALS = 2
 
 
 def score_market(
@@ -52,11 +53,12 @@ def score_market(
     keep: Sequence[str] = (),
     as_of: date | None = None,
     rulebook: Rulebook = STANDARD_RULES,
+    decimals: int = CENT_DECIMALS,
 ) -> DataFrame:
     """Score every HCP of a market and assign its persona.
 
     ``keep`` names further roster attributes or sales features to carry along. With ``as_of``, later
-    activity and later joiners are left out.
+    activity and later joiners are left out. Sales totals are shown and ranked to ``decimals``.
     """
     hcps = canonical_roster(market.roster)
     if as_of:
@@ -64,7 +66,8 @@ def score_market(
         hcps = hcps.where(had_joined(date_literal(as_of)))
     else:
         lookback = Lookback.of(market.sales, market.kol)
-    return score_measures(join_measures(hcps, market, lookback, keep), lookback.ref_date, rulebook)
+    measures = join_measures(hcps, market, lookback, keep)
+    return score_measures(measures, lookback.ref_date, rulebook, decimals)
 
 
 def feed_measures(market: Market, lookback: Lookback) -> list[DataFrame]:
@@ -86,21 +89,24 @@ def join_measures(
 
 
 def score_measures(
-    measures: DataFrame, ref_date: date, rulebook: Rulebook = STANDARD_RULES
+    measures: DataFrame,
+    ref_date: date,
+    rulebook: Rulebook = STANDARD_RULES,
+    decimals: int = CENT_DECIMALS,
 ) -> DataFrame:
     """Add scores and personas to one row per HCP with its ``join_date`` and `MEASURES`.
 
     The sales score depends on everybody's totals. The rows are therefore stored once, and finding
     the cuts and every later use read those rather than the feeds.
     """
-    settled = settle_measures(measures)
+    settled = settle_measures(measures, decimals)
     cuts = exact_cuts(settled, SALES_TOTAL, SALES_BUCKETS)
     return rulebook.apply(with_scores(settled, date_literal(ref_date), cuts))
 
 
-def settle_measures(measures: DataFrame) -> DataFrame:
-    """Store `MEASURES` with gaps as 0 and sales in cents, so that equal totals compare equal."""
-    return materialise(measures.fillna(0).withColumn(SALES_TOTAL, cents(SALES_TOTAL)))
+def settle_measures(measures: DataFrame, decimals: int = CENT_DECIMALS) -> DataFrame:
+    """Store `MEASURES` with gaps as 0 and sales rounded, so that equal totals compare equal."""
+    return materialise(measures.fillna(0).withColumn(SALES_TOTAL, F.round(SALES_TOTAL, decimals)))
 
 
 def with_scores(measures: DataFrame, ref_date: Column, cuts: Sequence[float | Column]) -> DataFrame:

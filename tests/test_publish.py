@@ -23,7 +23,9 @@ from hcplens.jobs.publish import (
 from hcplens.plans.email.events import email_txn_rollup
 from hcplens.plans.persona.rules import STANDARD_RULES, Rulebook
 from hcplens.plans.quality.audits import csv_file_audit
+from hcplens.plans.quality.counts import stage_row_counts_from_csv
 from hcplens.plans.roster.canonical import roster_canonical
+from hcplens.sources import csv_feeds
 from hcplens.sources.csv_feeds import feed_files, read_feed_lines
 from hcplens.sources.schemas import EMAIL, FEEDS, ROSTER, SALES, SchemaError
 from hcplens.sources.tables import read_table
@@ -188,6 +190,78 @@ def test_damaged_records_are_kept_and_marked(spark, tmp_path):
     assert rows_of(spark.read.parquet(f"{tmp_path}/out/rejects/weekly_sales")) == lines[-1:]
 
 
+# How a CRM system names its exports and their columns, with two made-up records each.
+CRM_EXPORTS = {
+    "hcp_demographics.csv": """HCP_ID,Name,City,State,Specialty,Employment_Type,Status,Join_Date
+a,Ann Lee,Ulm,N,GP,Permanent,Active,2020-01-01
+,Bo Ray,Ulm,N,GP,Permanent,Active,2020-01-01
+""",
+    "sales_weekly.csv": """HCP_ID,Week_Start,Our_Brand_Sales,Competitor_Brand_Sales,Channel
+a,2024-01-01,1.004,2,Retail
+a,2024-01-08,n/a,2,Retail
+""",
+    "email_activity.csv": """HCP_ID,transaction_id,event_date,activity_status,campaign_id
+a,T,2024-01-01 09:00:00,Opened,C
+a,T,2024-01-01 09:00:00,Opened,C
+""",
+    "calls.csv": """HCP_ID,Date,Record_Type,Planned_Calls,Actual_Calls,Call_Purpose,Quarter
+a,2024-01-01,Planned,5,,Briefing,2024-Q1
+a,2024-01-02,Actual,,4,Briefing,2024-Q1
+""",
+    "kol_events.csv": """HCP_ID,Event_ID,Event_Type,Event_Date,Title,Venue
+a,E1,Workshop,2023-05-05,Talk,Hall
+a,E2,Workshop,2023-06-06,Talk,Hall
+""",
+}
+
+
+@pytest.fixture
+def exports_dir(tmp_path):
+    (tmp_path / "in").mkdir()
+    for name, content in CRM_EXPORTS.items():
+        (tmp_path / "in" / name).write_text(content)
+    return f"{tmp_path}/in"
+
+
+def test_crm_exports_are_stored_once_and_published_unrounded(spark, exports_dir, monkeypatch):
+    stored, store = [], csv_feeds.materialise_as_table
+    monkeypatch.setattr(
+        csv_feeds, "materialise_as_table", lambda rows: stored.append(rows.columns) or store(rows)
+    )
+    (published,) = rows_of(persona_from_csv(spark, exports_dir))
+    assert published[5:] == (1.004, 100, 100.0, 80.0, 2, 60, 1468, "High Performer")
+    assert sum("line_id" in columns for columns in stored) == len(FEEDS)
+
+
+def test_crm_exports_are_counted_without_being_ingested(spark, exports_dir):
+    counts = {row[0]: row[1:] for row in rows_of(stage_row_counts_from_csv(spark, exports_dir))}
+    inputs = [counts.pop(feed.name) for feed in FEEDS]
+    assert inputs == [(1, 1, 0), (2, 0, 1), (2, 0, 0), (2, 0, 0), (2, 0, 0)]
+    assert list(counts.values()) == [(1, None, None)] * 8
+
+
+def test_lines_of_100_000_cells_are_malformed_and_nothing_worse(spark, exports_dir, tmp_path):
+    # Deliberately corrupted lines, made up for the test.
+    commas = "," * 100_000
+    lines = [
+        f'surplus,2024-01-01,1,2,"Mail, \\"Order\\""{commas}',
+        f'quoted,2024-01-01,1,2,"{commas}"',
+        f'broken,"a,"x{commas}",',
+        commas,
+    ]
+    Path(exports_dir, "sales_weekly.csv").write_text("\n".join(["header", *lines]))
+    typed = ingest_sales_csv(spark, exports_dir).select("hcp_id", "channel", "malformed")
+    assert sorted(rows_of(typed)) == [
+        ("broken", None, True),
+        ("quoted", commas, False),
+        ("surplus", 'Mail, "Order"', True),
+    ]
+    audit = csv_file_audit(spark, exports_dir).where("feed = 'sales'").first()
+    assert (audit.records, audit.ragged_records, audit.missing_id_records) == (4, 3, 1)
+    totals = stream_csv_intake(spark, exports_dir, f"{tmp_path}/out").where("feed = 'sales'")
+    assert rows_of(totals) == [("sales", 3, 2, 1, day("2024-01-01"))]
+
+
 def test_ingested_feeds_serve_as_a_data_folder(spark, small_dir, tmp_path):
     for feed in FEEDS:
         ingest(spark, small_dir, feed, str(tmp_path))
