@@ -14,7 +14,7 @@ from hcplens.functions.columns import any_row, known
 from hcplens.functions.dates import date_literal
 from hcplens.functions.labels import is_opened, is_sent
 from hcplens.models.linear import Models, fit_logistic, load_or_train
-from hcplens.operators.joins import hot_keys, lookup
+from hcplens.operators.joins import hot_keys, lookup, sized_lookup
 from hcplens.plans.email.events import MAIL_KEY
 from hcplens.plans.email.mails import first_time
 from hcplens.plans.roster.canonical import canonical_roster
@@ -58,15 +58,27 @@ def mail_examples(hcps: DataFrame, email: DataFrame) -> DataFrame:
     )
     specialties = hcps.select("hcp_id", "specialty")
     mails = materialise(lookup(sent, specialties, ["hcp_id"], "left", hot_keys(email, ["hcp_id"])))
-    records = run_together(
-        email.sparkSession,
+    return materialise(with_features(mails))
+
+
+def with_features(mails: DataFrame) -> DataFrame:
+    """The `FEATURES` of stored mails.
+
+    The records of campaigns and peers do not grow with the number of HCPs, and meet the mails as
+    one table. So the mails are split once only, for the recipients that are hot.
+    """
+    recipient, campaign, peers = run_together(
+        mails.sparkSession,
         *(partial(_track_record, mails, name, *record) for name, record in TRACK_RECORDS.items()),
     )
-    angle = F.hour("sent_at") * (math.tau / 24)
-    examples = mails.withColumns({"hour_sine": F.sin(angle), "hour_cosine": F.cos(angle)})
-    for record, (keys, _) in zip(records, TRACK_RECORDS.values()):
-        examples = lookup(examples, record, [*keys, "day"], hot=hot_keys(mails, [*keys, "day"]))
-    return materialise(examples.select(*MAIL_KEY, "sent_at", "opened", "opened_at", *FEATURES))
+    audiences = materialise_as_table(lookup(peers, campaign, ["campaign_id", "day"]))
+    examples = sized_lookup(mails, audiences, ["campaign_id", "specialty", "day"])
+    own_day, angle = ["hcp_id", "day"], F.hour("sent_at") * (math.tau / 24)
+    return (
+        lookup(examples, recipient, own_day, hot=hot_keys(mails, own_day))
+        .withColumns({"hour_sine": F.sin(angle), "hour_cosine": F.cos(angle)})
+        .select(*MAIL_KEY, "sent_at", "opened", "opened_at", *FEATURES)
+    )
 
 
 def _track_record(mails: DataFrame, name: str, keys: Sequence[str], assumed: int) -> DataFrame:

@@ -3,17 +3,21 @@
 Raw open rates would favour campaigns that happened to go to keen readers. So a campaign is judged
 by its lift: its opens over the opens to be expected from its recipients' own habits. The lift among
 an HCP's peers leans on the lift among everybody until the peers have received enough of it.
+Campaigns that are still running come first, since an ended one would have to be revived.
 """
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hcplens.functions.columns import any_row, known
-from hcplens.functions.labels import is_active, is_opened
+from hcplens.functions.dates import date_literal
+from hcplens.functions.labels import is_active, is_opened, is_sent, is_unsubscribed
 from hcplens.functions.text import ascii_lower
-from hcplens.operators.joins import lookup, stack
+from hcplens.operators.joins import lookup, sized_lookup, stack
 from hcplens.operators.ordering import top_per_group
 from hcplens.plans.roster.canonical import canonical_roster
 from hcplens.sources.schemas import EMAIL, ROSTER
@@ -22,32 +26,46 @@ from hcplens.workspace import materialise, materialise_as_table
 
 RECOMMENDATIONS = 5
 
+# A campaign is running if it was sent at most this long before the latest sending of any.
+RUNNING_DAYS = 14
+
 # How much evidence it takes to move halfway from the general figure to the specific one.
 HABIT_PRIOR_CAMPAIGNS = 4
 LIFT_PRIOR_OPENS = 20
 
 
 def campaign_receipts(email: DataFrame) -> DataFrame:
-    """One row per HCP and campaign that it received, so a shared mailbox has one voice."""
+    """One row per HCP and campaign that it received, so a shared mailbox has one voice.
+
+    Events without a campaign make a row too, since one of them may be a request to unsubscribe.
+    """
     return (
-        email.where(known("hcp_id", "campaign_id"))
+        email.where(known("hcp_id"))
         .groupBy("hcp_id", "campaign_id")
-        .agg(any_row(is_opened()).cast("int").alias("opened"))
+        .agg(
+            any_row(is_opened()).cast("int").alias("opened"),
+            any_row(is_unsubscribed()).alias("unsubscribed"),
+            F.max(F.when(is_sent(), F.to_date("event_date"))).alias("last_sent"),
+        )
     )
 
 
 def reader_profiles(hcps: DataFrame, receipts: DataFrame) -> DataFrame:
     """Each HCP's ``peers`` (its specialty, however spelled) and ``habit`` of opening campaigns."""
+    opened = F.when(known("campaign_id"), F.col("opened"))
     counts = receipts.groupBy("hcp_id").agg(
-        F.count("*").alias("received"), F.sum("opened").alias("opens")
+        F.count("campaign_id").alias("received"),
+        F.sum(opened).alias("opens"),
+        F.max("unsubscribed").alias("unsubscribed"),
     )
-    assumed_opens = receipts.agg(F.avg("opened")).scalar() * HABIT_PRIOR_CAMPAIGNS
+    assumed_opens = receipts.agg(F.avg(opened)).scalar() * HABIT_PRIOR_CAMPAIGNS
     habit = (F.col("opens") + assumed_opens) / (F.col("received") + HABIT_PRIOR_CAMPAIGNS)
     peers = ascii_lower(F.trim("specialty"))
     return (
         hcps.join(counts, "hcp_id", "left")
-        .fillna(0)
-        .select("hcp_id", "status", "received", peers.alias("peers"), habit.alias("habit"))
+        .fillna({"received": 0, "opens": 0, "unsubscribed": False})
+        .withColumns({"peers": peers, "habit": habit})
+        .select("hcp_id", "status", "received", "unsubscribed", "peers", "habit")
     )
 
 
@@ -56,20 +74,29 @@ def _also_under_everybody(rows: DataFrame) -> DataFrame:
     return rows.withColumn("peers", F.explode(F.array_distinct(F.array("peers", F.lit(None)))))
 
 
-def campaign_lists(reads: DataFrame) -> DataFrame:
+def campaign_lists(reads: DataFrame, latest_sending: date | None) -> DataFrame:
     """Per group of peers, the campaigns that they opened, each with its ``lift`` and ``place``."""
     evidence = reads.groupBy("peers", "campaign_id").agg(
-        F.sum("opened").alias("opens"), F.sum("habit").alias("expected")
+        F.sum("opened").alias("opens"),
+        F.sum("habit").alias("expected"),
+        F.max("last_sent").alias("last_sent"),
     )
     opens, expected, prior = F.col("opens"), F.col("expected"), LIFT_PRIOR_OPENS
     general = F.max(F.when(F.isnull("peers"), (opens + prior) / (expected + prior)))
-    lift = (opens + general.over(Window.partitionBy("campaign_id")) * prior) / (expected + prior)
-    best_first = Window.partitionBy("peers").orderBy(F.desc("lift"), "campaign_id")
+    campaign = Window.partitionBy("campaign_id")
+    lift = (opens + general.over(campaign) * prior) / (expected + prior)
+    idle_days = F.datediff(date_literal(latest_sending), "last_sent")
+    best_first = Window.partitionBy("peers").orderBy(
+        F.desc("is_running"), F.desc("lift"), "campaign_id"
+    )
     # Rounding keeps the order of summing from breaking a tie.
     return (
         evidence.withColumn("lift", F.round(lift, 9))
+        .withColumn("last_sent", F.max("last_sent").over(campaign))
+        .withColumn("is_running", known("last_sent") & (idle_days <= RUNNING_DAYS))
         .where(opens > 0)
-        .select("peers", "campaign_id", "lift", F.row_number().over(best_first).alias("place"))
+        .withColumn("place", F.row_number().over(best_first))
+        .drop("opens", "expected")
     )
 
 
@@ -82,45 +109,51 @@ def _free_places(wanted: DataFrame, taken: DataFrame, count: int) -> DataFrame:
     taken_so_far = F.count("place").over(Window.partitionBy(*own_list).orderBy("place"))
     nth_free = (F.count_if(F.col("free_before") < nth) + nth for nth in range(1, count + 1))
     return (
-        stack([wanted.select(*own_list, "habit"), taken.select(*own_list, "place")])
+        stack([wanted.select(*own_list), taken.select(*own_list, "place")])
         .withColumn("free_before", F.col("place") - taken_so_far)
         .groupBy(*own_list)
-        .agg(F.max("habit").alias("habit"), F.array(*nth_free).alias("places"))
-        .select(*own_list, "habit", F.explode("places").alias("place"))
+        .agg(F.array(*nth_free).alias("places"))
+        .select(*own_list, F.explode("places").alias("place"))
     )
 
 
 def recommend(hcps: DataFrame, email: DataFrame, count: int = RECOMMENDATIONS) -> DataFrame:
     """For each Active HCP, the ``count`` best campaigns that it has not received.
 
-    Campaigns that its peers opened come first, then those that anybody opened. The places to read
-    from each list follow from those of the received campaigns, so HCPs are never matched with all
-    campaigns.
+    Running campaigns come before ended ones, and within both, those that its peers opened before
+    those that anybody did. An HCP that ever unsubscribed is marked, so that its list goes to the
+    field force rather than to the mailer. The places to read from each list follow from those of
+    the received campaigns, so HCPs are never matched with all campaigns.
     """
     receipts = materialise(campaign_receipts(email))
     readers = materialise_as_table(reader_profiles(hcps, receipts))
-    reads = _also_under_everybody(lookup(receipts, readers, ["hcp_id"]))
-    lists = materialise_as_table(campaign_lists(reads))
+    received = receipts.where(known("campaign_id")).drop("unsubscribed")
+    reads = materialise_as_table(_also_under_everybody(lookup(received, readers, ["hcp_id"])))
+    lists = materialise_as_table(campaign_lists(reads, reads.agg(F.max("last_sent")).first()[0]))
 
     # Whoever has received n campaigns finds its best among the first n + count of a list.
-    taken = lookup(reads.where(is_active()), lists, ["peers", "campaign_id"]).where(
+    taken = sized_lookup(reads.where(is_active()), lists, ["peers", "campaign_id"]).where(
         F.col("place") <= F.col("received") + count
     )
     free = _free_places(_also_under_everybody(readers.where(is_active())), taken, count)
     unseen = (
-        lookup(free, lists, ["peers", "place"])
+        sized_lookup(materialise_as_table(free), lists, ["peers", "place"])
         .withColumn("from_peers", known("peers"))
-        .groupBy("hcp_id", "campaign_id", "habit")
+        .groupBy("hcp_id", "campaign_id", "last_sent", "is_running")
         .agg(F.max("from_peers").alias("from_peers"), F.max_by("lift", "from_peers").alias("lift"))
     )
-    order = [F.desc("from_peers"), F.desc("lift"), "campaign_id"]
-    return top_per_group(unseen, ["hcp_id"], order, count, "recommendation_rank").select(
+    order = [F.desc("is_running"), F.desc("from_peers"), F.desc("lift"), "campaign_id"]
+    best = top_per_group(unseen, ["hcp_id"], order, count, "recommendation_rank")
+    return best.join(readers, "hcp_id").select(
         "hcp_id",
         "recommendation_rank",
         "campaign_id",
         "lift",
         F.least(F.col("habit") * F.col("lift"), F.lit(1)).alias("open_probability"),
         F.when(F.col("from_peers"), "same specialty").otherwise("all HCPs").alias("learned_from"),
+        "last_sent",
+        "is_running",
+        "unsubscribed",
     )
 
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hcplens.operators.joins import hot_keys, lookup
+from hcplens.operators.joins import hot_keys, lookup, split_lookup
 from hcplens.workspace import materialise_as_table
 
 
@@ -21,7 +21,8 @@ def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
     """
     links = _stored(edges.select(left, right).toDF("node", "other"))
     while not _only_stars(links):
-        links = _stored(_small_star(_large_star(links)))
+        # The large-star step leaves every link with its node, so the same nodes are hot after it.
+        links = _stored(_small_star(_large_star(links), hot_keys(links, ["node"])))
     return links.withColumnRenamed("other", "root")
 
 
@@ -37,16 +38,17 @@ def _stored(links: DataFrame) -> DataFrame:
 def _large_star(links: DataFrame) -> DataFrame:
     """Move the lower end of each link to the smallest node next to that end."""
     lowest = links.groupBy(F.col("node").alias("other")).agg(F.min("other").alias("lowest"))
-    return lookup(links, lowest, ["other"], "left", hot_keys(links, ["other"])).select(
+    return split_lookup(links, lowest, ["other"], "left").select(
         "node", F.coalesce("lowest", "other").alias("other")
     )
 
 
-def _small_star(links: DataFrame) -> DataFrame:
+def _small_star(links: DataFrame, hot: list[int]) -> DataFrame:
     """Link each node and all its smaller neighbours to the smallest of them."""
     lowest = links.groupBy("node").agg(F.min("other").alias("lowest"))
     moved_end = F.coalesce(F.nullif("other", "lowest"), "node")
-    return lookup(links, lowest, ["node"]).select(moved_end, "lowest").toDF("node", "other")
+    moved = lookup(links, lowest, ["node"], hot=hot).select(moved_end, "lowest")
+    return moved.toDF("node", "other")
 
 
 def _only_stars(links: DataFrame) -> bool:

@@ -19,12 +19,13 @@ from pyspark.sql import functions as F
 
 from hcplens.functions.linear import distance, length
 from hcplens.functions.measures import whole_times
+from hcplens.operators.joins import sized_lookup, split_lookup
 from hcplens.operators.ordering import running_totals, top_per_group
 from hcplens.workspace import materialise_as_table
 
 FAN_OUT = 8
 
-# A level with at most this many boxes is broadcast; a larger one has enough keys to shuffle evenly.
+# A level with at most this many boxes is broadcast; of a larger one, only the hot boxes are.
 MAX_BROADCAST_BOXES = 100_000
 
 _CURVE_BITS = 62
@@ -61,11 +62,15 @@ def nearest_neighbours(
     for level, size in reversed(list(enumerate(boxes_per_level))):
         children = boxes.where(F.col("level") == level)
         if size <= MAX_BROADCAST_BOXES:
-            children = F.broadcast(children)
-        open_boxes = _descend(open_boxes, children, near, far)
+            met = _to_children(open_boxes).join(F.broadcast(children), "box")
+        else:
+            met = split_lookup(_to_children(materialise_as_table(open_boxes)), children, ["box"])
+        open_boxes = _within_radius(met.select(*open_boxes.columns, near, far))
 
+    # Queries that lie off to one side of all points end at the same few leaves.
+    leaves = in_leaves.withColumnRenamed("leaf", "box")
     within = (
-        open_boxes.join(in_leaves.withColumnRenamed("leaf", "box"), "box")
+        sized_lookup(materialise_as_table(open_boxes), leaves, ["box"])
         .withColumn("distance", distance(_columns("query", axes), _columns("point", axes)))
         .where("distance <= radius")
     )
@@ -124,19 +129,20 @@ def _distances_to_box(axes: range) -> tuple[Column, Column]:
     box = zip(query, _columns("low", axes), _columns("high", axes))
     witness = zip(query, _columns("witness_low", axes), _columns("witness_high", axes))
     return (
-        length([F.greatest(low - x, x - high, F.lit(0.0)) for x, low, high in box]),
-        length([F.greatest(x - low, high - x) for x, low, high in witness]),
+        length([F.greatest(low - x, x - high, F.lit(0.0)) for x, low, high in box]).alias("near"),
+        length([F.greatest(x - low, high - x) for x, low, high in witness]).alias("far"),
     )
 
 
-def _descend(open_boxes: DataFrame, children: DataFrame, near: Column, far: Column) -> DataFrame:
-    """Replace each query's boxes by those of their children that may hold a nearest point."""
+def _to_children(open_boxes: DataFrame) -> DataFrame:
+    children = open_boxes.withColumn("child", F.explode(F.lit(list(range(FAN_OUT)))))
+    return children.withColumn("box", F.col("box") * FAN_OUT + F.col("child"))
+
+
+def _within_radius(boxes: DataFrame) -> DataFrame:
+    """Of each query's boxes, those that may hold a nearest point."""
     return (
-        open_boxes.withColumn("child", F.explode(F.lit(list(range(FAN_OUT)))))
-        .withColumn("box", F.col("box") * FAN_OUT + F.col("child"))
-        .join(children, "box")
-        .where(near <= F.col("radius"))
-        .select(*open_boxes.columns, near.alias("near"), far.alias("far"))
+        boxes.where("near <= radius")
         .withColumn("radius", F.least("radius", F.min("far").over(Window.partitionBy("query"))))
         .where("near <= radius")
         .drop("near", "far")

@@ -3,12 +3,14 @@
 import math
 import random
 from collections import Counter, defaultdict
-from datetime import timedelta
+from datetime import date, timedelta
 
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
+from hcplens.functions.measures import log_scaled
 from hcplens.models.behaviour import behaviour_clusters, lookalike_hcps
 from hcplens.models.call_uplift import call_uplift_model
 from hcplens.models.early_persona import (
@@ -221,17 +223,38 @@ def test_a_few_amounts_that_are_no_numbers_spoil_no_prediction(spark, small_dir,
     sales = spoiled("weekly_sales", "our_brand_sales", "DOUBLE")
     calls = spoiled("field_calls", "actual_calls", "FLOAT")
     found = rows_of(model(spark, rewritten(small_dir, tmp_path, **sales, **calls)))
-    assert found and all(math.isfinite(x) for row in found for x in row if isinstance(x, float))
+    predictions = [row[:2] for row in found] if model is sales_forecast else found
+    numbers = [value for row in predictions for value in row if isinstance(value, float)]
+    assert found and all(map(math.isfinite, numbers))
 
 
-def test_call_uplift_recovers_a_planted_effect_under_confounding(spark, tmp_path):
+def test_a_forecast_reports_plain_sums_however_large(spark, tmp_path):
+    amounts = {"huge": 1e60, "endless": math.inf, "usual": 5.0}
+    sales = [
+        (hcp_id, day(week), amount, None, None)
+        for hcp_id, amount in amounts.items()
+        for week in ("2024-01-01", "2024-04-01")
+    ]
+    found = sales_forecast(spark, write_tables(tmp_path, weekly_sales=sales)).collect()
+    assert {row.hcp_id: row.actual_sales for row in found} == amounts
+    assert {row.hcp_id: row.previous_sales for row in found} == amounts
+    assert all(math.isfinite(row.forecast_sales) for row in found)
+
+
+def test_a_huge_amount_keeps_its_place_on_a_logarithmic_scale(spark):
+    amounts = [1e60, -1.0, math.inf, math.nan, None]
+    scaled = spark.range(1).select(*(log_scaled(F.lit(x).cast("double")) for x in amounts)).first()
+    assert list(scaled) == [pytest.approx(math.log(1e60)), 0, 0, 0, 0]
+
+
+def responsive_market(periods):
     """Large buyers get more calls and everybody grows, but only readers respond to a call."""
     rng = random.Random(6)
     tables = defaultdict(list)
     for number in range(300):
         hcp_id, size, reads = f"h{number}", rng.randint(1, 6), number % 2
         tables["hcp_roster"].append((hcp_id, *[None] * 5, "Active", day("2015-01-01")))
-        for period in range(12):
+        for period in range(periods):
             start = day("2021-01-04") + timedelta(91 * period)
             calls = size + period // 4 + rng.randint(0, 3)
             sold = 1000 * size + 80 * period + 50 * reads * calls + rng.gauss(0, 30)
@@ -239,13 +262,37 @@ def test_call_uplift_recovers_a_planted_effect_under_confounding(spark, tmp_path
                 tables["weekly_sales"].append((hcp_id, week, sold / 2, None, None))
             tables["field_calls"].append((hcp_id, start, "Actual", None, float(calls), None, None))
             tables["email_activity"] += [(hcp_id, "T", at(str(start)), "Opened", None)] * reads
-    found = call_uplift_model(spark, write_tables(tmp_path, **tables)).collect()
+    return tables
+
+
+def test_call_uplift_recovers_a_planted_effect_under_confounding(spark, tmp_path):
+    found = call_uplift_model(spark, write_tables(tmp_path, **responsive_market(12))).collect()
     assert len(found) == 300
     for row in found:
         error = abs(row.uplift_per_call - 50 * (int(row.hcp_id[1:]) % 2))
         assert error < 8 and error < 4 * row.standard_error
 
 
+def test_call_uplift_uses_the_oldest_period_and_is_stable_as_history_grows(spark, tmp_path):
+    whole = write_tables(tmp_path, **responsive_market(20))
+
+    def uplifts(name, **changes):
+        found = call_uplift_model(spark, rewritten(whole, tmp_path / name, **changes))
+        return np.array([row.uplift_per_call for row in sorted(found.collect())])
+
+    old_order = "SELECT 'h1', DATE '2021-01-04', 1e7, NULL, NULL"
+    changed = uplifts("a", weekly_sales=f"FROM weekly_sales UNION ALL {old_order}")
+    shorter = uplifts(
+        "b",
+        weekly_sales="FROM weekly_sales WHERE week_start >= '2023-01-02'",
+        field_calls="FROM field_calls WHERE call_date >= '2023-01-02'",
+        email_activity="FROM email_activity WHERE event_date >= '2023-01-02'",
+    )
+    complete = uplifts("c")
+    assert 0.01 < np.abs(changed - complete).max() < 8
+    assert np.abs(shorter - complete).max() < 8
+
+
 def test_call_uplift_is_unknown_without_calls_and_finite_on_odd_rows(spark, odd_dir, tmp_path):
     found = call_uplift_model(spark, odd_dir).collect()
     assert len(found) == len(sql_rows(odd_dir, spec_sql("roster_canonical")))
@@ -293,3 +340,27 @@ def test_recommended_campaigns_are_opened_more_often_when_held_out(spark, large_
     tried = [outcomes[pair] for pair in recommended if pair in outcomes]
     assert len(tried) >= 300
     assert np.mean(tried) >= 1.3 * np.mean(list(outcomes.values()))
+
+
+def test_running_campaigns_come_first_and_are_opened_more_later_on(spark, large_dir, tmp_path):
+    past = rewritten(
+        large_dir, tmp_path, email_activity="FROM email_activity WHERE event_date < '2025-04-20'"
+    )
+    lists = defaultdict(list)
+    for row in sorted(campaign_recommendations(spark, past).collect()):
+        lists[row.hcp_id].append(row)
+    opted_out = "SELECT hcp_id FROM email_activity WHERE activity_status = 'Unsubscribed'"
+    opted_out = {hcp_id for (hcp_id,) in sql_rows(past, opted_out)}
+    for hcp_id, rows in lists.items():
+        running = [row.is_running for row in rows]
+        assert running == sorted(running, reverse=True)
+        assert running == [(row.last_sent or date.min) >= day("2025-04-05") for row in rows]
+        assert {row.unsubscribed for row in rows} == {hcp_id in opted_out}
+
+    later = """SELECT hcp_id, campaign_id, count(*) FILTER (activity_status = 'Opened') > 0
+               FROM email_activity GROUP BY 1, 2 HAVING min(event_date) >= '2025-04-20'"""
+    outcomes = {row[:2]: row[2] for row in sql_rows(large_dir, later)}
+    recommended = {(row.hcp_id, row.campaign_id) for rows in lists.values() for row in rows}
+    tried = [outcomes[pair] for pair in recommended & outcomes.keys()]
+    assert len(tried) >= 300
+    assert np.mean(tried) >= 1.1 * np.mean(list(outcomes.values()))

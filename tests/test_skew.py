@@ -1,16 +1,21 @@
 """Hot keys are found, kept out of shuffles, and change no result."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
 from hcplens.catalog import entry_points
-from hcplens.operators.joins import hot_keys, lookup
+from hcplens.models.open_propensity import with_features
+from hcplens.operators import joins, neighbours
+from hcplens.operators.joins import hot_keys, lookup, omit, pick, sift
 from hcplens.plans.sales.skeleton import filled_series
 from hcplens.plans.timeline.bounds import SalesCalendar
 from hcplens.sources.tables import small_frame
 from tests.support import (
     assert_matches_spec,
     assert_same_rows,
+    final_plan,
     rows_of,
     settings,
     treat_small_keys_as_hot,
@@ -36,6 +41,46 @@ def test_splitting_off_hot_keys_keeps_the_meaning_of_a_join(spark, monkeypatch,
     assert_same_rows(rows_of(split), rows_of(plain))
 
 
+@pytest.mark.parametrize("words", [1, 2**20])
+def test_a_sieve_of_any_size_keeps_the_meaning_of_a_join(spark, monkeypatch, words):
+    monkeypatch.setattr(joins, "SIEVE_WORDS", words)
+    keys = [None, *range(1, 500)]
+    rows = small_frame(spark, [(key,) for key in keys], "k long")
+    table = small_frame(spark, [(key, "found") for key in keys[::25]], "k long, v string")
+    assert_same_rows(rows_of(pick(rows, table, ["k"])), rows_of(table))
+    assert_same_rows(rows_of(omit(rows, table, ["k"])), [(k,) for k in keys if k not in keys[::25]])
+    assert (sift(rows, table, ["k"])[0].count() == 20) == (words > 1)
+
+
+def test_mails_are_split_once_for_their_track_records(spark, monkeypatch):
+    treat_small_keys_as_hot(monkeypatch)
+    mails = spark.range(300).selectExpr(
+        "string(id % 7) AS hcp_id",
+        "string(id) AS transaction_id",
+        "timestampadd(DAY, id % 3, TIMESTAMP_NTZ'2024-01-01') AS sent_at",
+        "string(id % 2) AS campaign_id",
+        "string(id % 5) AS specialty",
+        "id % 4 = 0 AS opened",
+        "if(opened, sent_at, NULL) AS opened_at",
+        "date(sent_at) AS day",
+    )
+    with settings(spark, UNAIDED):
+        assert final_plan(with_features(mails)).count("Range (0, 300") == 2
+
+
+@pytest.mark.parametrize(
+    "name, key", [("campaign_recommendations", "place"), ("lookalike_hcps", "box")]
+)
+def test_rows_are_not_shuffled_by_a_handful_of_keys(spark, odd_dir, monkeypatch, name, key):
+    with settings(spark, UNAIDED):
+        result = entry_points()[name](spark, odd_dir)
+        assert not re.search(rf"Exchange hashpartitioning\(.*\b{key}#", final_plan(result))
+    treat_small_keys_as_hot(monkeypatch)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
+    monkeypatch.setattr(neighbours, "MAX_BROADCAST_BOXES", 0)
+    assert_same_rows(rows_of(entry_points()[name](spark, odd_dir)), rows_of(result))
+
+
 def test_hot_keys_of_different_types_are_refused(spark):
     with pytest.raises(TypeError, match="same types"):
         lookup(spark.range(1), spark.range(1).selectExpr("int(id)"), ["id"], hot=[0])
