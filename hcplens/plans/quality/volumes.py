@@ -1,71 +1,154 @@
-"""Weekly row counts of the activity feeds, to catch a delivery that was lost or loaded twice."""
+"""Weekly volumes of the activity feeds, to catch a delivery that was lost or loaded twice."""
 
 from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from hcplens.functions.columns import known
+from hcplens.functions.dates import date_literal, quarter_number, quarter_start
+from hcplens.functions.text import ascii_lower
 from hcplens.operators.joins import stack
 from hcplens.plans.promotion.activity import ACTIVITY_FEEDS
-from hcplens.sources.schemas import Feed
+from hcplens.sources.schemas import CALLS, KOL, SALES, Feed
 from hcplens.sources.tables import read_tables
+from hcplens.workspace import materialise
 
-# Long enough to always hold the week in which a quarter's call plans arrive all at once.
-BASELINE_WEEKS = 14
+# The usual volume is the median of the last periods that had rows, once there are a few.
+BASELINE_PERIODS = 14
+MIN_BASELINE_PERIODS = 4
 
-# A week is low under this share of the baseline's median, and high over this multiple of its peak.
-LOW_SHARE = 0.5
-HIGH_MULTIPLE = 1.5
+# The root of a count of independent events scatters by one half, whatever its size. The tolerance
+# is four times that, combined with a share of the expected root for seasons and growth.
+CHANCE_TOLERANCE = 2.0
+DRIFT_TOLERANCE = 0.2
 
-# A feed with fewer rows per week swings that far by chance.
-MIN_USUAL_ROWS = 100
+# Any feed may repeat this share of its rows, or more if it usually does.
+ORDINARY_REPEATS = 0.1
 
+# How many weeks after the promptest feed's a feed's week is usually complete.
+USUAL_LAG_WEEKS = {SALES: 2, KOL: 3}
 
-def weekly_volumes(feeds: Mapping[Feed, DataFrame]) -> DataFrame:
-    """Each feed's dated rows per week from Monday, from its first week to its last, without gaps.
+_A_MONDAY = "1970-01-05"
 
-    ``alert`` is ``low``, ``high`` or null. A week is judged only once a full baseline precedes it.
+
+def weekly_volumes(
+    feeds: Mapping[Feed, DataFrame], lag_weeks: Mapping[Feed, int] = USUAL_LAG_WEEKS
+) -> DataFrame:
+    """Each series of dated rows per week from Monday, without gaps, with an ``alert`` or null.
+
+    Call plans arrive once a quarter, so they are a series of their own, with a row for the week in
+    which each quarter starts. The ``volume`` is the number of rows, except that expert events count
+    once however many attend. A week is ``low`` if its volume is far below the usual one. It is
+    ``high`` if the volume is far above, or if far more rows than usual are exact repeats.
+
+    Every series runs at least to the latest week that should be complete by now, judging by the
+    other feeds. A last week that is not due yet is never low.
     """
-    weeks = stack(
-        rows.where(known(feed.date_column)).select(
-            F.lit(feed.name).alias("table_name"),
-            F.unix_date(F.trunc(F.to_date(feed.date_column), "week")).alias("monday"),
-        )
-        for feed, rows in feeds.items()
+    counted = materialise(
+        stack(_counted(rows, feed, lag_weeks.get(feed, 0)) for feed, rows in feeds.items())
+        .withColumn("usual", _baseline(last=-1))
+        .withColumn("usual_afterwards", _baseline(last=0))
+        .withColumn("next_period", F.lead("period").over(_in_order()))
     )
-    in_order = Window.partitionBy("table_name").orderBy("monday")
-    monday = F.col("monday")
+    # Plans lie ahead, and a stray date makes a low week. Neither says how far the market has got.
+    is_low = F.coalesce(_surprise("volume", F.col("usual.volume")) < -1, F.lit(False))
+    latest_day = counted.where(~_is_plans() & ~is_low).agg(F.max("last_day")).first()[0]
+    complete_until = F.date_sub(F.trunc(F.date_add(date_literal(latest_day), 1), "week"), 1)
+    due = _period(F.date_sub(complete_until, 7 * F.col("lag_weeks")))
+
+    is_gap = F.col("period") > F.col("filled_period")
+    last_period = F.coalesce(F.col("next_period") - 1, F.greatest("filled_period", due))
+    counts = ("row_count", "repeated_rows", "volume")
     gapless = (
-        weeks.groupBy("table_name", "monday")
-        .count()
-        .withColumn("days", F.coalesce(F.lead(monday).over(in_order) - monday, F.lit(7)))
-        .withColumn("later", F.explode(F.sequence(F.lit(0), F.col("days") - 7, F.lit(7))))
-        .select(
-            "table_name",
-            (monday + F.col("later")).alias("monday"),
-            F.when(F.col("later") == 0, F.col("count")).otherwise(0).alias("row_count"),
-        )
+        counted.withColumnRenamed("period", "filled_period")
+        .withColumn("period", F.explode(F.sequence("filled_period", last_period)))
+        .withColumns({name: F.when(is_gap, 0).otherwise(F.col(name)) for name in counts})
+        .withColumn("usual", F.when(is_gap, F.col("usual_afterwards")).otherwise(F.col("usual")))
     )
 
-    baseline = in_order.rowsBetween(-BASELINE_WEEKS, -1)
-    has_baseline = F.count("*").over(baseline) == BASELINE_WEEKS
-    usual = F.when(has_baseline, F.percentile("row_count", 0.5).over(baseline))
-    peak = F.when(has_baseline, F.max("row_count").over(baseline))
-    rows = F.col("row_count")
-    alert = F.when(rows < usual * LOW_SHARE, "low").when(rows > peak * HIGH_MULTIPLE, "high")
+    is_due = known("next_period") | (F.col("period") <= due)
+    usual_repeats = F.col("row_count") * F.greatest("usual.repeats", F.lit(ORDINARY_REPEATS))
+    is_high = known("usual") & (
+        (_surprise("volume", F.col("usual.volume")) > 1)
+        | (_surprise("repeated_rows", usual_repeats) > 1)
+    )
     return gapless.select(
         "table_name",
-        F.date_from_unix_date(monday).alias("week_start"),
-        "row_count",
-        usual.alias("usual_rows"),
-        F.when(usual >= MIN_USUAL_ROWS, alert).alias("alert"),
+        "series",
+        _week_start().alias("week_start"),
+        *counts,
+        F.col("usual.volume").alias("usual_volume"),
+        F.when(is_low & is_due, "low").when(is_high, "high").alias("alert"),
     )
 
 
+def _counted(rows: DataFrame, feed: Feed, lag_weeks: int) -> DataFrame:
+    """The periods in which a feed has rows."""
+    series, volume = F.lit("rows"), F.sum("copies")
+    if feed is CALLS:
+        is_plan = ascii_lower(F.trim("record_type")) == "planned"
+        series = F.when(is_plan, "plans").otherwise("visits")
+    elif feed is KOL:
+        series, volume = F.lit("events"), F.count_distinct(F.struct("event_id"))
+    day = F.to_date(feed.date_column)
+    return (
+        rows.where(known(feed.date_column))
+        .groupBy(*feed.columns)
+        .agg(F.count("*").alias("copies"))
+        .withColumn("series", series)
+        .groupBy("series", _period(day).alias("period"))
+        .agg(
+            F.sum("copies").alias("row_count"),
+            F.sum(F.col("copies") - 1).alias("repeated_rows"),
+            volume.alias("volume"),
+            F.max(day).alias("last_day"),
+        )
+        .withColumns({"table_name": F.lit(feed.name), "lag_weeks": F.lit(lag_weeks)})
+    )
+
+
+def _in_order() -> WindowSpec:
+    return Window.partitionBy("table_name", "series").orderBy("period")
+
+
+def _is_plans() -> Column:
+    return F.col("series") == "plans"
+
+
+def _period(day: Column) -> Column:
+    """The consecutive number of the week of ``day``, or for plans of its quarter."""
+    week = F.floor(F.datediff(day, F.lit(_A_MONDAY)) / 7).cast("int")
+    return F.when(_is_plans(), quarter_number(day)).otherwise(week)
+
+
+def _week_start() -> Column:
+    period = F.col("period")
+    return F.when(_is_plans(), F.trunc(quarter_start(period), "week")).otherwise(
+        F.date_add(F.lit(_A_MONDAY), 7 * period)
+    )
+
+
+def _baseline(last: int) -> Column:
+    """The median ``volume`` and share of ``repeats`` in the periods up to ``last`` rows ahead."""
+    periods = _in_order().rowsBetween(last - BASELINE_PERIODS + 1, last)
+    repeats = F.col("repeated_rows") / F.col("row_count")
+    usual = F.struct(
+        F.percentile("volume", 0.5).over(periods).alias("volume"),
+        F.percentile(repeats, 0.5).over(periods).alias("repeats"),
+    )
+    return F.when(F.count("*").over(periods) >= MIN_BASELINE_PERIODS, usual)
+
+
+def _surprise(count: str, expected: Column) -> Column:
+    """How far a count lies above what is expected, in multiples of the tolerance."""
+    root = F.sqrt(expected)
+    return (F.sqrt(count) - root) / F.hypot(F.lit(CHANCE_TOLERANCE), DRIFT_TOLERANCE * root)
+
+
 def feed_weekly_volumes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every feed's rows per week, flagging the weeks that are far from the usual."""
+    """Every feed's rows per week, flagging the weeks that look lost or loaded twice."""
     feeds = read_tables(spark, data_dir, *ACTIVITY_FEEDS)
     return weekly_volumes(dict(zip(ACTIVITY_FEEDS, feeds)))
