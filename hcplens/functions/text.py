@@ -16,6 +16,11 @@ def ascii_lower(text: str | Column) -> Column:
     return F.translate(text, ascii_uppercase, ascii_lowercase)
 
 
+def match_id(hcp_id: str | Column) -> Column:
+    """An id as it is compared to catch other spellings: no ASCII case and no outer spaces."""
+    return ascii_lower(F.trim(hcp_id))
+
+
 def match_name(name: str | Column) -> Column:
     """A person's name as it is compared: no ASCII case, spaces, dots, commas or hyphens."""
     return F.translate(name, ascii_uppercase + NAME_PUNCTUATION, ascii_lowercase)

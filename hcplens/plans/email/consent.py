@@ -1,4 +1,4 @@
-"""Mails that went to HCPs who had asked not to be mailed."""
+"""Who may be mailed, and the mails that went to HCPs who had asked not to be."""
 
 from __future__ import annotations
 
@@ -9,8 +9,8 @@ from hcplens.functions.columns import known
 from hcplens.functions.labels import is_sent, is_unsubscribed
 from hcplens.operators.joins import hot_keys, lookup
 from hcplens.plans.email.mails import mail_summaries
-from hcplens.sources.schemas import EMAIL
-from hcplens.sources.tables import read_table
+from hcplens.sources.schemas import CONSENT_EVENTS, EMAIL
+from hcplens.sources.tables import read_table, read_tables
 
 GRACE_DAYS = 10
 
@@ -39,6 +39,36 @@ def mails_after_opt_out(email: DataFrame, grace_days: int = GRACE_DAYS) -> DataF
     )
 
 
+def current_consent(email: DataFrame, consent_events: DataFrame) -> DataFrame:
+    """The latest dated word of each HCP that ever gave one, in a mail or outside the mails.
+
+    ``source`` tells which. Of two at the same moment, a withdrawal wins, and then one in a mail.
+    """
+    in_mails = email.where(is_unsubscribed()).select(
+        "hcp_id",
+        F.col("event_date").alias("changed_at"),
+        F.lit(True).alias("withdrawn"),
+        F.lit(EMAIL.name).alias("source"),
+    )
+    status = F.col("consent_status")
+    outside = consent_events.where(status.isin("Subscribed", "Unsubscribed")).select(
+        "hcp_id", "changed_at", status == "Unsubscribed", F.lit(CONSENT_EVENTS.name)
+    )
+    may_be_mailed = (~F.col("latest.withdrawn")).alias("may_be_mailed")
+    return (
+        in_mails.union(outside)
+        .where(known("hcp_id", "changed_at"))
+        .groupBy("hcp_id")
+        .agg(F.max(F.struct("changed_at", "withdrawn", "source")).alias("latest"))
+        .select("hcp_id", may_be_mailed, "latest.changed_at", "latest.source")
+    )
+
+
+def email_consent_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each HCP that ever withdrew or gave consent may be mailed now, and since when."""
+    return current_consent(*read_tables(spark, data_dir, EMAIL, CONSENT_EVENTS))
+
+
 def email_after_unsubscribe(
     spark: SparkSession, data_dir: str, grace_days: int = GRACE_DAYS
 ) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from hcplens.functions.columns import any_of, any_row, known
 from hcplens.functions.labels import is_plan, is_visit
-from hcplens.functions.text import ascii_lower, names_where
+from hcplens.functions.text import ascii_lower, match_id, names_where
 from hcplens.operators.joins import stack
 from hcplens.sources.csv_feeds import is_header, is_record, parse_lines, read_feed_lines
 from hcplens.sources.schemas import CALLS, FEEDS, ROSTER, Feed
@@ -21,7 +21,7 @@ def match_to_roster(per_id: DataFrame, roster: DataFrame) -> DataFrame:
 
     ``per_id`` should hold few rows per id.
     """
-    folded_id = ascii_lower(F.trim("hcp_id")).alias("folded_id")
+    folded_id = match_id("hcp_id").alias("folded_id")
     registered = roster.select("hcp_id").distinct()
     suggestions = registered.groupBy(folded_id).agg(F.min("hcp_id").alias("likely_hcp_id"))
     return (

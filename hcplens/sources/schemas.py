@@ -163,4 +163,53 @@ SALES_RESTATEMENTS = Table(
     columns={"restatement_id": "bigint", **_CHANGE_COLUMNS, **SALES.columns},
 )
 
-TABLES = (*FEEDS, CSV_LINES, ROSTER_UPDATES, SALES_RESTATEMENTS)
+CALL_EXPERIMENT = Table(
+    name="call_experiment",
+    columns={
+        "enrolment_id": "bigint",
+        "hcp_id": "string",
+        "quarter_start": "date",
+        "arm": "string",
+    },
+)
+
+TERRITORY_ASSIGNMENTS = Table(
+    name="territory_assignments",
+    columns={
+        "assignment_id": "bigint",
+        "hcp_id": "string",
+        "territory_id": "bigint",
+        "valid_from": "date",
+    },
+)
+
+SALES_REPS = Table(
+    name="sales_reps",
+    columns={
+        "rep_id": "bigint",
+        "rep_name": "string",
+        "territory_id": "bigint",
+        "quarterly_capacity": "int",
+    },
+)
+
+CONSENT_EVENTS = Table(
+    name="consent_events",
+    columns={
+        "consent_id": "bigint",
+        "hcp_id": "string",
+        "changed_at": "timestamp_ntz",
+        "consent_status": "string",
+    },
+)
+
+TABLES = (
+    *FEEDS,
+    CSV_LINES,
+    ROSTER_UPDATES,
+    SALES_RESTATEMENTS,
+    CALL_EXPERIMENT,
+    TERRITORY_ASSIGNMENTS,
+    SALES_REPS,
+    CONSENT_EVENTS,
+)

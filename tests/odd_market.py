@@ -43,7 +43,7 @@ def odd_tables(seed):
     }
     opt_outs = [(*row[:3], "Unsubscribed", row[4]) for row in tables["email_activity"][:20]]
     tables["email_activity"] += opt_outs
-    return tables | changes
+    return tables | changes | maker.side_tables()
 
 
 class _Maker:
@@ -136,6 +136,29 @@ class _Maker:
         self.rng.shuffle(rows)
         return rows
 
+    def side_tables(self):
+        """Experiments, territories, reps and consent. Each row's first column identifies it."""
+        starts = [date(2022, 4, 1), date(2023, 1, 1), date(2022, 11, 30), date(2024, 4, 1)]
+        makers = {
+            "call_experiment": lambda: (
+                self.hcp(),
+                self.pick([*starts * 8, self.day()]),
+                self.pick(["More", "More", "Fewer", "Fewer", "more"]),
+            ),
+            "territory_assignments": lambda: (self.hcp(), self.rng.randrange(6), self.day(900)),
+            "sales_reps": lambda: ("Rep", self.rng.randrange(2, 80), self.pick([-1, 0, 75, 330])),
+            "consent_events": lambda: (
+                self.hcp(),
+                self.email()[2],
+                self.pick(["Subscribed", "Unsubscribed", "subscribed"]),
+            ),
+        }
+        tables = {}
+        for name, make in makers.items():
+            rows = [(n, *self.with_nulls(make())) for n in self.rng.sample(range(10_000), 150)]
+            tables[name] = rows + self.rng.choices(rows, k=15)
+        return tables
+
     def csv_lines(self):
         lines = [("other", "notes.csv", 1, "a,b"), ("other", "notes.csv", 2, "1,2")]
         for feed in FEEDS:

@@ -60,11 +60,9 @@ def frame(spark, table, rows):
 def connect(data_dir):
     """An in-process DuckDB with the tables of ``data_dir`` as views."""
     connection = duckdb.connect()
-    for table in TABLES:
-        path = Path(f"{data_dir}/{table.name}.parquet")
-        if path.exists():
-            files = f"{path}/*.parquet" if path.is_dir() else path
-            connection.execute(f"CREATE VIEW {table.name} AS SELECT * FROM read_parquet('{files}')")
+    for path in Path(data_dir).glob("*.parquet"):
+        files = f"{path}/*.parquet" if path.is_dir() else path
+        connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM read_parquet('{files}')")
     return connection
 
 

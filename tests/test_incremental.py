@@ -1,5 +1,6 @@
 """Stored tables and streams under stops, replays, late rows and deliveries in any order."""
 
+import math
 import shutil
 from contextlib import suppress
 from pathlib import Path
@@ -10,9 +11,10 @@ from pyspark.errors import StreamingQueryException
 from hcplens.catalog import entry_points
 from hcplens.jobs.activity_store import ActivityStore
 from hcplens.jobs.backfill import backfill_history, persona_quarterly_history
+from hcplens.jobs.erasure import hcp_erasure
 from hcplens.jobs.refresh import PublishedPersonas, apply_changes, persona_refresh_changes
 from hcplens.jobs.roster_changes import RosterStore
-from hcplens.jobs.sales_changes import SalesStore
+from hcplens.jobs.sales_changes import SalesStore, sales_restatement_merge
 from hcplens.operators.joins import stack
 from hcplens.plans.promotion.activity import ACTIVITY_FEEDS, activity_rows, feed_activity
 from hcplens.plans.roster.canonical import canonical_roster
@@ -28,7 +30,7 @@ from hcplens.sources.schemas import (
     SALES,
     SALES_RESTATEMENTS,
 )
-from hcplens.sources.stored import AppendTable, KeyedTable
+from hcplens.sources.stored import DAY, MONTH, AppendTable, KeyedTable, on_days, with_day
 from hcplens.sources.tables import read_market, small_frame
 from hcplens.specs import spec_sql
 from hcplens.streaming.email import DeliveryAlerts, stream_email_dedup, stream_undelivered_alerts
@@ -142,6 +144,100 @@ def test_live_totals_take_a_batch_once_while_the_date_stands(spark, odd_dir, tmp
     assert_matches_spec(personas.read(), "stream_personas", odd_dir)
 
 
+def test_a_move_of_one_week_reads_only_the_months_that_leave(spark, odd_dir, tmp_path):
+    market = read_market(spark, odd_dir)
+    activity = stack(feed_activity(market.by_feed()[feed], feed) for feed in ACTIVITY_FEEDS)
+    personas = LivePersonas(spark, str(tmp_path), canonical_roster(market.roster))
+    personas.add("history", activity.where("day <= '2024-02-22'"))
+    for file in data_files(tmp_path / "daily_activity"):
+        if file.parent.name not in ("month_start=2022-02-01", "month_start=2023-02-01"):
+            file.write_text("deliberately corrupted for the test")
+    personas.add("last-week", activity.where("day > '2024-02-22'"))
+    assert_matches_spec(personas.read(), "stream_personas", odd_dir)
+
+
+def test_amounts_of_any_size_leave_the_live_windows_without_a_trace(spark, tmp_path):
+    hcps = canonical_roster(frame(spark, ROSTER, [("a", *[None] * 7)]))
+    personas = LivePersonas(spark, str(tmp_path), hcps)
+
+    def total_after(*sales):
+        rows = frame(spark, SALES, [("a", day(on), amount, None, None) for on, amount in sales])
+        personas.add(sales[0][0], feed_activity(rows, SALES))
+        return personas.read().first().total_our_sales_24m
+
+    first = [("2022-01-03", math.inf), ("2022-02-07", 9e12 + 0.1), ("2023-01-02", 0.25)]
+    assert total_after(*first) == math.inf
+    assert total_after(("2024-01-08", 0.0)) == 9e12 + 0.35
+    assert total_after(("2024-02-12", 0.0)) == 0.25
+
+
+def test_one_day_is_read_without_the_rest_of_its_month(spark, tmp_path):
+    table = AppendTable(spark, str(tmp_path), f"id bigint, {DAY} date, {MONTH} date")
+    january = spark.range(620_000).selectExpr("id", "date_add('2024-01-01', int(id % 31)) AS time")
+    table.append("january", with_day(january, "time"))
+    query = on_days(table.read(), {day("2024-01-20")})._jdf.queryExecution()
+    assert query.toRdd().count() == 20_000
+    scan = query.executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() <= 60_000
+
+
+def test_a_hundred_deliveries_leave_few_folders_and_one_listing(spark, tmp_path, monkeypatch):
+    listings, find = [], Files.find
+    monkeypatch.setattr(Files, "find", lambda *given: listings.append(given) or find(*given))
+    table, reader = (AppendTable(spark, str(tmp_path), "id bigint") for _ in range(2))
+    assert reader.read().isEmpty()
+    for number in range(100):
+        assert table.append(f"d{number}", spark.range(number, number + 1, numPartitions=1))
+        assert len(table.current_folders()) <= 14
+    assert not table.append("d5", spark.range(1)) and len(listings) == 2
+    assert sorted(rows_of(reader.read())) == [(number,) for number in range(100)]
+    assert sorted(rows_of(reader.read_deliveries("d5", "d63", "d99"))) == [(5,), (63,), (99,)]
+
+
+def test_restatements_rewrite_no_month_until_asked_to(spark, odd_dir, tmp_path):
+    for compact, versions in [(False, 1), (True, 2)]:
+        merged = sales_restatement_merge(spark, odd_dir, str(tmp_path), compact)
+        assert_matches_spec(merged, "sales_restatement_merge", odd_dir)
+        assert len(list(tmp_path.glob("sales/commit=*"))) == versions
+
+
+def test_an_erasure_survives_stops_and_leaves_the_hcp_in_no_file(spark, tmp_path, monkeypatch):
+    def erase(*updates):
+        rows = [(n, at("2025-07-01"), *update, *[None] * 7) for n, update in enumerate(updates)]
+        data_dir = write_tables(f"{tmp_path}/in", weekly_sales=sales, roster_updates=rows)
+        receipt = hcp_erasure(spark, data_dir, f"{tmp_path}/out")
+        return rows_of(receipt.where("table_name = 'weekly_sales'").drop("table_name"))
+
+    def stored_ids():
+        files = [str(file) for file in data_files(tmp_path / "out") if file.is_file()]
+        return {row.hcp_id for row in spark.read.schema("hcp_id string").parquet(*files).collect()}
+
+    sales = [(hcp_id, *[None] * 4) for hcp_id in ("A1", "A1", " a1", "B2", "C3", None)]
+    updates, touch = [(True, "A1"), (True, "B2"), (False, "B2")], Files.touch
+    assert erase() == [(6, 0, 0, 6, 4)]
+    for unfinished in ("staging", "tables"):
+
+        def stop_at_marker(files, location, folder=unfinished):
+            if f"/{folder}/" in location:
+                raise InterruptedError
+            touch(files, location)
+
+        with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+            patch.setattr(Files, "touch", stop_at_marker)
+            erase(*updates)
+    assert erase(*updates) == [(6, 3, 1, 3, 2)]
+    assert erase(*updates, (True, "c3 ")) == [(3, 1, 1, 2, 1)]
+    assert stored_ids() == {"B2", None}
+
+
+def test_an_erasure_never_replaces_tables_that_are_not_its_own(spark, tmp_path):
+    data_dir = write_tables(tmp_path / "tables")
+    given = data_files(data_dir)
+    with pytest.raises(FileExistsError, match="not made by this job"):
+        hcp_erasure(spark, data_dir, str(tmp_path))
+    assert data_files(data_dir) == given
+
+
 def test_a_single_file_streams_in_several_batches_and_must_not_change(spark, tmp_path):
     events = odd_tables(seed=2)[EMAIL.name]
     stream_email_dedup(spark, write_tables(tmp_path, email_activity=events), f"{tmp_path}/out")

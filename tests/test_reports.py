@@ -3,17 +3,22 @@
 import math
 from datetime import timedelta
 
+import pytest
+from pyspark.sql import functions as F
 from pytest import approx
 
+from hcplens.plans.calls.experiment import call_experiment_readout
 from hcplens.plans.calls.planning import allocate_calls
-from hcplens.plans.email.consent import mails_after_opt_out
+from hcplens.plans.calls.territories import territory_performance, territory_workload
+from hcplens.plans.email.consent import email_consent_status, mails_after_opt_out
 from hcplens.plans.persona.monitoring import change_reasons, score_stability
 from hcplens.plans.persona.what_if import persona_cleansing_impact, persona_merged_identities
-from hcplens.plans.quality.volumes import weekly_volumes
+from hcplens.plans.promotion.activity import ACTIVITY_FEEDS
+from hcplens.plans.quality.volumes import feed_weekly_volumes, weekly_volumes
 from hcplens.plans.sales.adoption import time_to_first_purchase
-from hcplens.sources.schemas import EMAIL, SALES
-from hcplens.sources.tables import small_frame
-from tests.support import at, day, frame, rows_of, write_tables
+from hcplens.sources.schemas import CALLS, EMAIL, KOL, SALES
+from hcplens.sources.tables import read_table, small_frame
+from tests.support import assert_same_rows, at, day, frame, rows_of, write_tables
 
 HISTORY_SCHEMA = (
     "as_of_date date, hcp_id string, sales_score int, email_engagement_score double,"
@@ -117,6 +122,116 @@ def test_a_lost_and_a_doubled_week_raise_alerts(spark):
     assert [week.alert for week in weeks] == [None] * 16 + ["low", None, "high", None]
 
 
+def alerts_of(feeds):
+    alerts = weekly_volumes(feeds).where("alert IS NOT NULL").collect()
+    return {(row.table_name, row.series, str(row.week_start), row.alert) for row in alerts}
+
+
+def test_complete_feeds_raise_no_alert(spark, large_dir):
+    assert feed_weekly_volumes(spark, large_dir).where("alert IS NOT NULL").collect() == []
+
+
+def test_every_feed_shows_a_lost_and_a_doubled_week(spark, large_dir):
+    lost, doubled = "2023-09-25", "2024-04-01"
+
+    def damaged(feed):
+        rows, week = read_table(spark, large_dir, feed), F.trunc(feed.date_column, "week")
+        return rows.where(week != lost).union(rows.where(week == doubled))
+
+    series = [(SALES, "rows"), (EMAIL, "rows"), (KOL, "events")]
+    series += [(CALLS, "plans"), (CALLS, "visits")]
+    assert alerts_of({feed: damaged(feed) for feed in ACTIVITY_FEEDS}) == {
+        (feed.name, name, *alert)
+        for feed, name in series
+        for alert in [(lost, "low"), (doubled, "high")]
+    }
+
+
+@pytest.mark.parametrize(
+    "silent, series, due_weeks",
+    [(SALES, "rows", 11), (EMAIL, "rows", 13), (CALLS, "visits", 13), (KOL, "events", 10)],
+)
+def test_a_feed_that_stops_is_low_up_to_its_usual_lag(spark, large_dir, silent, series, due_weeks):
+    stopped = day("2025-04-21")
+    feeds = {feed: read_table(spark, large_dir, feed) for feed in ACTIVITY_FEEDS}
+    feeds[silent] = feeds[silent].where(F.col(silent.date_column) < stopped)
+    weeks = [(series, str(stopped + timedelta(weeks=week))) for week in range(due_weeks)]
+    weeks += [("plans", "2025-06-30")] * (silent is CALLS)
+    assert alerts_of(feeds) == {(silent.name, *week, "low") for week in weeks}
+
+
+def test_sales_follow_an_hcp_from_one_territory_to_the_next(spark, tmp_path):
+    april = day("2024-04-01")
+    data_dir = write_tables(
+        tmp_path,
+        hcp_roster=[registration("a", MONDAY), registration("b", MONDAY)],
+        territory_assignments=[
+            (1, "a", 10, MONDAY),
+            (3, "a", 20, april),
+            (2, "a", 99, april),
+            (4, "a", None, april + timedelta(1)),
+        ],
+        weekly_sales=[
+            *[("a", MARCH, 5.0, 1.0, None)] * 2,
+            ("a", april, -2.0, None, None),
+            (None, april, 7.0, None, None),
+        ],
+        field_calls=[
+            ("a", MONDAY - timedelta(1), "Actual", None, 1.0, None, None),
+            ("a", MONDAY, "Planned", 12.0, 3.0, None, None),
+        ],
+        sales_reps=[*[(1, "Ray", 20, 6)] * 2, (2, "Orr", 20, -1), (3, "Lee", 30, 9)],
+    )
+    performance = [
+        (None, day("2023-10-01"), 0, 0.0, 0.0, 1.0, 0.0),
+        (10, MONDAY, 1, 10.0, 2.0, 0.0, 0.0),
+        (20, MONDAY, 0, 0.0, 0.0, 0.0, 10.0),
+        (20, april, 0, -2.0, 0.0, 0.0, -2.0),
+        (None, april, 0, 7.0, 0.0, 0.0, 7.0),
+    ]
+    assert_same_rows(rows_of(territory_performance(spark, data_dir)), performance)
+    workload = [(20, 1, 2, 6, 3.0, 0.5), (30, 0, 1, 9, 0.0, 0.0), (None, 1, 0, 0, 0.0, None)]
+    assert_same_rows(rows_of(territory_workload(spark, data_dir)), workload)
+
+
+def test_earlier_sales_are_taken_out_of_an_experiment(spark, tmp_path):
+    """Sales are twice the baseline, plus 10 in the More arm, plus or minus 1."""
+    april = day("2024-04-01")
+    trials = {"a": ("More", 0, 11), "b": ("More", 10, 29), "c": ("Fewer", 0, -1)}
+    trials["d"] = ("Fewer", 10, 21)
+    enrolments = [(hcp_id, april, trial[0]) for hcp_id, trial in trials.items()] * 2
+    enrolments += [("e", april, "more"), (None, april, "More"), ("a", day("2024-10-01"), "More")]
+    sales = [(hcp_id, MONDAY, before) for hcp_id, (_, before, _) in trials.items()]
+    sales += [(hcp_id, JUNE, during) for hcp_id, (*_, during) in trials.items()]
+    sales += [("a", MONDAY - timedelta(1), 500), ("a", JUNE + timedelta(1), 500)]
+    data_dir = write_tables(
+        tmp_path,
+        call_experiment=[(number, *entry) for number, entry in enumerate(enrolments)],
+        weekly_sales=[(*sale, None, None) for sale in sales],
+        field_calls=[("a", april, kind, None, 3.0, None, None) for kind in ("Actual", "Planned")],
+    )
+    found = rows_of(call_experiment_readout(spark, data_dir))
+    assert_same_rows(found, [(april, 2, 2, 1.5, 10.0, 10.0, math.sqrt(2))])
+
+
+def test_the_latest_word_on_consent_holds_and_a_withdrawal_wins_a_tie(spark, tmp_path):
+    noon, later = at("2024-01-01 12:00:00"), at("2024-01-01 12:00:01")
+    data_dir = write_tables(
+        tmp_path,
+        email_activity=[(hcp_id, "T", noon, "Unsubscribed", None) for hcp_id in ("back", "tied")],
+        consent_events=[
+            (1, "back", later, "Subscribed"),
+            (2, "tied", noon, "Subscribed"),
+            (3, "tied", later, "subscribed"),
+            (4, "undated", None, "Unsubscribed"),
+        ],
+    )
+    assert sorted(rows_of(email_consent_status(spark, data_dir))) == [
+        ("back", True, later, "consent_events"),
+        ("tied", False, noon, "email_activity"),
+    ]
+
+
 def test_a_recent_joiner_leaves_the_adoption_curve_without_lowering_it(spark, tmp_path):
     def week(number):
         return MONDAY + timedelta(weeks=number)
