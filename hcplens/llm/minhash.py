@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import hashlib
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import accumulate
 
 import numpy as np
@@ -36,9 +37,9 @@ class Similarity:
         if self.shingle_words < 1 or not 0 < self.percent <= 100:
             raise ValueError("shingles need a word, and the percentage must be in 1..100")
         if self.coordinates > MAX_COORDINATES or self.min_collisions < 1:
-            raise ValueError(f"choose enough coordinates for the miss rate, up to {MAX_COORDINATES}")
+            raise ValueError(f"take enough coordinates for the miss rate, up to {MAX_COORDINATES}")
 
-    @property
+    @cached_property
     def min_collisions(self) -> int:
         """The match threshold: in how many coordinates two signatures must agree."""
         n, p = self.coordinates, self.percent / 100
@@ -51,10 +52,37 @@ class Similarity:
         width = min(self.shingle_words, len(words))
         return set(zip(*(words[offset:] for offset in range(width))))
 
-    def links(self, one: set, other: set) -> bool:
-        """Whether two full sets are similar enough."""
-        shared = len(one & other)
-        return shared > 0 and 100 * shared >= self.percent * (len(one) + len(other) - shared)
+    def matching(self, signature: np.ndarray, others: np.ndarray) -> np.ndarray:
+        """Which of the ``others`` collide with a signature often enough."""
+        return (others == signature).sum(axis=1) >= self.min_collisions
+
+    def spanning_links(
+        self, texts: Sequence[bytes], signatures: np.ndarray, labels: np.ndarray, probes: np.ndarray
+    ) -> Iterator[tuple[int, int]]:
+        """Links from the ``probes`` to the other texts, as few as connect all that are linked.
+
+        Texts with equal ``labels`` are known to be connected, and are not compared.
+        """
+        codes = {}
+        sets = [[codes.setdefault(one, len(codes)) for one in self.shingles(t)] for t in texts]
+        members, labels = np.flatnonzero(~probes), labels.copy()
+        sizes = np.array([len(sets[member]) for member in members])
+        member_codes = np.concatenate([sets[member] for member in members])
+        member_signatures, firsts = signatures[members], np.cumsum(sizes) - sizes
+
+        for probe in np.flatnonzero(probes):
+            is_apart = labels[members] != labels[probe]
+            is_candidate = is_apart & self.matching(signatures[probe], member_signatures)
+            if not is_candidate.any():
+                continue
+            has_code = np.zeros(len(codes), bool)
+            has_code[sets[probe]] = True
+            shared = np.add.reduceat(has_code[member_codes], firsts, dtype=np.int64)
+            is_similar = 100 * shared >= self.percent * (len(sets[probe]) + sizes - shared)
+            linked = members[is_candidate & is_similar]
+            reached, first_links = np.unique(labels[linked], return_index=True)
+            labels[np.isin(labels, reached)] = labels[probe]
+            yield from ((probe, member) for member in linked[first_links])
 
     def sign(self, texts: Sequence[str]) -> tuple[np.ndarray, list[bytes | None], np.ndarray]:
         """The size, a 128-bit digest (None if empty) and the signature of each text's set."""

@@ -7,13 +7,14 @@ pair of its signature, and two nodes are candidates if they meet in at least T o
   lists of both. Only these are merged. The long lists, which boilerplate fills, are skipped, and
   collisions in them are counted by looking into the two signatures (Li, Lu and Lu, "Efficient
   Merging and Filtering Algorithms for Approximate String Searches", 2008).
-- Leaders first. Every node is tried against the most central node of each of its lists, which
-  connects a large group of near copies with linear work.
-- Then the rest, exhaustively. Each node that is not yet tied to a list's leader is merged with the
-  whole list, in tiles of bounded size. It skips the nodes that it is already tied to and those
-  that it has met in a shorter list, so no link that could join two groups is left out.
-
-Every link is confirmed on the full sets of real words.
+- Cells. Every node joins the cell of the most central node in its lists, and is tried against
+  that leader first. This connects a large group of near copies with linear work.
+- The rest, exhaustively. Merging the lists, where a node skips its own cell, shows which other
+  cells hold a candidate for it. It is compared with all members of these, and with those of its own
+  cell unless it is linked to the leader. So no link that could join two groups is left out.
+
+Comparisons run in tiles of bounded size, confirm each link on the full sets of real words, and
+return only links that connect something new. Pairs of candidates never become rows.
 """
 
 from __future__ import annotations
@@ -25,16 +26,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hcplens.llm.batches import Batches, as_lists, as_matrix, blocks, decodable, map_texts
+from hcplens.llm.batches import as_lists, as_matrix, decodable, map_texts
 from hcplens.llm.documents import KEY, keyed, keyed_texts, numbered, whole_row
-from hcplens.llm.minhash import MAX_COORDINATES, Similarity
+from hcplens.llm.minhash import Similarity
+from hcplens.llm.tiles import map_tiles, tiled
 from hcplens.operators.components import connected_components
-from hcplens.operators.joins import hot_keys, lookup, omit, pick, sift, split_lookup
+from hcplens.operators.joins import hot_keys, lookup, omit, pick, sift, split_lookup, stack
 from hcplens.workspace import materialise_as_table
 
 STANDARD_SIMILARITY = Similarity()
-# How many nodes each side of a tile holds on average.
-TILE_NODES = 512
 
 
 def near_duplicate_groups(
@@ -99,43 +99,42 @@ def _signed(docs: DataFrame, similarity: Similarity) -> DataFrame:
 
 def _links(docs: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFrame:
     """Enough confirmed pairs of ``node`` and ``other`` to connect all that links connect."""
-    prefixes = materialise_as_table(_prefixes(nodes, similarity))
-    candidates = materialise_as_table(
-        pick(decodable(keyed_texts(docs)), pick(nodes, prefixes, ["node"]), KEY)
-        .drop(*KEY, "digest")
-        .dropDuplicates(["node"])
-    )
+    postings = materialise_as_table(_prefix_postings(nodes, similarity))
+    hot_lists = hot_keys(postings, ["key"])
+    candidates = materialise_as_table(_candidates(docs, nodes, _cells(postings, hot_lists)))
+    hot_cells = hot_keys(candidates, ["cell"])
 
-    postings = prefixes.select("node", "centrality", F.posexplode("prefix").alias("place", "key"))
-    leaders = postings.groupBy("key").agg(
-        F.max(F.struct("centrality", "node")).alias("leader"), F.count("*").alias("members")
-    )
-    postings = materialise_as_table(
-        split_lookup(postings.drop("centrality"), leaders.where("members > 1"), ["key"])
-    )
-    to_leaders = postings.select("node", F.col("leader.node").alias("other"))
+    def facing(probes: bool) -> Column:
+        own_label, role = F.col("node").alias("label"), F.lit(probes).alias("probes")
+        return F.struct("node", own_label, role, "signature", "text")
+
+    leaders = candidates.select(F.col("node").alias("cell"), facing(False).alias("leader"))
+    with_leader = lookup(candidates.where("node != cell"), leaders, ["cell"], hot=hot_cells)
     led = materialise_as_table(
-        _confirmed(to_leaders.where("node != other").distinct(), candidates, similarity)
+        _confirmed(with_leader.select(F.array(facing(True), "leader").alias("tile")), similarity)
     )
 
-    # Nodes with the same label are known to be connected.
-    labels = materialise_as_table(
-        split_lookup(led, prefixes.select(F.col("node").alias("other"), "centrality"), ["other"])
-        .groupBy("node")
-        .agg(F.max_by("other", F.struct("centrality", "other")).alias("label"))
+    members = candidates.join(led, "node", "left").select(
+        "node", "cell", "bytes", F.nvl("other", "node").alias("label")
     )
-    remaining = _merged(_tiles(postings, labels, candidates), similarity)
-    return led.union(_confirmed(remaining, candidates, similarity))
+    visits = _visits(postings, hot_lists, candidates, similarity)
+    probes = stack(
+        [members.where("label != cell"), members.drop("cell").join(visits, "node")]
+    ).withColumn("probes", F.lit(True))
+    entries = materialise_as_table(stack([probes, members.withColumn("probes", F.lit(False))]))
+    tiles = tiled(entries, "cell", hot_cells, candidates.select("node", "signature", "text"))
+    return led.union(_confirmed(tiles, similarity))
 
 
-def _prefixes(nodes: DataFrame, similarity: Similarity) -> DataFrame:
-    """The shared lists in each node's ``prefix``, shortest first, if it has any.
+def _prefix_postings(nodes: DataFrame, similarity: Similarity) -> DataFrame:
+    """The ``key`` of each shared list in a node's prefix, and the node's ``centrality``.
 
     Lists that hold the node alone come first in the order, and so only shorten the prefix.
     """
     postings = nodes.select("node", F.explode("signature").alias("key"))
     lengths = postings.groupBy("key").agg(F.count("*").alias("length")).where("length > 1")
     spare_lists = F.size("lists") - similarity.min_collisions + 1
+    prefix = F.slice(F.sort_array("lists").key, 1, spare_lists)
     return (
         split_lookup(postings, lengths, ["key"])
         .groupBy("node")
@@ -144,116 +143,77 @@ def _prefixes(nodes: DataFrame, similarity: Similarity) -> DataFrame:
             F.sum("length").alias("centrality"),
         )
         .where(spare_lists > 0)
-        .select(
-            "node", "centrality", F.slice(F.sort_array("lists").key, 1, spare_lists).alias("prefix")
-        )
+        .select("node", "centrality", F.explode(prefix).alias("key"))
     )
 
 
-def _tiles(postings: DataFrame, labels: DataFrame, candidates: DataFrame) -> DataFrame:
-    """Rows of ``entries`` in which each outsider of a list faces each of its members once.
-
-    An outsider is a node whose label is not that of the list's leader.
-    """
-    labelled = postings.join(labels, "node", "left").withColumn("label", F.nvl("label", "node"))
-    inside = labelled.where("node = leader.node").select("key", F.col("label").alias("inside"))
-    hot = hot_keys(postings, ["key"])
-    marked = materialise_as_table(
-        lookup(labelled, inside, ["key"], hot=hot)
-        .withColumn("outside", F.col("label") != F.col("inside"))
-        .drop("leader", "inside")
+def _cells(postings: DataFrame, hot_lists: list[int]) -> DataFrame:
+    """Each node that meets another in a list, with the most central one as its ``cell``."""
+    leaders = postings.groupBy("key").agg(
+        F.max(F.struct("centrality", "node")).alias("leader"), F.count("*").alias("members")
     )
-    unsettled = marked.where("outside").groupBy("key").agg(F.count("*").alias("outsiders"))
+    met = lookup(postings, leaders.where("members > 1"), ["key"], hot=hot_lists)
+    return met.groupBy("node").agg(F.max("leader").node.alias("cell"))
+
 
-    def strips(nodes: str) -> Column:
-        return F.ceil(F.col(nodes) / TILE_NODES)
+def _candidates(docs: DataFrame, nodes: DataFrame, cells: DataFrame) -> DataFrame:
+    """The nodes of ``cells`` with their ``signature`` and ``text``, and the ``bytes`` of both."""
+    wanted = pick(nodes, materialise_as_table(cells), ["node"])
+    return (
+        pick(decodable(keyed_texts(docs)), wanted, KEY)
+        .select("node", "cell", "signature", F.col("text").cast("binary"))
+        .dropDuplicates(["node"])
+        .withColumn("bytes", F.length("text") + 8 * F.size("signature"))
+    )
 
-    def own_strip(nodes: str) -> Column:
-        return F.pmod(F.xxhash64("node"), strips(nodes))
 
-    def seat(row: Column, column: Column, probes: bool) -> Column:
-        return F.struct(row.alias("row"), column.alias("column"), F.lit(probes).alias("probes"))
+def _visits(
+    postings: DataFrame, hot_lists: list[int], candidates: DataFrame, similarity: Similarity
+) -> DataFrame:
+    """Each ``node`` with every other ``cell`` in which a member reaches the match threshold.
 
-    as_member = F.transform(
-        F.sequence(F.lit(0), strips("outsiders") - 1),
-        lambda row: seat(row, own_strip("members"), False),
-    )
-    as_probe = F.transform(
-        F.sequence(F.lit(0), strips("members") - 1),
-        lambda column: seat(own_strip("outsiders"), column, True),
+    Of two nodes in different cells, one lies outside the largest cell of their list and probes it.
+    """
+    posted = postings.join(candidates, "node").select("key", "node", "cell")
+    largest = (
+        posted.groupBy("key", "cell")
+        .count()
+        .groupBy("key")
+        .agg(F.max_by("cell", F.struct("count", "cell")).alias("largest"), F.count("*").alias("n"))
+        .where("n > 1")
     )
-    seats = F.when(F.col("outside"), F.concat(as_member, as_probe)).otherwise(as_member)
-    sketches = candidates.select(
-        "node",
-        F.transform("signature", lambda key: F.shiftright(key, 32).cast("int")).alias("sketch"),
-        F.transform("prefix", lambda key: F.pmod(key, MAX_COORDINATES).cast("short")).alias("order"),
-    )
-    entry = F.struct("node", "label", "outside", "probes", "place", "order", "sketch")
-    return (
-        lookup(marked, unsettled, ["key"], hot=hot)
-        .join(sketches, "node")
-        .select("*", F.inline(seats))
-        .repartition("key", "row", "column")
-        .groupBy("key", "row", "column")
-        .agg(F.collect_list(entry).alias("entries"))
-        .select("entries")
+    entries = lookup(posted, largest, ["key"], hot=hot_lists).select(
+        *posted.columns,
+        (F.col("cell") != F.col("largest")).alias("probes"),
+        F.lit(8 * similarity.coordinates).alias("bytes"),
     )
+    # One byte per coordinate can only add collisions, and adds next to none.
+    sketch = F.transform("signature", lambda key: F.shiftright(key, 56).cast("byte"))
+    tiles = tiled(entries, "key", hot_lists, candidates.select("node", sketch.alias("sketch")))
 
+    def visits(tile: pa.StructArray) -> Iterator[tuple[int, int]]:
+        node, cell, probes = _fields(tile, "node", "cell", "probes")
+        sketches = as_matrix(tile.field("sketch"), similarity.coordinates)
+        for probe in np.flatnonzero(probes):
+            faced = ~probes & (cell != cell[probe])
+            found = cell[faced][similarity.matching(sketches[probe], sketches[faced])]
+            yield from ((node[probe], other) for other in set(found.tolist()))
 
-def _merged(tiles: DataFrame, similarity: Similarity) -> DataFrame:
-    """The pairs in the tiles that reach the match threshold, each from its shortest list only."""
+    return map_tiles(tiles, visits, "node", "cell").distinct()
 
-    def pairs(entries: pa.StructArray) -> Iterator[tuple[int, int]]:
-        node, label, outside, probes, place = (
-            entries.field(name).to_numpy(zero_copy_only=False)
-            for name in ("node", "label", "outside", "probes", "place")
-        )
-        sketches = as_matrix(entries.field("sketch"), similarity.coordinates)
-        for probe in np.flatnonzero(probes):
-            # Of two outsiders, the smaller does the probing.
-            faced = ~probes & (label != label[probe]) & (~outside | (node > node[probe]))
-            collides = sketches[faced] == sketches[probe]
-            shorter_lists = entries.field("order")[probe].values.to_numpy()[: place[probe]]
-            is_new = ~collides[:, shorter_lists].any(axis=1)
-            matches = collides.sum(axis=1) >= similarity.min_collisions
-            for other in node[faced][is_new & matches]:
-                yield node[probe], other
-
-    def merge(batches: Batches) -> Batches:
-        for batch in batches:
-            for tile in batch["entries"]:
-                if found := list(pairs(tile.values)):
-                    yield pa.record_batch(list(np.array(found).T), ["node", "other"])
-
-    return tiles.mapInArrow(merge, "node long, other long")
-
-
-def _confirmed(pairs: DataFrame, candidates: DataFrame, similarity: Similarity) -> DataFrame:
-    """The ``pairs`` that reach the match threshold and whose full sets are similar enough."""
-
-    def is_link(block: pa.RecordBatch) -> np.ndarray:
-        ours, theirs = (
-            as_matrix(block[name], similarity.coordinates)
-            for name in ("signature", "other_signature")
-        )
-        linked = (ours == theirs).sum(axis=1) >= similarity.min_collisions
-        matches = block.filter(linked)
-        texts, others = matches["text"].to_pylist(), matches["other_text"].to_pylist()
-        sets = {text: similarity.shingles(text) for text in {*texts, *others}}
-        linked[linked] = [similarity.links(sets[a], sets[b]) for a, b in zip(texts, others)]
-        return linked
-
-    def confirm(batches: Batches) -> Batches:
-        for block in blocks(batches, columns=["text", "other_text"]):
-            yield block.select(["node", "other"]).filter(is_link(block))
-
-    pairs = materialise_as_table(pairs)
-    ours = candidates.select("node", "n_shingles", "signature", F.col("text").cast("binary"))
-    theirs = ours.toDF("other", "other_shingles", "other_signature", "other_text")
-    sizes = ("n_shingles", "other_shingles")
-    half = split_lookup(pairs, ours, ["node"])
-    return (
-        lookup(half, theirs, ["other"], hot=hot_keys(pairs, ["other"]))
-        .where(100 * F.least(*sizes) >= similarity.percent * F.greatest(*sizes))
-        .mapInArrow(confirm, "node long, other long")
-    )
+
+def _confirmed(tiles: DataFrame, similarity: Similarity) -> DataFrame:
+    """The spanning links of each tile."""
+
+    def links(tile: pa.StructArray) -> Iterator[tuple[int, int]]:
+        node, labels, probes = _fields(tile, "node", "label", "probes")
+        signatures = as_matrix(tile.field("signature"), similarity.coordinates)
+        texts = tile.field("text").to_pylist()
+        for probe, member in similarity.spanning_links(texts, signatures, labels, probes):
+            yield node[probe], node[member]
+
+    return map_tiles(tiles, links, "node", "other")
+
+
+def _fields(tile: pa.StructArray, *names: str) -> list[np.ndarray]:
+    return [tile.field(name).to_numpy(zero_copy_only=False) for name in names]
