@@ -50,6 +50,7 @@ def scan_licenses(
 
 
 def _words() -> Column:
+    """Words are lower-cased beyond A-Z as well, so that templates work in any language."""
     return split_words(F.lower(text()), SEPARATORS)
 
 

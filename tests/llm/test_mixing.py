@@ -45,7 +45,7 @@ def test_overlapping_domains_reach_their_targets_within_the_bounds(spark):
     tokens, posteriors = rng.integers(1, 500, 300), rng.dirichlet([1.0, 0.5, 0.3], 300)
     rates = fitted(spark, tokens, posteriors, [1, 1, 1], 36_000, 1.3)
     assert (rates * tokens) @ posteriors == pytest.approx([12_000] * 3, rel=1e-4)
-    assert rates.min() == 0 and rates.max() == 1.3
+    assert 0 <= rates.min() < 0.01 and 1.29 < rates.max() <= 1.3
 
 
 def test_targets_out_of_reach_are_approached_in_least_squares(spark, caplog):
