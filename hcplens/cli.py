@@ -35,6 +35,7 @@ OPTIONS = {
     "compact": {"action": "store_true", "help": "write pending changes into the months now"},
     "retention": {"type": float, "help": "the share of the stock that lasts another week"},
     "grace_days": {"type": int, "help": "the days allowed for acting on an unsubscribe"},
+    "running_days": {"type": int, "help": "a campaign sent within these days counts as running"},
     "seed": {"type": int, "help": "decides the random draw"},
 }
 

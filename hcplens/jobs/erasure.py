@@ -72,24 +72,24 @@ class ErasableFeeds:
         """
         ids, digest = removed.agg(F.count("*"), F.hex(F.bit_xor(F.xxhash64("match_form")))).first()
         name = f"{ids}-ids-{digest or 0}"
-        found = self._survey(removed)
+        found = self._census(removed)
         self._tallies.append(name, found)
 
         affected = {row.table_name for row in found.where("erased_rows > 0").collect()}
         if affected:
             rewrites = (partial(self._rewrite, f, removed) for f in FEEDS if f.name in affected)
             run_together(self._spark, *rewrites)
-            found = self._survey(removed)
+            found = self._census(removed)
             if not found.where("erased_rows > 0").isEmpty():
                 raise RuntimeError("rows of removed HCPs are still stored after the erasure")
         left = found.select("table_name", F.col("rows_before").alias("rows_left"), "ids_left")
         return self._tallies.read_deliveries(name).join(left, "table_name")
 
-    def _survey(self, removed: DataFrame) -> DataFrame:
+    def _census(self, removed: DataFrame) -> DataFrame:
         """Per stored table: its rows, those to erase with their HCPs, and the other ids."""
         is_removed = known("is_removed")
 
-        def survey(feed: Feed) -> DataFrame:
+        def census(feed: Feed) -> DataFrame:
             ids = _with_match_form(self.read(feed).groupBy("hcp_id").count())
             marks = removed.withColumn("is_removed", F.lit(True))
             return lookup(ids, marks, ["match_form"], "left").agg(
@@ -100,7 +100,7 @@ class ErasableFeeds:
                 F.count_if(known("hcp_id") & ~is_removed).alias("ids_left"),
             )
 
-        return materialise_as_table(stack(map(survey, FEEDS)))
+        return materialise_as_table(stack(map(census, FEEDS)))
 
     def _rewrite(self, feed: Feed, removed: DataFrame) -> None:
         rows = _with_match_form(self.read(feed))

@@ -8,8 +8,6 @@ Campaigns that are still running come first, since an ended one would have to be
 
 from __future__ import annotations
 
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -74,7 +72,7 @@ def _also_under_everybody(rows: DataFrame) -> DataFrame:
     return rows.withColumn("peers", F.explode(F.array_distinct(F.array("peers", F.lit(None)))))
 
 
-def campaign_lists(reads: DataFrame, latest_sending: date | None) -> DataFrame:
+def campaign_lists(reads: DataFrame, running_days: int) -> DataFrame:
     """Per group of peers, the campaigns that they opened, each with its ``lift`` and ``place``."""
     evidence = reads.groupBy("peers", "campaign_id").agg(
         F.sum("opened").alias("opens"),
@@ -85,6 +83,7 @@ def campaign_lists(reads: DataFrame, latest_sending: date | None) -> DataFrame:
     general = F.max(F.when(F.isnull("peers"), (opens + prior) / (expected + prior)))
     campaign = Window.partitionBy("campaign_id")
     lift = (opens + general.over(campaign) * prior) / (expected + prior)
+    latest_sending = reads.agg(F.max("last_sent")).first()[0]
     idle_days = F.datediff(date_literal(latest_sending), "last_sent")
     best_first = Window.partitionBy("peers").orderBy(
         F.desc("is_running"), F.desc("lift"), "campaign_id"
@@ -93,9 +92,9 @@ def campaign_lists(reads: DataFrame, latest_sending: date | None) -> DataFrame:
     return (
         evidence.withColumn("lift", F.round(lift, 9))
         .withColumn("last_sent", F.max("last_sent").over(campaign))
-        .withColumn("is_running", known("last_sent") & (idle_days <= RUNNING_DAYS))
+        .withColumn("is_running", known("last_sent") & (idle_days <= running_days))
         .where(opens > 0)
-        .withColumn("place", F.row_number().over(best_first))
+        .withColumn("place", F.row_number().over(best_first).cast("long"))
         .drop("opens", "expected")
     )
 
@@ -117,7 +116,12 @@ def _free_places(wanted: DataFrame, taken: DataFrame, count: int) -> DataFrame:
     )
 
 
-def recommend(hcps: DataFrame, email: DataFrame, count: int = RECOMMENDATIONS) -> DataFrame:
+def recommend(
+    hcps: DataFrame,
+    email: DataFrame,
+    count: int = RECOMMENDATIONS,
+    running_days: int = RUNNING_DAYS,
+) -> DataFrame:
     """For each Active HCP, the ``count`` best campaigns that it has not received.
 
     Running campaigns come before ended ones, and within both, those that its peers opened before
@@ -129,7 +133,7 @@ def recommend(hcps: DataFrame, email: DataFrame, count: int = RECOMMENDATIONS) -
     readers = materialise_as_table(reader_profiles(hcps, receipts))
     received = receipts.where(known("campaign_id")).drop("unsubscribed")
     reads = materialise_as_table(_also_under_everybody(lookup(received, readers, ["hcp_id"])))
-    lists = materialise_as_table(campaign_lists(reads, reads.agg(F.max("last_sent")).first()[0]))
+    lists = materialise_as_table(campaign_lists(reads, running_days))
 
     # Whoever has received n campaigns finds its best among the first n + count of a list.
     taken = sized_lookup(reads.where(is_active()), lists, ["peers", "campaign_id"]).where(
@@ -157,7 +161,9 @@ def recommend(hcps: DataFrame, email: DataFrame, count: int = RECOMMENDATIONS) -
     )
 
 
-def campaign_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+def campaign_recommendations(
+    spark: SparkSession, data_dir: str, running_days: int = RUNNING_DAYS
+) -> DataFrame:
     """Five campaigns for each Active HCP that it has not had and that similar HCPs liked."""
     roster, email = read_tables(spark, data_dir, ROSTER, EMAIL)
-    return recommend(canonical_roster(roster), email)
+    return recommend(canonical_roster(roster), email, running_days=running_days)

@@ -336,7 +336,9 @@ def test_recommended_campaigns_are_opened_more_often_when_held_out(spark, large_
     sql = f"""SELECT hcp_id, campaign_id, count(*) FILTER (activity_status = 'Opened') > 0
               FROM email_activity WHERE {hidden} AND campaign_id IS NOT NULL GROUP BY 1, 2"""
     outcomes = {row[:2]: row[2] for row in sql_rows(large_dir, sql)}
-    recommended = rows_of(campaign_recommendations(spark, known).select("hcp_id", "campaign_id"))
+    # The hidden receipts are of all years, so the campaigns of all years compete.
+    of_all_years = campaign_recommendations(spark, known, running_days=10_000)
+    recommended = rows_of(of_all_years.select("hcp_id", "campaign_id"))
     tried = [outcomes[pair] for pair in recommended if pair in outcomes]
     assert len(tried) >= 300
     assert np.mean(tried) >= 1.3 * np.mean(list(outcomes.values()))
