@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hcplens.operators.joins import lookup
+from hcplens.operators.joins import split_lookup
 from hcplens.workspace import materialise
 
 ROWS_PER_CHUNK = 1000
@@ -45,7 +45,7 @@ def pairs_within_one_edit(
         .withColumn("chunk_a", _each_chunk("chunks_a"))
         .withColumn("chunk_b", _each_chunk("chunks_b"))
     )
-    chunked = lookup(members, spellings, ["block", "text"]).select(
+    chunked = split_lookup(members, spellings, ["block", "text"]).select(
         "key", "spelling", F.pmod(F.xxhash64("key"), "chunks").alias("chunk")
     )
     return (
