@@ -30,6 +30,9 @@ log = logging.getLogger(__name__)
 MET_GAP = 1e-5
 SETTLED_STEP = 1e-7
 STEPS_BETWEEN_STORES = 12
+# A domain's last tokens lie in documents that belong mostly to others, so a target that needs them
+# all cannot be met. The default size asks for at most this share of a domain.
+REACHABLE_SHARE = 0.98
 
 
 @dataclass(frozen=True)
@@ -37,7 +40,7 @@ class Mixture:
     """The wanted corpus: relative ``weights`` by domain, and its size in ``tokens``.
 
     No document is drawn more than ``max_rate`` times on average. Without a size, the result is as
-    large as the input, or as large as the scarcest domain allows under that limit.
+    large as the input, or nearly as large as the scarcest domain allows under that limit.
     """
 
     weights: Mapping[str, float]
@@ -104,8 +107,8 @@ def fit_rates(
     supplies = _domain_totals(members, start, len(weights))
     shares = [weight / sum(weights) for weight in weights]
     if tokens is None:
-        limits = (max_rate * supply / share for supply, share in zip(supplies, shares) if share)
-        tokens = min(sum(supplies), *limits)
+        limit = min(max_rate * supply / share for supply, share in zip(supplies, shares) if share)
+        tokens = min(sum(supplies), REACHABLE_SHARE * limit)
     targets = [tokens * share for share in shares]
 
     def pulls(totals: Sequence[float]) -> list[float]:

@@ -61,6 +61,14 @@ def test_targets_out_of_reach_are_approached_in_least_squares(spark, caplog):
     assert "cannot be met" in caplog.text
 
 
+def test_the_default_size_can_be_reached_without_repeats(spark, caplog):
+    tokens = np.array([900, 10, 90])
+    posteriors = np.array([[0.9999, 0.0001], [0.9, 0.1], [0.0, 1.0]])
+    rates = fitted(spark, tokens, posteriors, [1, 1], None, 1.0)
+    assert (rates * tokens) @ posteriors == pytest.approx([0.98 * 91.09] * 2, rel=1e-4)
+    assert "cannot be met" not in caplog.text
+
+
 def test_odd_rows_are_drawn_as_often_as_planned(odd_docs):
     mixture = Mixture({"en": 1, "de": 1, "unseen": 5}, tokens=1000, max_rate=3)
     plan = materialise_as_table(plan_mixture(odd_docs, language_examples(odd_docs), mixture))
