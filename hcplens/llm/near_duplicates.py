@@ -93,7 +93,7 @@ def _signed(docs: DataFrame, similarity: Similarity) -> DataFrame:
 
     columns = "n_shingles long, digest binary, signature array<long>"
     # An empty set equals only that of the same document.
-    digest = F.coalesce("digest", F.col("doc_id").cast("string").cast("binary"))
+    digest = F.coalesce("digest", F.to_json(F.struct(*KEY)).cast("binary"))
     return numbered(map_texts(keyed_texts(docs), sign, columns).withColumn("digest", digest))
 
 
