@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Callable, Iterator, Sequence
 from itertools import pairwise
 
@@ -12,6 +13,8 @@ WHITE_SPACE = " \t\n\v\f\r"
 CHARACTER_BASE = 0x9E3779B97F4A7C15
 WORD_BASE = 0xD1342543DE82EF95
 MIX_STEPS = ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB), (31, 1))
+# Such polynomials collide on long words of a regular pattern, so these get a cryptographic hash.
+LONG_WORD_CHARS = 128
 
 # Maps a character to the one that stands for it in a word, or to "" if it separates words.
 Fold = Callable[[str], str]
@@ -38,10 +41,16 @@ class Words:
         self.starts, self.ends = edges[::2], edges[1::2]
         self.first_words = np.searchsorted(self.starts, self.first_points)
 
+        is_long = self.ends - self.starts >= LONG_WORD_CHARS
+        digests = b"".join(
+            hashlib.blake2b(symbols[start:end], digest_size=8).digest()
+            for start, end in zip(self.starts[is_long], self.ends[is_long])
+        )
         # A sum weighted by place in the block, divided by the first weight, depends on no place.
         symbols *= _powers(CHARACTER_BASE, len(symbols))
         inverse_weights = _powers(pow(CHARACTER_BASE, -1, 2**64), len(symbols))
         self.hashes = mix(np.add.reduceat(symbols, self.starts) * inverse_weights[self.starts])
+        self.hashes[is_long] = np.frombuffer(digests, np.uint64)
 
     def translated(self, code: Callable[[str], int], dtype: type) -> np.ndarray:
         """The ``code`` of every character, which is asked for once per distinct character."""

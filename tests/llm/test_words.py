@@ -35,3 +35,10 @@ def test_bytes_that_are_not_utf8_are_replaced(spark):
     # Deliberately corrupted text, made up for the test.
     rows = spark.sql("SELECT CAST(X'61FF62' AS STRING) AS text")
     assert map_texts(rows, lambda texts: [texts], "seen string").first().seen == "a�b"
+
+
+def test_long_words_of_a_regular_pattern_are_told_apart():
+    # The Thue-Morse word and its complement collide under any polynomial hash modulo 2**64.
+    word, complement = ("".join(s[n.bit_count() % 2] for n in range(2048)) for s in ("ab", "ba"))
+    first, _, second, third = Words([word, f"x {complement} {word}"]).hashes
+    assert first == third != second
