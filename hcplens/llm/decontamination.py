@@ -9,22 +9,27 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hcplens.llm.batches import ROW_BYTES, Batches, blocks, decodable
-from hcplens.llm.documents import KEY, keyed, keyed_texts, text, whole_row
+from hcplens.llm.documents import KEY, keyed, keyed_texts, let, split_words, text, whole_row
 from hcplens.llm.edit_search import Match, PieceIndex
 from hcplens.operators.joins import lookup, omit, stack
 from hcplens.workspace import materialise_as_table
 
 ERROR_PERCENT = 25
+PASSAGE_WORDS = 100
+SEPARATORS = r"^\p{L}\p{N}\p{M}"
 BENCHMARK_BLOCK_CHARS = 2**22
 MATCH_COLUMNS = ["item_id", "distance", "item_words", "start", "end"]
 
 
 def find_contamination(
-    docs: DataFrame, benchmark: DataFrame, error_percent: int = ERROR_PERCENT
+    docs: DataFrame,
+    benchmark: DataFrame,
+    error_percent: int = ERROR_PERCENT,
+    passage_words: int = PASSAGE_WORDS,
 ) -> DataFrame:
     """One row per row of ``docs``: ``doc_id`` and its ``matches``, ordered by item.
 
@@ -34,34 +39,58 @@ def find_contamination(
     match has ``item_id``, ``distance``, ``item_words`` and the ``start`` and exclusive ``end``, in
     code points, of the closest stretch, or of the first one among equals.
 
+    An item of more than ``passage_words`` is also searched for in passages of that length, which
+    overlap by half and give matches of their own. With the defaults, this finds every unchanged
+    excerpt of 100 words, however long its item is.
+
     Texts and items without words match nothing. Every other item counts, however short and even
     without an id. Repeated items give one match, and repeated documents equal rows.
     """
     matches = F.sort_array(F.collect_set(F.struct(*MATCH_COLUMNS))).alias("matches")
-    found = _matches(docs, benchmark, error_percent).groupBy(*KEY).agg(matches)
+    found = _matches(docs, benchmark, error_percent, passage_words).groupBy(*KEY).agg(matches)
     return lookup(keyed(docs), found, KEY, "left").select(
         "doc_id", F.coalesce("matches", F.array()).alias("matches")
     )
 
 
 def drop_contaminated(
-    docs: DataFrame, benchmark: DataFrame, error_percent: int = ERROR_PERCENT
+    docs: DataFrame,
+    benchmark: DataFrame,
+    error_percent: int = ERROR_PERCENT,
+    passage_words: int = PASSAGE_WORDS,
 ) -> DataFrame:
     """The rows of ``docs`` in which `find_contamination` finds nothing, with all their columns."""
-    contaminated = _matches(docs, benchmark, error_percent).select(*KEY).distinct()
+    contaminated = _matches(docs, benchmark, error_percent, passage_words).select(*KEY).distinct()
     return omit(keyed(docs, whole_row()), contaminated, KEY).select("row.*")
 
 
-def _matches(docs: DataFrame, benchmark: DataFrame, error_percent: int) -> DataFrame:
+def _matches(
+    docs: DataFrame, benchmark: DataFrame, error_percent: int, passage_words: int
+) -> DataFrame:
     if not 0 <= error_percent < 100:
         raise ValueError("the error budget must be a percentage below 100")
+    if passage_words < 2:
+        raise ValueError("a passage needs at least two words")
     texts = decodable(keyed_texts(docs))
-    return stack(_searched(texts, items, error_percent) for items in _item_blocks(benchmark))
+    wordings = F.explode(F.array_append(_passages(passage_words), text()))
+    items = benchmark.select(F.col("item_id").cast("long"), wordings.alias("text"))
+    return stack(_searched(texts, block, error_percent) for block in _item_blocks(items))
+
+
+def _passages(length: int) -> Column:
+    """The half-overlapping runs of ``length`` words that cover a text, if it is longer than one."""
+
+    def cut(words: Column) -> Column:
+        last = F.size(words) - length
+        firsts = F.array_append(F.sequence(F.lit(0), last, F.lit(length // 2)), last)
+        runs = F.transform(firsts, lambda at: F.concat_ws(" ", F.slice(words, at + 1, length)))
+        return F.when(last > 0, runs).otherwise(F.array())
+
+    return let(split_words(text(), SEPARATORS), cut)
 
 
-def _item_blocks(benchmark: DataFrame) -> Iterator[list[tuple[int | None, str]]]:
+def _item_blocks(items: DataFrame) -> Iterator[list[tuple[int | None, str]]]:
     """The distinct items in at least one block, fetched a partition at a time."""
-    items = benchmark.select(F.col("item_id").cast("long"), text().alias("text"))
     block, size = [], 0
     for item in decodable(items).distinct().toLocalIterator():
         if size >= BENCHMARK_BLOCK_CHARS:

@@ -111,7 +111,7 @@ def contamination_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_contamination(read_corpus_table(spark, data_dir), benchmark).select(
         "doc_id",
         (F.size("matches") > 0).alias("contaminated"),
-        F.size("matches").cast("long").alias("n_items"),
+        F.size(F.array_distinct("matches.item_id")).cast("long").alias("n_items"),
         _listed(F.col("matches"), "item_id", "distance", "start", "end").alias("matches"),
     )
 

@@ -78,6 +78,18 @@ def test_edited_items_are_found_up_to_the_budget_in_every_block(spark, monkeypat
     }
 
 
+def test_an_excerpt_of_a_long_item_is_found_wherever_it_starts(spark):
+    item = [f"word{number}" for number in range(333)]
+    excerpts = [item[first : first + 100] for first in range(234)]
+    # Half of every passage is changed in the last text but one, and the last is too short.
+    others = [[word if n % 2 else "x" for n, word in enumerate(item)], item[100:174]]
+    texts = [f"Before: {', '.join(words)}. After." for words in [item, *excerpts, *others]]
+    benchmark = small_frame(spark, [(1, "-".join(item))], BENCHMARK)
+    found = dict(find_contamination(documents(spark, list(enumerate(texts))), benchmark).collect())
+    assert [bool(found[n]) for n in range(len(texts))] == [True] * 235 + [False] * 2
+    assert {(match.item_words, match.distance) for match in found[0]} == {(333, 0), (100, 0)}
+
+
 def test_odd_rows_are_told_apart_by_id_and_text(spark, odd_docs):
     rows = odd_rows()
     leaked = [rows[4], rows[6], rows[8], rows[12]]
