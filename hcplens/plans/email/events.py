@@ -35,18 +35,27 @@ def transaction_rollup(email: DataFrame) -> DataFrame:
     with a flag for each usual status. Only the few events that are repeated or have another status
     go on from dropping repeats to a second shuffle, and only they are collected into sets.
     """
+    return _rollup(email, _exceptions(email))
+
+
+def _exceptions(email: DataFrame) -> DataFrame:
+    """The ``repeats`` and the ``unusual`` statuses of the mails that have any."""
     status = F.col("activity_status")
     unusual_status = F.when(~status.isin(*EMAIL_STATUSES), status)
+    exceptional = distinct_events(email).where((F.col("copies") > 1) | unusual_status.isNotNull())
+    return _by_mail(exceptional).agg(
+        F.sum(F.col("copies") - 1).alias("repeats"), F.collect_set(unusual_status).alias("unusual")
+    )
+
+
+def _rollup(email: DataFrame, exceptions: DataFrame) -> DataFrame:
+    status = F.col("activity_status")
     summaries = _by_mail(email).agg(
         *(any_row(status == usual).alias(usual) for usual in EMAIL_STATUSES),
         F.min("event_date").alias("first_event"),
         F.max("event_date").alias("last_event"),
         F.count("*").alias("received_rows"),
     )
-    exceptional = distinct_events(email).where((F.col("copies") > 1) | unusual_status.isNotNull())
-    exceptions = _by_mail(exceptional).agg(
-        F.sum(F.col("copies") - 1).alias("repeats"), F.collect_set(unusual_status).alias("unusual")
-    )
     flagged = (F.when(F.col(name), F.lit([name])).otherwise(F.array()) for name in EMAIL_STATUSES)
     return summaries.join(exceptions, [*MAIL_KEY, *_HAS_ID], "left").select(
         *(F.when(F.col(flag), F.col(key)).alias(key) for flag, key in _HAS_ID.items()),
@@ -78,15 +87,18 @@ def email_txn_rollup(
     """One row per mail with its statuses, flagging mails opened without a delivery.
 
     The size of the log before and after dropping repeats goes to ``<output_dir>/row_counts``.
+    Only the few mails with repeats or unusual statuses are stored to find it.
     """
-    rollup = materialise(transaction_rollup(read_table(spark, data_dir, EMAIL)))
-    counts = rollup.agg(
-        total("received_rows").alias("rows_before"), total("events_count").alias("rows_after")
+    email = read_table(spark, data_dir, EMAIL)
+    exceptions = materialise(_exceptions(email))
+    received = F.lit(email.count()).cast("long")
+    counts = exceptions.agg(
+        received.alias("rows_before"), (received - total("repeats")).alias("rows_after")
     )
     output_dir = output_dir or run_folder(spark, "email_txn_rollup")
     stored_counts = write_parquet(counts, f"{output_dir}/row_counts")
     log.info("email events: %d received, %d after dropping repeats", *stored_counts.first())
-    return rollup.where(known("hcp_id")).drop("received_rows")
+    return _rollup(email.where(known("hcp_id")), exceptions).drop("received_rows")
 
 
 def email_sequence_anomaly(spark: SparkSession, data_dir: str) -> DataFrame:
