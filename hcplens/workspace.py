@@ -14,6 +14,8 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+# Scratch tables can hold whole texts, which Zstandard packs much tighter than the default codec.
+SCRATCH_CODEC = "zstd"
 
 _setup_lock = threading.Lock()
 
@@ -54,7 +56,7 @@ def materialise_as_table(rows: DataFrame) -> DataFrame:
     estimate of its plan, which a loop that joins a result with itself squares on every pass.
     """
     path = run_folder(rows.sparkSession, "scratch")
-    rows.write.parquet(path)
+    rows.write.parquet(path, compression=SCRATCH_CODEC)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
