@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from hcplens.llm.distributions import binomial_upper_bound
 from hcplens.llm.documents import (
     WHITE_SPACE,
+    doc_id,
     keyed,
     let,
     quality_labels,
@@ -27,7 +28,7 @@ from hcplens.llm.documents import (
     whole_row,
     window_hashes,
 )
-from hcplens.operators.joins import sized_lookup
+from hcplens.operators.joins import sift, sized_lookup
 from hcplens.workspace import materialise_as_table
 
 MIN_WORDS = 50
@@ -106,14 +107,24 @@ def judge_quality(
     stratum of its own, and one with too few labels for the guarantee gets the base rules only.
     Repeated rows get the same verdict and count once as evidence.
     """
-    return _judged(docs, labels, policy).drop("text_hash")
+    measures = materialise_as_table(measure(docs, policy.stratum))
+    cutoffs = calibrate(measures, labels, policy)
+    return apply_cutoffs(measures, cutoffs, policy.rules).drop("text_hash")
 
 
 def keep_quality(
     docs: DataFrame, labels: DataFrame, policy: Policy = STANDARD_POLICY
 ) -> DataFrame:
-    """The rows of ``docs`` that `judge_quality` keeps, with all their columns, unshuffled."""
-    return _judged(docs, labels, policy, whole_row()).where("kept").select("row.*")
+    """The rows of ``docs`` that `judge_quality` keeps, with all their columns.
+
+    The corpus is neither shuffled nor copied. A first pass measures the labelled documents to find
+    the cutoffs, and a second one filters all documents as they are read.
+    """
+    texts = docs.select(doc_id(), text().alias("text"), F.col(policy.stratum).alias("stratum"))
+    labelled, _ = sift(texts, labels.select(doc_id()), ["doc_id"])
+    cutoffs = calibrate(measure(labelled, "stratum"), labels, policy)
+    measures = measure(docs, policy.stratum, whole_row())
+    return apply_cutoffs(measures, cutoffs, policy.rules).where("kept").select("row.*")
 
 
 def measure(docs: DataFrame, stratum: str, *carried: Column) -> DataFrame:
@@ -175,11 +186,6 @@ def apply_cutoffs(
     )
 
 
-def _judged(docs: DataFrame, labels: DataFrame, policy: Policy, *carried: Column) -> DataFrame:
-    measures = materialise_as_table(measure(docs, policy.stratum, *carried))
-    return apply_cutoffs(measures, calibrate(measures, labels, policy), policy.rules)
-
-
 def _counts(words: Column) -> Column:
     lines = F.filter(F.split(text(), "\n"), lambda line: line.rlike(f"[^{WHITE_SPACE}]"))
     # One pass removes the bulk of the text, which leaves little for the three that count.

@@ -96,3 +96,12 @@ def test_odd_rows_keep_their_columns(spark, odd_docs):
 
 def test_no_documents(spark, no_docs):
     assert judge_quality(no_docs, small_frame(spark, [(1, 1)], LABELS)).collect() == []
+
+
+def test_filtering_reads_the_corpus_itself_and_keeps_what_is_judged_good(spark, medium_dir):
+    docs = spark.read.parquet(f"{medium_dir}/documents.parquet")
+    labels = spark.read.parquet(f"{medium_dir}/labels.parquet")
+    kept, judged = keep_quality(docs, labels), judge_quality(docs, labels).collect()
+    assert set(docs.inputFiles()) <= set(kept.inputFiles())
+    assert any(row.failed_rules and not row.base_failed for row in judged)
+    assert_same_rows(rows_of(kept.select("doc_id")), [(row.doc_id,) for row in judged if row.kept])
