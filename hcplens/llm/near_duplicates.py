@@ -172,7 +172,8 @@ def _visits(
 ) -> DataFrame:
     """Each ``node`` with every other ``cell`` in which a member reaches the match threshold.
 
-    Of two nodes in different cells, one lies outside the largest cell of their list and probes it.
+    Of two nodes in different cells, one lies outside the largest cell of their list. It probes
+    the whole list, because the other may lie in any cell.
     """
     posted = postings.join(candidates, "node").select("key", "node", "cell")
     largest = (
@@ -182,9 +183,11 @@ def _visits(
         .agg(F.max_by("cell", F.struct("count", "cell")).alias("largest"), F.count("*").alias("n"))
         .where("n > 1")
     )
+    is_outside = F.col("cell") != F.col("largest")
+    roles = F.when(is_outside, F.lit([False, True])).otherwise(F.lit([False]))
     entries = lookup(posted, largest, ["key"], hot=hot_lists).select(
         *posted.columns,
-        (F.col("cell") != F.col("largest")).alias("probes"),
+        F.explode(roles).alias("probes"),
         F.lit(8 * similarity.coordinates).alias("bytes"),
     )
     # One byte per coordinate can only add collisions, and adds next to none.

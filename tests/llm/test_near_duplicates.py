@@ -71,6 +71,20 @@ def test_groups_equal_those_of_all_pairs_across_tiles_and_hot_keys(spark, monkey
     assert_same_rows(rows_of(found), expected)
 
 
+def test_a_tree_of_copies_of_copies_is_one_group(spark):
+    rng = random.Random(2)
+    family = [[f"w{place}" for place in range(100)]]
+    for number in range(999):
+        copy = list(rng.choice(family))
+        for place in rng.sample(range(100), 2):
+            copy[place] = f"c{number}w{place}"
+        family.append(copy)
+    rows = [(number, " ".join(words)) for number, words in enumerate(family)]
+    found = rows_of(near_duplicate_groups(documents(spark, rows)))
+    assert sum(row[3] for row in found) == 1
+    assert_same_rows(found, groups_from_all_pairs(rows, 5))
+
+
 def test_the_report_matches_its_sql(spark, medium_dir):
     database = duckdb.connect()
     database.read_parquet(f"{medium_dir}/documents.parquet").create_view("documents")
