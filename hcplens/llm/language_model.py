@@ -8,6 +8,9 @@ Words are counted over the whole corpus, and the network of `hcplens.llm.window_
 on every one of them. Training goes by iterative parameter mixing (McDonald, Hall and Mann, 2010):
 each partition continues from the common weights on a slice of its documents, and the results are
 averaged before the next slice.
+
+The network is broadcast, so it names only the frequent words and predicts all others through one
+cell. They divide that cell by their counts, which stay in a table that is joined when scoring.
 """
 
 from __future__ import annotations
@@ -19,33 +22,41 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hcplens.llm.batches import Batches, blocks, decodable, sum_partitions
-from hcplens.llm.documents import doc_id, text
+from hcplens.llm.documents import doc_id, numbered, text
 from hcplens.llm.window_network import Vocabulary, WindowNetwork, initial_state
 from hcplens.llm.words import Words
-from hcplens.workspace import materialise_as_table
+from hcplens.operators.joins import split_lookup
+from hcplens.workspace import SCRATCH_CODEC, run_folder
 
 # How much text a task tallies at once before it hands the counts to Spark.
 TALLY_BYTES = 2**23
+WORD_COUNTS = "word long, uses long"
+# Shuffled scores are added as whole numbers, whose sum does not depend on their order.
+UNITS_PER_NAT = 2**28
 
 
 class LanguageModel(NamedTuple):
-    """The arguments of a `Vocabulary`, and the state of the network over it."""
+    """The arguments of a `Vocabulary`, and the state of the network over it.
+
+    ``counts_dir`` is the table with the count of every word, which `score_documents` needs.
+    """
 
     hashes: np.ndarray
     counts: np.ndarray
     rare_words: int
     state: np.ndarray
+    counts_dir: str = ""
 
     def network(self) -> WindowNetwork:
         """A network of its own, which can be trained without changing this model."""
         return WindowNetwork(Vocabulary(self.hashes, self.counts, self.rare_words), self.state)
 
     def save(self, path: str) -> None:
-        """Write the model to a new file."""
+        """Write the model to a new file, which refers to ``counts_dir`` and does not copy it."""
         with Path(path).open("xb") as file:
             np.savez(file, **self._asdict())
 
@@ -53,20 +64,31 @@ class LanguageModel(NamedTuple):
     def load(cls, path: str) -> LanguageModel:
         """The model that `save` wrote."""
         with np.load(path) as saved:
-            return cls(**saved)
+            return cls(**saved)._replace(counts_dir=str(saved["counts_dir"]))
 
 
 def train_language_model(
-    docs: DataFrame, min_share: float = 1e-6, slices: int = 3, epochs: int = 1, seed: int = 0
+    docs: DataFrame,
+    min_share: float = 1e-6,
+    slices: int = 3,
+    epochs: int = 1,
+    seed: int = 0,
+    counts_dir: str | None = None,
 ) -> LanguageModel:
     """Train on all words of all texts, ``epochs`` times, averaging after each of the ``slices``.
 
-    A word is known if it occurs twice and makes up ``min_share`` of the corpus, so the model holds
-    at most ``1 / min_share`` words. Repeated rows count as often as they occur. Without any words,
-    the result is an untrained model. The weights depend a little on how ``docs`` is partitioned.
+    The counts of all words go to the new folder ``counts_dir``, which must last as long as the
+    model. The default lies under ``spark.checkpoint.dir``. The network knows a word if it occurs
+    twice and makes up ``min_share`` of the corpus, so at most ``1 / min_share`` are broadcast.
+
+    Repeated rows count as often as they occur. Without any words, the result is an untrained
+    model. The weights depend a little on how ``docs`` is partitioned.
     """
     texts = decodable(docs.select(text().alias("text")))
-    model = LanguageModel(*_counted_words(texts, min_share), initial_state(seed))
+    counts_dir = counts_dir or run_folder(docs.sparkSession, "word-counts")
+    _counted_words(texts).write.parquet(counts_dir, compression=SCRATCH_CODEC)
+    vocabulary = _frequent_words(_stored_counts(docs.sparkSession, counts_dir), min_share)
+    model = LanguageModel(*vocabulary, initial_state(seed), counts_dir)
     for epoch in range(epochs):
         turn = F.pmod(F.xxhash64("text", F.lit(seed + epoch)), F.lit(slices))
         for own_turn in range(slices):
@@ -79,26 +101,51 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     ``log_likelihood`` is the pseudo-log-likelihood in nats, and ``perplexity`` the exponential of
     its negative mean per token: the higher, the less the text resembles the corpus. A text without
-    words has log-likelihood 0 and a null perplexity. Equal texts get equal scores.
+    words has log-likelihood 0 and a null perplexity. Equal texts get equal scores. A word that
+    the corpus lacks is scored like one that it has once.
     """
     shared = _shared(docs, model)
 
     def score(batches: Batches) -> Batches:
         network = LanguageModel(*shared.value).network()
         for block in blocks(batches):
-            counts, sums = network.log_likelihoods(block["text"].to_pylist())
-            columns = [block["doc_id"], counts, sums.astype(np.float64)]
-            yield pa.record_batch(columns, ["doc_id", "n_tokens", "log_likelihood"])
-
+            texts = block["text"].to_pylist()
+            counts, sums = network.log_likelihoods(texts)
+            offsets, words, repeats = network.vocabulary.rare_uses(texts)
+            uses = pa.StructArray.from_arrays([words.view(np.int64), repeats], ["word", "repeats"])
+            rare = pa.ListArray.from_arrays(offsets.astype(np.int32), uses)
+            columns = [block["doc_id"], counts, sums.astype(np.float64), rare]
+            yield pa.record_batch(columns, ["doc_id", "n_tokens", "by_network", "rare"])
+
+    rare = "rare array<struct<word: long, repeats: long>>"
+    scored = numbered(
+        decodable(docs.select(doc_id(), text().alias("text"))).mapInArrow(
+            score, f"doc_id long, n_tokens long, by_network double, {rare}"
+        )
+    )
+    log_likelihood = F.col("by_network") + F.zeroifnull("by_counts")
     return (
-        decodable(docs.select(doc_id(), text().alias("text")))
-        .mapInArrow(score, "doc_id long, n_tokens long, log_likelihood double")
+        scored.join(_rare_corrections(scored, model), "row_id", "left")
+        .select("doc_id", "n_tokens", log_likelihood.alias("log_likelihood"))
         .withColumn("perplexity", F.exp(-F.try_divide("log_likelihood", "n_tokens")))
     )
 
 
-def _counted_words(texts: DataFrame, min_share: float) -> tuple[np.ndarray, np.ndarray, int]:
-    """The arguments of the corpus's `Vocabulary`."""
+def _rare_corrections(scored: DataFrame, model: LanguageModel) -> DataFrame:
+    """Per ``row_id``, what its ``rare`` words gain ``by_counts`` over their cell's mean share."""
+    mean_uses = float(max(model.counts[-1], 1) / max(model.rare_words, 1))
+    gain = F.col("repeats") * F.log(F.coalesce("uses", F.lit(1)) / mean_uses)
+    # A word without a match counts once, so those seen once need not be joined.
+    counted = _stored_counts(scored.sparkSession, model.counts_dir).where("uses > 1")
+    return (
+        split_lookup(scored.select("row_id", F.inline("rare")), counted, ["word"], "left")
+        .groupBy("row_id")
+        .agg((F.sum(F.rint(gain * UNITS_PER_NAT).cast("long")) / UNITS_PER_NAT).alias("by_counts"))
+    )
+
+
+def _counted_words(texts: DataFrame) -> DataFrame:
+    """The hash of every ``word`` of the corpus, with its ``uses``."""
 
     def tally(batches: Batches) -> Batches:
         for stretch in blocks(batches, TALLY_BYTES):
@@ -106,8 +153,15 @@ def _counted_words(texts: DataFrame, min_share: float) -> tuple[np.ndarray, np.n
             words, counts = np.unique(np.concatenate(hashes), return_counts=True)
             yield pa.record_batch({"word": words.view(np.int64), "uses": counts})
 
-    tallies = texts.mapInArrow(tally, "word long, uses long")
-    counted = materialise_as_table(tallies.groupBy("word").agg(F.sum("uses").alias("uses")))
+    return texts.mapInArrow(tally, WORD_COUNTS).groupBy("word").agg(F.sum("uses").alias("uses"))
+
+
+def _stored_counts(spark: SparkSession, counts_dir: str) -> DataFrame:
+    return spark.read.schema(WORD_COUNTS).parquet(counts_dir)
+
+
+def _frequent_words(counted: DataFrame, min_share: float) -> tuple[np.ndarray, np.ndarray, int]:
+    """The arguments of the corpus's `Vocabulary`."""
     distinct_words, tokens = counted.agg(F.count("*"), F.zeroifnull(F.sum("uses"))).first()
     known = counted.where(F.col("uses") >= max(2, math.ceil(tokens * min_share))).toArrow()
     known = known.sort_by([("uses", "descending"), ("word", "ascending")])

@@ -65,8 +65,8 @@ class Runs(NamedTuple):
 class Vocabulary:
     """The known words, by falling count, and the cells through which they are predicted.
 
-    ``counts`` has one more entry, for all ``rare_words`` other words together. These divide their
-    probability equally, and a word that was never seen counts as one of them.
+    ``counts`` has one more entry, for all ``rare_words`` other words together. Here each gets the
+    mean share of their cell, and `rare_uses` lists them so that their own counts can be applied.
     """
 
     def __init__(self, hashes: np.ndarray, counts: np.ndarray, rare_words: int) -> None:
@@ -102,6 +102,16 @@ class Vocabulary:
         windows = sliding_window_view(padded_rows, RUN_WORDS + 2 * REACH)[::RUN_WORDS]
         return Runs(windows, *targets.reshape(2, -1, RUN_WORDS))
 
+    def rare_uses(self, texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The offsets of the texts among their distinct unknown words, these, and their uses."""
+        words = Words(texts)
+        owners = np.repeat(np.arange(len(texts)), np.diff(words.first_words))
+        is_rare = self._known.get_indexer(words.hashes) < 0
+        codes, hashes = pd.factorize(words.hashes[is_rare])
+        pairs, uses = np.unique(owners[is_rare] * len(hashes) + codes, return_counts=True)
+        owners, codes = np.divmod(pairs, len(hashes))
+        return np.searchsorted(owners, np.arange(len(texts) + 1)), hashes[codes], uses
+
 
 class Choice(NamedTuple):
     """One level of the output for a minibatch: where it stands, and what it should pick."""

@@ -74,6 +74,26 @@ def test_training_counts_every_word_and_learns_their_order(spark, tmp_path):
     assert fluent < 3 and jumbled > 60
 
 
+def test_words_outside_the_network_are_as_likely_as_their_counts_say(spark, tmp_path):
+    counts = {"common": 900, "often": 60, "seldom": 6, "twice": 2, "once": 1}
+    corpus = documents(spark, list(enumerate(f"{word} " * n for word, n in counts.items())))
+    train_language_model(corpus, min_share=0.1, epochs=0).save(f"{tmp_path}/model")
+    model = LanguageModel.load(f"{tmp_path}/model")
+    assert len(model.hashes) == 1
+
+    texts = [*counts, "unseen", "", *["often common twice often unseen seldom"] * 2]
+    rows = [(len(text), text) for text in texts]
+    total = sum(counts.values())
+    expected = sorted(
+        (doc_id, sum(math.log(counts.get(word, 1) / total) for word in text.split()))
+        for doc_id, text in rows
+    )
+    scored = score_documents(documents(spark, rows), model).select("doc_id", "log_likelihood")
+    found = sorted(rows_of(scored))
+    assert np.array(found) == pytest.approx(np.array(expected), abs=1e-5)
+    assert found[-1] == found[-2]
+
+
 def test_odd_rows_are_scored_whole(odd_docs):
     found = rows_of(score_documents(odd_docs, train_language_model(odd_docs)))
     assert_same_rows([row[:2] for row in found], [(r[0], len(words_of(r[1]))) for r in odd_rows()])
