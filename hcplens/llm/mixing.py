@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from hcplens.llm.documents import KEY, keyed, whole_row
 from hcplens.llm.domains import domain_posteriors, train_domain_classifier, uniform
+from hcplens.llm.largest_sample import largest_blend
 from hcplens.operators.joins import lookup
 from hcplens.workspace import materialise_as_table
 
@@ -30,9 +31,6 @@ log = logging.getLogger(__name__)
 MET_GAP = 1e-5
 SETTLED_STEP = 1e-7
 STEPS_BETWEEN_STORES = 12
-# A domain's last tokens lie in documents that belong mostly to others, so a target that needs them
-# all cannot be met. The default size asks for at most this share of a domain.
-REACHABLE_SHARE = 0.98
 
 
 @dataclass(frozen=True)
@@ -40,7 +38,7 @@ class Mixture:
     """The wanted corpus: relative ``weights`` by domain, and its size in ``tokens``.
 
     No document is drawn more than ``max_rate`` times on average. Without a size, the result is as
-    large as the input, or nearly as large as the scarcest domain allows under that limit.
+    large as the input, or the largest that has the wanted shares under that limit.
     """
 
     weights: Mapping[str, float]
@@ -106,9 +104,9 @@ def fit_rates(
         return members.withColumn("rate", start)
     supplies = _domain_totals(members, start, len(weights))
     shares = [weight / sum(weights) for weight in weights]
+    first_rate = None
     if tokens is None:
-        limit = min(max_rate * supply / share for supply, share in zip(supplies, shares) if share)
-        tokens = min(sum(supplies), REACHABLE_SHARE * limit)
+        tokens, first_rate = _default_size(members, supplies, shares, max_rate)
     targets = [tokens * share for share in shares]
 
     def pulls(totals: Sequence[float]) -> list[float]:
@@ -117,9 +115,10 @@ def fit_rates(
     def loss(totals: Sequence[float]) -> float:
         return sum((t - have) * pull for t, have, pull in zip(targets, totals, pulls(totals)))
 
-    even_rate = min(tokens / max(sum(supplies), 1.0), max_rate)
-    stored = members.withColumn("rates", _rates(even_rate * start, even_rate * start))
-    totals = before = [even_rate * supply for supply in supplies]
+    if first_rate is None:
+        first_rate = min(tokens / max(sum(supplies), 1.0), max_rate) * start
+    stored = members.withColumn("rates", _rates(first_rate, first_rate))
+    totals = before = _domain_totals(members, first_rate, len(shares))
     steps, streak = [], 0
     while _distance(totals, targets) > MET_GAP * tokens:
         if len(steps) == STEPS_BETWEEN_STORES:
@@ -137,6 +136,33 @@ def fit_rates(
     return stored.withColumn("rate", _replayed(steps, max_rate).now).drop("rates")
 
 
+def _default_size(
+    members: DataFrame, supplies: Sequence[float], shares: Sequence[float], max_rate: float
+) -> tuple[float, Column | None]:
+    """The tokens to draw and, if they are the most that can be had, the rates that give them.
+
+    From even rates, the descent would only crawl towards such a size. If no size has the shares,
+    the supply of the scarcest domain decides.
+    """
+
+    def selection(prices: list[float]) -> Column:
+        worth = sum(F.col("posteriors")[d] * price for d, price in enumerate(prices))
+        return F.when((worth > 0) & (F.col("n_tokens") > 0), float(max_rate)).otherwise(0.0)
+
+    def selected(prices: list[float]) -> list[float]:
+        return _domain_totals(members, selection(prices), len(shares))
+
+    limit = min(max_rate * supply / share for supply, share in zip(supplies, shares) if share)
+    ceiling = min(sum(supplies), limit)
+    if not ceiling:
+        return ceiling, None
+    blend = largest_blend(selected, shares, ceiling, MET_GAP)
+    if not 0 < blend.tokens <= (1 + MET_GAP) * ceiling:
+        return ceiling, None
+    rate = sum(weight * selection(prices) for weight, prices in blend.parts)
+    return blend.tokens, F.least(rate, F.lit(float(max_rate)))
+
+
 def _rates(now: Column, before: Column) -> Column:
     return F.struct(now.alias("now"), before.alias("before"))
 

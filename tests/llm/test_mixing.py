@@ -65,10 +65,30 @@ def test_the_default_size_can_be_reached_without_repeats(spark, caplog):
     tokens = np.array([900, 10, 90])
     posteriors = np.array([[0.9999, 0.0001], [0.9, 0.1], [0.0, 1.0]])
     rates = fitted(spark, tokens, posteriors, [1, 1], None, 1.0)
-    assert (rates * tokens) @ posteriors == pytest.approx([0.98 * 91.09] * 2, rel=1e-4)
+    # The last two texts give 9 and 91 tokens, and the first closes the gap of 82.
+    largest = 91 + 0.0001 * 82 / 0.9998
+    assert (rates * tokens) @ posteriors == pytest.approx([largest] * 2, rel=2e-5)
     assert "cannot be met" not in caplog.text
 
 
+@pytest.mark.parametrize("overlap", [0.02, 0.5])
+def test_the_default_size_is_the_largest_with_the_target_shares(spark, caplog, overlap):
+    rng = np.random.default_rng(17)
+    tokens, posteriors = rng.integers(1, 500, 400), rng.dirichlet([overlap] * 4, 400)
+    # No sample is worth more at these prices, so none with the same shares is larger.
+    largest = (tokens * (posteriors @ [-0.2, -0.1, 0.3, 1.0] > 0)) @ posteriors
+    rates = fitted(spark, tokens, posteriors, largest.tolist(), None, 1.0)
+    assert (rates * tokens) @ posteriors == pytest.approx(largest, rel=1e-4)
+    assert 0 <= rates.min() and rates.max() <= 1
+    assert "cannot be met" not in caplog.text
+
+
+def test_shares_that_no_size_can_have_are_still_approached(spark, caplog):
+    tokens, posteriors = np.array([100, 100]), np.array([[0.9, 0.1], [0.6, 0.4]])
+    assert fitted(spark, tokens, posteriors, [1, 3], None, 1.0)[1] > 0.5
+    assert "cannot be met" in caplog.text
+
+
 def test_odd_rows_are_drawn_as_often_as_planned(odd_docs):
     mixture = Mixture({"en": 1, "de": 1, "unseen": 5}, tokens=1000, max_rate=3)
     plan = materialise_as_table(plan_mixture(odd_docs, language_examples(odd_docs), mixture))
