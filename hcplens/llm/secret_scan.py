@@ -2,7 +2,8 @@
 
 Known patterns always count. Beyond them, every long run of key characters is a suspect, and is
 cleared only if the tests in `hcplens.llm.randomness` discover structure in it. False-discovery
-control limits the share of truly random strings among those cleared.
+control limits the share of truly random strings among those cleared. A run that fits no encoding,
+such as a key in a path, is judged by its longest stretches that do.
 """
 
 from __future__ import annotations
@@ -37,6 +38,8 @@ KNOWN_PATTERNS = (
 )
 SUSPECT = Pattern("random", "[A-Za-z0-9+/_-]{20,}")
 PATTERNS = (*KNOWN_PATTERNS, SUSPECT)
+# Suspects in base64 and in base64url. Every other encoding is part of both.
+STRETCHES = ("[A-Za-z0-9+/]{20,}", "[A-Za-z0-9_-]{20,}")
 
 
 def scan_secrets(docs: DataFrame, false_discovery_rate: float = 0.01) -> DataFrame:
@@ -46,6 +49,8 @@ def scan_secrets(docs: DataFrame, false_discovery_rate: float = 0.01) -> DataFra
     kind ``random`` also have their ``encoding`` and ``p_value``. Spans of one kind never overlap,
     while those of different kinds may. Null and empty texts have none. A string counts once in the
     false-discovery control however often it is repeated. The secrets themselves are never stored.
+
+    Random stretches that overlap make one span, with the encoding and p-value of the longest.
     """
     matches = F.concat(*(_matches(order, pattern) for order, pattern in enumerate(PATTERNS)))
     found = numbered(docs.select(doc_id(), matches.alias("matches")))
@@ -56,21 +61,33 @@ def scan_secrets(docs: DataFrame, false_discovery_rate: float = 0.01) -> DataFra
     end = F.sum("advance").over(Window.partitionBy("row_id", "order").orderBy("place"))
     looks_random = F.col("encoding").isNotNull() & ~F.col("structured")
     is_secret = F.col("long_enough") & ((F.col("kind") != SUSPECT.kind) | looks_random)
-    start = (F.col("end") - F.col("length")).alias("start")
-    span = F.struct(start, "order", "end", "kind", "encoding", "p_value")
-    in_order = F.sort_array(F.collect_list(F.when(is_secret, span)))
+    placed = judged.repartition("row_id").withColumns({"end": end, "is_secret": is_secret})
+    span = F.struct("start", "order", "end", "kind", "longest.encoding", "longest.p_value")
+    in_order = F.sort_array(F.collect_list(F.when(F.col("is_secret"), span)))
     return (
-        judged.repartition("row_id")
-        .withColumn("end", end)
+        _merged(placed.withColumn("start", F.col("end") - F.col("length")))
         .groupBy("row_id", "doc_id")
         .agg(F.transform(in_order, lambda span: span.dropFields("order")).alias("spans"))
         .drop("row_id")
     )
 
 
+def _merged(placed: DataFrame) -> DataFrame:
+    """One row for overlapping matches of one kind and verdict, with the ``longest`` of them."""
+    alike = ["row_id", "doc_id", "order", "kind", "is_secret"]
+    by_start = Window.partitionBy(*alike).orderBy("start", "place")
+    reach = F.max("end").over(by_start.rowsBetween(Window.unboundedPreceding, -1))
+    longest = F.max(F.struct("length", "p_value", "encoding"))
+    return (
+        placed.withColumn("is_apart", F.col("start") >= reach)
+        .withColumn("span", F.count_if("is_apart").over(by_start))
+        .groupBy(*alike, "span")
+        .agg(F.min("start").alias("start"), F.max("end").alias("end"), longest.alias("longest"))
+    )
+
+
 def _matches(order: int, pattern: Pattern) -> Column:
     """A struct for each match, with how far its end lies beyond that of the previous match."""
-    through_next_match = rf"(?s)\G.*?(?:{pattern.regex})"
 
     def described(match: Column, place: Column) -> Column:
         value = match["value"]
@@ -91,13 +108,41 @@ def _matches(order: int, pattern: Pattern) -> Column:
         untested = F.lit(None).cast("struct<encoding: string, p_value: double>")
         return let(randomness_tests(value) if pattern is SUSPECT else untested, with_tests)
 
+    matches = _located(text(), pattern.regex, pattern.group)
+    if pattern is SUSPECT:
+        matches = F.flatten(F.transform(matches, _with_stretches))
+    return F.transform(matches, described)
+
+
+def _located(source: Column, regex: str, group: int = 0) -> Column:
+    """The ``value`` of each match in ``source``, and the ``advance`` to its end."""
+    through_next_match = rf"(?s)\G.*?(?:{regex})"
+
     def located(values: Column) -> Column:
-        stretches = F.regexp_extract_all(text(), F.lit(through_next_match), 0)
+        stretches = F.regexp_extract_all(source, F.lit(through_next_match), 0)
         return F.zip_with(
             values,
             F.when(F.size(values) > 0, stretches).otherwise(values),
             lambda value, passed: F.struct(value.alias("value"), F.length(passed).alias("advance")),
         )
 
-    values = F.regexp_extract_all(text(), F.lit(pattern.regex), pattern.group)
-    return F.transform(let(values, located), described)
+    return let(F.regexp_extract_all(source, F.lit(regex), group), located)
+
+
+def _with_stretches(run: Column) -> Column:
+    """A located run, followed by its `STRETCHES` if it fits no encoding.
+
+    Around the stretches of each encoding, empty values lead to the run's start and back to its end.
+    """
+    value = run["value"]
+
+    def move(advance: Column) -> Column:
+        return F.array(F.struct(F.lit("").alias("value"), advance.alias("advance")))
+
+    def round_trip(stretches: Column) -> Column:
+        rest = F.aggregate(stretches, F.length(value), lambda left, one: left - one.advance)
+        return F.concat(move(-F.length(value)), stretches, move(rest))
+
+    trips = (let(_located(value, regex), round_trip) for regex in STRETCHES)
+    is_mixed = value.rlike("[+/]") & value.rlike("[-_]")
+    return F.when(is_mixed, F.concat(F.array(run), *trips)).otherwise(F.array(run))

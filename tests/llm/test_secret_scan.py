@@ -6,6 +6,7 @@ Every key, token and password here is made up for the test.
 import hashlib
 import random
 import re
+from itertools import accumulate
 from statistics import NormalDist
 
 import pytest
@@ -81,6 +82,23 @@ def test_random_keys_are_flagged_and_structured_strings_cleared(spark):
     assert set(flagged.values()) == {(2, 42)}
 
 
+def test_keys_are_found_in_runs_that_fit_no_encoding(spark):
+    # Keys made up for the test.
+    url_key, key = "q7Xk2-Vb9LmZ4tRw_8HcJ1sNfY6dGp3A", "Tz5/hB8nK2+wQe7LxC4vR9jMa1UyF6gD"
+    shared_middle = "k3+Zr8Wm1QxT6bLc9VhJ4sNe7Yd2GpA5-uF"
+    parts = [
+        ["é hooks/123/", url_key, ""],
+        # The end of the middle key and "/edit" make a random stretch of base64 as well.
+        ["sk_live_", key, " and a/b_c/", f"{url_key}/edit", " then ", key, "."],
+        ["see ", shared_middle, " or ", url_key, ""],
+        ["src/main/resources/application_settings/THE_MAXIMUM_NUMBER_OF_RETRIES ", key, ""],
+    ]
+    docs = documents(spark, [(n, "".join(some)) for n, some in enumerate(parts)])
+    found = [[(s.start, s.end) for s in row.spans] for row in sorted(scan_secrets(docs).collect())]
+    ends = [list(accumulate(map(len, some))) for some in parts]
+    assert found == [list(zip(own[::2], own[1::2])) for own in ends]
+
+
 def test_random_strings_are_rejected_no_more_often_than_the_level(spark):
     rng = random.Random(12)
     alphabets = [ENCODINGS[name] for name in ("hex", "base62", "base64")] * 1000
