@@ -42,7 +42,9 @@ PATTERNS = (*KNOWN_PATTERNS, SUSPECT)
 STRETCHES = ("[A-Za-z0-9+/]{20,}", "[A-Za-z0-9_-]{20,}")
 
 
-def scan_secrets(docs: DataFrame, false_discovery_rate: float = 0.01) -> DataFrame:
+def scan_secrets(
+    docs: DataFrame, false_discovery_rate: float = 0.01, whole_matches: bool = False
+) -> DataFrame:
     """One row per row of ``docs``: ``doc_id`` and ``spans``, ordered by start and `PATTERNS`.
 
     A span has a ``kind``, and a ``start`` and exclusive ``end`` in code points from 0. Those of
@@ -51,9 +53,12 @@ def scan_secrets(docs: DataFrame, false_discovery_rate: float = 0.01) -> DataFra
     false-discovery control however often it is repeated. The secrets themselves are never stored.
 
     Random stretches that overlap make one span, with the encoding and p-value of the longest.
+
+    The span of an assignment is its value, which is the part to redact. With ``whole_matches`` it
+    starts at the name that the value is assigned to.
     """
-    matches = F.concat(*(_matches(order, pattern) for order, pattern in enumerate(PATTERNS)))
-    found = numbered(docs.select(doc_id(), matches.alias("matches")))
+    matches = (_matches(order, pattern, whole_matches) for order, pattern in enumerate(PATTERNS))
+    found = numbered(docs.select(doc_id(), F.concat(*matches).alias("matches")))
     judged = mark_structured(
         found.select("row_id", "doc_id", F.inline_outer("matches")), false_discovery_rate
     )
@@ -86,11 +91,12 @@ def _merged(placed: DataFrame) -> DataFrame:
     )
 
 
-def _matches(order: int, pattern: Pattern) -> Column:
+def _matches(order: int, pattern: Pattern, whole: bool) -> Column:
     """A struct for each match, with how far its end lies beyond that of the previous match."""
 
     def described(match: Column, place: Column) -> Column:
         value = match["value"]
+        secret = F.regexp_extract(value, pattern.regex, pattern.group) if pattern.group else value
 
         def with_tests(tests: Column) -> Column:
             return F.struct(
@@ -98,8 +104,8 @@ def _matches(order: int, pattern: Pattern) -> Column:
                 F.lit(pattern.kind).alias("kind"),
                 place.alias("place"),
                 match.advance.alias("advance"),
-                F.length(value).alias("length"),
-                (F.length(value) >= pattern.min_length).alias("long_enough"),
+                F.length(value if whole else secret).alias("length"),
+                (F.length(secret) >= pattern.min_length).alias("long_enough"),
                 F.when(tests.isNotNull(), F.xxhash64(value)).alias("value_hash"),
                 tests.encoding.alias("encoding"),
                 tests.p_value.alias("p_value"),
@@ -108,13 +114,13 @@ def _matches(order: int, pattern: Pattern) -> Column:
         untested = F.lit(None).cast("struct<encoding: string, p_value: double>")
         return let(randomness_tests(value) if pattern is SUSPECT else untested, with_tests)
 
-    matches = _located(text(), pattern.regex, pattern.group)
+    matches = _located(text(), pattern.regex)
     if pattern is SUSPECT:
         matches = F.flatten(F.transform(matches, _with_stretches))
     return F.transform(matches, described)
 
 
-def _located(source: Column, regex: str, group: int = 0) -> Column:
+def _located(source: Column, regex: str) -> Column:
     """The ``value`` of each match in ``source``, and the ``advance`` to its end."""
     through_next_match = rf"(?s)\G.*?(?:{regex})"
 
@@ -126,7 +132,7 @@ def _located(source: Column, regex: str, group: int = 0) -> Column:
             lambda value, passed: F.struct(value.alias("value"), F.length(passed).alias("advance")),
         )
 
-    return let(F.regexp_extract_all(source, F.lit(regex), group), located)
+    return let(F.regexp_extract_all(source, F.lit(regex), 0), located)
 
 
 def _with_stretches(run: Column) -> Column:

@@ -32,7 +32,7 @@ KINDS = {
 
 def known_spans(text):
     found = sorted(
-        (match.start(group), order, f"{kind}:{match.start(group)}:{match.end(group)}")
+        (match.start(), order, f"{kind}:{match.start()}:{match.end()}")
         for order, (kind, (pattern, group, least)) in enumerate(KINDS.items())
         for match in pattern.finditer(text or "")
         if len(match[group]) >= least
@@ -63,6 +63,17 @@ def test_known_patterns_give_the_spans_of_a_plain_search(spark, tmp_path):
     assert_same_rows(found, [summary(*row[:2]) for row in rows])
 
 
+def test_an_assignment_is_reported_whole_and_redacted_by_its_value(spark, tmp_path):
+    # Credentials made up for the test. The password is too short, though its assignment is not.
+    rows = [(1, f'😀 Token = "{"a" * 32}" password=1234567 secret:12345678')]
+    (report,) = secret_report(spark, write_corpus(tmp_path, rows)).collect()
+    listed = "assign:2:43,hex:11:43,assign:62:77"
+    assert report[:6] == (1, 2, 0, 1, hashlib.sha256(listed.encode()).hexdigest(), listed)
+
+    to_redact = [span[:3] for span in scan_secrets(documents(spark, rows)).first().spans]
+    assert to_redact == [(11, 43, "assign"), (11, 43, "hex"), (69, 77, "assign")]
+
+
 def test_random_keys_are_flagged_and_structured_strings_cleared(spark):
     rng = random.Random(11)
     keys = ["".join(rng.choices(ENCODINGS[name], k=40)) for name in ENCODINGS for _ in range(20)]
