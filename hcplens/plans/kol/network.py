@@ -3,6 +3,9 @@
 Pairs of attendees are never formed: a congress would make billions of them. Each step goes from
 HCPs to their events, is summarised per event, and goes back to the attendees, so its cost follows
 the number of attendances. Every pass ends on shared storage.
+
+All joins shuffle. Spark judges a stored result by an estimate or by its compressed size, and would
+otherwise collect and broadcast much of the network on every pass.
 """
 
 from __future__ import annotations
@@ -61,14 +64,14 @@ class _Network:
 
     def from_hcps(self, per_hcp: DataFrame, how: str = "inner") -> DataFrame:
         """The links, each with its HCP's values."""
-        return lookup(self.links, per_hcp, ["hcp_id"], how, self.hot_hcps)
+        return lookup(self.links, per_hcp, ["hcp_id"], how, self.hot_hcps, shuffle=True)
 
     def from_events(self, per_event: DataFrame, how: str = "inner") -> DataFrame:
         """The links, each with its event's values."""
         if self.hot_events:
             # The join then reads them twice, and they are the result of a whole pass.
             per_event = materialise(per_event)
-        return lookup(self.links, per_event, ["event_id"], how, self.hot_events)
+        return lookup(self.links, per_event, ["event_id"], how, self.hot_events, shuffle=True)
 
 
 def influence_rank(kol: DataFrame, tolerance: float = INFLUENCE_TOLERANCE) -> DataFrame:
@@ -154,7 +157,7 @@ def hops_to_leaders(kol: DataFrame, leaders: int = LEADERS) -> DataFrame:
         rings.append(ring)
         if len(rings) == MAX_SEPARATE_RINGS:
             rings = [materialise_as_table(_innermost(rings))]
-    return hcps.select("hcp_id").join(_innermost(rings), "hcp_id", "left")
+    return hcps.select("hcp_id").join(_innermost(rings).hint("merge"), "hcp_id", "left")
 
 
 def _innermost(rings: list[DataFrame]) -> DataFrame:
@@ -225,7 +228,7 @@ def _members(network: _Network, circles: DataFrame) -> DataFrame:
     seats, meeting = materialise(network.from_hcps(circles)), ["event_id", "circle"]
     company = seats.groupBy(*meeting).agg((F.count("*") > 1).alias("in_company"))
     members = materialise(
-        lookup(seats, company, meeting, hot=hot_keys(seats, meeting))
+        lookup(seats, company, meeting, hot=hot_keys(seats, meeting), shuffle=True)
         .groupBy("hcp_id", "circle")
         .agg(F.count("*").alias("events"), F.count_if("in_company").alias("events_with_community"))
         .where(F.col("events_with_community") >= MIN_MEETINGS)
@@ -236,7 +239,8 @@ def _members(network: _Network, circles: DataFrame) -> DataFrame:
         .agg(host.alias("community_id"), F.count("*").alias("community_size"))
         .where("community_size > 1")
     )
-    return lookup(members, communities, ["circle"], hot=hot_keys(members, ["circle"])).select(
+    hot_circles = hot_keys(members, ["circle"])
+    return lookup(members, communities, ["circle"], hot=hot_circles, shuffle=True).select(
         "hcp_id", "community_id", "community_size", "events", "events_with_community"
     )
 

@@ -1,6 +1,7 @@
 """The expert-event network against dense linear algebra, plain search and planted circles."""
 
 import random
+import re
 from collections import defaultdict
 from itertools import combinations
 
@@ -17,7 +18,7 @@ from hcplens.plans.kol.network import (
     meeting_circles,
 )
 from hcplens.sources.schemas import KOL
-from tests.support import assert_same_rows, frame, rows_of, sql_rows
+from tests.support import assert_same_rows, final_plan, frame, rows_of, sql_rows
 
 ATTENDED = """SELECT DISTINCT hcp_id, event_id FROM kol_events
               WHERE hcp_id IS NOT NULL AND event_id IS NOT NULL"""
@@ -141,3 +142,22 @@ def test_voting_goes_on_until_the_last_hcp_has_stopped_moving(spark, monkeypatch
 
 def test_no_events_give_no_circles(spark, empty_dir):
     assert kol_communities(spark, empty_dir).isEmpty()
+
+
+def joins_of_all_passes(spark, monkeypatch, job):
+    """The kinds of join that ``job`` runs on a network that Spark would gladly broadcast."""
+    plans = []
+
+    def recording(store):
+        return lambda rows: plans.append(final_plan(rows)) or store(rows)
+
+    for name in ("materialise", "materialise_as_table"):
+        monkeypatch.setattr(network, name, recording(getattr(network, name)))
+    links = [(f"pair{n}{side}", f"p{n}-{k}") for n in range(8) for side in "ab" for k in (0, 1)]
+    plans.append(final_plan(job(kol_rows(spark, links))))
+    return set(re.findall(r"\w+Join\b", " ".join(plans)))
+
+
+@pytest.mark.parametrize("job", [meeting_circles, hops_to_leaders])
+def test_circles_and_hops_are_found_without_broadcasts(spark, monkeypatch, job):
+    assert joins_of_all_passes(spark, monkeypatch, job) == {"SortMergeJoin"}
