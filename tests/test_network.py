@@ -161,3 +161,7 @@ def joins_of_all_passes(spark, monkeypatch, job):
 @pytest.mark.parametrize("job", [meeting_circles, hops_to_leaders])
 def test_circles_and_hops_are_found_without_broadcasts(spark, monkeypatch, job):
     assert joins_of_all_passes(spark, monkeypatch, job) == {"SortMergeJoin"}
+
+
+def test_influence_is_spread_without_broadcasts(spark, monkeypatch):
+    assert joins_of_all_passes(spark, monkeypatch, influence_rank) == {"SortMergeJoin"}
