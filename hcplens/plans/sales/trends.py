@@ -51,22 +51,23 @@ def buying_lapses(sales: DataFrame, calendar: SalesCalendar) -> DataFrame:
     """Gaps of over 13 weeks after a purchase, with the competitor sales that fell into them.
 
     A gap that no purchase has closed yet is measured up to the latest date of the feed.
+
+    One sort gives each date the purchases around it, so only the dates of lapses are grouped.
     """
-    hcp = Window.partitionBy("hcp_id")
-    bought = F.col("bought")
-    last_purchase = F.max(F.when(bought, F.col("week_start"))).over(hcp.orderBy("week_start"))
+    history = Window.partitionBy("hcp_id").orderBy("week_start")
+    purchases_around = {
+        "last_purchase": F.max("purchase").over(history.rowsBetween(Window.unboundedPreceding, 0)),
+        "next_purchase": F.expr("lead(purchase) IGNORE NULLS").over(history),
+    }
     gap_end = F.coalesce("next_purchase", calendar.last)
     return (
         sales_by_date(sales)
-        .withColumn("last_purchase", last_purchase)
-        .where(known("last_purchase"))
-        .groupBy("hcp_id", "last_purchase")
-        .agg(total("competitors", where=~bought).alias("competitors"))
-        .withColumn("next_purchase", F.lead("last_purchase").over(hcp.orderBy("last_purchase")))
+        .withColumn("purchase", F.when(F.col("bought"), F.col("week_start")))
+        .withColumns(purchases_around)
         .withColumn("gap_days", F.datediff(gap_end, "last_purchase"))
         .where(F.col("gap_days") > LAPSE_DAYS)
-        .withColumn("competitor_sales_in_gap", cents("competitors"))
-        .drop("competitors")
+        .groupBy("hcp_id", "last_purchase", "next_purchase", "gap_days")
+        .agg(money_total("competitors", F.isnull("purchase")).alias("competitor_sales_in_gap"))
     )
 
 

@@ -61,6 +61,12 @@ def test_windows_over_an_hcp_read_aggregates_rather_than_raw_rows(plan_of, name)
     assert "partial_" in below_windows.split("FileScan")[0]
 
 
+def test_lapses_take_one_sort_and_are_picked_before_they_are_grouped(plan_of):
+    steps = re.findall(r"\b(HashAggregate|Filter|Window|Sort|Exchange)\b", plan_of("sales_lapses"))
+    last_stage = steps[: steps.index("Exchange")]
+    assert last_stage == ["HashAggregate", "HashAggregate", "Filter", "Window", "Sort"]
+
+
 def test_top_lists_are_cut_before_the_shuffle(plan_of):
     assert re.search(r"WindowGroupLimit .* Partial", plan_of("top_targets_by_state"))
 
