@@ -68,9 +68,6 @@ class _Network:
 
     def from_events(self, per_event: DataFrame, how: str = "inner") -> DataFrame:
         """The links, each with its event's values."""
-        if self.hot_events:
-            # The join then reads them twice, and they are the result of a whole pass.
-            per_event = materialise(per_event)
         return lookup(self.links, per_event, ["event_id"], how, self.hot_events, shuffle=True)
 
 

@@ -18,7 +18,14 @@ from hcplens.plans.kol.network import (
     meeting_circles,
 )
 from hcplens.sources.schemas import KOL
-from tests.support import assert_same_rows, final_plan, frame, rows_of, sql_rows
+from tests.support import (
+    assert_same_rows,
+    final_plan,
+    frame,
+    rows_of,
+    sql_rows,
+    treat_small_keys_as_hot,
+)
 
 ATTENDED = """SELECT DISTINCT hcp_id, event_id FROM kol_events
               WHERE hcp_id IS NOT NULL AND event_id IS NOT NULL"""
@@ -165,3 +172,9 @@ def test_circles_and_hops_are_found_without_broadcasts(spark, monkeypatch, job):
 
 def test_influence_is_spread_without_broadcasts(spark, monkeypatch):
     assert joins_of_all_passes(spark, monkeypatch, influence_rank) == {"SortMergeJoin"}
+
+
+@pytest.mark.parametrize("job", [influence_rank, meeting_circles, hops_to_leaders])
+def test_speakers_and_congresses_need_no_broadcasts_either(spark, monkeypatch, job):
+    treat_small_keys_as_hot(monkeypatch)
+    assert joins_of_all_passes(spark, monkeypatch, job) == {"SortMergeJoin"}

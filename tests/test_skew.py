@@ -41,6 +41,27 @@ def test_splitting_off_hot_keys_keeps_the_meaning_of_a_join(spark, monkeypatch,
     assert_same_rows(rows_of(split), rows_of(plain))
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_dealing_out_hot_keys_keeps_the_meaning_of_a_join(spark, monkeypatch, how):
+    treat_small_keys_as_hot(monkeypatch)
+    keys = ["hot"] * 9 + [None] * 8 + ["hot stranger"] * 7 + ["warm"] * 2 + ["cold", "stranger"]
+    rows = small_frame(spark, list(enumerate(keys)) * 2, "n int, k string")
+    table = small_frame(spark, list(enumerate(["hot", None, "warm", "cold"])), "v int, k string")
+    dealt = lookup(rows, table, ["k"], how, hot_keys(rows, ["k"]), shuffle=True)
+    plain = lookup(rows, table, ["k"], how)
+    assert dealt.columns == plain.columns
+    assert_same_rows(rows_of(dealt), rows_of(plain))
+
+
+def test_a_shuffled_hot_key_is_spread_over_the_tasks(spark):
+    rows = spark.range(0, 400_000, 1, 1).selectExpr("id", "if(id % 2 = 0, 0, id % 5000) AS k")
+    table = spark.range(5000).selectExpr("id AS k", "-id AS v")
+    with settings(spark, UNAIDED):
+        joined = lookup(rows, table, ["k"], hot=hot_keys(rows, ["k"]), shuffle=True)
+        per_task = [row[1] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 400_000 and max(per_task) < 80_000
+
+
 @pytest.mark.parametrize("words", [1, 2**20])
 def test_a_sieve_of_any_size_keeps_the_meaning_of_a_join(spark, monkeypatch, words):
     monkeypatch.setattr(joins, "SIEVE_WORDS", words)
