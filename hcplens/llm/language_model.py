@@ -109,9 +109,7 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     def score(batches: Batches) -> Batches:
         network = LanguageModel(*shared.value).network()
         for block in blocks(batches):
-            texts = block["text"].to_pylist()
-            counts, sums = network.log_likelihoods(texts)
-            offsets, words, repeats = network.vocabulary.rare_uses(texts)
+            counts, sums, offsets, words, repeats = network.scores(block["text"].to_pylist())
             uses = pa.StructArray.from_arrays([words.view(np.int64), repeats], ["word", "repeats"])
             rare = pa.ListArray.from_arrays(offsets.astype(np.int32), uses)
             columns = [block["doc_id"], counts, sums.astype(np.float64), rare]

@@ -40,6 +40,8 @@ N_WEIGHTS = sum(map(math.prod, SHAPES.values()))
 
 RUN_WORDS = 32
 RUNS_PER_STEP = 64
+# Where the neighbours of each place lie among the embedding rows of a run.
+NEIGHBOUR_PLACES = np.add.outer(np.arange(RUN_WORDS), NEIGHBOURS)
 LEARNING_RATE = 0.1
 # Bounding the output weights bounds the logits, so that their exponentials cannot overflow.
 MAX_OUTPUT_WEIGHT = 1.0
@@ -62,6 +64,27 @@ class Runs(NamedTuple):
             yield Runs(*(part[order[start : start + RUNS_PER_STEP]] for part in self))
 
 
+class Tokens(NamedTuple):
+    """The words of ``n_texts`` texts: each one's hash, rank, embedding row and text."""
+
+    hashes: np.ndarray
+    ranks: np.ndarray
+    rows: np.ndarray
+    owners: np.ndarray
+    n_texts: int
+
+    def runs(self) -> Runs:
+        """Every word at exactly one place, with neighbours from its own text only."""
+        places = np.arange(len(self.owners)) + REACH * self.owners
+        length = ((len(self.owners) + REACH * self.n_texts) // RUN_WORDS + 1) * RUN_WORDS
+        padded_rows = np.full(length + 2 * REACH, PADDING)
+        padded_rows[places + REACH] = self.rows
+        ranks, owners = targets = np.full((2, length), -1)
+        ranks[places], owners[places] = self.ranks, self.owners
+        windows = sliding_window_view(padded_rows, RUN_WORDS + 2 * REACH)[::RUN_WORDS]
+        return Runs(windows, *targets.reshape(2, -1, RUN_WORDS))
+
+
 class Vocabulary:
     """The known words, by falling count, and the cells through which they are predicted.
 
@@ -83,43 +106,52 @@ class Vocabulary:
         masses = masses.reshape(BRANCHES, BRANCHES)
         masses = np.vstack([masses, masses.sum(axis=1)])
         self.priors = (masses / np.maximum(masses.sum(axis=1, keepdims=True), 1)).astype(np.float32)
+        self.has_choice = np.count_nonzero(masses, axis=1) > 1
 
-    def runs(self, texts: Sequence[str]) -> Runs:
-        """Every word of the texts at exactly one place, with neighbours from its own text only."""
+    def tokens(self, texts: Sequence[str]) -> Tokens:
+        """The texts split into words, and these looked up."""
         words = Words(texts)
         ranks = self._known.get_indexer(words.hashes)
         by_ending = OWN_ROWS + words.points[words.ends - 1] % ENDING_ROWS
         rows = np.where((ranks >= 0) & (ranks < OWN_ROWS), ranks, by_ending)
         ranks[ranks < 0] = len(self._known)
-
         owners = np.repeat(np.arange(len(texts)), np.diff(words.first_words))
-        places = np.arange(len(owners)) + REACH * owners
-        length = ((len(owners) + REACH * len(texts)) // RUN_WORDS + 1) * RUN_WORDS
-        padded_rows = np.full(length + 2 * REACH, PADDING)
-        padded_rows[places + REACH] = rows
-        targets = np.full((2, length), -1)
-        targets[:, places] = ranks, owners
-        windows = sliding_window_view(padded_rows, RUN_WORDS + 2 * REACH)[::RUN_WORDS]
-        return Runs(windows, *targets.reshape(2, -1, RUN_WORDS))
+        return Tokens(words.hashes, ranks, rows, owners, len(texts))
+
+    def runs(self, texts: Sequence[str]) -> Runs:
+        """The `Tokens.runs` of the texts."""
+        return self.tokens(texts).runs()
 
-    def rare_uses(self, texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def rare_uses(self, tokens: Tokens) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The offsets of the texts among their distinct unknown words, these, and their uses."""
-        words = Words(texts)
-        owners = np.repeat(np.arange(len(texts)), np.diff(words.first_words))
-        is_rare = self._known.get_indexer(words.hashes) < 0
-        codes, hashes = pd.factorize(words.hashes[is_rare])
-        pairs, uses = np.unique(owners[is_rare] * len(hashes) + codes, return_counts=True)
+        rare = np.flatnonzero(tokens.ranks == len(self._known))
+        codes, hashes = pd.factorize(tokens.hashes[rare])
+        pairs, uses = np.unique(tokens.owners[rare] * len(hashes) + codes, return_counts=True)
         owners, codes = np.divmod(pairs, len(hashes))
-        return np.searchsorted(owners, np.arange(len(texts) + 1)), hashes[codes], uses
+        return np.searchsorted(owners, np.arange(tokens.n_texts + 1)), hashes[codes], uses
 
 
 class Choice(NamedTuple):
-    """One level of the output for a minibatch: where it stands, and what it should pick."""
+    """One level of the output for a minibatch: where it stands, and what it should pick.
+
+    ``node`` covers the minibatch, and the rest only the ``places`` that have a choice. The
+    probabilities are ``odds / total``, and ``picks`` are the targets in the flattened ``odds``.
+    """
 
     node: np.ndarray
-    target: np.ndarray
+    places: np.ndarray | slice
+    picks: np.ndarray
     hidden: np.ndarray
-    probabilities: np.ndarray
+    odds: np.ndarray
+    total: np.ndarray
+
+    def everywhere(self, values: np.ndarray) -> np.ndarray:
+        """The ``values`` of the ``places``, with zeros for the rest of the minibatch."""
+        if len(values) == len(self.node):
+            return values
+        filled = np.zeros((len(self.node), values.shape[1]), values.dtype)
+        filled[self.places] = values
+        return filled
 
 
 class WindowNetwork:
@@ -130,19 +162,16 @@ class WindowNetwork:
         self.state = state.astype(np.float32)
         self._flat_weights, self._squares = self.state.reshape(2, N_WEIGHTS)
         self._weights = _layers(self._flat_weights)
+        self._embedding_entries = _layers(np.arange(N_WEIGHTS))["embeddings"]
 
     def log_likelihoods(self, texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
         """Each text's number of words, and the sum of their conditional log-probabilities."""
-        runs = self.vocabulary.runs(texts)
-        scores = []
-        for step in runs.steps(np.arange(len(runs.rows))):
-            score = self.vocabulary.log_share_of_cell[step.ranks.ravel()]
-            for choice in self._forward(step)[1]:
-                score += np.log(choice.probabilities[np.arange(len(score)), choice.target])
-            scores.append(score)
-        is_word = runs.texts.ravel() >= 0
-        owners, scores = runs.texts.ravel()[is_word], np.concatenate(scores)[is_word]
-        return np.bincount(owners, None, len(texts)), np.bincount(owners, scores, len(texts))
+        return self._log_likelihoods(self.vocabulary.tokens(texts))
+
+    def scores(self, texts: Sequence[str]) -> tuple[np.ndarray, ...]:
+        """The `log_likelihoods` and then the `Vocabulary.rare_uses`, from one reading."""
+        tokens = self.vocabulary.tokens(texts)
+        return *self._log_likelihoods(tokens), *self.vocabulary.rare_uses(tokens)
 
     def learn(self, texts: Sequence[str], random: np.random.Generator) -> int:
         """Take Adagrad steps over every word of the texts once, and return their number."""
@@ -164,37 +193,57 @@ class WindowNetwork:
         one_hot = np.eye(BRANCHES + 1, dtype=np.float32)
 
         by_input = 0
-        for level, (node, target, hidden, error) in enumerate(choices):
-            error[np.arange(len(error)), target] -= 1
+        for level, choice in enumerate(choices):
+            error = np.divide(choice.odds, choice.total, out=choice.odds)
+            error.ravel()[choice.picks] -= 1
+            hidden, error = choice.everywhere(choice.hidden), choice.everywhere(error)
             error[padding] = 0
             by_layer["outputs"][level] = hidden.T @ error
-            by_hidden = (error @ self._weights["outputs"][level].T) * (1 - hidden * hidden)
-            by_layer["node_biases"] += one_hot.take(node, axis=0).T @ by_hidden
-            by_input = by_input + by_hidden
+            by_hidden = error @ self._weights["outputs"][level].T
+            by_hidden *= np.subtract(1, np.square(hidden, out=hidden), out=hidden)
+            by_layer["node_biases"] += one_hot.take(choice.node, axis=0).T @ by_hidden
+            by_input += by_hidden
         by_layer["context"][:] = context.T @ by_input
 
         by_place = np.zeros((*runs.rows.shape, EMBEDDING), np.float32)
         for offset, weights in zip(NEIGHBOURS, np.split(self._weights["context"], len(NEIGHBOURS))):
             by_neighbour = (by_input @ weights.T).reshape(-1, RUN_WORDS, EMBEDDING)
             by_place[:, offset : offset + RUN_WORDS] += by_neighbour
-        entries = runs.rows[..., None] * EMBEDDING + np.arange(EMBEDDING)
+        entries = self._embedding_entries.take(runs.rows, axis=0)
         np.add.at(by_layer["embeddings"].ravel(), entries.ravel(), by_place.ravel())
         return flat
 
+    def _log_likelihoods(self, tokens: Tokens) -> tuple[np.ndarray, np.ndarray]:
+        runs = tokens.runs()
+        scores = []
+        for step in runs.steps(np.arange(len(runs.rows))):
+            score = self.vocabulary.log_share_of_cell[step.ranks.ravel()]
+            for choice in self._forward(step)[1]:
+                score[choice.places] += np.log(choice.odds.take(choice.picks) / choice.total[:, 0])
+            scores.append(score)
+        scores = np.concatenate(scores)[runs.texts.ravel() >= 0]
+        owners, n_texts = tokens.owners, tokens.n_texts
+        return np.bincount(owners, None, n_texts), np.bincount(owners, scores, n_texts)
+
     def _forward(self, runs: Runs) -> tuple[np.ndarray, list[Choice]]:
-        vectors = self._weights["embeddings"].take(runs.rows, axis=0)
-        neighbours = [vectors[:, offset : offset + RUN_WORDS] for offset in NEIGHBOURS]
-        context = np.concatenate(neighbours, axis=2).reshape(runs.ranks.size, -1)
+        neighbours = runs.rows.take(NEIGHBOUR_PLACES, axis=1)
+        context = self._weights["embeddings"].take(neighbours, axis=0).reshape(runs.ranks.size, -1)
         summed = context @ self._weights["context"]
 
         branch, leaf = np.divmod(self.vocabulary.cells[runs.ranks.ravel()], BRANCHES)
-        path = [(np.full_like(branch, ROOT), branch), (branch, leaf)]
+        # In a class of one cell, like that of the rare words, there is nothing to score or learn.
+        undecided = np.flatnonzero(self.vocabulary.has_choice[branch])
+        path = [(np.full_like(branch, ROOT), branch, slice(None)), (branch, leaf, undecided)]
+        inputs = [summed, summed.take(undecided, axis=0)]
         choices = []
-        for (node, target), outputs in zip(path, self._weights["outputs"]):
-            hidden = np.tanh(summed + self._weights["node_biases"].take(node, axis=0))
-            odds = np.exp(hidden @ outputs) * self.vocabulary.priors.take(node, axis=0)
-            odds /= odds @ np.ones((BRANCHES, 1), np.float32)
-            choices.append(Choice(node, target, hidden, odds))
+        for (node, target, places), hidden, outputs in zip(path, inputs, self._weights["outputs"]):
+            hidden += self._weights["node_biases"].take(node[places], axis=0)
+            odds = np.tanh(hidden, out=hidden) @ outputs
+            np.exp(odds, out=odds)
+            odds *= self.vocabulary.priors.take(node[places], axis=0)
+            total = odds @ np.ones((BRANCHES, 1), np.float32)
+            picks = np.arange(0, odds.size, BRANCHES) + target[places]
+            choices.append(Choice(node, places, picks, hidden, odds, total))
         return context, choices
 
 

@@ -47,9 +47,12 @@ class Words:
             for start, end in zip(self.starts[is_long], self.ends[is_long])
         )
         # A sum weighted by place in the block, divided by the first weight, depends on no place.
-        symbols *= _powers(CHARACTER_BASE, len(symbols))
-        inverse_weights = _powers(pow(CHARACTER_BASE, -1, 2**64), len(symbols))
-        self.hashes = mix(np.add.reduceat(symbols, self.starts) * inverse_weights[self.starts])
+        weights = _powers(CHARACTER_BASE, len(symbols))
+        symbols *= weights
+        # Every weight has the same product with the one as far from the other end.
+        inverse_product = np.uint64(pow(CHARACTER_BASE, -(len(symbols) + 1), 2**64))
+        inverse_weights = weights[::-1][self.starts] * inverse_product
+        self.hashes = mix(np.add.reduceat(symbols, self.starts) * inverse_weights)
         self.hashes[is_long] = np.frombuffer(digests, np.uint64)
 
     def translated(self, code: Callable[[str], int], dtype: type) -> np.ndarray:

@@ -7,9 +7,10 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from hcplens.llm import window_network
 from hcplens.llm.language_model import LanguageModel, score_documents, train_language_model
 from hcplens.llm.window_network import N_WEIGHTS, initial_state
-from hcplens.llm.words import Words
+from hcplens.llm.words import CHARACTER_BASE, Words, mix
 from tests.llm.corpus import documents, odd_rows, words_of
 from tests.support import assert_same_rows, rows_of
 
@@ -59,6 +60,35 @@ def test_the_gradient_is_the_slope_of_the_score():
         assert gradient[place] == pytest.approx(slope, rel=0.02, abs=2e-3)
 
 
+def test_a_word_alone_in_its_class_costs_one_softmax_instead_of_two(monkeypatch):
+    network, exp = random_model().network(), np.exp
+
+    def softmaxes(word):
+        sizes, texts = [], [f"{word} " * 1000]
+        monkeypatch.setattr(np, "exp", lambda x, **out: sizes.append(len(x)) or exp(x, **out))
+        network.log_likelihoods(texts)
+        network.gradient(network.vocabulary.runs(texts))
+        return sum(sizes)
+
+    assert softmaxes("rare") == softmaxes("w0") == softmaxes("w700") - 2 * 1000
+
+
+def test_scoring_splits_each_text_into_words_once(spark, monkeypatch):
+    docs = documents(spark, [(1, "a b a"), (2, "c")])
+    model, split = train_language_model(docs, epochs=0), spark.sparkContext.accumulator(0)
+    monkeypatch.setattr(window_network, "Words", lambda some: split.add(len(some)) or Words(some))
+    assert len(score_documents(docs, model).collect()) == split.value == 2
+
+
+def test_words_keep_the_hashes_by_which_saved_models_know_them():
+    texts = ["a größer", "", " ab  a"]
+    sums = [
+        sum((ord(letter) + 1) * CHARACTER_BASE**place for place, letter in enumerate(word)) % 2**64
+        for word in " ".join(texts).split()
+    ]
+    assert Words(texts).hashes.tolist() == mix(np.array(sums, np.uint64)).tolist()
+
+
 def test_training_counts_every_word_and_learns_their_order(spark, tmp_path):
     rng = random.Random(7)
     texts = [counting_text(rng) for _ in range(1500)] + ["once only"]
